@@ -1,0 +1,219 @@
+"""Trial runs of the load plans over a folder of Parquet source tables.
+
+Each runs its job for real, in a scratch warehouse under `spark.checkpoint.dir`, and returns what
+the job stored. The folder itself is only read.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stallhouse.model import rules
+from stallhouse.model.facts import DELIVERY_FIELDS
+from stallhouse.model.star import DIMENSIONS, FACTS
+from stallhouse.operators.joins import lookup, union_all
+from stallhouse.plans import build, deliveries, history, sales_refresh, summaries, upserts
+from stallhouse.plans.raw_load import FILE_LOG, scratch_warehouse
+from stallhouse.plans.star_load import store_star
+from stallhouse.plans.surrogate_keys import CUSTOMER_KEYS, assign_customer_keys
+from stallhouse.sources.landing import LINEAGE
+from stallhouse.sources.parquet import SourceFolder
+from stallhouse.sources.schemas import RAW_TABLES
+from stallhouse.storage.audit import run_log
+from stallhouse.storage.warehouse import Warehouse
+
+PRODUCT_VERSION_COLUMNS = (
+    "product_sk",
+    "product_id",
+    *rules.PRODUCT_TRACKED,
+    "valid_from",
+    "valid_to",
+    "is_current",
+    "record_hash",
+)
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return SourceFolder(spark, folder)["landing_records"]
+
+
+def warehouse_with(spark: SparkSession, folder: str, *star_tables: str) -> Warehouse:
+    """A scratch warehouse over the folder, in which some dimensions and facts are stored."""
+    warehouse = scratch_warehouse(spark, folder)
+    with warehouse.commit() as commit:
+        store_star(commit, star_tables, verify=False)
+    return warehouse
+
+
+def _dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return warehouse_with(spark, folder, name).table(name).drop("is_initial", "created_at")
+
+
+def _fact(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored fact, showing in place of each foreign key the natural key that it points to."""
+    stored = warehouse_with(spark, folder, name).snapshot()
+    rows = stored[name].drop("created_at")
+    shown = {column: (column,) for column in rows.columns}
+    for dimension in FACTS[name].dimensions:
+        key, natural_key = DIMENSIONS[dimension].surrogate_key, DIMENSIONS[dimension].natural_key
+        rows = lookup(rows, stored[dimension].select(key, *natural_key), key)
+        shown[key] = natural_key
+    return rows.select(*(column for columns in shown.values() for column in columns))
+
+
+def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the customer dimension: one row per id, quarantining null and conflicting ids."""
+    return _dimension(spark, folder, "dim_customer")
+
+
+def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the product dimension with the first version of each product's history."""
+    return _dimension(spark, folder, "dim_product")
+
+
+def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the seller dimension with each seller's performance segment and first version."""
+    return _dimension(spark, folder, "dim_seller")
+
+
+def fact_order_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the item fact: dates, dimensions, amounts and delivery outcome of every item."""
+    return _fact(spark, folder, "fact_order_item")
+
+
+def fact_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the payment fact: purchase date, customer, status and type of every payment."""
+    return _fact(spark, folder, "fact_payment")
+
+
+def fact_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the review fact: dates, customer, status and sentiment of every review row."""
+    return _fact(spark, folder, "fact_review")
+
+
+def fact_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivery fact: milestones, lateness and item totals of every order."""
+    return _fact(spark, folder, "fact_delivery")
+
+
+def build_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the eight staging tables; returns the rows and null cells of each."""
+    warehouse = scratch_warehouse(spark, folder)
+    build.build(warehouse, [build.STAGING_LAYER])
+    return summaries.staging_tables(warehouse.snapshot())
+
+
+def build_warehouse_core(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and verify the dimensions and the item fact; returns kept and quarantined rows."""
+    warehouse = scratch_warehouse(spark, folder)
+    build.build(warehouse, [build.WAREHOUSE_CORE])
+    return summaries.star_tables(warehouse.snapshot(), build.WAREHOUSE_CORE.tables)
+
+
+def build_additional_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and verify the payment, review and delivery facts; returns their control totals."""
+    warehouse = warehouse_with(spark, folder, *FACTS["fact_payment"].dimensions)
+    build.build(warehouse, [build.ADDITIONAL_FACTS])
+    return summaries.star_tables(
+        warehouse.snapshot(),
+        build.ADDITIONAL_FACTS.tables,
+        "count(DISTINCT order_id) AS order_count",
+        "count(DISTINCT customer_sk) AS customer_count",
+    )
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the four marts from the stored star schema; returns their control totals."""
+    warehouse = warehouse_with(spark, folder, "fact_order_item", "fact_review", "fact_delivery")
+    build.build(warehouse, [build.MART_LAYER])
+    return summaries.mart_tables(warehouse.snapshot())
+
+
+def mart_olap_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store sales totals for every combination of year, customer region and product category."""
+    warehouse = scratch_warehouse(spark, folder)
+    build.build(warehouse, [build.SALES_CUBE])
+    return warehouse.table("mart_olap_sales_cube")
+
+
+def csv_load_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Load delivered records, quarantining bad ones; returns where each came from and its fate."""
+    warehouse = scratch_warehouse(spark)
+    deliveries.load_with_rejects(warehouse, _records(spark, folder))
+    stored = warehouse.snapshot()
+    loaded = [stored[name].select(*LINEAGE, F.lit(name).alias("target_table")) for name in RAW_TABLES]
+    return union_all([stored[deliveries.QUARANTINE], *loaded]).select(
+        "record_id", "batch_date", "target_table", "source_file", "record_no", "reject_reason"
+    )
+
+
+def file_load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Load delivered records; returns the audit row of each file, with rows loaded and rejected."""
+    warehouse = scratch_warehouse(spark)
+    deliveries.load_with_rejects(warehouse, _records(spark, folder))
+    return warehouse.table(FILE_LOG).drop("run_id", "loaded_at")
+
+
+def etl_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each delivery all or nothing; returns the log of successful and failed runs."""
+    warehouse = scratch_warehouse(spark)
+    deliveries.load_strictly(warehouse, _records(spark, folder))
+    return run_log(warehouse).select(
+        "run_id", "batch_date", "status", "failure_kind", "rows_read", "rows_loaded", "error_message"
+    )
+
+
+def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge deliveries of new and re-sent orders into the cleaned orders; returns the outcome."""
+    warehouse = scratch_warehouse(spark, folder)
+    upserts.upsert_orders(warehouse, _records(spark, folder))
+    return warehouse.table(upserts.CURRENT_ORDERS).selectExpr(
+        *RAW_TABLES["raw_orders"], *DELIVERY_FIELDS, "batch_date AS last_batch_date"
+    )
+
+
+def mart_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sales mart, then replace the months that deliveries affect; returns the mart."""
+    warehouse = scratch_warehouse(spark, folder)
+    sales_refresh.refresh_sales_mart(warehouse, _records(spark, folder))
+    return warehouse.table(sales_refresh.SALES_MART)
+
+
+def surrogate_keys_extend(spark: SparkSession, folder: str) -> DataFrame:
+    """Key the known customers, then each delivery's new ones; returns the key map."""
+    warehouse = scratch_warehouse(spark, folder)
+    assign_customer_keys(warehouse, _records(spark, folder))
+    return warehouse.table(CUSTOMER_KEYS)
+
+
+def _with_history(spark: SparkSession, folder: str, feed: history.Feed) -> DataFrame:
+    warehouse = warehouse_with(spark, folder, feed.dimension)
+    history.update_history(warehouse, feed, SourceFolder(spark, folder)[feed.name])
+    return warehouse.table(feed.dimension)
+
+
+def scd2_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge catalogue edits into the product dimension; returns every version of every product."""
+    return _with_history(spark, folder, history.PRODUCT_FEED).select(*PRODUCT_VERSION_COLUMNS)
+
+
+def scd2_seller_region_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge sellers' moves into the seller dimension; returns every version of their regions."""
+    return _with_history(spark, folder, history.SELLER_FEED).select(
+        "seller_sk", "seller_id", "seller_region", "valid_from", "valid_to", "is_current"
+    )
+
+
+def scd1_product_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite untracked product attributes in place; returns the products, flagged if changed."""
+    warehouse = warehouse_with(spark, folder, "dim_product")
+    corrected = history.correct_products(warehouse, SourceFolder(spark, folder)["product_updates"])
+    flags = corrected.selectExpr("product_sk", "true AS was_corrected")
+    products = warehouse.table("dim_product").join(flags, "product_sk", "left")
+    return products.selectExpr(
+        "product_id",
+        "product_category_name_english",
+        *rules.PRODUCT_CORRECTED,
+        "valid_from",
+        "record_hash",
+        "was_corrected IS TRUE AS was_corrected",
+    )

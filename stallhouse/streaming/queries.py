@@ -1,0 +1,78 @@
+"""Trial runs of the streaming jobs over a folder of Parquet source tables.
+
+Each streams the folder's files into a scratch warehouse until it has caught up, and returns what
+is stored then.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stallhouse.operators.joins import union_all
+from stallhouse.plans.deliveries import QUARANTINE
+from stallhouse.plans.history import PRODUCT_FEED
+from stallhouse.plans.queries import PRODUCT_VERSION_COLUMNS, warehouse_with
+from stallhouse.plans.raw_load import scratch_warehouse
+from stallhouse.sources.parquet import SourceFolder
+from stallhouse.sources.schemas import RAW_TABLES, Tables
+from stallhouse.streaming import jobs
+
+
+def ingested_rows(tables: Tables) -> DataFrame:
+    """Per delivery and target: the rows in the raw table, their nulls, and those in quarantine."""
+    loaded = [
+        tables[name].selectExpr(
+            "batch_date",
+            f"'{name}' AS target_table",
+            " + ".join(f"INT({column} IS NULL)" for column in columns) + " AS nulls",
+        )
+        for name, columns in RAW_TABLES.items()
+    ]
+    return (
+        union_all([*loaded, tables[QUARANTINE]])
+        .groupBy("batch_date", "target_table")
+        .agg(
+            F.count("nulls").alias("rows_loaded"),
+            F.count("reject_reason").alias("rows_rejected"),
+            F.zeroifnull(F.sum("nulls")).alias("null_fields"),
+        )
+    )
+
+
+def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load delivered records as they arrive; returns what each delivery added to each table."""
+    warehouse = scratch_warehouse(spark)
+    records = SourceFolder(spark, folder).stream("landing_records")
+    jobs.ingest_records(warehouse, records).awaitTermination()
+    return ingested_rows(warehouse.snapshot())
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep revenue per purchase date and category current as items arrive; returns the table."""
+    warehouse = scratch_warehouse(spark, folder)
+    items = SourceFolder(spark, folder).stream("raw_order_items")
+    jobs.track_daily_sales(warehouse, items).awaitTermination()
+    return warehouse.table(jobs.DAILY_SALES)
+
+
+def stream_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep late, on-time and undelivered orders per purchase date current; returns the counts."""
+    warehouse = scratch_warehouse(spark, folder)
+    records = SourceFolder(spark, folder).stream("landing_records")
+    jobs.track_delivery_status(warehouse, records).awaitTermination()
+    return warehouse.table(jobs.DELIVERY_STATUS)
+
+
+def stream_late_negative_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert once on each late delivery with a negative review; returns the stored alerts."""
+    warehouse, sources = scratch_warehouse(spark), SourceFolder(spark, folder)
+    orders, reviews = sources.stream("raw_orders"), sources.stream("raw_reviews")
+    jobs.raise_alerts(warehouse, orders, reviews).awaitTermination()
+    return warehouse.table(jobs.ALERTS)
+
+
+def stream_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the product dimension's history current as edits arrive; returns every version."""
+    warehouse = warehouse_with(spark, folder, PRODUCT_FEED.dimension)
+    updates = SourceFolder(spark, folder).stream(PRODUCT_FEED.name)
+    jobs.track_history(warehouse, PRODUCT_FEED, updates).awaitTermination()
+    return warehouse.table(PRODUCT_FEED.dimension).select(*PRODUCT_VERSION_COLUMNS)
