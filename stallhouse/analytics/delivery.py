@@ -28,7 +28,7 @@ def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
     """Distance, freight, delivery time and lateness from each seller state to each customer state."""
     tables = open_model(spark, folder)
     items = star.sales(tables, "customer", "seller")
-    items = items.filter("customer_id IS NOT NULL AND seller_id IS NOT NULL")
+    items = items.filter("customer_key IS NOT NULL AND seller_key IS NOT NULL")
     for party in ("seller", "customer"):
         items = with_point(items, tables["stg_geolocation"], party)
     return (

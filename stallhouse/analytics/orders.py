@@ -12,8 +12,8 @@ _SKETCH_PRECISION = 14
 _SKETCHED = {
     "approx_orders": "order_id",
     "approx_buyers": "customer_unique_id",
-    "approx_products": "product_id",
-    "approx_sellers": "seller_id",
+    "approx_products": "product_key",
+    "approx_sellers": "seller_key",
 }
 
 
@@ -108,14 +108,14 @@ def approx_distinct_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """
     keys = ["year", "month", "customer_region"]
     sketches = [
-        F.expr(f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_SKETCH_PRECISION}) AS {name}")
-        for name, column in _SKETCHED.items()
+        F.hll_sketch_agg(F.when(F.isnotnull(key), F.xxhash64(key)), _SKETCH_PRECISION).alias(name)
+        for name, key in _SKETCHED.items()
     ]
     level = """CASE grouping_id()
         WHEN 0 THEN 'month_region' WHEN 1 THEN 'month' WHEN 6 THEN 'region' ELSE 'total'
     END"""
     return (
-        star.sales(open_model(spark, folder), "customer", "product", "seller")
+        star.sales(open_model(spark, folder), "customer", "product_key", "seller_key")
         .withColumns({"year": F.year("purchase_date"), "month": F.month("purchase_date")})
         .groupBy(*keys)
         .agg(F.count("*").alias("items"), *sketches)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from stallhouse.model import star
 from stallhouse.model.catalog import open_model
-from stallhouse.operators.components import FINISHING_EDGES, connected_components
+from stallhouse.operators.components import connected_components
 from stallhouse.operators.joins import lookup, union_all
 
 
-def order_clusters(reviews: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def order_clusters(reviews: DataFrame) -> DataFrame:
     """Orders in clusters of two or more, with each cluster's smallest order, orders and reviews.
 
     A review's orders are linked to the first of them and not to one another, so a review of very
@@ -19,7 +19,7 @@ def order_clusters(reviews: DataFrame, finishing_edges: int = FINISHING_EDGES) -
         F.min("order_id").alias("node"), F.max("order_id").alias("last_order")
     )
     links = lookup(reviews, spans.filter("node != last_order"), "review_id", how="inner")
-    members = connected_components(links.select("node", "order_id"), finishing_edges)
+    members = connected_components(links.select("node", "order_id"))
     their_reviews = lookup(spans, members, "node", how="inner").select("component", "review_id")
     clusters = (
         union_all([members, their_reviews])

@@ -5,20 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_WITH_FOLLOWING_GAP = r"[\p{L}\p{Nd}]+[^\p{L}\p{Nd}]*|[^\p{L}\p{Nd}]+"
+_WORD_BREAK = r"([^\p{L}\p{Nd}])"
 
 
 def title_case(text: Column) -> Column:
     """Capitalize every run of letters or digits.
 
-    Spark's `initcap` only starts a word after a space, so it gets "D'Oeste" wrong.
+    Spark's `initcap` only starts a word after a space, so it gets "D'Oeste" wrong. Each character
+    between words is therefore lent a space for the length of that call.
     """
-
-    def capitalize(word: Column) -> Column:
-        return F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2))))
-
-    words = F.regexp_extract_all(text, F.lit(_WORD_WITH_FOLLOWING_GAP), 0)
-    return F.array_join(F.transform(words, capitalize), "")
+    spaced = F.regexp_replace(text, _WORD_BREAK, "$1 ")
+    return F.regexp_replace(F.initcap(spaced), f"{_WORD_BREAK} ", "$1")
 
 
 def trimmed_or(text: Column | str, fallback: Column) -> Column:

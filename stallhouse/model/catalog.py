@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.model import cube, dimensions, facts, history, marts, rules, scorecard, staging
 from stallhouse.operators.keys import has_key, unambiguous_rows
+from stallhouse.session import materialize
 from stallhouse.sources.parquet import SourceFolder
 from stallhouse.sources.schemas import RAW_TABLES, Tables
 from stallhouse.storage.warehouse import Warehouse
@@ -130,6 +131,10 @@ class Model(Mapping[str, DataFrame]):
             self._derived[name] = DEFINITIONS[name](self)
         return self._derived[name]
 
+    def compute_once(self, name: str) -> None:
+        """Put an intermediate table into scratch space, for all tables derived from now on."""
+        self._derived[name] = materialize(self.derive(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._stored[name] if name in self._stored else self.derive(name)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.functions.numbers import total
-from stallhouse.model import star
+from stallhouse.model import facts, star
 from stallhouse.sources.schemas import Tables
 
 ORDER_ATTRIBUTES = (
@@ -30,9 +30,14 @@ MEASURES = ("total_revenue", "total_freight_value", "order_item_count", "order_c
 
 
 def with_calendar(sales: DataFrame) -> DataFrame:
-    """Add the year, quarter and month of purchase."""
-    parts = ("year", "quarter", "month")
-    return sales.withColumns({part: F.expr(f"{part}(purchase_date)") for part in parts})
+    """Add the year, quarter and month of purchase. A filter on the year skips stored partitions."""
+    return sales.withColumns(
+        {
+            "year": F.col(facts.PARTITION),
+            "quarter": F.quarter("purchase_date"),
+            "month": F.month("purchase_date"),
+        }
+    )
 
 
 def _level(dimensions: Sequence[str], among: Sequence[str]) -> Column:

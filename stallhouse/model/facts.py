@@ -1,7 +1,8 @@
 """The four facts of the star schema.
 
 Every lookup is a left join: a row whose order, customer, product or seller is unknown stays, with
-a null key. Products and sellers are looked up in their current version.
+a null key. Products and sellers are looked up in their current version. Every fact carries the
+`purchase_year` by which it is partitioned in storage.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from stallhouse.functions.dates import date_key
 from stallhouse.operators.joins import lookup
 from stallhouse.operators.keys import with_surrogate_key
 
+PARTITION = "purchase_year"
 DELIVERY_FIELDS = ("delivery_days", "delay_days", "is_late_delivery", "delivery_performance_status")
 
 # The date behind each date key, which is named `<role>_date_sk`.
@@ -43,6 +45,7 @@ def order_headers(orders: DataFrame) -> DataFrame:
         "customer_id",
         "order_status",
         "order_purchase_date AS purchase_date",
+        f"year(order_purchase_date) AS {PARTITION}",
         "order_approved_date",
         "order_delivered_carrier_date_only",
         "order_delivered_customer_date_only",
@@ -101,6 +104,7 @@ def fact_order_item(
         *DELIVERY_FIELDS,
         "has_invalid_price",
         "has_invalid_freight",
+        PARTITION,
     )
     return with_surrogate_key(fact, "order_item_sk")
 
@@ -117,6 +121,7 @@ def fact_payment(payments: DataFrame, keyed_orders: DataFrame, types: DataFrame)
         "order_status_sk",
         "payment_installments",
         "payment_value",
+        PARTITION,
     )
     return with_surrogate_key(fact, "payment_sk")
 
@@ -133,6 +138,7 @@ def fact_review(reviews: DataFrame, keyed_orders: DataFrame) -> DataFrame:
         "review_sentiment",
         "has_review_comment",
         "review_response_days",
+        PARTITION,
     )
     return with_surrogate_key(fact, "review_sk")
 
@@ -150,5 +156,6 @@ def fact_delivery(keyed_orders: DataFrame, items: DataFrame) -> DataFrame:
         "seller_count",
         "total_order_value",
         "total_freight_value",
+        PARTITION,
     )
     return with_surrogate_key(fact, "delivery_sk")

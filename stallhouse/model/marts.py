@@ -13,6 +13,8 @@ from stallhouse.model import rules, star
 from stallhouse.operators.joins import lookup
 from stallhouse.sources.schemas import Tables
 
+SALES_ROLES = ("customer", "product", "seller_key")
+
 
 def _by_month_and_state(
     rows: DataFrame, date: str, subject: str, measures: dict[str, Column]
@@ -33,13 +35,13 @@ def _by_month_and_state(
 
 
 def summarize_sales(sales: DataFrame) -> DataFrame:
-    """The sales mart's rows for any set of valid items with their customer, product and seller."""
+    """The sales mart's rows for any set of valid items that have the `SALES_ROLES`."""
     measures = {
         "order_count": F.count_distinct("order_id"),
         "order_item_count": F.count("*"),
-        "customer_count": F.count_distinct("customer_id"),
-        "product_count": F.count_distinct("product_id"),
-        "seller_count": F.count_distinct("seller_id"),
+        "customer_count": F.count_distinct("customer_key"),
+        "product_count": F.count_distinct("product_key"),
+        "seller_count": F.count_distinct("seller_key"),
         "total_revenue": F.sum("price"),
         "total_freight_value": F.sum("freight_value"),
         "total_order_item_value": F.expr("sum(price) + sum(freight_value)").cast(MONEY_TOTAL),
@@ -53,7 +55,7 @@ def summarize_sales(sales: DataFrame) -> DataFrame:
 
 def sales_performance(tables: Tables) -> DataFrame:
     """Valid sales by purchase month, customer state and product category."""
-    return summarize_sales(star.sales(tables, "customer", "product", "seller"))
+    return summarize_sales(star.sales(tables, *SALES_ROLES))
 
 
 def delivery_performance(tables: Tables) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from stallhouse.functions.numbers import MONEY_TOTAL, quotient
 from stallhouse.functions.text import first_match
 from stallhouse.model import rules, star
-from stallhouse.operators.joins import lookup
+from stallhouse.operators.constraints import repeated_keys
+from stallhouse.operators.joins import lookup, matching
 from stallhouse.operators.ranking import total_above
 from stallhouse.sources.schemas import Tables
 
@@ -20,85 +21,129 @@ _SELLER_COLUMNS = (
 )
 
 
-def _sales_figures(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("seller_id").agg(
-        F.count_distinct("order_id").alias("order_count"),
+def _sales_totals(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("seller").agg(
         F.count("*").alias("order_item_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.count_distinct("product_key").alias("product_count"),
+        F.count_distinct("customer_key").alias("customer_count"),
         F.sum("price").alias("total_revenue"),
         F.sum("freight_value").alias("total_freight_value"),
-        F.expr("sum(price) + sum(freight_value)").cast(MONEY_TOTAL).alias("total_item_value"),
-        quotient("sum(price)", "count(*)", 2).alias("avg_item_price"),
-        quotient("sum(freight_value)", "count(*)", 2).alias("avg_freight_value"),
     )
 
 
-def _reviews_by_order(reviews: DataFrame) -> DataFrame:
-    """Each order's review rows, added up so that they are not paired with each of its sellers.
+def _order_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Totals over a seller's orders, each of which weighs as much as it has review rows.
 
-    A review of one order only is just counted, in `own_reviews`. A review that covers several
-    orders keeps a row of its own, as a seller of two of them must count it once.
+    Reviews are added up per order first, so they are never paired with each of its sellers.
     """
-    pairs = reviews.groupBy("review_id", "order_id").agg(
+    orders = items.groupBy(
+        "seller", "order_id", "delivery_days", "delay_days", "is_late_delivery"
+    ).agg(F.bool_or(F.expr(rules.VALID_ITEM)).alias("has_sale"))
+    reviewed = reviews.groupBy("order_id").agg(
         F.count("*").alias("review_rows"),
+        F.count_distinct("review_id").alias("reviews"),
         F.count("review_score").alias("scored_rows"),
         F.count_if(F.expr(rules.SENTIMENTS["Negative"])).alias("negative_rows"),
         F.sum("review_score").alias("score_sum"),
     )
-    shared = pairs.groupBy("review_id").count().filter("count > 1")
-    sums = ("review_rows", "scored_rows", "negative_rows", "score_sum")
     return (
-        lookup(pairs, shared.selectExpr("review_id", "review_id AS shared_review"), "review_id")
-        .groupBy("order_id", "shared_review")
+        lookup(orders, reviewed, "order_id")
+        .withColumn("weight", F.coalesce("review_rows", F.lit(1)))
+        .groupBy("seller")
         .agg(
-            F.expr("count_if(shared_review IS NULL) AS own_reviews"),
-            *(F.sum(name).alias(name) for name in sums),
+            F.nullifzero(F.count_if("has_sale")).alias("order_count"),
+            F.count("is_late_delivery").alias("known_orders"),
+            F.expr("sum(if(is_late_delivery, weight, 0)) AS late_rows"),
+            F.expr("sum(delivery_days * weight) AS delivery_sum"),
+            F.expr("sum(nvl2(delivery_days, weight, 0)) AS delivery_rows"),
+            F.expr("sum(delay_days * weight) AS delay_sum"),
+            F.expr("sum(nvl2(delay_days, weight, 0)) AS delay_rows"),
+            F.zeroifnull(F.sum("reviews")).alias("reviews"),
+            *(F.sum(name).alias(name) for name in ("scored_rows", "negative_rows", "score_sum")),
         )
     )
 
 
-def _service_figures(items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Figures over a seller's orders, each of which weighs as much as it has review rows."""
-    orders = items.select(
-        "seller_id", "order_id", "delivery_days", "delay_days", "is_late_delivery"
-    ).distinct()
-    weight = "coalesce(review_rows, 1)"
-    known_orders = "count(DISTINCT nvl2(is_late_delivery, order_id, NULL))"
-    review_count = "coalesce(sum(own_reviews), 0) + count(DISTINCT shared_review)"
-    means = [
-        quotient(f"sum({days} * {weight})", f"sum(nvl2({days}, {weight}, 0))", 2).alias(f"avg_{days}")
-        for days in ("delivery_days", "delay_days")
-    ]
-    late_rows = f"sum(if(is_late_delivery, {weight}, 0))"
+def _recounted_reviews(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How often a seller's sum over orders has `recounted` a review that covers several of them.
+
+    A shared review's anchor is the one of its orders that has the most such reviews. Only its
+    other orders are followed to their sellers, who are then asked whether they have the anchor
+    too. An order with very many sellers and very many reviews thus never multiplies the two.
+    """
+    pairs = reviews.select("review_id", "order_id").distinct()
+    shared = matching(pairs, repeated_keys(pairs, ["review_id"]), "review_id")
+    loads = shared.groupBy("order_id").agg(F.count("*").alias("load"))
+    anchors = (
+        lookup(shared, loads, "order_id")
+        .groupBy("review_id")
+        .agg(F.max(F.struct("load", "order_id")).getField("order_id").alias("anchor"))
+    )
+    other_orders = lookup(shared, anchors, "review_id").filter("order_id != anchor")
+    sold = matching(items.select("seller", "order_id"), loads, "order_id").distinct()
+    reached = (
+        lookup(other_orders, sold, "order_id", how="inner")
+        .groupBy("seller", "review_id", F.col("anchor").alias("order_id"))
+        .agg(F.count("*").alias("times"))
+    )
     return (
-        lookup(orders, _reviews_by_order(reviews), "order_id")
-        .groupBy("seller_id")
-        .agg(
-            *means,
-            quotient(late_rows, known_orders, 4).alias("late_delivery_rate"),
-            quotient("sum(score_sum)", "sum(scored_rows)", 2).alias("avg_review_score"),
-            quotient("sum(negative_rows)", review_count, 4).alias("negative_review_rate"),
-            F.expr(review_count).alias("review_count"),
-        )
+        lookup(reached, sold.withColumn("has_anchor", F.lit(True)), "seller", "order_id")
+        .groupBy("seller")
+        .agg(F.expr("sum(if(has_anchor, times, times - 1)) AS recounted"))
     )
 
 
-def _with_revenue_rank(figures: DataFrame, sellers: DataFrame, sales: DataFrame) -> DataFrame:
+def _figures(totals: DataFrame) -> DataFrame:
+    review_count = "reviews - coalesce(recounted, 0)"
+    return totals.select(
+        "seller",
+        "order_count",
+        "order_item_count",
+        "product_count",
+        "customer_count",
+        "total_revenue",
+        "total_freight_value",
+        F.expr("total_revenue + total_freight_value").cast(MONEY_TOTAL).alias("total_item_value"),
+        quotient("total_revenue", "order_item_count", 2).alias("avg_item_price"),
+        quotient("total_freight_value", "order_item_count", 2).alias("avg_freight_value"),
+        quotient("delivery_sum", "delivery_rows", 2).alias("avg_delivery_days"),
+        quotient("delay_sum", "delay_rows", 2).alias("avg_delay_days"),
+        quotient("late_rows", "known_orders", 4).alias("late_delivery_rate"),
+        quotient("score_sum", "scored_rows", 2).alias("avg_review_score"),
+        quotient("negative_rows", review_count, 4).alias("negative_review_rate"),
+        F.expr(review_count).alias("review_count"),
+    )
+
+
+def _with_revenue_rank(scorecard: DataFrame, revenues: DataFrame) -> DataFrame:
     """Rank by revenue, descending and with gaps. Sellers without revenue share rank 1."""
-    revenue = sales.groupBy("seller_id").agg(F.sum("price").alias("total_revenue"))
-    ahead = total_above(sellers.join(revenue, "seller_id", "left"), "total_revenue", F.lit(1))
-    ranked = lookup(figures, ahead, "total_revenue")
-    return ranked.withColumn("revenue_rank", F.expr("coalesce(total_above, 0) + 1")).drop("total_above")
+    ahead = total_above(revenues, "total_revenue", F.lit(1))
+    ranked = lookup(scorecard, ahead, "total_revenue")
+    return ranked.withColumn("revenue_rank", F.zeroifnull("total_above") + 1).drop("total_above")
 
 
 def seller_scorecard(tables: Tables) -> DataFrame:
     """One row per current seller. Figures that a seller has no items for are null, not 0."""
-    sellers = tables["dim_seller"].filter("is_current").select(*_SELLER_COLUMNS)
-    items = star.order_items(tables, "seller_id")
-    sales = _sales_figures(star.sales(tables, "customer", "product", "seller_id"))
-    service = _service_figures(items, star.reviews(tables))
-    figures = sellers.join(sales, "seller_id", "left").join(service, "seller_id", "left")
-    figures = figures.select(*_SELLER_COLUMNS, *sales.columns[1:], *service.columns[1:])
-    ranked = _with_revenue_rank(figures, sellers, items.filter(rules.VALID_ITEM))
+    reference, versions = star.seller_reference(tables), tables["dim_seller"]
+    items = star.order_items(tables).withColumnRenamed(reference, "seller")
+    sales = star.sales(tables, "customer_key", "product_key")
+    reviews = star.reviews(tables)
+
+    def of_every_seller(figures: DataFrame) -> DataFrame:
+        names = [name for name in figures.columns if name != "seller"]
+        figures = figures.withColumnRenamed("seller", reference)
+        if reference != "seller_id":
+            # Items keep pointing to a seller's version when a later move closes it.
+            figures = figures.join(versions, reference).select("seller_id", *names)
+        sellers = versions.filter("is_current").join(figures, "seller_id", "left")
+        return sellers.select(*_SELLER_COLUMNS, *names)
+
+    totals = (
+        _order_totals(items, reviews)
+        .join(_sales_totals(sales.withColumnRenamed(reference, "seller")), "seller", "left")
+        .join(_recounted_reviews(items, reviews), "seller", "left")
+    )
+    revenue = F.sum("price").alias("total_revenue")
+    revenues = items.filter(rules.VALID_ITEM).groupBy("seller").agg(revenue)
+    ranked = _with_revenue_rank(of_every_seller(_figures(totals)), of_every_seller(revenues))
     return ranked.withColumn("seller_scorecard_segment", first_match(rules.SCORECARD_SEGMENTS))

@@ -4,20 +4,22 @@ Where a fact is stored, dimensions are joined by surrogate key. Where it is not,
 come straight from the accepted rows, joined by natural key, so an ad hoc query never pays for
 handing out keys only to resolve them again. Marts and reports cannot tell the two apart.
 
-A dimension is asked for by role: "customer", "status", "product", "seller" or "payment_type".
-A member's id is null wherever the dimension lacks it. "graded_seller" adds the performance segment,
-and "seller_id" is only the id, for a caller that joins the seller dimension itself.
+A dimension's attributes are asked for by role: "customer", "status", "product", "seller",
+"payment_type", or "graded_seller" for the seller with its performance segment. Customers, products
+and sellers come with a `customer_key`, `product_key` or `seller_key`, which tells members apart and
+is null where the dimension lacks one. Asking for just that key takes no join in a stored fact.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import date_of_key
 from stallhouse.model import rules
 from stallhouse.model.facts import with_item_totals
-from stallhouse.operators.joins import lookup, lookup_member
+from stallhouse.operators.joins import lookup
 from stallhouse.sources.schemas import Tables
 
 
@@ -71,24 +73,34 @@ _ROLES = {
     "product": "dim_product",
     "seller": "dim_seller",
     "graded_seller": "dim_seller",
-    "seller_id": "dim_seller",
     "payment_type": "dim_payment_type",
 }
+_MEMBERS = ("customer", "product", "seller")
 _VERSION_COLUMNS = ("valid_from", "valid_to", "is_current", "record_hash", "is_initial")
 
 
 def _stored(tables: Tables, fact: str, roles: Sequence[str]) -> DataFrame:
-    rows = tables[fact].withColumn("purchase_date", date_of_key("order_purchase_date_sk"))
-    for dimension in map(_ROLES.__getitem__, roles):
-        members = tables[dimension].drop(*_VERSION_COLUMNS, "created_at")
-        rows = lookup(rows, members, DIMENSIONS[dimension].surrogate_key)
+    members = [member for member in _MEMBERS if f"dim_{member}" in FACTS[fact].dimensions]
+    keys = [F.col(f"{member}_sk").alias(f"{member}_key") for member in members]
+    purchase_date = date_of_key("order_purchase_date_sk").alias("purchase_date")
+    rows = tables[fact].select("*", purchase_date, *keys)
+    for dimension in (_ROLES[role] for role in roles if not role.endswith("_key")):
+        attributes = tables[dimension].drop(*_VERSION_COLUMNS, "created_at")
+        rows = lookup(rows, attributes, DIMENSIONS[dimension].surrogate_key)
     return rows
 
 
+def _with_member(tables: Tables, rows: DataFrame, member: str, roles: Sequence[str]) -> DataFrame:
+    """Look up the accepted customer, product or seller by its id, if a role asks for it."""
+    key, natural_key = f"{member}_key", f"{member}_id"
+    if member not in roles and key not in roles:
+        return rows
+    members = tables[f"accepted_{member}s"].withColumn(key, F.col(natural_key))
+    return lookup(rows, members, natural_key)
+
+
 def _live_orders(tables: Tables, roles: Sequence[str]) -> DataFrame:
-    if "customer" not in roles:
-        return tables["order_headers"]
-    return lookup_member(tables["order_headers"], tables["accepted_customers"], "customer_id")
+    return _with_member(tables, tables["order_headers"], "customer", roles)
 
 
 def orders(tables: Tables, *roles: str) -> DataFrame:
@@ -109,16 +121,19 @@ def order_items(tables: Tables, *roles: str) -> DataFrame:
     if "fact_order_item" in tables:
         return _stored(tables, "fact_order_item", roles)
     rows = lookup(tables["accepted_items"], _live_orders(tables, roles), "order_id")
-    if "product" in roles:
-        rows = lookup_member(rows, tables["accepted_products"], "product_id")
-    if "seller" in roles:
-        rows = lookup_member(rows, tables["accepted_sellers"], "seller_id")
+    for member in ("product", "seller"):
+        rows = _with_member(tables, rows, member, roles)
     if "graded_seller" in roles:
         sellers = tables["dim_seller"].filter("is_current").drop(*_VERSION_COLUMNS)
-        rows = lookup_member(rows, sellers, "seller_id")
+        rows = lookup(rows, sellers, "seller_id")
     return rows
 
 
+def seller_reference(tables: Tables) -> str:
+    """The column by which `order_items` point to `dim_seller`, for joining it after aggregating."""
+    return "seller_sk" if "fact_order_item" in tables else "seller_id"
+
+
 def sales(tables: Tables, *roles: str) -> DataFrame:
     """The `order_items` that count as sales: those with a valid price and freight."""
     return order_items(tables, *roles).filter(rules.VALID_ITEM)

@@ -1,47 +1,21 @@
 """Connected components by repeated contraction.
 
-In each pass every node takes the name of whichever of itself and its neighbours hashes lowest.
+In each pass the nodes draw lots, and every node takes the name of the lowest draw that it is seen
+to be connected with: at least its neighbours, and whatever else the same batch of edges reveals.
 That shrinks the graph by a constant factor on average, whatever its shape, so the passes needed
 grow with the logarithm of its size and not with the length of its chains (Bögeholz, Brand and
-Todor, "In-database connected component analysis", 2020). Hubs are met by aggregations and
-splittable joins only.
+Todor, "In-database connected component analysis", 2020). A task never holds more than one Arrow
+batch, and hubs are met by aggregations and splittable joins only.
 """
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import lookup
-from stallhouse.session import checkpoint
-
-# Once a count has shown that no more edges than this are left, one task finishes them.
-FINISHING_EDGES = 100_000
-
-# Ships the function below with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        kind = batch.column(0).type
-        for left, right in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            parent[root(left)] = root(right)
-    if parent:
-        nodes = list(parent)
-        columns = [pa.array(nodes, kind), pa.array(map(root, nodes), kind)]
-        yield pa.record_batch(columns, names=["node", "component"])
+from stallhouse.session import materialize
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -50,10 +24,33 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"least(named_struct('draw', xxhash64(a, {seed}), 'name', a), "
-    lower += f"named_struct('draw', xxhash64(b, {seed}), 'name', b))"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS offer")
-    return offers.groupBy("node").agg(F.expr("min(offer).name AS name"))
+    """The `name` of each `node` after this pass."""
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root(parents: dict, lot: tuple) -> tuple:
+            while parents.setdefault(lot, lot) != lot:
+                parents[lot] = parents[parents[lot]]
+                lot = parents[lot]
+            return lot
+
+        for batch in batches:
+            parents = {}
+            for a, b, draw_a, draw_b in zip(*batch.to_pydict().values()):
+                lower, higher = sorted([root(parents, (draw_a, a)), root(parents, (draw_b, b))])
+                parents[higher] = lower
+            nodes, draws, names = zip(*((lot[1], *root(parents, lot)) for lot in parents))
+            kind = batch["a"].type
+            yield pa.record_batch(
+                {"node": pa.array(nodes, kind), "draw": draws, "name": pa.array(names, kind)}
+            )
+
+    node_type = edges.dtypes[0][1]
+    return (
+        edges.selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
+        .mapInArrow(offers, f"node {node_type}, draw bigint, name {node_type}")
+        .groupBy("node")
+        .agg(F.min(F.struct("draw", "name")).getField("name").alias("name"))
+    )
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
@@ -63,19 +60,18 @@ def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     return edges
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of a two-column edge list with one node of its `component`.
 
     Loops and edges with a null end are ignored, and so are nodes that have no other.
     """
-    edges = checkpoint(_simple(edges.toDF("a", "b")))
-    kind = edges.dtypes[0][1]
+    edges = materialize(_simple(edges.toDF("a", "b")))
     renamings = []
-    while edges.count() > finishing_edges:
-        renamings.append(checkpoint(_new_names(edges, seed=len(renamings))))
-        edges = checkpoint(_simple(_renamed(edges, renamings[-1])))
-    labels = edges.coalesce(1).mapInArrow(_union_find, f"node {kind}, component {kind}")
+    while not edges.isEmpty():
+        renamings.append(materialize(_new_names(edges, seed=len(renamings))))
+        edges = materialize(_simple(_renamed(edges, renamings[-1])))
+    labels = (renamings.pop() if renamings else edges).toDF("node", "component")
     for names in reversed(renamings):
-        later = checkpoint(labels).withColumnRenamed("node", "name")
-        labels = lookup(names, later, "name").selectExpr("node", "coalesce(component, name) AS component")
-    return checkpoint(labels)
+        followed = lookup(names, labels.withColumnRenamed("node", "name"), "name")
+        labels = materialize(followed.selectExpr("node", "coalesce(component, name) AS component"))
+    return labels

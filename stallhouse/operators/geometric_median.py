@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import lookup, union_all
-from stallhouse.session import checkpoint
+from stallhouse.session import materialize
 
 RELATIVE_TOLERANCE = 9e-4
 ABSOLUTE_TOLERANCE = 5e-7
@@ -104,15 +104,15 @@ def geometric_medians(points: DataFrame) -> DataFrame:
     Returns `key`, `point_count`, `median_x`, `median_y` and `total_distance`, which exceeds the
     least possible sum by no more than the two tolerances together. No column may be null.
     """
-    points = checkpoint(points.selectExpr("key", "DOUBLE(x) AS x", "DOUBLE(y) AS y"))
+    points = materialize(points.selectExpr("key", "DOUBLE(x) AS x", "DOUBLE(y) AS y"))
     schema = f"key {points.dtypes[0][1]}, median_x double, median_y double, bound double"
     middle = "percentile_approx(x, 0.5, 100) AS x, percentile_approx(y, 0.5, 100) AS y"
     guesses = points.groupBy("key").agg(F.expr(f"array(struct({middle})) AS centres"))
     is_proven = f"total_distance <= bound * {1 + RELATIVE_TOLERANCE} + {ABSOLUTE_TOLERANCE}"
     results = []
     for _ in range(_MAX_GRIDS):
-        solved = checkpoint(_cells(points, guesses).mapInArrow(_solve, schema))
-        measured = checkpoint(
+        solved = materialize(_cells(points, guesses).mapInArrow(_solve, schema))
+        measured = materialize(
             lookup(points, solved, "key", how="inner")
             .groupBy(*solved.columns)
             .agg(
@@ -126,5 +126,5 @@ def geometric_medians(points: DataFrame) -> DataFrame:
             columns = ("key", "point_count", "median_x", "median_y", "total_distance")
             return union_all(results).select(*columns)
         centres = "array_append(centres, struct(median_x AS x, median_y AS y)) AS centres"
-        guesses = checkpoint(guesses.join(unproven, "key").selectExpr("key", centres))
+        guesses = materialize(guesses.join(unproven, "key").selectExpr("key", centres))
     raise ArithmeticError(f"Some geometric medians are still unproven with {_MAX_GRIDS} grids")

@@ -27,12 +27,6 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     return _splittable_join(rows, table, key, how).drop(*(f"_{column}" for column in key))
 
 
-def lookup_member(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Like `lookup`, but an id that the dimension lacks becomes null along with its attributes."""
-    joined = _splittable_join(rows, dimension, [key], "left")
-    return joined.drop(key).withColumnRenamed(f"_{key}", key)
-
-
 def matching(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     """The rows whose key occurs in `table`."""
     return _splittable_join(rows, table.select(*key), key, "left_semi")

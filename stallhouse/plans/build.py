@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from stallhouse.model.catalog import MARTS, STAGING, Model
 from stallhouse.model.star import DIMENSIONS, STAR_TABLES
+from stallhouse.plans.history import FEEDS
 from stallhouse.plans.raw_load import replace_raw_layer
 from stallhouse.plans.star_load import store_star
 from stallhouse.session import in_parallel
@@ -39,17 +40,19 @@ class Step:
 
     def run(self, commit: Commit) -> None:
         self.store(commit, self.tables)
-        commit.markers[self.name] = commit.fingerprint(self.inputs)
+        commit.markers[self.name] = commit.versions(self.inputs)
 
     def is_done(self, stored: Snapshot) -> bool:
         """Whether the step has run since its inputs last changed."""
-        return stored.markers.get(self.name) == stored.fingerprint(self.inputs)
+        return stored.markers.get(self.name) == stored.versions(self.inputs)
 
 
 _STAGED = (*RAW_TABLES, *STAGING)
 
 STAGING_LAYER = Step("build_staging_layer", tuple(RAW_TABLES), tuple(STAGING), store_tables)
-WAREHOUSE_CORE = Step("build_warehouse_core", _STAGED, (*DIMENSIONS, "fact_order_item"), store_star)
+WAREHOUSE_CORE = Step(
+    "build_warehouse_core", (*_STAGED, *FEEDS), (*DIMENSIONS, "fact_order_item"), store_star
+)
 ADDITIONAL_FACTS = Step(
     "build_additional_facts",
     (*_STAGED, "dim_customer", "dim_order_status", "dim_payment_type"),

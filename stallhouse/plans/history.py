@@ -7,20 +7,29 @@ those members that it brings news of, and writes only their versions.
 from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import timestamp_literal
+from stallhouse.functions.text import record_hash
 from stallhouse.model import history, rules
 from stallhouse.model.star import DIMENSIONS
 from stallhouse.operators.constraints import enforce
 from stallhouse.operators.history import broken_versions, corrected_rows, replay, screen_updates
 from stallhouse.operators.joins import matching, not_matching
-from stallhouse.operators.keys import latest_rows, with_stable_key
+from stallhouse.operators.keys import (
+    latest_rows,
+    rows_left_out,
+    unambiguous_rows,
+    with_stable_key,
+    with_surrogate_key,
+)
 from stallhouse.plans.surrogate_keys import highest_key
 from stallhouse.session import in_parallel
-from stallhouse.sources.schemas import Tables
+from stallhouse.sources.schemas import SOURCE_TABLES, Tables
 from stallhouse.storage.audit import logged_run
 from stallhouse.storage.warehouse import Commit, Warehouse
 
@@ -42,7 +51,11 @@ class Feed:
 
 PRODUCT_FEED = Feed("product_updates", "dim_product", "product_id", history.product_changes)
 SELLER_FEED = Feed("seller_updates", "dim_seller", "seller_id", history.seller_changes)
-FEED_OF_DIMENSION = {feed.dimension: feed for feed in (PRODUCT_FEED, SELLER_FEED)}
+FEEDS = {feed.name: feed for feed in (PRODUCT_FEED, SELLER_FEED)}
+FEED_OF_DIMENSION = {feed.dimension: feed for feed in FEEDS.values()}
+
+# Changes found in snapshots are numbered upwards from here, clear of the feeds' own update ids.
+_SNAPSHOT_IDS = -(2**62)
 
 
 def _keep_unseen(commit: Commit, feed: Feed, updates: DataFrame) -> DataFrame:
@@ -51,6 +64,13 @@ def _keep_unseen(commit: Commit, feed: Feed, updates: DataFrame) -> DataFrame:
     return commit.append(feed.name, updates.distinct())
 
 
+def _last_snapshot_id(commit: Commit, feed: Feed) -> int:
+    if feed.name not in commit:
+        return _SNAPSHOT_IDS
+    from_snapshots = commit[feed.name].filter(F.col("update_id") < _SNAPSHOT_IDS // 2)
+    return from_snapshots.agg(F.max("update_id")).first()[0] or _SNAPSHOT_IDS
+
+
 def merge_updates(commit: Commit, feed: Feed, updates: DataFrame) -> None:
     """Type 2: merge updates, in any order, keeping the surrogate key of every surviving version.
 
@@ -88,6 +108,28 @@ def update_history(warehouse: Warehouse, feed: Feed, updates: DataFrame) -> None
         merge_updates(commit, feed, updates)
 
 
+def merge_snapshot(warehouse: Warehouse, feed: Feed, snapshot: DataFrame, day: date) -> None:
+    """Type 2 from a full extract, for a source that keeps no feed of its changes.
+
+    `snapshot` has the raw table's columns. A member that is new, or whose record hash differs from
+    that of its version on `day`, gets a version from that day on; members that the snapshot lacks
+    stay as they are. Rows without a key, or in conflict with one another, are quarantined.
+    """
+    key = [feed.key]
+    with logged_run(warehouse, f"merge_{feed.dimension}_snapshot", day), warehouse.commit() as commit:
+        dated = snapshot.select(F.lit(day).alias("change_date"), "*")
+        cleaned = feed.changes(dated, commit)
+        accepted = unambiguous_rows(cleaned, key)
+        commit.append(f"quarantine_{feed.dimension}_snapshots", rows_left_out(cleaned, accepted, key))
+
+        held = commit[feed.dimension].filter((F.col("valid_from") <= day) & (F.col("valid_to") > day))
+        hashed = accepted.withColumn("record_hash", record_hash(*DIMENSIONS[feed.dimension].tracked))
+        changed = not_matching(hashed, held, feed.key, "record_hash")
+        records = latest_rows(matching(dated, changed, feed.key), key, ["change_date"])
+        updates = with_surrogate_key(records, "update_id", key, _last_snapshot_id(commit, feed))
+        merge_updates(commit, feed, updates.select(*SOURCE_TABLES[feed.name]))
+
+
 def correct_products(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Type 1: overwrite the untracked attributes of all versions from a product's latest update.
 

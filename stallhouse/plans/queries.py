@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.model import rules
-from stallhouse.model.facts import DELIVERY_FIELDS
+from stallhouse.model.facts import DELIVERY_FIELDS, PARTITION
 from stallhouse.model.star import DIMENSIONS, FACTS
 from stallhouse.operators.joins import lookup, union_all
 from stallhouse.plans import build, deliveries, history, sales_refresh, summaries, upserts
@@ -51,7 +51,7 @@ def _dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _fact(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored fact, showing in place of each foreign key the natural key that it points to."""
     stored = warehouse_with(spark, folder, name).snapshot()
-    rows = stored[name].drop("created_at")
+    rows = stored[name].drop("created_at", PARTITION)
     shown = {column: (column,) for column in rows.columns}
     for dimension in FACTS[name].dimensions:
         key, natural_key = DIMENSIONS[dimension].surrogate_key, DIMENSIONS[dimension].natural_key

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from stallhouse.functions.dates import timestamp_literal
 from stallhouse.operators.joins import union_all
 from stallhouse.session import in_parallel, scratch_folder
-from stallhouse.sources.extracts import MANIFEST, read_extract
+from stallhouse.sources.extracts import MANIFEST, extract_files, read_extract
 from stallhouse.sources.parquet import SourceFolder
-from stallhouse.sources.schemas import RAW_TABLES, schema_of
+from stallhouse.sources.schemas import RAW_TABLES, Tables
 from stallhouse.storage.audit import LoadError, Run, logged_run
 from stallhouse.storage.warehouse import Commit, Warehouse
 
@@ -26,34 +26,38 @@ def log_files(commit: Commit, run: Run, files: DataFrame) -> None:
     run.rows_read, run.rows_loaded, run.rows_rejected = logged.agg(*sums).first()
 
 
+def _rows_per_file(loaded: Tables, paths: Mapping[str, str], spark: SparkSession) -> DataFrame:
+    """The audit row of every file, also of one that holds only a header."""
+    origins = union_all(
+        rows.selectExpr("source_file", f"'{table}' AS target_table", f"{count} AS count")
+        for table, path in paths.items()
+        for rows, count in ((loaded[table], 1), (extract_files(spark, path), 0))
+    )
+    files = origins.groupBy("source_file", "target_table").agg(F.sum("count").alias("count"))
+    return files.selectExpr(
+        "DATE(NULL) AS batch_date",
+        "source_file",
+        "target_table",
+        "count AS rows_read",
+        "count AS rows_loaded",
+        "0L AS rows_rejected",
+        "BIGINT(NULL) AS first_rejected_record_no",
+    )
+
+
 def replace_raw_layer(
     warehouse: Warehouse, run: Run, source_folder: str, manifest: Mapping[str, str]
 ) -> None:
     """Load all nine extracts as part of `run`, and publish them only if all are sound."""
     spark = warehouse.spark
+    paths = {table: f"{source_folder}/{manifest[table]}" for table in RAW_TABLES}
     try:
-        extracts = {
-            table: read_extract(spark, f"{source_folder}/{manifest[table]}", table)
-            for table in RAW_TABLES
-        }
+        extracts = {table: read_extract(spark, path, table) for table, path in paths.items()}
     except FileNotFoundError as error:
         raise LoadError("missing_file", f"No extract at {error}") from error
     with warehouse.commit() as commit:
         in_parallel(spark, [partial(commit.replace, *extract) for extract in extracts.items()])
-        origins = union_all(
-            commit[table].select("source_file", F.lit(table).alias("target_table"))
-            for table in RAW_TABLES
-        )
-        files = origins.groupBy("source_file", "target_table").count().selectExpr(
-            "DATE(NULL) AS batch_date",
-            "source_file",
-            "target_table",
-            "count AS rows_read",
-            "count AS rows_loaded",
-            "0L AS rows_rejected",
-            "BIGINT(NULL) AS first_rejected_record_no",
-        )
-        log_files(commit, run, files)
+        log_files(commit, run, _rows_per_file(commit, paths, spark))
 
 
 def load_raw_csv(
@@ -76,8 +80,8 @@ def link_raw_layer(warehouse: Warehouse, source_folder: str) -> None:
     """Use a folder of Parquet source tables as the raw layer, where they lie."""
     sources = SourceFolder(warehouse.spark, source_folder)
     with warehouse.commit() as commit:
-        for table in RAW_TABLES:
-            commit.link(table, sources.path(table), schema_of(table))
+        for table, columns in RAW_TABLES.items():
+            commit.link(table, sources.path(table), columns)
 
 
 def scratch_warehouse(spark: SparkSession, source_folder: str | None = None) -> Warehouse:

@@ -9,12 +9,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.model import marts, rules, star
+from stallhouse.model import marts, star
 from stallhouse.model.catalog import Model
 from stallhouse.operators.joins import lookup, matching, union_all
-from stallhouse.plans.upserts import newer_rows
+from stallhouse.plans.upserts import merge_raw
 from stallhouse.session import in_parallel
-from stallhouse.sources import landing
 from stallhouse.sources.schemas import Tables
 from stallhouse.storage.audit import logged_run
 from stallhouse.storage.warehouse import Commit, Snapshot, Warehouse
@@ -42,16 +41,11 @@ def _from_raw(stored: Snapshot) -> Model:
 
 def _store_by_month(commit: Commit) -> None:
     """Store the whole mart as of before this commit, unless the last refresh left it current."""
-    if commit.base.markers.get(_MARKER) != commit.base.fingerprint([*_INPUTS, SALES_MART]):
+    if commit.base.markers.get(_MARKER) != commit.base.versions([*_INPUTS, SALES_MART]):
         mart = _from_raw(commit.base)[SALES_MART]
         commit.replace_partitions(SALES_MART, mart, _month_key("year", "month"))
 
 
-def _merge(commit: Commit, judged: DataFrame, table: str) -> DataFrame:
-    key = rules.NATURAL_KEYS[table.replace("raw_", "stg_")]
-    return commit.upsert(table, newer_rows(landing.typed_rows(judged, table), commit[table], key), key)
-
-
 def affected_months(before: Tables, merged: Tables) -> list[int]:
     """The months, as yyyyMM, whose sales the `merged` rows can change; at most one per month.
 
@@ -69,7 +63,8 @@ def affected_months(before: Tables, merged: Tables) -> list[int]:
             matching(items, merged["raw_sellers"], "seller_id"),
         )
     )
-    until_now = lookup(touched, before["order_headers"], "order_id").select(_month_of("purchase_date"))
+    dated = lookup(touched, before["order_headers"], "order_id")
+    until_now = dated.select(_month_of("purchase_date"))
     from_now = merged["raw_orders"].select(_month_of("order_purchase_timestamp"))
     return sorted(row.month_key for row in until_now.union(from_now).distinct().collect())
 
@@ -79,17 +74,15 @@ def refresh_sales_mart(warehouse: Warehouse, records: DataFrame) -> list[int]:
 
     The merge and the new months are published together, so a stopped refresh is simply run again.
     """
-    spark, judged = warehouse.spark, landing.judge(records)
     with logged_run(warehouse, "refresh_sales_mart"), warehouse.commit() as commit:
 
         def merge_deliveries() -> list[int]:
-            merged = in_parallel(spark, [partial(_merge, commit, judged, name) for name in _MERGED])
-            return affected_months(_from_raw(commit.base), dict(zip(_MERGED, merged)))
+            return affected_months(_from_raw(commit.base), merge_raw(commit, records, _MERGED))
 
-        months, _ = in_parallel(spark, [merge_deliveries, partial(_store_by_month, commit)])
+        months, _ = in_parallel(commit.spark, [merge_deliveries, partial(_store_by_month, commit)])
         if months:
-            sales = star.sales(_from_raw(commit), "customer", "product", "seller")
+            sales = star.sales(_from_raw(commit), *marts.SALES_ROLES)
             rows = marts.summarize_sales(sales.filter(_month_of("purchase_date").isin(months)))
             commit.replace_partitions(SALES_MART, rows, _month_key("year", "month"), only=months)
-        commit.markers[_MARKER] = commit.fingerprint([*_INPUTS, SALES_MART])
+        commit.markers[_MARKER] = commit.versions([*_INPUTS, SALES_MART])
     return months

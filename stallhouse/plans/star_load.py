@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from stallhouse.functions.dates import timestamp_literal
 from stallhouse.model import rules
 from stallhouse.model.catalog import Model
+from stallhouse.model.facts import PARTITION
 from stallhouse.model.star import DIMENSIONS, FACTS, STAR_TABLES
 from stallhouse.operators import constraints
 from stallhouse.operators.history import broken_versions
 from stallhouse.operators.keys import rows_left_out, with_stable_key
 from stallhouse.plans.history import FEED_OF_DIMENSION
 from stallhouse.plans.surrogate_keys import highest_key
-from stallhouse.session import cached, in_parallel
+from stallhouse.session import in_parallel
 from stallhouse.sources.schemas import Tables
 from stallhouse.storage.warehouse import Commit
 
-# Joins that several tables are built on. One is cached when at least two of them are being stored.
+# The tables that are built on one and the same join. If several are being stored, they share it.
 _SOLD_ITEM_READERS = {"dim_product", "dim_seller", "fact_order_item"}
 _KEYED_ORDER_READERS = {"fact_payment", "fact_review", "fact_delivery"}
 
@@ -45,7 +46,7 @@ def _store(commit: Commit, model: Model, name: str) -> None:
         rows = _continued(commit, name, rows)
     if STAR_TABLES[name].staged:
         rows = rows.withColumn("created_at", timestamp_literal(commit.started_at))
-    commit.replace(name, rows)
+    commit.replace(name, rows, partition_by=[PARTITION] if name in FACTS else [])
 
 
 def _store_quarantine(commit: Commit, model: Model, name: str) -> None:
@@ -93,8 +94,9 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
     lacking = {name for fact in facts for name in FACTS[fact].dimensions if name not in commit}
     dimensions = [name for name in DIMENSIONS if name in names or name in lacking]
 
-    def shared(table: str, readers: set[str]) -> list[DataFrame]:
-        return [model[table]] if len(readers & {*dimensions, *facts}) > 1 else []
+    def share(table: str, readers: set[str]) -> None:
+        if len(readers & {*dimensions, *facts}) > 1:
+            model.compute_once(table)
 
     def stores(tables: list[str]) -> list[partial]:
         return [partial(_store, commit, model, name) for name in tables]
@@ -104,8 +106,12 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
         checks = [partial(_verify, commit, name) for name in tables if verify]
         return [partial(_store_quarantine, commit, model, name) for name in staged] + checks
 
-    with cached(*shared("sold_items", _SOLD_ITEM_READERS)):
-        in_parallel(commit.spark, stores(dimensions))
-        with cached(*shared("keyed_orders", _KEYED_ORDER_READERS)):
-            in_parallel(commit.spark, stores(facts) + follow_ups(dimensions))
-    in_parallel(commit.spark, follow_ups(facts))
+    first = [name for name in dimensions if name not in _SOLD_ITEM_READERS]
+    second = [name for name in dimensions if name in _SOLD_ITEM_READERS]
+    for actions in (
+        [*stores(first), partial(share, "sold_items", _SOLD_ITEM_READERS)],
+        [*stores(second), partial(share, "keyed_orders", _KEYED_ORDER_READERS)],
+        [*stores(facts), *follow_ups(dimensions)],
+        follow_ups(facts),
+    ):
+        in_parallel(commit.spark, actions)

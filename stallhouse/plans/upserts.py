@@ -6,31 +6,62 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.model import staging
+from stallhouse.model import rules, staging
 from stallhouse.model.catalog import Model
 from stallhouse.operators.keys import latest_rows
 from stallhouse.session import in_parallel
 from stallhouse.sources import landing
 from stallhouse.storage.audit import logged_run
-from stallhouse.storage.warehouse import Commit, Warehouse
+from stallhouse.storage.warehouse import Commit, Snapshot, Warehouse
 
 CURRENT_ORDERS = "stg_current_orders"
-ORDER_QUARANTINE = "quarantine_order_records"
+UNMERGED = "quarantine_unmerged_records"
+
+RAW_KEYS = {name.replace("stg_", "raw_"): key for name, key in rules.NATURAL_KEYS.items()}
 
 # Of two records with one key, the one that is higher in these columns wins.
 _RECENCY = ("batch_date", "record_id")
 
 
-def newer_rows(delivered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def _newer_rows(delivered: DataFrame, stored: Snapshot, name: str, key: Sequence[str]) -> DataFrame:
     """The latest delivered row of each key, unless the stored row is as recent or more so."""
-    latest = latest_rows(delivered, key, _RECENCY)
-    if "record_id" not in stored.columns:
+    latest, rows = latest_rows(delivered, key, _RECENCY), stored.with_replaced_rows(name)
+    if "record_id" not in rows.columns:
         return latest
-    recency = f"struct({', '.join(_RECENCY)})"
+    recency = F.struct(*_RECENCY)
     # Rows from an extract lose to any delivery; the filter lets the scan skip their files.
-    merged = stored.filter("record_id IS NOT NULL").groupBy(*key).agg(F.expr(f"max({recency}) AS _stored"))
+    merged = rows.filter("record_id IS NOT NULL").groupBy(*key).agg(F.max(recency).alias("_stored"))
     compared = latest.join(merged, list(key), "left")
-    return compared.filter(f"_stored IS NULL OR {recency} > _stored").drop("_stored")
+    return compared.filter(F.isnull("_stored") | (recency > F.col("_stored"))).drop("_stored")
+
+
+def _quarantine(commit: Commit, judged: DataFrame, tables: Sequence[str]) -> None:
+    """Keep the tables' rejected records and those without a whole key, each only once."""
+    judged = judged.filter(F.col("target_table").isin(*tables))
+    judged = landing.reject_keyless(judged, {table: RAW_KEYS[table] for table in tables})
+    commit.upsert(UNMERGED, landing.rejected_records(judged), ["record_id"])
+
+
+def merge_raw(commit: Commit, records: DataFrame, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """Merge delivered records into the named raw tables; return the rows that took effect."""
+    judged = landing.judge(records)
+
+    def merge(table: str) -> DataFrame:
+        winners = _newer_rows(landing.typed_rows(judged, table), commit, table, RAW_KEYS[table])
+        return commit.upsert(table, winners, RAW_KEYS[table])
+
+    merges = [partial(merge, table) for table in tables]
+    *merged, _ = in_parallel(commit.spark, [*merges, partial(_quarantine, commit, judged, tables)])
+    return dict(zip(tables, merged))
+
+
+def upsert_raw(warehouse: Warehouse, records: DataFrame) -> None:
+    """Merge deliveries into every raw table that has a natural key, for the next build to read.
+
+    Appended instead, an order that is sent again would conflict with its earlier row.
+    """
+    with logged_run(warehouse, "upsert_raw"), warehouse.commit() as commit:
+        merge_raw(commit, records, list(RAW_KEYS))
 
 
 def start_orders(commit: Commit) -> None:
@@ -43,19 +74,15 @@ def start_orders(commit: Commit) -> None:
 
 
 def merge_orders(commit: Commit, records: DataFrame) -> DataFrame:
-    """Merge the order records among `records`, and return the rows that took effect.
-
-    Rejected records and those without an order id are quarantined, each only once.
-    """
-    judged = landing.judge(records.filter("target_table = 'raw_orders'"))
+    """Clean and merge the order records among `records`, and return the rows that took effect."""
+    judged = landing.judge(records)
     delivered = landing.typed_rows(judged, "raw_orders").drop("source_file", "record_no")
-    winners = staging.clean_orders(newer_rows(delivered, commit[CURRENT_ORDERS], ["order_id"]))
-    refused = landing.rejected_records(landing.reject_keyless(judged, "raw_orders", ["order_id"]))
+    winners = staging.clean_orders(_newer_rows(delivered, commit, CURRENT_ORDERS, ["order_id"]))
     merged, _ = in_parallel(
         commit.spark,
         [
             partial(commit.upsert, CURRENT_ORDERS, winners, ["order_id"]),
-            partial(commit.upsert, ORDER_QUARANTINE, refused, ["record_id"]),
+            partial(_quarantine, commit, judged, ["raw_orders"]),
         ],
     )
     return merged
@@ -64,9 +91,8 @@ def merge_orders(commit: Commit, records: DataFrame) -> DataFrame:
 def upsert_orders(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge one delivery at a time. Repeating one, or applying an older one late, does no harm."""
     with warehouse.commit() as commit:
-        _, days = in_parallel(
-            warehouse.spark, [partial(start_orders, commit), partial(landing.delivery_dates, records)]
-        )
+        preparations = [partial(start_orders, commit), partial(landing.delivery_dates, records)]
+        _, days = in_parallel(warehouse.spark, preparations)
     for day in days:
         with logged_run(warehouse, "upsert_orders", day), warehouse.commit() as commit:
             merge_orders(commit, landing.delivered_on(records, day))

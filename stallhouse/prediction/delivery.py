@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stallhouse.model.catalog import open_model
 from stallhouse.prediction.features import order_features, with_vector
-from stallhouse.session import cached, checkpoint
+from stallhouse.session import cached, materialize
 
 CUTOFF = date(2018, 7, 1)
 
@@ -26,7 +26,7 @@ def _predict(orders: DataFrame, label: str, family: str) -> DataFrame:
 
     If the label never varies that is its one value, and 0 if there is nothing to learn from.
     """
-    orders = with_vector(checkpoint(orders))
+    orders = with_vector(materialize(orders))
     scored = orders.filter("NOT is_learning")
     examples = orders.filter("is_learning").selectExpr("features", f"DOUBLE({label}) AS label")
     examples = examples.filter("label IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.model.catalog import open_model
-from stallhouse.session import checkpoint
+from stallhouse.session import materialize
 
 _FIGURES = ("total_revenue", "late_delivery_rate", "avg_review_score")
 _AXES = ("log1p(total_revenue)", "DOUBLE(late_delivery_rate)", "DOUBLE(avg_review_score)")
@@ -14,7 +14,7 @@ _AXES = ("log1p(total_revenue)", "DOUBLE(late_delivery_rate)", "DOUBLE(avg_revie
 
 def cluster_sellers(scorecard: DataFrame, clusters: int) -> DataFrame:
     """k-means on standardized log revenue, late rate and score, for sellers that have all three."""
-    sellers = checkpoint(scorecard.select("seller_id", *_FIGURES, "seller_scorecard_segment").dropna())
+    sellers = materialize(scorecard.select("seller_id", *_FIGURES, "seller_scorecard_segment").dropna())
     spreads = sellers.selectExpr(
         *(f"struct(min({axis}) < max({axis}), avg({axis}), stddev_pop({axis}))" for axis in _AXES)
     ).first()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallhouse.model.catalog import open_model
 from stallhouse.operators.keys import unambiguous_rows
 from stallhouse.prediction.delivery import CUTOFF
-from stallhouse.session import checkpoint
+from stallhouse.session import materialize
 
 _TOKEN = r"[\p{L}\p{Nd}]+|\p{So}"
 # Terms are hashed into this many features, which fixes the model's size whatever the vocabulary.
@@ -36,7 +36,7 @@ def infer_sentiment(staged_reviews: DataFrame, cutoff: date) -> DataFrame:
     commented = staged_reviews.filter("has_review_comment").select(
         "review_id", "review_comment_message", "review_sentiment", "review_creation_date"
     )
-    reviews = checkpoint(unambiguous_rows(commented, ["review_id"]))
+    reviews = materialize(unambiguous_rows(commented, ["review_id"]))
     is_learning = f"review_creation_date < DATE '{cutoff}' AND review_sentiment != 'Unknown'"
     examples, scored = reviews.filter(is_learning), reviews.filter(f"({is_learning}) IS NOT TRUE")
     classes = sorted(examples.agg(F.collect_set("review_sentiment")).first()[0]) or ["Neutral"]

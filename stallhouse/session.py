@@ -16,17 +16,24 @@ Result = TypeVar("Result")
 
 # Results depend on none of these; they make large, skewed and long-running jobs cheaper.
 RECOMMENDED_SETTINGS = {
+    # Let adaptive execution see and split hot partitions, also beyond 2,000 shuffle partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Join without sorting where every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep streaming state, which no watermark bounds, on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A build plans dozens of queries that have much in common.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
+_PARALLEL_ACTIONS = 16
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""
@@ -35,43 +42,45 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The session's folder under `spark.checkpoint.dir`, which only local mode may leave unset."""
+    """The folder named in `spark.checkpoint.dir`, which only local mode may leave unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stallhouse-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None and context.master.partition("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return folder or tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder on shared storage that lasts until the application ends."""
-    folder = f"{_shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/stallhouse-{uuid.uuid4().hex}"
     Files(spark, folder).make_temporary_folder(folder)
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, so that they survive lost executors."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a scratch table that outlives any executor.
+
+    Unlike a cache or a checkpoint, a table lets each reader scan only its own columns, and tells
+    Spark the true size on which to decide about a broadcast.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Cache the frames for the length of a block. List a frame before those built on it."""
-    for frame in frames:
-        frame.persist()
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Cache rows for the length of a block that passes over them many times."""
+    rows.persist()
     try:
         yield
     finally:
-        for frame in reversed(frames):
-            frame.unpersist()
+        rows.unpersist()
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side; once all have ended, raise the first error."""
-    with ThreadPoolExecutor(max_workers=16) as pool:
+    with ThreadPoolExecutor(max_workers=_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

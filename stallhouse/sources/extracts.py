@@ -80,6 +80,11 @@ def read_extract(
     return texts.select(*(_typed(name, kind) for name, kind in columns.items()), "source_file")
 
 
+def extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each `source_file` of an extract, named as `read_extract` does; no content is read."""
+    return spark.read.load(path, "binaryFile").selectExpr("_metadata.file_path AS source_file")
+
+
 def write_extract(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of CSV files from which every value can be read back exactly."""
     rows.selectExpr(*(f"try_cast({name} AS string) AS {name}" for name in rows.columns)).write.csv(

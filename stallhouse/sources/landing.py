@@ -4,7 +4,7 @@ Spark's own CSV parser forgives stray quotes and reads "1,5" as 15, so it cannot
 to reject. These expressions apply the strict rules instead, without a shuffle or Python.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -72,12 +72,15 @@ def judge(records: DataFrame) -> DataFrame:
     return split.withColumn("reject_reason", reason).drop("_types")
 
 
-def reject_keyless(judged: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    """Also reject, as `null_key`, the records of a table that leave a part of its key empty."""
-    positions = [list(RAW_TABLES[table]).index(column) for column in key]
-    empty = " OR ".join(f"get(fields, {position}) = ''" for position in positions)
-    keyless = f"if(target_table = '{table}' AND {IS_DATA} AND ({empty}), 'null_key', NULL)"
-    return judged.withColumn("reject_reason", F.expr(f"coalesce(reject_reason, {keyless})"))
+def reject_keyless(judged: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Also reject, as `null_key`, the records that leave a part of their table's key empty."""
+    empty = " OR ".join(
+        f"target_table = '{table}' AND get(fields, {list(RAW_TABLES[table]).index(column)}) = ''"
+        for table, key in keys.items()
+        for column in key
+    )
+    keyless = F.when(F.expr(f"{IS_DATA} AND ({empty})"), "null_key")
+    return judged.withColumn("reject_reason", F.coalesce("reject_reason", keyless))
 
 
 def typed_rows(judged: DataFrame, table: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from stallhouse.operators.keys import latest_rows
 from stallhouse.storage.warehouse import Warehouse
 
+RUN_EVENTS = "run_events"
+
 _EVENT_SCHEMA = (
     "run_id string, job_name string, batch_date date, status string, started_at timestamp_ntz, "
     "finished_at timestamp_ntz, rows_read bigint, rows_loaded bigint, rows_rejected bigint, "
@@ -53,7 +55,7 @@ class Run:
 
 
 def _folder(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/audit/run_events"
+    return f"{warehouse.root}/audit/{RUN_EVENTS}"
 
 
 def _log(warehouse: Warehouse, run: Run) -> None:

@@ -30,6 +30,10 @@ class Files:
             if not location.getName().startswith(("_", "."))
         }
 
+    def names(self, folder: str) -> list[str]:
+        """The names of a folder's entries, in order, without those that Spark hides."""
+        return sorted(path.rpartition("/")[2] for path in self.sizes(folder))
+
     def last_match(self, pattern: str) -> str | None:
         """The last path, in name order, that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

@@ -1,19 +1,18 @@
 """Parquet tables in a warehouse folder, published together or not at all.
 
-Spark's overwrite mode deletes a table before its replacement exists. Here every write goes to a
-new folder, and a job ends by adding one small manifest that says which folders make up each table.
-A job that stops halfway therefore changes nothing that readers can see, and can simply be rerun.
+Spark's overwrite mode deletes a table before its replacement exists. Here every write is an
+ordinary Parquet write to a new folder, and a job ends by adding one small manifest that says which
+folders make up each table. A job that stops halfway therefore changes nothing that readers can
+see, and can simply be rerun.
 """
 
-import hashlib
 import json
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
-from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,6 +31,10 @@ LAYERS = {
     "audit": "audit",
     "quarantine": "quarantine",
 }
+# Everything else is what jobs keep for their own use.
+STATE_LAYER = "state"
+
+# An upsert that finds this many patches first folds them into one.
 MAX_PATCHES = 12
 
 _publishing = threading.Lock()
@@ -42,18 +45,27 @@ class ConcurrentWriteError(Exception):
 
 
 def layer_of(table: str) -> str:
-    """The layer that a table belongs to; `state` holds what jobs keep for their own use."""
-    return LAYERS.get(table.partition("_")[0], "state")
+    """The layer that a table belongs to."""
+    return LAYERS.get(table.partition("_")[0], STATE_LAYER)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie. The rows of a patch replace all earlier rows of their keys."""
+    """Where a table's rows lie. The rows of a patch replace all earlier rows of their keys.
+
+    `version` is new whenever the rows may have changed.
+    """
 
-    schema: str
+    columns: dict[str, str]
     folders: list[str]
     patches: list[str] = field(default_factory=list)
     patch_key: list[str] = field(default_factory=list)
+    version: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether its partitions can be replaced one by one."""
+        return all("/part=" in folder for folder in self.folders)
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -67,32 +79,37 @@ class Snapshot(Mapping[str, DataFrame]):
         self.tables = tables
         self.markers = markers
 
-    def _read(self, schema: str, *folders: str) -> DataFrame:
+    def _read(self, columns: Mapping[str, str], *folders: str) -> DataFrame:
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         paths = [path if urlparse(path).scheme else f"{self.root}/{path}" for path in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _patched_rows(self, table: StoredTable) -> DataFrame:
         """The rows of each patched key, from the last patch that has it."""
         if len(table.patches) == 1:
-            return self._read(table.schema, *table.patches)
+            return self._read(table.columns, *table.patches)
         patches = union_all(
-            self._read(table.schema, patch).withColumn("_patch", F.lit(number))
+            self._read(table.columns, patch).withColumn("_patch", F.lit(number))
             for number, patch in enumerate(table.patches)
         )
         last = F.max("_patch").over(Window.partitionBy(*table.patch_key))
         return patches.withColumn("_last", last).filter("_patch = _last").drop("_patch", "_last")
 
-    def fingerprint(self, names: Sequence[str]) -> str:
-        """A short text that changes whenever one of the named tables is written."""
-        entries = [asdict(self.tables[name]) for name in names if name in self]
-        return hashlib.sha256(json.dumps(entries).encode()).hexdigest()
+    def versions(self, names: Sequence[str]) -> list[str]:
+        """What changes whenever one of the named tables is written."""
+        return [self.tables[name].version for name in names if name in self]
+
+    def with_replaced_rows(self, name: str) -> DataFrame:
+        """A table's rows along with any that upserts have replaced, which takes no join to read."""
+        table = self.tables[name]
+        return self._read(table.columns, *table.folders, *table.patches)
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.tables[name]
-        rows = self._read(table.schema, *table.folders)
+        rows = self._read(table.columns, *table.folders)
         if not table.patches:
             return rows
-        untouched = not_matching(rows, self._read(table.schema, *table.patches), *table.patch_key)
+        untouched = not_matching(rows, self._read(table.columns, *table.patches), *table.patch_key)
         return untouched.unionByName(self._patched_rows(table))
 
     def __contains__(self, name: object) -> bool:
@@ -121,25 +138,21 @@ class Commit(Snapshot):
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
-    def _widened_schema(self, name: str, rows: DataFrame) -> str:
-        """The table's columns, then those that only `rows` has and earlier rows read as null."""
-        stored = self.tables[name].schema.split(", ")
-        return ", ".join(dict.fromkeys([*stored, *_schema(rows).split(", ")]))
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table. Like all writes, this returns them as stored."""
-        self.tables[name] = StoredTable(_schema(rows), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole table. Like `append` and `upsert`, this returns them as stored."""
+        self.tables[name] = StoredTable(dict(rows.dtypes), [self._write(name, rows, *partition_by)])
         return self[name]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, which need not exist yet."""
+        """Add rows to a table, which need not exist yet. Earlier rows are null in new columns."""
         if name not in self:
             return self.replace(name, rows)
         if self.tables[name].patches:
-            self.replace(name, self[name])
-        schema, folder = self._widened_schema(name, rows), self._write(name, rows)
-        self.tables[name] = StoredTable(schema, [*self.tables[name].folders, folder])
-        return self._read(schema, folder)
+            self.compact(name)
+        table, folder = self.tables[name], self._write(name, rows)
+        columns = table.columns | dict(rows.dtypes)
+        self.tables[name] = StoredTable(columns, [*table.folders, folder])
+        return self._read(columns, folder)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace all rows of the non-null keys in `rows`, writing only `rows` themselves."""
@@ -151,9 +164,9 @@ class Commit(Snapshot):
         patches = table.patches
         if len(patches) >= MAX_PATCHES:
             patches = [self._write(name, self._patched_rows(table))]
-        schema, patch = self._widened_schema(name, rows), self._write(name, rows)
-        self.tables[name] = StoredTable(schema, table.folders, [*patches, patch], list(key))
-        return self._read(schema, patch)
+        columns, patch = table.columns | dict(rows.dtypes), self._write(name, rows)
+        self.tables[name] = StoredTable(columns, table.folders, [*patches, patch], list(key))
+        return self._read(columns, patch)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition: Column, only: Collection[int] | None = None
@@ -164,26 +177,24 @@ class Commit(Snapshot):
         """
         kept = []
         if only is not None:
-            if not self.is_partitioned(name):
+            if not self.tables[name].is_partitioned:
                 raise ValueError(f"{name} is not stored in partitions")
             replaced = tuple(f"/part={value}" for value in only)
             kept = [folder for folder in self.tables[name].folders if not folder.endswith(replaced)]
-        folder = self._write(name, rows.withColumn("part", partition).hint("rebalance", "part"), "part")
-        paths = sorted(Files(self.spark, self.root).sizes(f"{self.root}/{folder}"))
-        written = [f"{folder}/{path.rpartition('/')[2]}" for path in paths]
-        self.tables[name] = StoredTable(_schema(rows), kept + written)
-
-    def is_partitioned(self, name: str) -> bool:
-        return name in self and all("/part=" in folder for folder in self.tables[name].folders)
-
-    def link(self, name: str, path: str, schema: str) -> None:
+        balanced = rows.withColumn("part", partition).hint("rebalance", "part")
+        folder = self._write(name, balanced, "part")
+        parts = Files(self.spark, self.root).names(f"{self.root}/{folder}")
+        written = [f"{folder}/{part}" for part in parts]
+        self.tables[name] = StoredTable(dict(rows.dtypes), kept + written)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table's appends and patches as one folder of evenly sized files."""
+        folder = self._write(name, self[name].hint("rebalance"))
+        self.tables[name] = replace(self.tables[name], folders=[folder], patches=[], patch_key=[])
+
+    def link(self, name: str, path: str, columns: Mapping[str, str]) -> None:
         """Make Parquet data that lies elsewhere the whole table, without copying it."""
-        self.tables[name] = StoredTable(schema, [Files(self.spark, path).qualified(path)])
-
-    def withdraw(self, *names: str) -> None:
-        """Stop listing tables. Their files stay where they are."""
-        for name in names:
-            self.tables.pop(name, None)
+        self.tables[name] = StoredTable(dict(columns), [Files(self.spark, path).qualified(path)])
 
 
 class Warehouse:
@@ -194,17 +205,18 @@ class Warehouse:
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
 
-    def _manifest(self) -> dict[str, Any]:
+    def _latest(self) -> tuple[int, Snapshot]:
+        """The number of the last manifest, and what it lists."""
         path = self.files.last_match(f"{self.root}/manifests/*.json")
-        return json.loads(self.files.read(path)) if path else {"number": 0, "tables": {}, "markers": {}}
-
-    def _snapshot(self, manifest: dict[str, Any]) -> Snapshot:
+        if path is None:
+            return 0, Snapshot(self.spark, self.root, {}, {})
+        manifest = json.loads(self.files.read(path))
         tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
-        return Snapshot(self.spark, self.root, tables, manifest["markers"])
+        return manifest["number"], Snapshot(self.spark, self.root, tables, manifest["markers"])
 
     def snapshot(self) -> Snapshot:
         """All tables as they are published now. Later jobs do not change what it reads."""
-        return self._snapshot(self._manifest())
+        return self._latest()[1]
 
     def table(self, name: str) -> DataFrame:
         """One table as it is published now."""
@@ -216,26 +228,19 @@ class Warehouse:
         commit = Commit(self.snapshot())
         yield commit
         with _publishing:
-            manifest = self._manifest()
-            latest = self._snapshot(manifest)
+            number, latest = self._latest()
             tables = _with_changes(latest.tables, commit.base.tables, commit.tables)
             markers = _with_changes(latest.markers, commit.base.markers, commit.markers)
             if (tables, markers) != (latest.tables, latest.markers):
-                number = manifest["number"] + 1
                 entries = {name: asdict(table) for name, table in tables.items()}
-                text = json.dumps({"number": number, "tables": entries, "markers": markers})
-                self.files.create(f"{self.root}/manifests/{number:012d}.json", text)
-
-
-def _schema(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+                text = json.dumps({"number": number + 1, "tables": entries, "markers": markers})
+                self.files.create(f"{self.root}/manifests/{number + 1:012d}.json", text)
 
 
 def _with_changes(latest: dict, before: dict, after: dict) -> dict:
     """Apply the difference between `before` and `after` to what other jobs have left."""
-    changed = {name for name in before | after if before.get(name) != after.get(name)}
+    changed = {name for name in after if before.get(name) != after[name]}
     contested = sorted(name for name in changed if latest.get(name) != before.get(name))
     if contested:
         raise ConcurrentWriteError(f"Changed by another job meanwhile: {', '.join(contested)}")
-    kept = {name: value for name, value in latest.items() if name not in changed}
-    return kept | {name: after[name] for name in sorted(changed) if name in after}
+    return latest | {name: after[name] for name in sorted(changed)}
