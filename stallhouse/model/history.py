@@ -34,13 +34,20 @@ def seller_changes(updates: DataFrame, tables: Tables) -> DataFrame:
 
 
 def product_history(tables: Tables) -> DataFrame:
-    """Every version of every product's category, weight band and size band."""
+    """Every version of every product's category, weight band and size band.
+
+    A stored dimension holds them already, as far as updates have been merged into it.
+    """
+    if "dim_product" in tables:
+        return tables["dim_product"]
     changes = product_changes(tables["product_updates"], tables)
     return replay(tables["dim_product"], changes, "product_id", rules.PRODUCT_TRACKED)
 
 
 def seller_region_history(tables: Tables) -> DataFrame:
-    """Every version of every seller's region."""
+    """Every version of every seller's region, likewise."""
+    if "dim_seller" in tables:
+        return tables["dim_seller"]
     moves = staging.clean_sellers(tables["seller_updates"]).selectExpr(
         "update_id", "change_date AS valid_from", "seller_id", "seller_region"
     )

@@ -30,6 +30,14 @@ SIZE_BANDS = {
     "Unknown": OTHERWISE,
 }
 
+# An order's milestones, in the order in which they should happen.
+MILESTONES = {
+    "purchase": "order_purchase_timestamp",
+    "approval": "order_approved_at",
+    "carrier": "order_delivered_carrier_date",
+    "delivery": "order_delivered_customer_date",
+}
+
 DELIVERY_OUTCOMES = {
     "not_delivered": "order_delivered_customer_date IS NULL",
     "delivered_late": "order_delivered_customer_date > order_estimated_delivery_date",
@@ -64,6 +72,8 @@ STATUS_DESCRIPTIONS = {
     "canceled": "Order canceled",
 }
 UNKNOWN_STATUS = "Unknown status"
+NOT_SHIPPED = ("created", "approved", "invoiced", "processing", "unavailable")
+CALLED_OFF = ("unavailable", "canceled")
 
 # The seller dimension grades on all items: `revenue` includes negative prices, and `late_share`
 # is the share of items, not of orders.

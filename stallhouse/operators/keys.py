@@ -6,7 +6,7 @@ hot key to one row before anything is shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import not_matching
@@ -17,19 +17,23 @@ def has_key(key: Sequence[str]) -> str:
     return " AND ".join(f"{column} IS NOT NULL" for column in key)
 
 
-def _packed(rows: DataFrame, key: Sequence[str], leading: Sequence[str] = ()) -> DataFrame:
-    """Rows that have a key, with their other columns in one struct that sorts by `leading`."""
-    others = [column for column in rows.columns if column not in (*key, *leading)]
-    fields = ", ".join([*leading, *others])
-    return rows.filter(has_key(key)).selectExpr(*key, f"struct({fields}) AS _row")
+def _by_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    return rows.filter(has_key(key)).groupBy(*key)
 
 
-def key_variants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per non-null key: `first_variant`, its other columns, and whether it `has_conflict`."""
-    return (
-        _packed(rows, key)
-        .groupBy(*key)
-        .agg(F.expr("min(_row) AS first_variant"), F.expr("min(_row) != max(_row) AS has_conflict"))
+def _others(rows: DataFrame, key: Sequence[str], leading: Sequence[str] = ()) -> str:
+    """SQL for one struct of all columns but the key, which sorts by `leading` first."""
+    rest = [column for column in rows.columns if column not in (*key, *leading)]
+    return f"struct({', '.join([*leading, *rest])})"
+
+
+def key_variants(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
+    """Per non-null key: `first_variant` of its other columns, `has_conflict`, and any `totals`."""
+    row = _others(rows, key)
+    return _by_key(rows, key).agg(
+        F.expr(f"min({row}) AS first_variant"),
+        F.expr(f"min({row}) != max({row}) AS has_conflict"),
+        *totals,
     )
 
 
@@ -40,7 +44,7 @@ def unambiguous_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each non-null key, the row that is highest in the `order` columns; null is lowest."""
-    latest = _packed(rows, key, order).groupBy(*key).agg(F.expr("max(_row) AS _row"))
+    latest = _by_key(rows, key).agg(F.expr(f"max({_others(rows, key, order)}) AS _row"))
     return latest.select(*key, "_row.*")
 
 

@@ -18,7 +18,7 @@ from stallhouse.plans.history import FEED_OF_DIMENSION
 from stallhouse.plans.surrogate_keys import highest_key
 from stallhouse.session import in_parallel
 from stallhouse.sources.schemas import Tables
-from stallhouse.storage.warehouse import Commit
+from stallhouse.storage.warehouse import Commit, Snapshot
 
 # The tables that are built on one and the same join. If several are being stored, they share it.
 _SOLD_ITEM_READERS = {"dim_product", "dim_seller", "fact_order_item"}
@@ -79,8 +79,13 @@ def key_violations(tables: Tables, name: str) -> dict[str, DataFrame]:
     return {f"{name}: {constraint}": broken for constraint, broken in found.items()}
 
 
-def _verify(commit: Commit, name: str) -> None:
-    constraints.enforce(key_violations(commit, name))
+def _verify(tables: Tables, name: str) -> None:
+    constraints.enforce(key_violations(tables, name))
+
+
+def verify_star(stored: Snapshot) -> None:
+    """Raise `ConstraintError` if a stored dimension or fact breaks one of its keys."""
+    in_parallel(stored.spark, [partial(_verify, stored, name) for name in STAR_TABLES])
 
 
 def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> None:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import timestamp_literal
-from stallhouse.functions.numbers import total
-from stallhouse.model import star
+from stallhouse.functions.numbers import MONEY_TOTAL, total
+from stallhouse.functions.text import first_match
+from stallhouse.model import rules, staging, star
 from stallhouse.model.catalog import STAGING, Model
-from stallhouse.operators.constraints import repeated_keys
-from stallhouse.operators.joins import union_all
-from stallhouse.sources.schemas import Tables
+from stallhouse.operators.constraints import repeated_keys, rows_with_nulls
+from stallhouse.operators.joins import lookup, union_all
+from stallhouse.operators.keys import key_variants
+from stallhouse.sources.schemas import RAW_TABLES, Tables
 from stallhouse.storage.audit import logged_run
 from stallhouse.storage.warehouse import Warehouse
 
@@ -45,6 +47,14 @@ CHECKS = {
     "fact_delivery": {"missing_customer_sk": "customer_sk IS NULL"},
 }
 
+_DISPOSITIONS = {
+    "conflicting_key": "has_conflict",
+    "invalid_price": "has_invalid_price",
+    "invalid_freight": "has_invalid_freight",
+    "reported": "has_seller",
+    "unknown_seller": rules.OTHERWISE,
+}
+
 _RECONCILED = {
     "payments": "fact_payment",
     "reviews": "fact_review",
@@ -147,6 +157,43 @@ def revenue_reconciliation(tables: Tables) -> DataFrame:
     )
 
 
+def revenue_bridge(tables: Tables) -> DataFrame:
+    """Account for every source item row, and its price, by how far it got towards the marts.
+
+    `null_key` and `conflicting_key` rows are quarantined, and a `repeat` counts once only. Items
+    with an `invalid_price` or `invalid_freight` are in the fact but in no mart's revenue, those of
+    an `unknown_seller` in the sales mart but not the scorecard, and the `reported` in both.
+    """
+    key = rules.NATURAL_KEYS["stg_order_items"]
+    items = tables["stg_order_items"].select(*RAW_TABLES["raw_order_items"])
+    totals = [F.count("*").alias("row_count"), total("price").alias("total_price")]
+    keyless = rows_with_nulls(items, key).groupBy(F.lit("null_key").alias("disposition")).agg(*totals)
+
+    keys = staging.clean_order_items(key_variants(items, key, *totals).select("*", "first_variant.*"))
+    sellers = tables["accepted_sellers"].selectExpr("seller_id", "true AS has_seller")
+    first_row = F.struct(
+        first_match(_DISPOSITIONS).alias("disposition"),
+        F.expr("1L AS row_count"),
+        F.col("price").cast(MONEY_TOTAL).alias("total_price"),
+    )
+    other_rows = F.struct(
+        F.expr("if(has_conflict, 'conflicting_key', 'repeat') AS disposition"),
+        F.expr("row_count - 1 AS row_count"),
+        F.expr("total_price - coalesce(price, 0)").cast(MONEY_TOTAL).alias("total_price"),
+    )
+    return (
+        lookup(keys, sellers, "seller_id")
+        .select(F.inline(F.array(first_row, other_rows)))
+        .filter("row_count > 0")
+        .unionByName(keyless)
+        .groupBy("disposition")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.zeroifnull(total("total_price")).alias("total_price"),
+        )
+    )
+
+
 def log_results(warehouse: Warehouse) -> DataFrame:
     """Run all checks, append their outcomes to the audit table, and return this run's."""
     with logged_run(warehouse, "quality_checks") as run, warehouse.commit() as commit:

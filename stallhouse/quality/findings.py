@@ -2,25 +2,18 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import seconds_between
 from stallhouse.functions.numbers import MONEY_TOTAL, total
 from stallhouse.functions.text import first_match
 from stallhouse.model import rules, star
-from stallhouse.operators.joins import union_all
+from stallhouse.model.rules import MILESTONES
+from stallhouse.operators.joins import lookup, union_all
 from stallhouse.operators.keys import has_key, key_variants
 from stallhouse.sources.schemas import RAW_TABLES, Tables
 
-# An order's milestones, in the order in which they should happen.
-MILESTONES = {
-    "purchase": "order_purchase_timestamp",
-    "approval": "order_approved_at",
-    "carrier": "order_delivered_carrier_date",
-    "delivery": "order_delivered_customer_date",
-}
-
 # Per staged table that is pointed to: each relationship's name and the rows that point to it.
 _RELATIONSHIPS = {
     "stg_orders": {
@@ -33,6 +26,13 @@ _RELATIONSHIPS = {
     "stg_customers": {"order_customer": "accepted_orders"},
 }
 
+_STATUS_FINDINGS = {
+    "delivery_missing": "order_status = 'delivered' AND delivery IS NULL",
+    "delivery_unexpected": "order_status != 'delivered' AND delivery IS NOT NULL",
+    "handover_missing": "order_status = 'shipped' AND carrier IS NULL",
+    "handover_unexpected": f"order_status IN {rules.NOT_SHIPPED} AND carrier IS NOT NULL",
+}
+
 _PAYMENT_FINDINGS = {
     "no_items": "item_rows = 0",
     "no_payments": "payment_rows = 0",
@@ -108,6 +108,56 @@ def backward_milestones(tables: Tables) -> DataFrame:
     return suspects.select("order_id", F.inline(F.array(*pairs))).filter("seconds_backwards > 0")
 
 
+def status_conflicts(tables: Tables) -> DataFrame:
+    """Orders of a known status that their milestones contradict.
+
+    The delivery outcome follows the timestamps alone, so these are the orders on which the marts
+    and the shop's own status disagree.
+    """
+    return (
+        tables["accepted_orders"]
+        .filter(F.col("order_status").isin(*rules.STATUS_DESCRIPTIONS))
+        .withColumnsRenamed({column: milestone for milestone, column in MILESTONES.items()})
+        .withColumn("finding", first_match(_STATUS_FINDINGS))
+        .filter("finding IS NOT NULL")
+        .select("order_id", "order_status", "finding", "delivery_performance_status")
+    )
+
+
+def state_conflicts(tables: Tables) -> DataFrame:
+    """Customers and sellers whose state is not that of most map points in their zip prefix.
+
+    Regions follow from the state, so each of these puts sales into a wrong or unknown region. Only
+    points with a real state code vote, and a state needs more than half of the votes.
+    """
+    known = [state for states in rules.REGION_STATES.values() for state in states]
+    votes = (
+        tables["raw_geolocation"]
+        .groupBy(
+            F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
+            F.upper(F.trim("geolocation_state")).alias("likely_state"),
+        )
+        .count()
+        .filter(F.col("likely_state").isin(known))
+    )
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("zip_code_prefix"))
+    majorities = votes.withColumn("point_share", share).filter("point_share > 0.5")
+    parties = union_all(
+        tables[f"accepted_{party}s"].selectExpr(
+            f"'{party}' AS party",
+            f"{party}_id AS party_id",
+            f"{party}_zip_code_prefix AS zip_code_prefix",
+            f"{party}_state AS state",
+        )
+        for party in ("customer", "seller")
+    )
+    return (
+        lookup(parties, majorities, "zip_code_prefix", how="inner")
+        .filter("NOT state <=> likely_state")
+        .select(*parties.columns, "likely_state", "point_share")
+    )
+
+
 def payment_mismatches(tables: Tables) -> DataFrame:
     """Orders, known or not, whose valid payments differ from their valid price and freight."""
     billed = star.order_items(tables).selectExpr(

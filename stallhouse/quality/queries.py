@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.model.catalog import open_model
-from stallhouse.plans.raw_load import scratch_warehouse
-from stallhouse.quality import checks, findings, gate
+from stallhouse.quality import checks, findings
 
 
 def check_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,11 +46,16 @@ def dq_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return findings.payment_mismatches(open_model(spark, folder))
 
 
-def dq_constraint_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Trial run of the strict gate over Parquet source tables; returns its report."""
-    return gate.publish_if_sound(scratch_warehouse(spark, folder))
+def dq_status_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose status and milestones disagree, such as a delivered one without a delivery."""
+    return findings.status_conflicts(open_model(spark, folder))
 
 
-def dq_results_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Trial run of the logged checks over Parquet source tables; returns the stored outcomes."""
-    return checks.log_results(scratch_warehouse(spark, folder)).drop("run_id", "checked_at")
+def dq_state_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and sellers whose state does not fit their zip prefix, with the likely one."""
+    return findings.state_conflicts(open_model(spark, folder))
+
+
+def dq_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Why reported revenue differs from the source's summed prices, to the row and the cent."""
+    return checks.revenue_bridge(open_model(spark, folder))

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallhouse.functions.numbers import MONEY_TOTAL, total
 from stallhouse.model.catalog import MARTS, open_model
 from stallhouse.operators.joins import union_all
 from stallhouse.plans import build
@@ -58,6 +59,34 @@ def kpi_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return View("sales", by=["year", "month", "month_name"]).table(open_model(spark, folder))
 
 
+def kpi_category_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's monthly revenue, to date in the year and against a month and a year before.
+
+    Growth is null where the earlier month had no revenue. Undated sales are left out.
+    """
+    category = "product_category_name_english"
+    timeline = Window.partitionBy(category).orderBy(F.expr("year * 12 + month"))
+    to_date = F.sum("total_revenue").over(Window.partitionBy(category, "year").orderBy("month"))
+
+    def growth(months: int) -> Column:
+        earlier = F.max("total_revenue").over(timeline.rangeBetween(-months, -months))
+        return F.try_divide(F.col("total_revenue").cast("double"), earlier) - 1
+
+    return (
+        open_model(spark, folder)["mart_sales_performance"]
+        .filter("year IS NOT NULL")
+        .groupBy("year", "month", category)
+        .agg(total("total_revenue").alias("total_revenue"))
+        .withColumns(
+            {
+                "year_to_date_revenue": to_date.cast(MONEY_TOTAL),
+                "growth_on_last_month": growth(1),
+                "growth_on_last_year": growth(12),
+            }
+        )
+    )
+
+
 def kpi_delivery_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Late and on-time rates and the mean delivery time per customer region."""
     return View("delivery", by=["customer_region"]).table(open_model(spark, folder))

@@ -162,12 +162,24 @@ def raise_alerts(
     return start_increments(warehouse, "raise_alerts", alerts, append, every)
 
 
-def track_history(
-    warehouse: Warehouse, feed: history.Feed, updates: DataFrame, every: str | None = None
+def _track_history(
+    warehouse: Warehouse, feed: history.Feed, updates: DataFrame, every: str | None
 ) -> StreamingQuery:
-    """Merge arriving updates, however late or repeated, into the feed's stored dimension."""
-
     def merge(commit: Commit, _: Run, increment: DataFrame) -> None:
         history.merge_updates(commit, feed, increment)
 
     return start_increments(warehouse, f"track_{feed.name}", updates, merge, every)
+
+
+def track_products(
+    warehouse: Warehouse, updates: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Merge catalogue edits, however late or repeated, into the stored product dimension."""
+    return _track_history(warehouse, history.PRODUCT_FEED, updates, every)
+
+
+def track_sellers(
+    warehouse: Warehouse, updates: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Merge sellers' moves, however late or repeated, into the stored seller dimension."""
+    return _track_history(warehouse, history.SELLER_FEED, updates, every)

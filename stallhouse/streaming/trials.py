@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stallhouse.operators.joins import union_all
 from stallhouse.plans.deliveries import QUARANTINE
 from stallhouse.plans.history import PRODUCT_FEED
-from stallhouse.plans.queries import PRODUCT_VERSION_COLUMNS, warehouse_with
 from stallhouse.plans.raw_load import scratch_warehouse
+from stallhouse.plans.trials import PRODUCT_VERSION_COLUMNS, warehouse_with
 from stallhouse.sources.parquet import SourceFolder
 from stallhouse.sources.schemas import RAW_TABLES, Tables
 from stallhouse.streaming import jobs
@@ -74,5 +74,5 @@ def stream_product_history(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the product dimension's history current as edits arrive; returns every version."""
     warehouse = warehouse_with(spark, folder, PRODUCT_FEED.dimension)
     updates = SourceFolder(spark, folder).stream(PRODUCT_FEED.name)
-    jobs.track_history(warehouse, PRODUCT_FEED, updates).awaitTermination()
+    jobs.track_products(warehouse, updates).awaitTermination()
     return warehouse.table(PRODUCT_FEED.dimension).select(*PRODUCT_VERSION_COLUMNS)

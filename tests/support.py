@@ -1,19 +1,34 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from stallhouse.model.catalog import Model
+from stallhouse.plain_sql import statements
+from stallhouse.plans.raw_load import link_raw_layer
+from stallhouse.session import build_session
 from stallhouse.sources.schemas import SOURCE_TABLES
+from stallhouse.storage.warehouse import Commit, Warehouse
+
+# A row is a dictionary, or the values of the table's first columns.
+Rows = Iterable[Mapping | tuple]
+
+# Tests plan far more than they compute, so the optimizing compiler would never pay off.
+_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -27,6 +42,24 @@ _ARROW_TYPES = {
 }
 
 
+def start_session(folder: Path) -> SparkSession:
+    """A local session that keeps its files in `folder`, in a zone with daylight saving time."""
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _SHORT_LIVED_JVM,
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
 def data_folder(name: str) -> str:
     """One of the shared data sets, such as `sf0.01`."""
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
@@ -40,9 +73,10 @@ def _typed(value, kind: str):
     return (date if kind == "date" else datetime).fromisoformat(str(value))
 
 
-def source_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
-    """A source table from dictionaries. Columns left out are null; dates may be written as text."""
-    columns, rows = SOURCE_TABLES[name], list(rows)
+def source_table(name: str, rows: Rows) -> pa.Table:
+    """A source table. Columns that a row leaves out are null; dates may be written as text."""
+    columns = SOURCE_TABLES[name]
+    rows = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
     assert all(row.keys() <= columns.keys() for row in rows)
     return pa.table(
         {
@@ -52,11 +86,16 @@ def source_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     )
 
 
-def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(source_table(name, rows))
+def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A DataFrame in which timestamps without a zone stay so."""
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
 
+def frame(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
+    return from_arrow(spark, source_table(name, rows))
 
-def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
+
+def write_sources(folder: Path, **tables: Rows) -> str:
     """Write a folder of Parquet source tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SOURCE_TABLES:
@@ -64,6 +103,32 @@ def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def model_of(spark: SparkSession, **tables: Rows) -> Model:
+    """What follows from a few source rows; tables that are not given are empty."""
+    return Model({name: frame(spark, name, tables.get(name, [])) for name in SOURCE_TABLES})
+
+
+def load_raw(warehouse: Warehouse, folder: Path, **tables: Rows) -> None:
+    """Make a few source rows the warehouse's raw layer."""
+    link_raw_layer(warehouse, write_sources(folder, **tables))
+
+
+def delivery(day: str, **texts: Iterable[str]) -> list[tuple]:
+    """The `landing_records` rows of one file per table: a header, then the given records."""
+    first_id = date.fromisoformat(day).toordinal() * 1000
+    records = [
+        (day, table, f"{day}/{table}.csv", number, text)
+        for table, lines in texts.items()
+        for number, text in enumerate(["header", *lines], start=1)
+    ]
+    return [(first_id + place, *record) for place, record in enumerate(records)]
+
+
+def stated(name: str, folder: str) -> pa.Table:
+    """What the library's plain SQL says that a query returns for a folder of source tables."""
+    return sql_result(statements()[name], folder)
+
+
 def sql_result(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of source tables."""
     with duckdb.connect() as connection:
@@ -86,6 +151,14 @@ def values_of(table: DataFrame | pa.Table, column: str) -> list:
     return [value for (value,) in rows_of(table, column)]
 
 
+def by_key(table: DataFrame | pa.Table, key: str, *columns: str) -> dict:
+    """The value of one column, or the tuple of several, under each value of a unique key."""
+    rows = rows_of(table, key, *columns)
+    values = {row[0]: row[1:] if len(columns) > 1 else row[1] for row in rows}
+    assert len(values) == len(rows)
+    return values
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows, in any row order. Only doubles may differ, and barely."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
@@ -108,6 +181,20 @@ def without_open_columns(actual: pa.Table, expected: pa.Table) -> pa.Table:
     return actual.select([name for name in actual.column_names if name in expected.column_names])
 
 
+def assert_as_stated(actual: DataFrame | pa.Table, statement: str, folder: str) -> None:
+    """The rows are those of a SQL statement over a folder, apart from arbitrary keys."""
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = sql_result(statement, folder)
+    assert_same_rows(without_open_columns(actual, expected), expected)
+
+
+def planned(rows: DataFrame) -> str:
+    """The physical plan that a query would start out with."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue().partition("\n\n")[2]
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query, and return the physical plan that adaptive execution ended up with."""
     rows.collect()
@@ -126,3 +213,18 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_while_writing(table: str) -> Iterator[None]:
+    """Expect the block to fail, as it is made to once the files of `table` have been written."""
+    write = Commit._write
+
+    def write_then_stop(commit, name, *arguments):
+        folder = write(commit, name, *arguments)
+        if name == table:
+            raise OSError("Stopped on purpose")
+        return folder
+
+    with patch.object(Commit, "_write", write_then_stop), pytest.raises(Exception, match="on purpose"):
+        yield
