@@ -26,3 +26,8 @@ def field_text(field: str) -> str:
     """SQL for the text that a well-formed field stands for."""
     unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""if(startswith({field}, '"'), {unquoted}, nullif({field}, ''))"""
+
+
+def quote_parity(line: str) -> str:
+    """SQL for 1 if the line has an odd number of quotes, so opens or closes a field, else 0."""
+    return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2"""

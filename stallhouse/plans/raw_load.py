@@ -1,8 +1,11 @@
 """Replace the raw layer from full extracts, uncorrected and with an audit trail."""
 
+import re
 from collections.abc import Mapping
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,27 +14,32 @@ from stallhouse.operators.joins import union_all
 from stallhouse.session import in_parallel, scratch_folder
 from stallhouse.sources.extracts import MANIFEST, extract_files, read_extract
 from stallhouse.sources.parquet import SourceFolder
-from stallhouse.sources.schemas import RAW_TABLES, Tables
+from stallhouse.sources.schemas import RAW_TABLES
 from stallhouse.storage.audit import LoadError, Run, logged_run
+from stallhouse.storage.files import Files
 from stallhouse.storage.warehouse import Commit, Warehouse
 
 FILE_LOG = "audit_file_loads"
 
+# The line of a Spark error that blames the data and not the cluster.
+_COMPLAINT = re.compile(r"\[(?:USER_RAISED_EXCEPTION|MALFORMED_RECORD_IN_PARSING)[\w.]*\] (.*)")
 
-def log_files(commit: Commit, run: Run, files: DataFrame) -> None:
-    """Append one audit row per file, and put the files' totals on the run."""
+
+def log_files(commit: Commit, run: Run, files: DataFrame) -> DataFrame:
+    """Append and return one audit row per file, and put the files' totals on the run."""
     stamps = {"run_id": F.lit(run.run_id), "loaded_at": timestamp_literal(commit.started_at)}
     logged = commit.append(FILE_LOG, files.withColumns(stamps))
     sums = [F.zeroifnull(F.sum(name)) for name in ("rows_read", "rows_loaded", "rows_rejected")]
     run.rows_read, run.rows_loaded, run.rows_rejected = logged.agg(*sums).first()
+    return logged
 
 
-def _rows_per_file(loaded: Tables, paths: Mapping[str, str], spark: SparkSession) -> DataFrame:
+def _rows_per_file(loaded: Commit, paths: Mapping[str, str]) -> DataFrame:
     """The audit row of every file, also of one that holds only a header."""
     origins = union_all(
         rows.selectExpr("source_file", f"'{table}' AS target_table", f"{count} AS count")
         for table, path in paths.items()
-        for rows, count in ((loaded[table], 1), (extract_files(spark, path), 0))
+        for rows, count in ((loaded[table], 1), (extract_files(loaded.spark, path), 0))
     )
     files = origins.groupBy("source_file", "target_table").agg(F.sum("count").alias("count"))
     return files.selectExpr(
@@ -45,19 +53,31 @@ def _rows_per_file(loaded: Tables, paths: Mapping[str, str], spark: SparkSession
     )
 
 
+def _load(commit: Commit, table: str, path: str) -> None:
+    try:
+        commit.replace(table, read_extract(commit.spark, path, table))
+    except (PySparkException, Py4JJavaError) as error:
+        complaint = _COMPLAINT.search(str(error))
+        if complaint is None:
+            raise
+        raise LoadError("bad_record", f"Cannot load {path}. {complaint[1]}") from error
+
+
 def replace_raw_layer(
     warehouse: Warehouse, run: Run, source_folder: str, manifest: Mapping[str, str]
 ) -> None:
     """Load all nine extracts as part of `run`, and publish them only if all are sound."""
-    spark = warehouse.spark
     paths = {table: f"{source_folder}/{manifest[table]}" for table in RAW_TABLES}
-    try:
-        extracts = {table: read_extract(spark, path, table) for table, path in paths.items()}
-    except FileNotFoundError as error:
-        raise LoadError("missing_file", f"No extract at {error}") from error
+    sources = Files(warehouse.spark, source_folder)
+    missing = [path for path in paths.values() if not sources.exists(path)]
+    if missing:
+        raise LoadError("missing_file", f"No extract at {', '.join(missing)}")
     with warehouse.commit() as commit:
-        in_parallel(spark, [partial(commit.replace, *extract) for extract in extracts.items()])
-        log_files(commit, run, _rows_per_file(commit, paths, spark))
+        in_parallel(commit.spark, [partial(_load, commit, *extract) for extract in paths.items()])
+        logged = log_files(commit, run, _rows_per_file(commit, paths))
+        hollow = paths.keys() - logged.agg(F.collect_set("target_table")).first()[0]
+        if hollow:
+            raise LoadError("missing_file", f"Not even a header for {', '.join(sorted(hollow))}")
 
 
 def load_raw_csv(

@@ -4,44 +4,41 @@ Null is an empty field, empty text is two quotes, and a quote inside quotes is d
 is one file or a folder of files.
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallhouse.functions.csv import field_text, is_well_formed, split_fields
+from stallhouse.functions.csv import field_text, is_well_formed, quote_parity, split_fields
 from stallhouse.sources.records import split_records
 from stallhouse.sources.schemas import RAW_TABLES
-from stallhouse.storage.files import Files
 
 # Which extract feeds which raw table, unless a job is given other names.
 MANIFEST = {table: f"{table.removeprefix('raw_')}.csv" for table in RAW_TABLES}
 
-# The largest file that one task reads on its own.
-MAX_UNSPLIT_BYTES = 512 * 2**20
 
+def _has_plain_lines(spark: SparkSession, path: str) -> bool:
+    """Whether no line leaves a quote open or holds a NUL, which the CSV reader would drop."""
+    is_awkward = F.expr(f"{quote_parity('value')} = 1") | F.col("value").contains("\0")
+    return spark.read.text(path).filter(is_awkward).isEmpty()
 
-def _texts_by_file(spark: SparkSession, path: str, sample: str, names: Sequence[str]) -> DataFrame:
-    # Left to detect the line ending itself, the parser would also rewrite it inside quotes.
-    header = Files(spark, path).read(sample, limit=4096).partition(b"\n")[0]
-    is_plain = sample.endswith(".csv")
+
+def _texts_by_line(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     texts = spark.read.csv(
         path,
         schema=", ".join(f"{name} string" for name in names),
         header=True,
         escape='"',
-        multiLine=True,
-        lineSep="\r\n" if is_plain and header.endswith(b"\r") else None,
-        # Empty fields are null anyway; this keeps quoted empty ones from becoming null too.
-        nullValue=uuid.uuid4().hex,
+        # Empty fields are null anyway. Naming a text that no line can hold keeps quoted empty
+        # fields from becoming null too.
+        nullValue="\n",
         unescapedQuoteHandling="RAISE_ERROR",
         mode="FAILFAST",
     )
     return texts.withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def _texts_by_split(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def _texts_by_record(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     records = split_records(spark, [path]).filter("record_no != 1")
     well_formed = is_well_formed("record_text", "fields", str(len(names)))
     complaint = "'Malformed record in line ' || record_no || ' of ' || source_file"
@@ -61,22 +58,16 @@ def _typed(name: str, kind: str) -> Column:
     return F.expr(f"if({name} IS NULL, NULL, {value}) AS {name}")
 
 
-def read_extract(
-    spark: SparkSession, path: str, table: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
-) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """An extract in its raw table's columns, followed by each row's `source_file`.
 
-    A malformed record or a bad value fails the job that reads it.
+    A malformed record or a bad value fails the job that reads it. Files of any size are read in
+    parallel. That rules out the CSV reader's multi-line mode, which also rewrites line breaks
+    inside quotes and takes a file that is cut off inside them for complete.
     """
-    sizes = Files(spark, path).sizes(path)
-    if not sizes:
-        raise FileNotFoundError(path)
     columns = RAW_TABLES[table]
-    largest = max(sizes, key=sizes.__getitem__)
-    if sizes[largest] <= max_unsplit_bytes:
-        texts = _texts_by_file(spark, path, largest, list(columns))
-    else:
-        texts = _texts_by_split(spark, path, list(columns))
+    read = _texts_by_line if _has_plain_lines(spark, path) else _texts_by_record
+    texts = read(spark, path, list(columns))
     return texts.select(*(_typed(name, kind) for name, kind in columns.items()), "source_file")
 
 

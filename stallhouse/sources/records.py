@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallhouse.functions.csv import quote_parity
 from stallhouse.operators.joins import lookup
 from stallhouse.sources.schemas import FEEDS
 
@@ -27,7 +28,7 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS arrival",
         "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        f"{quote_parity('value')} AS odd",
     )
     # These windows see one row per input split, or the lines of one split.
     everywhere = Window.orderBy("source_file", "block").rowsBetween(Window.unboundedPreceding, -1)

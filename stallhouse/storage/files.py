@@ -19,31 +19,22 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def sizes(self, path: str) -> dict[str, int]:
-        """Bytes per entry of a folder, or of a single file, without those that Spark hides."""
-        if not self.exists(path):
-            return {}
-        entries = ((entry.getPath(), entry) for entry in self._system.listStatus(self._path(path)))
-        return {
-            location.toString(): entry.getLen()
-            for location, entry in entries
-            if not location.getName().startswith(("_", "."))
-        }
-
     def names(self, folder: str) -> list[str]:
         """The names of a folder's entries, in order, without those that Spark hides."""
-        return sorted(path.rpartition("/")[2] for path in self.sizes(folder))
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def last_match(self, pattern: str) -> str | None:
         """The last path, in name order, that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
-    def read(self, path: str, limit: int = 2**30) -> bytes:
-        """A small file's content, or the first `limit` bytes of a large one."""
+    def read(self, path: str) -> bytes:
+        """A small file's content."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -50,11 +50,15 @@ def test_a_missing_file_or_a_bad_value_is_logged_and_changes_no_table(spark, war
     with pytest.raises(LoadError):
         load_raw_csv(spark, str(tmp_path / "nowhere"), warehouse.root)
     damaged = write_extracts(tmp_path / "damaged", {"raw_sellers": [dict(enumerate("sxyz"))]})
-    with pytest.raises(Exception, match="seller_zip_code_prefix"):
+    with pytest.raises(LoadError, match="seller_zip_code_prefix"):
         load_raw_csv(spark, damaged, warehouse.root)
+    hollow = write_extracts(tmp_path / "hollow", {})
+    (tmp_path / "hollow" / "orders.csv").write_text("")
+    with pytest.raises(LoadError, match="raw_orders"):
+        load_raw_csv(spark, hollow, warehouse.root)
     assert warehouse.snapshot().tables == before
     runs = rows_of(run_log(warehouse), "failure_kind", "status")
-    assert runs == [("bad_record", "FAILED"), ("missing_file", "FAILED")]
+    assert runs == [("bad_record", "FAILED"), *[("missing_file", "FAILED")] * 2]
 
 
 def test_a_stopped_build_resumes_without_redoing_finished_steps(warehouse, odd_sources):

@@ -8,69 +8,73 @@ from decimal import Decimal
 import pytest
 
 from stallhouse.sources import landing
-from stallhouse.sources.extracts import MAX_UNSPLIT_BYTES, read_extract, write_extract
+from stallhouse.sources.extracts import read_extract, write_extract
 from stallhouse.sources.records import read_delivery, split_records
 from tests.odd_rows import csv_record
 from tests.support import assert_same_rows, by_key, delivery, frame, rows_of, settings, values_of
 
-both_readers = pytest.mark.parametrize("limit", [MAX_UNSPLIT_BYTES, 0], ids=["by file", "by split"])
-
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
+# Whether any field holds a line break decides how an extract is read.
+both_ways = pytest.mark.parametrize("breaks", [False, True], ids=["by line", "by record"])
+
 
-def awkward_reviews(count):
+def awkward_reviews(count, breaks):
     draw = random.Random(count)
-    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\n\n", " ", "\t", "\\", "#", "\\N", "null", "é🙂"]
+    pieces = ['"', '""', ",", " ", "\t", "\0", "\\", "#", "\\N", "null", "é🙂"]
+    pieces += ["\n", "\r\n", "\r", "\n\n"] * breaks
 
     def text():
-        return draw.choice([None, *("".join(draw.choices(pieces, k=size)) for size in (0, 1, 3, 6))])
+        return draw.choice([None, *("".join(draw.choices(pieces, k=n)) for n in (0, 1, 3, 6))])
 
     moment = "2017-10-15 00:30:00.000123"
     return [(text(), text(), number, text(), text(), moment, None) for number in range(count)]
 
 
-def read(spark, path, table, limit):
-    return read_extract(spark, str(path), table, limit).drop("source_file")
+def read(spark, path, table):
+    return read_extract(spark, str(path), table).drop("source_file")
 
 
-@both_readers
-def test_every_text_survives_a_round_trip(spark, tmp_path, limit):
-    rows = frame(spark, "raw_reviews", [*awkward_reviews(400), (None,), ("long", "x," * 100_000)])
+@both_ways
+def test_every_text_survives_a_round_trip(spark, tmp_path, breaks):
+    reviews = [*awkward_reviews(2000, breaks), (None,), ("long", "x," * 100_000)]
+    rows = frame(spark, "raw_reviews", reviews)
     write_extract(rows, str(tmp_path / "reviews.csv"))
-    assert_same_rows(read(spark, tmp_path / "reviews.csv", "raw_reviews", limit), rows)
+    assert_same_rows(read(spark, tmp_path / "reviews.csv", "raw_reviews"), rows)
 
 
 def test_every_decimal_place_survives_a_round_trip(spark, tmp_path):
-    rows = frame(spark, "raw_geolocation", [(2**63 - 1, "1e-20", "-999.99999999999999999999"), (0, 0)])
+    points = [(2**63 - 1, "1e-20", "-999.99999999999999999999", " ", " "), (0, 0, 0, "", "")]
+    rows = frame(spark, "raw_geolocation", points)
     write_extract(rows, str(tmp_path / "points.csv"))
-    assert_same_rows(read(spark, tmp_path / "points.csv", "raw_geolocation", MAX_UNSPLIT_BYTES), rows)
+    assert_same_rows(read(spark, tmp_path / "points.csv", "raw_geolocation"), rows)
 
 
-@both_readers
+@both_ways
 @pytest.mark.parametrize("name", ["reviews.csv", "reviews.txt", "reviews.csv.gz"])
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_files_from_other_tools(spark, tmp_path, limit, name, ending):
-    reviews = awkward_reviews(150)
-    content = ending.join(["﻿a,b,c,d,e,f,g", *map(csv_record, reviews)]).encode()
+def test_files_from_other_tools(spark, tmp_path, breaks, name, ending):
+    reviews = awkward_reviews(150, breaks)
+    content = ending.join(["a,b,c,d,e,f,g", *map(csv_record, reviews)]).encode("utf-8-sig")
     (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
     with settings(spark, TINY_SPLITS):
-        loaded = read(spark, tmp_path / name, "raw_reviews", limit)
+        loaded = read(spark, tmp_path / name, "raw_reviews")
         assert_same_rows(loaded, frame(spark, "raw_reviews", reviews))
 
 
-@both_readers
-@pytest.mark.parametrize("record", ['o,1,x,1,"1,5"', "o,1.5,x,1,2", "o,1,x,1", "o,1,x,1,2,3", 'o,1,"x,1,2'])
-def test_a_bad_record_fails_the_read(spark, tmp_path, limit, record):
-    (tmp_path / "payments.csv").write_text(f"a,b,c,d,e\no,01,x,1,2\n{record}\n")
+@both_ways
+@pytest.mark.parametrize("ending", ['1,"1,5"', "1.5,2", "1", "1,2,3", '"1,2'])
+def test_a_bad_record_fails_the_read(spark, tmp_path, breaks, ending):
+    sound = csv_record(["o", "01", "x" + "\n" * breaks, 1, 2])
+    (tmp_path / "payments.csv").write_text(f"a,b,c,d,e\n{sound}\no,1,x,{ending}\n")
     with pytest.raises(Exception, match="payments.csv"):
-        read(spark, tmp_path / "payments.csv", "raw_payments", limit).collect()
+        read(spark, tmp_path / "payments.csv", "raw_payments").collect()
 
 
-@both_readers
-def test_a_file_cut_off_inside_its_last_field_fails_the_read(spark, tmp_path, limit):
+def test_a_file_cut_off_inside_its_last_field_fails_the_read(spark, tmp_path):
     (tmp_path / "sellers.csv").write_text('a,b,c,d\ns,1,x,"S\nt,2,y,RJ\n')
     with pytest.raises(Exception, match="sellers.csv"):
-        read(spark, tmp_path / "sellers.csv", "raw_sellers", limit).collect()
+        read(spark, tmp_path / "sellers.csv", "raw_sellers").collect()
 
 
 def test_a_stray_quote_does_not_pull_the_rest_of_a_file_into_one_record(spark, tmp_path):
