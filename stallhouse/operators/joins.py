@@ -1,40 +1,38 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Iterable, Sequence
+import zlib
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _splittable_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Equi-join that keeps `table`'s key columns under names with a leading underscore.
+def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
+    """Join `table`'s other columns to `rows`, however skewed the key, or null, is among them.
 
-    Adaptive execution only splits a hot partition when both sides come straight from a shuffle,
-    and a table that was just aggregated by its key would be joined in place. Matching on the
-    key's hash as well changes no result, but gives the join shuffles of its own. Spark still
-    broadcasts `table` instead when its measured size allows that.
+    Adaptive execution spreads a hot partition over many tasks, but only if both sides come
+    straight from a shuffle and nothing further on relies on the join's partitioning. A table that
+    was just aggregated by the key, or a second join on it, would prevent that. Matching on a hash
+    of the key as well, with a seed of this join's own, changes no result and meets both conditions.
+    Spark still broadcasts `table` instead where its size allows.
     """
     theirs = [f"_{column}" for column in key]
-    equal = [f"{column} = _{column}" for column in key]
-    equal.append(f"hash({', '.join(key)}) = hash({', '.join(theirs)})")
+    seed = zlib.crc32(" ".join([how, *table.columns]).encode())
+    equal = [f"{ours} = {other}" for ours, other in zip(key, theirs)]
+    equal.append(f"hash({seed}, {', '.join(key)}) = hash({seed}, {', '.join(theirs)})")
     renamed = table.withColumnsRenamed(dict(zip(key, theirs)))
-    return rows.join(renamed, F.expr(" AND ".join(equal)), how)
-
-
-def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
-    """Add `table`'s other columns to `rows`, however skewed the key is among them."""
-    return _splittable_join(rows, table, key, how).drop(*(f"_{column}" for column in key))
+    return rows.join(renamed, F.expr(" AND ".join(equal)), how).drop(*theirs)
 
 
 def matching(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key occurs in `table`."""
-    return _splittable_join(rows, table.select(*key), key, "left_semi")
+    """The rows whose key occurs in `table`, which should not repeat any key very often."""
+    return lookup(rows, table.select(*key), *key, how="left_semi")
 
 
 def not_matching(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     """The rows whose key is null or does not occur in `table`."""
-    return _splittable_join(rows, table.select(*key), key, "left_anti")
+    return lookup(rows, table.select(*key), *key, how="left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

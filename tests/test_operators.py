@@ -42,11 +42,13 @@ def test_null_keys_match_nothing(table):
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, hot_key):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS k", "md5(STRING(id))")
+    key = f"if(id % 3 = 0, {hot_key}, id) AS k"
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(key, "md5(STRING(id))")
     counts = spark.range(60_000).groupBy(F.expr("id DIV 2 AS k")).count()
+    twice = lookup(lookup(rows, counts, "k"), counts.toDF("k", "again"), "k")
     with settings(spark, SMALL_PARTITIONS):
         assert "skew=true" not in final_plan(rows.join(counts, "k", "left"))
-        assert "skew=true" in final_plan(lookup(rows, counts, "k"))
+        assert final_plan(twice).count("skew=true") == 2
 
 
 def test_repeats_count_once_and_conflicts_are_left_out_with_the_reason(table):
