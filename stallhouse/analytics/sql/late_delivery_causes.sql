@@ -1,9 +1,12 @@
 -- Stages are counted in hundredths of a day, each rounded on its own before the mean is taken.
 WITH timed AS (
     SELECT year(order_purchase_date) AS year, month(order_purchase_date) AS month,
-        order_delivered_carrier_date > deadline AS missed,
-        if(is_late_delivery, ifnull(['carrier', 'seller'][1 + missed::INT], 'unknown'), 'on_time')
-            AS cause,
+        CASE
+            WHEN delivery_performance_status = 'delivered_on_time' THEN 'on_time'
+            WHEN order_delivered_carrier_date IS NULL OR deadline IS NULL THEN 'unknown'
+            WHEN order_delivered_carrier_date > deadline THEN 'seller'
+            ELSE 'carrier'
+        END AS cause,
         [round(span // 86400000 * 0.1)::BIGINT FOR span IN [
             epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp),
             epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.model import cube, dimensions, facts, history, marts, rules, scorecard, staging
 from stallhouse.operators.keys import has_key, unambiguous_rows
-from stallhouse.session import materialize
 from stallhouse.sources.parquet import SourceFolder
 from stallhouse.sources.schemas import RAW_TABLES, Tables
 from stallhouse.storage.warehouse import Warehouse
@@ -30,6 +29,11 @@ def _staged(clean: Callable[..., DataFrame], *inputs: str, distinct: bool = Fals
     return define
 
 
+def _distinct_orders(orders: DataFrame) -> DataFrame:
+    """Repeats are dropped before the nine derived columns are added, which halves the shuffle."""
+    return staging.with_delivery_outcome(staging.with_clean_status(orders).distinct())
+
+
 def _accepted(staged: str) -> Definition:
     return lambda tables: unambiguous_rows(tables[staged], rules.NATURAL_KEYS[staged])
 
@@ -52,7 +56,7 @@ STAGING: dict[str, Definition] = {
     "stg_products": _staged(
         staging.clean_products, "raw_products", "raw_category_translation", distinct=True
     ),
-    "stg_orders": _staged(staging.clean_orders, "raw_orders", distinct=True),
+    "stg_orders": _staged(_distinct_orders, "raw_orders"),
     "stg_order_items": _staged(staging.clean_order_items, "raw_order_items"),
     "stg_payments": _staged(staging.clean_payments, "raw_payments"),
     "stg_reviews": _staged(staging.clean_reviews, "raw_reviews"),
@@ -131,9 +135,9 @@ class Model(Mapping[str, DataFrame]):
             self._derived[name] = DEFINITIONS[name](self)
         return self._derived[name]
 
-    def compute_once(self, name: str) -> None:
-        """Put an intermediate table into scratch space, for all tables derived from now on."""
-        self._derived[name] = materialize(self.derive(name))
+    def reuse(self, name: str, rows: DataFrame) -> None:
+        """Let all tables that are derived from now on read a computed copy of this one."""
+        self._derived[name] = rows
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._stored[name] if name in self._stored else self.derive(name)

@@ -15,6 +15,7 @@ REGION_STATES = {
 }
 UNKNOWN_REGION = "Unknown"
 
+# Product weight bands, in grams.
 WEIGHT_BANDS = {
     "Light": "product_weight_g < 500",
     "Medium": "product_weight_g < 5000",
@@ -22,7 +23,7 @@ WEIGHT_BANDS = {
     "Unknown": OTHERWISE,
 }
 
-# `volume` is in cubic centimetres, and null when a side is.
+# Product size bands. `volume` is in cubic centimetres, and null when a side is.
 SIZE_BANDS = {
     "Small": "volume < 1000",
     "Medium": "volume < 10000",
@@ -38,13 +39,14 @@ MILESTONES = {
     "delivery": "order_delivered_customer_date",
 }
 
+# How an order's delivery went. One without an estimate cannot be late.
 DELIVERY_OUTCOMES = {
     "not_delivered": "order_delivered_customer_date IS NULL",
     "delivered_late": "order_delivered_customer_date > order_estimated_delivery_date",
     "delivered_on_time": OTHERWISE,
 }
 
-# Zero and negative counts fall into the last band.
+# Bands of a payment's number of installments. Zero and negative counts fall into the last band.
 INSTALLMENT_BANDS = {
     "Unknown": "payment_installments IS NULL",
     "Single Payment": "payment_installments = 1",
@@ -53,6 +55,7 @@ INSTALLMENT_BANDS = {
     "7+ Installments": OTHERWISE,
 }
 
+# The sentiment that a review's score stands for, also outside the usual 1 to 5.
 SENTIMENTS = {
     "Positive": "review_score >= 4",
     "Neutral": "review_score = 3",
@@ -72,6 +75,8 @@ STATUS_DESCRIPTIONS = {
     "canceled": "Order canceled",
 }
 UNKNOWN_STATUS = "Unknown status"
+
+# Statuses of orders that have not left the seller, and of orders that will never arrive.
 NOT_SHIPPED = ("created", "approved", "invoiced", "processing", "unavailable")
 CALLED_OFF = ("unavailable", "canceled")
 

@@ -8,12 +8,10 @@ SELECT
     product_description_lenght AS product_description_length,
     product_photos_qty, product_weight_g, product_length_cm, product_height_cm, product_width_cm,
     ifnull(volume, 0) AS product_volume_cm3,
-    ifnull(
-        ['Light', 'Medium', 'Heavy'][1 + (product_weight_g >= 500)::INT + (product_weight_g >= 5000)::INT],
-        'Unknown'
-    ) AS product_weight_band,
-    ifnull(['Small', 'Medium', 'Large'][1 + (volume >= 1000)::INT + (volume >= 10000)::INT], 'Unknown')
-        AS product_size_band
+    CASE WHEN product_weight_g < 500 THEN 'Light' WHEN product_weight_g < 5000 THEN 'Medium'
+        WHEN product_weight_g >= 5000 THEN 'Heavy' ELSE 'Unknown' END AS product_weight_band,
+    CASE WHEN volume < 1000 THEN 'Small' WHEN volume < 10000 THEN 'Medium'
+        WHEN volume >= 10000 THEN 'Large' ELSE 'Unknown' END AS product_size_band
 FROM (
     SELECT *, product_length_cm::DECIMAL(20, 2) * product_height_cm * product_width_cm AS volume
     FROM (FROM raw_products UNION ALL BY NAME FROM product_updates)

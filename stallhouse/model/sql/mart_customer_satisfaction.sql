@@ -1,7 +1,7 @@
 SELECT year(created) AS year, month(created) AS month, monthname(created) AS month_name,
     customer_state, customer_region, review_sentiment,
-    list_unique(list(review_id))::BIGINT AS review_count,
-    list_unique(list(order_id))::BIGINT AS reviewed_order_count,
+    count(DISTINCT review_id) AS review_count,
+    count(DISTINCT order_id) AS reviewed_order_count,
     round((sum(review_score) * 1000)::BIGINT // count(review_score) * 0.001, 2) AS avg_review_score,
     count() FILTER (review_score > 3) AS positive_review_count,
     count() FILTER (review_score = 3) AS neutral_review_count,

@@ -1,11 +1,10 @@
--- Quotients are cut off one digit further down by an integer division, and then rounded.
 SELECT year, month, monthname(bought) AS month_name, customer_state, customer_region,
     product_category_name_english,
-    list_unique(list(order_id))::BIGINT AS order_count,
+    count(DISTINCT order_id) AS order_count,
     count() AS order_item_count,
-    list_unique(list(customer_id))::BIGINT AS customer_count,
-    list_unique(list(product_id))::BIGINT AS product_count,
-    list_unique(list(seller_id))::BIGINT AS seller_count,
+    count(DISTINCT customer_id) AS customer_count,
+    count(DISTINCT product_id) AS product_count,
+    count(DISTINCT seller_id) AS seller_count,
     sum(price) AS total_revenue,
     sum(freight_value) AS total_freight_value,
     sum(item_total_value) AS total_order_item_value,

@@ -2,10 +2,11 @@ SELECT
     * REPLACE (
         if(trim(payment_type, ' ') <> '', lower(trim(payment_type, ' ')), 'unknown') AS payment_type
     ),
-    if(payment_installments IS NULL, 'Unknown', ifnull((
-        SELECT band
-        FROM (VALUES (1, 1, 'Single Payment'), (2, 3, '2-3 Installments'), (4, 6, '4-6 Installments'))
-            AS bands (low, high, band)
-        WHERE payment_installments BETWEEN low AND high
-    ), '7+ Installments')) AS installment_band
+    CASE
+        WHEN payment_installments IS NULL THEN 'Unknown'
+        WHEN payment_installments = 1 THEN 'Single Payment'
+        WHEN payment_installments IN (2, 3) THEN '2-3 Installments'
+        WHEN payment_installments IN (4, 5, 6) THEN '4-6 Installments'
+        ELSE '7+ Installments'
+    END AS installment_band
 FROM raw_payments

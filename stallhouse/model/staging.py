@@ -86,9 +86,14 @@ def with_delivery_outcome(orders: DataFrame) -> DataFrame:
     )
 
 
+def with_clean_status(orders: DataFrame) -> DataFrame:
+    """Standardize the order status."""
+    return orders.withColumn("order_status", F.lower(F.trim("order_status")))
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Standardize the status and add the delivery outcome, on which the status has no bearing."""
-    return with_delivery_outcome(orders.withColumn("order_status", F.lower(F.trim("order_status"))))
+    return with_delivery_outcome(with_clean_status(orders))
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:

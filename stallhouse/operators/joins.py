@@ -35,6 +35,16 @@ def not_matching(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     return lookup(rows, table.select(*key), *key, how="left_anti")
 
 
+def needed_by(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """The part of a large `table` that has the keys of a few `rows`, repeated or not.
+
+    Spark cannot broadcast the left side of a left or anti join, so it would shuffle the whole
+    table for the sake of one increment. Narrowed like this first, the table is only scanned, as
+    long as the keys are few enough to be broadcast.
+    """
+    return matching(table, rows.select(*key).distinct(), *key)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

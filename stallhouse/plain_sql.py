@@ -1,8 +1,11 @@
 """What the queries return, stated once more as plain single-machine SQL for DuckDB.
 
-Each package keeps these statements in its `sql` folder, one file per result. They take no care over
-scale and share no code with the Spark jobs, which the tests compare with them. A statement may
+Each package keeps these statements in its `sql` folder, one file per result. They take no care
+over scale and share no code with the Spark jobs, which the tests compare with them. A statement may
 select from a source table or from another statement, by its file's name.
+
+DuckDB divides decimals as doubles. Exact quotients are therefore written as an integer division
+that keeps one digit more than is wanted, which `round` then removes.
 """
 
 import re

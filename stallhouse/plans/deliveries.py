@@ -24,14 +24,12 @@ def store_records(commit: Commit, run: Run, records: DataFrame) -> None:
     def append_accepted(table: str) -> None:
         commit.append(table, landing.typed_rows(judged, table))
 
-    in_parallel(
-        commit.spark,
-        [
-            partial(log_files, commit, run, landing.file_counts(judged)),
-            partial(commit.append, QUARANTINE, landing.rejected_records(judged)),
-            *(partial(append_accepted, table) for table in RAW_TABLES),
-        ],
-    )
+    def append_rejected() -> None:
+        rejected = commit.append(QUARANTINE, landing.rejected_records(judged))
+        log_files(commit, run, landing.file_counts(records, rejected))
+
+    appends = [partial(append_accepted, table) for table in RAW_TABLES]
+    in_parallel(commit.spark, [append_rejected, *appends])
 
 
 def _of_new_files(records: DataFrame, stored: Snapshot) -> DataFrame:

@@ -19,7 +19,7 @@ from stallhouse.model import history, rules
 from stallhouse.model.star import DIMENSIONS
 from stallhouse.operators.constraints import enforce
 from stallhouse.operators.history import broken_versions, corrected_rows, replay, screen_updates
-from stallhouse.operators.joins import matching, not_matching
+from stallhouse.operators.joins import matching, needed_by, not_matching
 from stallhouse.operators.keys import (
     latest_rows,
     rows_left_out,
@@ -60,7 +60,8 @@ _SNAPSHOT_IDS = -(2**62)
 
 def _keep_unseen(commit: Commit, feed: Feed, updates: DataFrame) -> DataFrame:
     if feed.name in commit:
-        updates = not_matching(updates, commit[feed.name], "update_id")
+        seen = needed_by(commit[feed.name], updates, "update_id")
+        updates = not_matching(updates, seen, "update_id")
     return commit.append(feed.name, updates.distinct())
 
 
@@ -84,11 +85,10 @@ def merge_updates(commit: Commit, feed: Feed, updates: DataFrame) -> None:
             partial(highest_key, commit, feed.dimension, layout.surrogate_key),
         ],
     )
+    earlier = needed_by(dimension, unseen, feed.key)
 
     def store_versions() -> None:
-        touched = unseen.select(feed.key).distinct()
-        earlier = matching(dimension, touched, feed.key)
-        versions = feed.versions(earlier, matching(commit[feed.name], touched, feed.key), commit)
+        versions = feed.versions(earlier, needed_by(commit[feed.name], unseen, feed.key), commit)
         keyed = with_stable_key(versions, earlier, layout.surrogate_key, layout.grain, after)
         stamped = keyed.withColumn("created_at", timestamp_literal(commit.started_at))
         stored = commit.upsert(feed.dimension, stamped, [feed.key])
@@ -96,7 +96,7 @@ def merge_updates(commit: Commit, feed: Feed, updates: DataFrame) -> None:
 
     def store_refused() -> None:
         dated = unseen.selectExpr("*", "change_date AS valid_from")
-        refused = screen_updates(dimension, dated, feed.key).filter("quarantine_reason IS NOT NULL")
+        refused = screen_updates(earlier, dated, feed.key).filter("quarantine_reason IS NOT NULL")
         commit.append(f"quarantine_{feed.name}", refused.drop("valid_from"))
 
     in_parallel(commit.spark, [store_versions, store_refused])

@@ -106,7 +106,7 @@ def link_raw_layer(warehouse: Warehouse, source_folder: str) -> None:
 
 def scratch_warehouse(spark: SparkSession, source_folder: str | None = None) -> Warehouse:
     """A warehouse that lasts as long as the application, empty or over Parquet source tables."""
-    warehouse = Warehouse(spark, scratch_folder(spark))
+    warehouse = Warehouse(spark, scratch_folder(spark).path)
     if source_folder is not None:
         link_raw_layer(warehouse, source_folder)
     return warehouse

@@ -16,7 +16,7 @@ from stallhouse.operators.history import broken_versions
 from stallhouse.operators.keys import rows_left_out, with_stable_key
 from stallhouse.plans.history import FEED_OF_DIMENSION
 from stallhouse.plans.surrogate_keys import highest_key
-from stallhouse.session import in_parallel
+from stallhouse.session import in_parallel, materialize, scratch_folder
 from stallhouse.sources.schemas import Tables
 from stallhouse.storage.warehouse import Commit, Snapshot
 
@@ -101,7 +101,7 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
 
     def share(table: str, readers: set[str]) -> None:
         if len(readers & {*dimensions, *facts}) > 1:
-            model.compute_once(table)
+            model.reuse(table, materialize(model[table], scratch))
 
     def stores(tables: list[str]) -> list[partial]:
         return [partial(_store, commit, model, name) for name in tables]
@@ -113,10 +113,11 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
 
     first = [name for name in dimensions if name not in _SOLD_ITEM_READERS]
     second = [name for name in dimensions if name in _SOLD_ITEM_READERS]
-    for actions in (
-        [*stores(first), partial(share, "sold_items", _SOLD_ITEM_READERS)],
-        [*stores(second), partial(share, "keyed_orders", _KEYED_ORDER_READERS)],
-        [*stores(facts), *follow_ups(dimensions)],
-        follow_ups(facts),
-    ):
-        in_parallel(commit.spark, actions)
+    with scratch_folder(commit.spark) as scratch:
+        for actions in (
+            [*stores(first), partial(share, "sold_items", _SOLD_ITEM_READERS)],
+            [*stores(second), partial(share, "keyed_orders", _KEYED_ORDER_READERS)],
+            [*stores(facts), *follow_ups(dimensions)],
+            follow_ups(facts),
+        ):
+            in_parallel(commit.spark, actions)

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallhouse.operators.joins import matching, not_matching
 from stallhouse.operators.keys import with_surrogate_key
+from stallhouse.session import materialize
 from stallhouse.sources import landing
 from stallhouse.storage.audit import logged_run
 from stallhouse.storage.warehouse import Commit, Warehouse
@@ -16,19 +18,22 @@ CUSTOMER_KEYS = "customer_keys"
 def highest_key(commit: Commit, table: str, column: str) -> int:
     """The highest key that a table has had, even in a row that a merge has since removed."""
     marker = f"highest_key:{table}"
-    stored = commit[table].agg(F.max(column)).first()[0] if table in commit else None
-    commit.markers[marker] = max(stored or 0, commit.markers.get(marker, 0))
-    return commit.markers[marker]
+    if table in commit:
+        stored = commit.with_replaced_rows(table).agg(F.max(column)).first()[0]
+        commit.markers[marker] = max(stored or 0, commit.markers.get(marker, 0))
+    return commit.markers.get(marker, 0)
 
 
 def extend_customer_keys(commit: Commit, customers: DataFrame, batch_date: date | None) -> None:
     """Add the ids that the key map lacks, with keys above all earlier ones."""
     ids = customers.select("customer_id").dropna().distinct()
     if CUSTOMER_KEYS in commit:
-        ids = ids.join(commit[CUSTOMER_KEYS], "customer_id", "left_anti")
+        known = matching(commit[CUSTOMER_KEYS], ids, "customer_id")
+        ids = not_matching(ids, known, "customer_id")
     after = highest_key(commit, CUSTOMER_KEYS, "customer_sk")
     keyed = with_surrogate_key(ids, "customer_sk", after=after)
-    commit.append(CUSTOMER_KEYS, keyed.withColumn("first_batch_date", F.lit(batch_date).cast("date")))
+    first_seen = F.lit(batch_date).cast("date")
+    commit.append(CUSTOMER_KEYS, keyed.withColumn("first_batch_date", first_seen))
 
 
 def assign_customer_keys(warehouse: Warehouse, records: DataFrame) -> None:
@@ -37,7 +42,8 @@ def assign_customer_keys(warehouse: Warehouse, records: DataFrame) -> None:
         with warehouse.commit() as commit:
             if CUSTOMER_KEYS not in commit:
                 extend_customer_keys(commit, commit["raw_customers"], None)
-        delivered = landing.typed_rows(landing.judge(records), "raw_customers")
-        for day in landing.delivery_dates(records):
+        customers = landing.typed_rows(landing.judge(records), "raw_customers")
+        delivered = materialize(customers.select("customer_id", "batch_date"))
+        for day in landing.delivery_dates(delivered):
             with warehouse.commit() as commit:
                 extend_customer_keys(commit, landing.delivered_on(delivered, day), day)

@@ -14,6 +14,9 @@ from stallhouse.operators.joins import lookup, union_all
 from stallhouse.operators.keys import has_key, key_variants
 from stallhouse.sources.schemas import RAW_TABLES, Tables
 
+# The other staged tables hold each distinct row once.
+_KEEP_REPEATS = ("stg_order_items", "stg_payments", "stg_reviews")
+
 # Per staged table that is pointed to: each relationship's name and the rows that point to it.
 _RELATIONSHIPS = {
     "stg_orders": {
@@ -46,10 +49,12 @@ def duplicate_keys(tables: Tables) -> DataFrame:
 
     def of_table(name: str, key: tuple[str, ...]) -> DataFrame:
         rows = tables[name].filter(has_key(key))
+        if name in _KEEP_REPEATS:
+            variants = rows.groupBy(*RAW_TABLES[name.replace("stg_", "raw_")]).count()
+        else:
+            variants = rows.withColumn("count", F.lit(1))
         return (
-            rows.groupBy(*rows.columns)
-            .count()
-            .groupBy(*key)
+            variants.groupBy(*key)
             .agg(F.sum("count").alias("duplicate_count"), F.count("*").alias("variant_count"))
             .filter("duplicate_count > 1")
             .selectExpr(

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallhouse.functions.numbers import MONEY_TOTAL, total
-from stallhouse.model.catalog import MARTS, open_model
+from stallhouse.model.catalog import open_model
 from stallhouse.operators.joins import union_all
 from stallhouse.plans import build
 from stallhouse.plans.raw_load import scratch_warehouse
 from stallhouse.reporting.measures import PAGES, View
 from stallhouse.sources.schemas import Tables
+from stallhouse.storage.warehouse import Warehouse
 
 SAVED_VIEWS = {
     "sales by geography": View("sales", by=["customer_region", "customer_state"], drill=True),
@@ -35,13 +36,12 @@ def headline_figures(tables: Tables) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline figures from the stored marts, which are first built if the folder has none."""
-    tables = open_model(spark, folder)
-    if not all(mart in tables for mart in MARTS):
+    """The headline figures from the stored marts, which for source tables are first built."""
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.snapshot():
         warehouse = scratch_warehouse(spark, folder)
         build.build(warehouse, [build.MART_LAYER])
-        tables = warehouse.snapshot()
-    return headline_figures(tables)
+    return headline_figures(open_model(spark, warehouse.root))
 
 
 def dashboard_slicers(

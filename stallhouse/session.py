@@ -10,15 +10,17 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from stallhouse.storage.files import Files
+from stallhouse.storage.files import TemporaryFolder
 
 Result = TypeVar("Result")
 
 # Results depend on none of these; they make large, skewed and long-running jobs cheaper.
 RECOMMENDED_SETTINGS = {
     # Let adaptive execution see and split hot partitions, also beyond 2,000 shuffle partitions.
+    # The rows of one key compress well, so it has to act at a lower size than it would.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join without sorting where every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep streaming state, which no watermark bounds, on disk.
@@ -50,21 +52,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder or tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage that lasts until the application ends."""
-    folder = f"{_shared_folder(spark)}/stallhouse-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
-    return folder
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """Make a new folder on shared storage, for a `with` block or until the application ends."""
+    return TemporaryFolder(spark, _shared_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: TemporaryFolder | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table that outlives any executor.
 
     Unlike a cache or a checkpoint, a table lets each reader scan only its own columns, and tells
     Spark the true size on which to decide about a broadcast.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{(folder or scratch_folder(spark)).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.functions.csv import field_text, is_well_formed, split_fields
+from stallhouse.operators.joins import union_all
 from stallhouse.sources.schemas import RAW_TABLES
 
 # Where a record came from. Loaded rows keep these columns.
@@ -98,13 +99,20 @@ def rejected_records(judged: DataFrame) -> DataFrame:
     return judged.filter("reject_reason IS NOT NULL").drop("fields")
 
 
-def file_counts(judged: DataFrame) -> DataFrame:
-    """Records read, accepted and rejected per delivered file."""
-    return judged.groupBy("batch_date", "source_file", "target_table").agg(
-        F.expr(f"count_if({IS_DATA}) AS rows_read"),
-        F.expr(f"count_if({IS_DATA}) - count(reject_reason) AS rows_loaded"),
-        F.expr("count(reject_reason) AS rows_rejected"),
-        F.expr("min(nvl2(reject_reason, record_no, NULL)) AS first_rejected_record_no"),
+def file_counts(records: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Records read, accepted and rejected per delivered file, without reading their text again."""
+    file = ("batch_date", "source_file", "target_table")
+    read = records.selectExpr(*file, f"{IS_DATA} AS is_data")
+    refused = rejected.selectExpr(*file, "record_no AS rejected_no")
+    return (
+        union_all([read, refused])
+        .groupBy(*file)
+        .agg(
+            F.count_if("is_data").alias("rows_read"),
+            (F.count_if("is_data") - F.count("rejected_no")).alias("rows_loaded"),
+            F.count("rejected_no").alias("rows_rejected"),
+            F.min("rejected_no").alias("first_rejected_record_no"),
+        )
     )
 
 

@@ -50,9 +50,23 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(path)
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Make a folder that does not exist yet and is removed when the application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self._system.mkdirs(self._path(path))
-        self._system.deleteOnExit(self._path(path))
+
+class TemporaryFolder(Files):
+    """A folder that is made here, under a new name. It is the only kind that is ever removed.
+
+    That happens at the end of a `with` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/stallhouse-{uuid.uuid4().hex}"
+        self._own = self._path(self.path)
+        self._system.mkdirs(self._own)
+        self._system.deleteOnExit(self._own)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._system.delete(self._own, True)
+        self._system.cancelDeleteOnExit(self._own)

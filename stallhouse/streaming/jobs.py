@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.model import rules, staging
 from stallhouse.model.catalog import Model
-from stallhouse.operators.joins import lookup, matching
+from stallhouse.operators.joins import lookup, matching, needed_by
 from stallhouse.operators.keys import has_key, unambiguous_rows
 from stallhouse.plans import history, upserts
 from stallhouse.plans.deliveries import store_records
-from stallhouse.session import in_parallel
+from stallhouse.session import cached, in_parallel, materialize, scratch_folder
 from stallhouse.storage.audit import Run
 from stallhouse.storage.warehouse import Commit, Warehouse
 from stallhouse.streaming.increments import add_to_totals, start_increments
@@ -38,7 +38,13 @@ def ingest_records(
     warehouse: Warehouse, records: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append arriving CSV records to their raw tables, or to the quarantine."""
-    return start_increments(warehouse, "ingest_records", records, store_records, every)
+
+    def store(commit: Commit, run: Run, increment: DataFrame) -> None:
+        # Filters do not reach an increment's scan, so each table would read all of it again.
+        with cached(increment):
+            store_records(commit, run, increment)
+
+    return start_increments(warehouse, "ingest_records", records, store, every)
 
 
 def _signed(added: DataFrame, removed: DataFrame | None) -> DataFrame:
@@ -46,31 +52,38 @@ def _signed(added: DataFrame, removed: DataFrame | None) -> DataFrame:
     return rows if removed is None else rows.unionByName(removed.withColumn("sign", F.lit(-1)))
 
 
-def _add_items(commit: Commit, _: Run, items: DataFrame) -> None:
-    """Count what is now accepted of the increment's keys, less what was accepted of them before."""
-    items = items.filter(has_key(_ITEM_KEY))
-    if _SEEN_ITEMS in commit:
-        seen = matching(commit[_SEEN_ITEMS], items.select(*_ITEM_KEY).distinct(), *_ITEM_KEY)
-        now = unambiguous_rows(seen.unionByName(items), _ITEM_KEY)
-        changes = _signed(now, unambiguous_rows(seen, _ITEM_KEY))
-    else:
-        changes = _signed(unambiguous_rows(items, _ITEM_KEY), None)
-    sales = staging.clean_order_items(changes).filter(rules.VALID_ITEM)
-    sales = lookup(lookup(sales, commit[_ORDER_DATES], "order_id"), commit[_CATEGORIES], "product_id")
+def _count_sales(
+    commit: Commit, signed_items: DataFrame, dates: DataFrame, categories: DataFrame
+) -> None:
+    sales = staging.clean_order_items(signed_items).filter(rules.VALID_ITEM)
     by = ["purchase_date", "product_category_name_english"]
-    amounts = sales.selectExpr(
+    amounts = lookup(lookup(sales, dates, "order_id"), categories, "product_id").selectExpr(
         *by,
         "BIGINT(sign) AS order_item_count",
         "if(sign > 0, price, -price) AS total_revenue",
         "if(sign > 0, freight_value, -freight_value) AS total_freight_value",
     )
-    in_parallel(
-        commit.spark,
-        [
-            partial(add_to_totals, commit, DAILY_SALES, amounts, by, "order_item_count"),
-            partial(commit.append, _SEEN_ITEMS, items),
-        ],
-    )
+    add_to_totals(commit, DAILY_SALES, amounts, by, "order_item_count")
+
+
+def _recount_sales(commit: Commit, items: DataFrame) -> None:
+    """Count what is now accepted of the increment's keys, less what was accepted of them before."""
+    dates, categories = commit[_ORDER_DATES], commit[_CATEGORIES]
+    if _SEEN_ITEMS not in commit.base:
+        _count_sales(commit, _signed(unambiguous_rows(items, _ITEM_KEY), None), dates, categories)
+        return
+    with scratch_folder(commit.spark) as scratch:
+        seen = materialize(needed_by(commit.base[_SEEN_ITEMS], items, *_ITEM_KEY), scratch)
+        both = seen.unionByName(items)
+        changes = _signed(unambiguous_rows(both, _ITEM_KEY), unambiguous_rows(seen, _ITEM_KEY))
+        dates = needed_by(dates, items, "order_id")
+        _count_sales(commit, changes, dates, needed_by(categories, both, "product_id"))
+
+
+def _add_items(commit: Commit, _: Run, items: DataFrame) -> None:
+    items = items.filter(has_key(_ITEM_KEY))
+    writes = [partial(_recount_sales, commit, items), partial(commit.append, _SEEN_ITEMS, items)]
+    in_parallel(commit.spark, writes)
 
 
 def track_daily_sales(

@@ -1,9 +1,11 @@
 """Publishing tables, the run log and upkeep."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from stallhouse.session import materialize
+from stallhouse.session import materialize, scratch_folder
 from stallhouse.storage import upkeep
 from stallhouse.storage.audit import LoadError, logged_run, run_log
 from stallhouse.storage.warehouse import MAX_PATCHES, ConcurrentWriteError
@@ -92,3 +94,10 @@ def test_the_run_log_shows_each_run_in_its_latest_state(warehouse):
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     files = materialize(rows(0, 1, "x")).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+
+
+def test_a_scratch_block_removes_its_own_folder_and_no_other(spark, rows):
+    other = scratch_folder(spark)
+    with scratch_folder(spark) as scratch:
+        assert values_of(materialize(rows(0, 1, "x"), scratch), "v") == ["x"]
+    assert Path(other.path).exists() and not Path(scratch.path).exists()
