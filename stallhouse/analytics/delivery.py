@@ -25,7 +25,7 @@ def with_point(rows: DataFrame, locations: DataFrame, party: str) -> DataFrame:
 
 
 def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
-    """Distance, freight, delivery time and lateness from each seller state to each customer state."""
+    """Distance, freight, delivery time and lateness per seller state and customer state."""
     tables = open_model(spark, folder)
     items = star.sales(tables, "customer", "seller")
     items = items.filter("customer_key IS NOT NULL AND seller_key IS NOT NULL")

@@ -67,7 +67,8 @@ def order_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
     over one row per region and day.
     """
     tables = open_model(spark, folder)
-    orders = lookup(tables["order_headers"], tables["accepted_customers"], "customer_id").selectExpr(
+    located = lookup(tables["order_headers"], tables["accepted_customers"], "customer_id")
+    orders = located.selectExpr(
         "customer_region",
         "purchase_date AS placed",
         "order_delivered_customer_date_only AS delivered",

@@ -1,4 +1,4 @@
-"""Orders, payments and buyers. Each query takes a warehouse or a folder of Parquet source tables."""
+"""Orders, payments and buyers, over a warehouse or Parquet source tables."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

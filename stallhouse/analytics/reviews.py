@@ -36,5 +36,5 @@ def order_clusters(reviews: DataFrame) -> DataFrame:
 
 
 def review_order_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of orders linked by chains of shared reviews, which inflate the marts' review rates."""
+    """Groups of orders linked by chains of shared reviews, which inflate the review rates."""
     return order_clusters(star.reviews(open_model(spark, folder)))

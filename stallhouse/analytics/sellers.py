@@ -42,7 +42,7 @@ def seller_revenue_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_segment_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Per grading day, the sellers that changed performance segment, and how long that took them."""
+    """Per grading day, the sellers that changed performance segment, and how long it took."""
     timeline = Window.partitionBy("seller_id").orderBy("valid_from")
     moves = open_model(spark, folder)["seller_segment_history"].select(
         F.col("valid_to").alias("graded_on"),

@@ -178,8 +178,8 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _pairs(metavar: str, description: str) -> dict:
-    return {"type": _pair, "action": "append", "default": [], "metavar": metavar, "help": description}
+def _pairs(metavar: str, text: str) -> dict:
+    return {"type": _pair, "action": "append", "default": [], "metavar": metavar, "help": text}
 
 
 _ARGUMENTS = {

@@ -99,7 +99,9 @@ _STAR: dict[str, Definition] = {
         "dim_product",
         "dim_seller",
     ),
-    "fact_payment": _of(facts.fact_payment, "accepted_payments", "keyed_orders", "dim_payment_type"),
+    "fact_payment": _of(
+        facts.fact_payment, "accepted_payments", "keyed_orders", "dim_payment_type"
+    ),
     "fact_review": _of(facts.fact_review, "accepted_reviews", "keyed_orders"),
     "fact_delivery": _of(facts.fact_delivery, "keyed_orders", "accepted_items"),
     "product_history": history.product_history,

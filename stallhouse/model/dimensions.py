@@ -57,7 +57,8 @@ def dim_seller(sellers: DataFrame, sold_items: DataFrame) -> DataFrame:
         F.expr("count_if(is_late_delivery) / count(*) AS late_share"),
     )
     segment = first_match(rules.PERFORMANCE_SEGMENTS).alias("seller_performance_segment")
-    graded = sellers.join(sales, "seller_id", "left").select(*sellers.columns, segment, "first_sale")
+    joined = sellers.join(sales, "seller_id", "left")
+    graded = joined.select(*sellers.columns, segment, "first_sale")
     versions = first_versions(graded, rules.SELLER_TRACKED, F.expr(_VALID_FROM))
     return with_surrogate_key(versions.drop("first_sale"), "seller_sk", ["seller_id"])
 

@@ -94,7 +94,10 @@ def items_as_sold(tables: Tables) -> DataFrame:
         "order_id", "order_item_id", "purchase_date", "product_id", "seller_id"
     )
     categories = tables["product_history"].selectExpr(
-        "product_id", *_VALIDITY, "valid_from AS product_valid_from", "product_category_name_english"
+        "product_id",
+        *_VALIDITY,
+        "valid_from AS product_valid_from",
+        "product_category_name_english",
     )
     regions = tables["seller_region_history"].select("seller_id", *_VALIDITY, "seller_region")
     segments = tables["seller_segment_history"].select(

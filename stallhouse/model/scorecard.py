@@ -122,28 +122,35 @@ def _with_revenue_rank(scorecard: DataFrame, revenues: DataFrame) -> DataFrame:
     return ranked.withColumn("revenue_rank", F.zeroifnull("total_above") + 1).drop("total_above")
 
 
-def seller_scorecard(tables: Tables) -> DataFrame:
-    """One row per current seller. Figures that a seller has no items for are null, not 0."""
-    reference, versions = star.seller_reference(tables), tables["dim_seller"]
-    items = star.order_items(tables).withColumnRenamed(reference, "seller")
-    sales = star.sales(tables, "customer_key", "product_key")
-    reviews = star.reviews(tables)
+def _of_every_seller(tables: Tables, figures: DataFrame) -> DataFrame:
+    """Each current seller's attributes, followed by its figures if it has any."""
+    versions, foreign_key = tables["dim_seller"], star.seller_foreign_key(tables)
+    names = [name for name in figures.columns if name != "seller"]
+    figures = figures.withColumnRenamed("seller", foreign_key)
+    if foreign_key != "seller_id":
+        # Items keep pointing to a seller's version when a later move closes it.
+        figures = figures.join(versions, foreign_key).select("seller_id", *names)
+    sellers = versions.filter("is_current").join(figures, "seller_id", "left")
+    return sellers.select(*_SELLER_COLUMNS, *names)
 
-    def of_every_seller(figures: DataFrame) -> DataFrame:
-        names = [name for name in figures.columns if name != "seller"]
-        figures = figures.withColumnRenamed("seller", reference)
-        if reference != "seller_id":
-            # Items keep pointing to a seller's version when a later move closes it.
-            figures = figures.join(versions, reference).select("seller_id", *names)
-        sellers = versions.filter("is_current").join(figures, "seller_id", "left")
-        return sellers.select(*_SELLER_COLUMNS, *names)
 
+def seller_scorecard(tables: Tables) -> DataFrame:
+    """One row per current seller. Figures that a seller has no items for are null, not 0.
+
+    Each group of figures is a branch of its own, which Spark drops for a report that needs none.
+    """
+    as_seller = {star.seller_foreign_key(tables): "seller"}
+    items = star.order_items(tables).withColumnsRenamed(as_seller)
+    sales = star.sales(tables, "customer_key", "product_key").withColumnsRenamed(as_seller)
+    reviews = star.reviews(tables)
     totals = (
         _order_totals(items, reviews)
-        .join(_sales_totals(sales.withColumnRenamed(reference, "seller")), "seller", "left")
+        .join(_sales_totals(sales), "seller", "left")
         .join(_recounted_reviews(items, reviews), "seller", "left")
     )
     revenue = F.sum("price").alias("total_revenue")
     revenues = items.filter(rules.VALID_ITEM).groupBy("seller").agg(revenue)
-    ranked = _with_revenue_rank(of_every_seller(_figures(totals)), of_every_seller(revenues))
+    ranked = _with_revenue_rank(
+        _of_every_seller(tables, _figures(totals)), _of_every_seller(tables, revenues)
+    )
     return ranked.withColumn("seller_scorecard_segment", first_match(rules.SCORECARD_SEGMENTS))

@@ -129,7 +129,7 @@ def order_items(tables: Tables, *roles: str) -> DataFrame:
     return rows
 
 
-def seller_reference(tables: Tables) -> str:
+def seller_foreign_key(tables: Tables) -> str:
     """The column by which `order_items` point to `dim_seller`, for joining it after aggregating."""
     return "seller_sk" if "fact_order_item" in tables else "seller_id"
 
@@ -149,5 +149,6 @@ def payments(tables: Tables, *roles: str) -> DataFrame:
 def reviews(tables: Tables) -> DataFrame:
     """One row per review row, repeats included, with its `review_date`."""
     if "fact_review" in tables:
-        return tables["fact_review"].withColumn("review_date", date_of_key("review_creation_date_sk"))
+        created = date_of_key("review_creation_date_sk")
+        return tables["fact_review"].withColumn("review_date", created)
     return tables["accepted_reviews"].withColumnRenamed("review_creation_date_only", "review_date")

@@ -36,36 +36,47 @@ _SOLVER_STEPS = 20_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _per_group(values: np.ndarray, sizes: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+    return combine.reduceat(values, np.cumsum(sizes) - sizes)
+
+
+def _lower_bounds(
+    vectors: np.ndarray, offsets: np.ndarray, weights: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """By duality, vectors no longer than 1 that add up to zero bound the least sum from below."""
+    longest = np.maximum(_per_group(np.abs(vectors), sizes, np.maximum), 1)
+    return _per_group(weights * (vectors.conj() * offsets).real, sizes) / longest
+
+
 def _weiszfeld(
     points: np.ndarray, weights: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Medians of consecutive runs of weighted complex points, and a lower bound on each one's sum.
-
-    Any vectors no longer than 1 that add up to zero give such a bound, by duality. The unit
-    vectors towards the points are balanced in two ways, and the better bound counts.
-    """
-    starts = np.cumsum(sizes) - sizes
-    medians = np.add.reduceat(points * weights, starts) / np.add.reduceat(weights, starts)
+    """Medians of consecutive groups of weighted complex points, and a bound on each one's sum."""
+    medians = _per_group(points * weights, sizes) / _per_group(weights, sizes)
     bounds = np.zeros(len(sizes))
     active = np.arange(len(sizes))
     for _ in range(_SOLVER_STEPS):
-        starts = np.cumsum(sizes) - sizes
         offsets = points - np.repeat(medians[active], sizes)
-        distances = np.maximum(np.abs(offsets), _SMALLEST_RADIUS)
+        # Any nearer to a point than this, and the step away from it would be lost to rounding.
+        nearest = _SMALLEST_RADIUS + 16 * np.spacing(np.abs(points))
+        distances = np.maximum(np.abs(offsets), nearest)
         units = offsets / distances
-        pull = np.add.reduceat(units * weights, starts)
-        step = pull / np.add.reduceat(weights / distances, starts)
-        drift = pull / np.add.reduceat(weights, starts)
-        for balanced in (units - np.repeat(step, sizes) / distances, units - np.repeat(drift, sizes)):
-            longest = np.maximum(np.maximum.reduceat(np.abs(balanced), starts), 1)
-            bound = np.add.reduceat(weights * (balanced.conj() * offsets).real, starts) / longest
+        pull = _per_group(units * weights, sizes)
+        step = pull / _per_group(weights / distances, sizes)
+
+        # The unit vectors add up to zero once the pull is taken off the near points, or off all.
+        drift = pull / _per_group(weights, sizes)
+        for excess in (np.repeat(step, sizes) / distances, np.repeat(drift, sizes)):
+            bound = _lower_bounds(units - excess, offsets, weights, sizes)
             bounds[active] = np.maximum(bounds[active], bound)
-        sums = np.add.reduceat(weights * np.abs(offsets), starts)
+
+        sums = _per_group(weights * np.abs(offsets), sizes)
         goes_on = sums > bounds[active] * (1 + _SOLVER_TOLERANCE) + ABSOLUTE_TOLERANCE / 10
         if not goes_on.any():
             break
         kept = np.repeat(goes_on, sizes)
-        points, weights, sizes, active = points[kept], weights[kept], sizes[goes_on], active[goes_on]
+        points, weights = points[kept], weights[kept]
+        sizes, active = sizes[goes_on], active[goes_on]
         medians[active] += step[goes_on]
     return medians, bounds
 
@@ -81,7 +92,9 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cells(points: DataFrame, guesses: DataFrame) -> DataFrame:
     """Per group, its points merged by their cell in the grid of the nearest of its `centres`."""
     nearest = """array_min(transform(centres, (centre, grid) -> struct(
-        hypot(x - centre.x, y - centre.y) AS radius, grid, atan2(y - centre.y, x - centre.x) AS angle
+        hypot(x - centre.x, y - centre.y) AS radius,
+        grid,
+        atan2(y - centre.y, x - centre.x) AS angle
     )))"""
     cell = [
         "polar.grid",

@@ -18,7 +18,8 @@ _SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 def statements(extra_folders: Iterable[Path] = ()) -> dict[str, str]:
     """Every statement by name, preceded by a WITH clause for the others that it needs."""
     folders = [*Path(__file__).parent.glob("*/sql"), *extra_folders]
-    texts = {file.stem: file.read_text("utf-8") for folder in folders for file in folder.glob("*.sql")}
+    files = [file for folder in folders for file in folder.glob("*.sql")]
+    texts = {file.stem: file.read_text("utf-8") for file in files}
 
     def needed(name: str) -> list[str]:
         used = {other for other in _SELECTED_FROM.findall(texts[name]) if other in texts}

@@ -86,7 +86,7 @@ def build(warehouse: Warehouse, steps: Sequence[Step] = STEPS) -> Run:
 
 
 def resume(warehouse: Warehouse) -> Run:
-    """Finish a build that stopped, or catch up with new raw rows, without redoing finished steps."""
+    """Finish a stopped build, or catch up with new raw rows, without redoing finished steps."""
     with logged_run(warehouse, "resume") as run:
         _run_steps(warehouse, pending_steps(warehouse.snapshot()))
     return run

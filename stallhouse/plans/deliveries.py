@@ -19,13 +19,13 @@ QUARANTINE = "quarantine_records"
 
 def store_records(commit: Commit, run: Run, records: DataFrame) -> None:
     """Append each record to its raw table or to the quarantine, and log its file."""
-    judged = landing.judge(records)
+    checked = landing.validate(records)
 
     def append_accepted(table: str) -> None:
-        commit.append(table, landing.typed_rows(judged, table))
+        commit.append(table, landing.typed_rows(checked, table))
 
     def append_rejected() -> None:
-        rejected = commit.append(QUARANTINE, landing.rejected_records(judged))
+        rejected = commit.append(QUARANTINE, landing.rejected_records(checked))
         log_files(commit, run, landing.file_counts(records, rejected))
 
     appends = [partial(append_accepted, table) for table in RAW_TABLES]
@@ -49,7 +49,7 @@ def _inspect(records: DataFrame) -> list[Row]:
     """Per delivery date, in order: the raw tables it has files for, and its rejected records."""
     known_table = F.when(F.col("target_table").isin(*RAW_TABLES), F.col("target_table"))
     rejection = "struct(source_file, record_no, reject_reason)"
-    deliveries = landing.judge(records).groupBy("batch_date").agg(
+    deliveries = landing.validate(records).groupBy("batch_date").agg(
         F.collect_set(known_table).alias("tables"),
         F.count("reject_reason").alias("rejected"),
         F.expr(f"min(nvl2(reject_reason, {rejection}, NULL)) AS first_rejected"),
@@ -63,7 +63,7 @@ def _require_sound(delivery: Row) -> None:
         raise LoadError("missing_file", f"No file for {', '.join(missing)}")
     if delivery.rejected:
         file, number, reason = delivery.first_rejected
-        message = f"{delivery.rejected} rejected, the first being record {number} of {file}: {reason}"
+        message = f"{delivery.rejected} rejected, first record {number} of {file}: {reason}"
         raise LoadError("bad_record", message)
 
 

@@ -58,13 +58,6 @@ FEED_OF_DIMENSION = {feed.dimension: feed for feed in FEEDS.values()}
 _SNAPSHOT_IDS = -(2**62)
 
 
-def _keep_unseen(commit: Commit, feed: Feed, updates: DataFrame) -> DataFrame:
-    if feed.name in commit:
-        seen = needed_by(commit[feed.name], updates, "update_id")
-        updates = not_matching(updates, seen, "update_id")
-    return commit.append(feed.name, updates.distinct())
-
-
 def _last_snapshot_id(commit: Commit, feed: Feed) -> int:
     if feed.name not in commit:
         return _SNAPSHOT_IDS
@@ -72,23 +65,14 @@ def _last_snapshot_id(commit: Commit, feed: Feed) -> int:
     return from_snapshots.agg(F.max("update_id")).first()[0] or _SNAPSHOT_IDS
 
 
-def merge_updates(commit: Commit, feed: Feed, updates: DataFrame) -> None:
-    """Type 2: merge updates, in any order, keeping the surrogate key of every surviving version.
-
-    Updates without a key, or from before their member's first version, are quarantined.
-    """
-    layout, dimension = DIMENSIONS[feed.dimension], commit[feed.dimension]
-    unseen, after = in_parallel(
-        commit.spark,
-        [
-            partial(_keep_unseen, commit, feed, updates),
-            partial(highest_key, commit, feed.dimension, layout.surrogate_key),
-        ],
-    )
-    earlier = needed_by(dimension, unseen, feed.key)
+def _apply(commit: Commit, feed: Feed, unseen: DataFrame) -> None:
+    """Bring the dimension in line with the updates that were just added to the stored feed."""
+    layout = DIMENSIONS[feed.dimension]
+    earlier = needed_by(commit[feed.dimension], unseen, feed.key)
 
     def store_versions() -> None:
         versions = feed.versions(earlier, needed_by(commit[feed.name], unseen, feed.key), commit)
+        after = highest_key(commit, feed.dimension, layout.surrogate_key)
         keyed = with_stable_key(versions, earlier, layout.surrogate_key, layout.grain, after)
         stamped = keyed.withColumn("created_at", timestamp_literal(commit.started_at))
         stored = commit.upsert(feed.dimension, stamped, [feed.key])
@@ -102,6 +86,17 @@ def merge_updates(commit: Commit, feed: Feed, updates: DataFrame) -> None:
     in_parallel(commit.spark, [store_versions, store_refused])
 
 
+def merge_updates(commit: Commit, feed: Feed, updates: DataFrame) -> None:
+    """Type 2: merge updates, in any order, keeping the surrogate key of every surviving version.
+
+    Updates without a key, or from before their member's first version, are quarantined.
+    """
+    if feed.name in commit:
+        seen = needed_by(commit[feed.name], updates, "update_id")
+        updates = not_matching(updates, seen, "update_id")
+    _apply(commit, feed, commit.append(feed.name, updates.distinct()))
+
+
 def update_history(warehouse: Warehouse, feed: Feed, updates: DataFrame) -> None:
     """Run `merge_updates` as a logged job. The dimension must be stored."""
     with logged_run(warehouse, f"merge_{feed.name}"), warehouse.commit() as commit:
@@ -115,19 +110,21 @@ def merge_snapshot(warehouse: Warehouse, feed: Feed, snapshot: DataFrame, day: d
     that of its version on `day`, gets a version from that day on; members that the snapshot lacks
     stay as they are. Rows without a key, or in conflict with one another, are quarantined.
     """
-    key = [feed.key]
-    with logged_run(warehouse, f"merge_{feed.dimension}_snapshot", day), warehouse.commit() as commit:
+    key, tracked = [feed.key], DIMENSIONS[feed.dimension].tracked
+    job = f"merge_{feed.dimension}_snapshot"
+    with logged_run(warehouse, job, day), warehouse.commit() as commit:
         dated = snapshot.select(F.lit(day).alias("change_date"), "*")
         cleaned = feed.changes(dated, commit)
         accepted = unambiguous_rows(cleaned, key)
-        commit.append(f"quarantine_{feed.dimension}_snapshots", rows_left_out(cleaned, accepted, key))
+        left_out = rows_left_out(cleaned, accepted, key)
+        commit.append(f"quarantine_{feed.dimension}_snapshots", left_out)
 
-        held = commit[feed.dimension].filter((F.col("valid_from") <= day) & (F.col("valid_to") > day))
-        hashed = accepted.withColumn("record_hash", record_hash(*DIMENSIONS[feed.dimension].tracked))
-        changed = not_matching(hashed, held, feed.key, "record_hash")
-        records = latest_rows(matching(dated, changed, feed.key), key, ["change_date"])
+        is_valid = (F.col("valid_from") <= day) & (F.col("valid_to") > day)
+        hashed = accepted.withColumn("record_hash", record_hash(*tracked))
+        changed = not_matching(hashed, commit[feed.dimension].filter(is_valid), *key, "record_hash")
+        records = latest_rows(matching(dated, changed, *key), key, ["change_date"])
         updates = with_surrogate_key(records, "update_id", key, _last_snapshot_id(commit, feed))
-        merge_updates(commit, feed, updates.select(*SOURCE_TABLES[feed.name]))
+        _apply(commit, feed, commit.append(feed.name, updates.select(*SOURCE_TABLES[feed.name])))
 
 
 def correct_products(warehouse: Warehouse, updates: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallhouse.functions.dates import timestamp_literal
 from stallhouse.operators.joins import union_all
 from stallhouse.session import in_parallel, scratch_folder
 from stallhouse.sources.extracts import MANIFEST, extract_files, read_extract
@@ -27,8 +26,7 @@ _COMPLAINT = re.compile(r"\[(?:USER_RAISED_EXCEPTION|MALFORMED_RECORD_IN_PARSING
 
 def log_files(commit: Commit, run: Run, files: DataFrame) -> DataFrame:
     """Append and return one audit row per file, and put the files' totals on the run."""
-    stamps = {"run_id": F.lit(run.run_id), "loaded_at": timestamp_literal(commit.started_at)}
-    logged = commit.append(FILE_LOG, files.withColumns(stamps))
+    logged = commit.append(FILE_LOG, run.stamp(files, "loaded_at"))
     sums = [F.zeroifnull(F.sum(name)) for name in ("rows_read", "rows_loaded", "rows_rejected")]
     run.rows_read, run.rows_loaded, run.rows_rejected = logged.agg(*sums).first()
     return logged

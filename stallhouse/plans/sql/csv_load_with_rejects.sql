@@ -1 +1 @@
-SELECT * EXCLUDE (v) FROM judged_records
+SELECT * EXCLUDE (v) FROM checked_records

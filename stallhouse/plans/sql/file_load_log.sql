@@ -4,5 +4,5 @@ SELECT l.batch_date, l.source_file, l.target_table,
     count(reject_reason) AS rows_rejected,
     min(l.record_no) FILTER (reject_reason IS NOT NULL) AS first_rejected_record_no
 FROM landing_records l
-LEFT JOIN judged_records j ON j.record_id = l.record_id
+LEFT JOIN checked_records j ON j.record_id = l.record_id
 GROUP BY ALL

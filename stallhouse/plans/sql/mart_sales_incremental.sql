@@ -1,7 +1,7 @@
 -- The sales mart over the accepted rows, where each key's latest delivered record takes their place.
 WITH sent AS (
     SELECT target_table, v, if(target_table = 'raw_order_items', try_cast(v[2] AS INT), 0) AS place
-    FROM judged_records
+    FROM checked_records
     WHERE reject_reason IS NULL AND v[1] IS NOT NULL AND place IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY target_table, v[1], place ORDER BY batch_date DESC, record_id DESC

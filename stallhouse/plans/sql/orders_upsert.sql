@@ -12,7 +12,7 @@ WITH sent AS (
         if(v[7] IS NULL, 'not_delivered', if(v[7] > v[8], 'delivered_late', 'delivered_on_time'))
             AS delivery_performance_status,
         batch_date AS last_batch_date
-    FROM judged_records
+    FROM checked_records
     WHERE target_table = 'raw_orders' AND reject_reason IS NULL AND v[1] IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY v[1] ORDER BY batch_date DESC, record_id DESC) = 1
 )

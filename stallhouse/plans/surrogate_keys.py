@@ -37,12 +37,12 @@ def extend_customer_keys(commit: Commit, customers: DataFrame, batch_date: date
 
 
 def assign_customer_keys(warehouse: Warehouse, records: DataFrame) -> None:
-    """Key the raw layer's customers if that is not done yet, then those of each delivery in turn."""
+    """Key the raw layer's customers unless that is done, then those of each delivery in turn."""
     with logged_run(warehouse, "assign_customer_keys"):
         with warehouse.commit() as commit:
             if CUSTOMER_KEYS not in commit:
                 extend_customer_keys(commit, commit["raw_customers"], None)
-        customers = landing.typed_rows(landing.judge(records), "raw_customers")
+        customers = landing.typed_rows(landing.validate(records), "raw_customers")
         delivered = materialize(customers.select("customer_id", "batch_date"))
         for day in landing.delivery_dates(delivered):
             with warehouse.commit() as commit:

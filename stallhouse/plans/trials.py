@@ -140,7 +140,9 @@ def csv_load_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     deliveries.load_with_rejects(warehouse, _records(spark, folder))
     stored = warehouse.snapshot()
-    loaded = [stored[name].select(*LINEAGE, F.lit(name).alias("target_table")) for name in RAW_TABLES]
+    loaded = [
+        stored[name].select(*LINEAGE, F.lit(name).alias("target_table")) for name in RAW_TABLES
+    ]
     return union_all([stored[deliveries.QUARANTINE], *loaded]).select(
         "record_id", "batch_date", "target_table", "source_file", "record_no", "reject_reason"
     )
@@ -158,7 +160,13 @@ def etl_run_log(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     deliveries.load_strictly(warehouse, _records(spark, folder))
     return run_log(warehouse).select(
-        "run_id", "batch_date", "status", "failure_kind", "rows_read", "rows_loaded", "error_message"
+        "run_id",
+        "batch_date",
+        "status",
+        "failure_kind",
+        "rows_read",
+        "rows_loaded",
+        "error_message",
     )
 
 

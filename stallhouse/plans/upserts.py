@@ -35,23 +35,23 @@ def _newer_rows(delivered: DataFrame, stored: Snapshot, name: str, key: Sequence
     return compared.filter(F.isnull("_stored") | (recency > F.col("_stored"))).drop("_stored")
 
 
-def _quarantine(commit: Commit, judged: DataFrame, tables: Sequence[str]) -> None:
+def _quarantine(commit: Commit, checked: DataFrame, tables: Sequence[str]) -> None:
     """Keep the tables' rejected records and those without a whole key, each only once."""
-    judged = judged.filter(F.col("target_table").isin(*tables))
-    judged = landing.reject_keyless(judged, {table: RAW_KEYS[table] for table in tables})
-    commit.upsert(UNMERGED, landing.rejected_records(judged), ["record_id"])
+    checked = checked.filter(F.col("target_table").isin(*tables))
+    checked = landing.reject_keyless(checked, {table: RAW_KEYS[table] for table in tables})
+    commit.upsert(UNMERGED, landing.rejected_records(checked), ["record_id"])
 
 
 def merge_raw(commit: Commit, records: DataFrame, tables: Sequence[str]) -> dict[str, DataFrame]:
     """Merge delivered records into the named raw tables; return the rows that took effect."""
-    judged = landing.judge(records)
+    checked = landing.validate(records)
 
     def merge(table: str) -> DataFrame:
-        winners = _newer_rows(landing.typed_rows(judged, table), commit, table, RAW_KEYS[table])
+        winners = _newer_rows(landing.typed_rows(checked, table), commit, table, RAW_KEYS[table])
         return commit.upsert(table, winners, RAW_KEYS[table])
 
     merges = [partial(merge, table) for table in tables]
-    *merged, _ = in_parallel(commit.spark, [*merges, partial(_quarantine, commit, judged, tables)])
+    *merged, _ = in_parallel(commit.spark, [*merges, partial(_quarantine, commit, checked, tables)])
     return dict(zip(tables, merged))
 
 
@@ -75,14 +75,14 @@ def start_orders(commit: Commit) -> None:
 
 def merge_orders(commit: Commit, records: DataFrame) -> DataFrame:
     """Clean and merge the order records among `records`, and return the rows that took effect."""
-    judged = landing.judge(records)
-    delivered = landing.typed_rows(judged, "raw_orders").drop("source_file", "record_no")
+    checked = landing.validate(records)
+    delivered = landing.typed_rows(checked, "raw_orders").drop("source_file", "record_no")
     winners = staging.clean_orders(_newer_rows(delivered, commit, CURRENT_ORDERS, ["order_id"]))
     merged, _ = in_parallel(
         commit.spark,
         [
             partial(commit.upsert, CURRENT_ORDERS, winners, ["order_id"]),
-            partial(_quarantine, commit, judged, ["raw_orders"]),
+            partial(_quarantine, commit, checked, ["raw_orders"]),
         ],
     )
     return merged

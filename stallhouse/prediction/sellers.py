@@ -14,7 +14,8 @@ _AXES = ("log1p(total_revenue)", "DOUBLE(late_delivery_rate)", "DOUBLE(avg_revie
 
 def cluster_sellers(scorecard: DataFrame, clusters: int) -> DataFrame:
     """k-means on standardized log revenue, late rate and score, for sellers that have all three."""
-    sellers = materialize(scorecard.select("seller_id", *_FIGURES, "seller_scorecard_segment").dropna())
+    figures = scorecard.select("seller_id", *_FIGURES, "seller_scorecard_segment")
+    sellers = materialize(figures.dropna())
     spreads = sellers.selectExpr(
         *(f"struct(min({axis}) < max({axis}), avg({axis}), stddev_pop({axis}))" for axis in _AXES)
     ).first()

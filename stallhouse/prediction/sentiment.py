@@ -24,7 +24,9 @@ def _with_terms(reviews: DataFrame) -> DataFrame:
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(
         reviews.withColumn("words", words)
     )
-    hashing = HashingTF(numFeatures=_FEATURE_COUNT, binary=True, inputCol="terms", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=_FEATURE_COUNT, binary=True, inputCol="terms", outputCol="features"
+    )
     return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
 
 
@@ -42,7 +44,8 @@ def infer_sentiment(staged_reviews: DataFrame, cutoff: date) -> DataFrame:
     classes = sorted(examples.agg(F.collect_set("review_sentiment")).first()[0]) or ["Neutral"]
     if len(classes) > 1:
         label = F.array_position(F.lit(classes), F.col("review_sentiment")) - 1
-        model = NaiveBayes(smoothing=_SMOOTHING).fit(_with_terms(examples).withColumn("label", label))
+        labelled = _with_terms(examples).withColumn("label", label)
+        model = NaiveBayes(smoothing=_SMOOTHING).fit(labelled)
         scored = model.transform(_with_terms(scored))
     else:
         scored = scored.withColumn("prediction", F.lit(0))

@@ -1,11 +1,10 @@
-"""Counts by which a person or a monitor judges each layer. A failed check stops nothing."""
+"""Counts by which a person or a monitor assesses each layer. A failed check stops nothing."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.functions.dates import timestamp_literal
 from stallhouse.functions.numbers import MONEY_TOTAL, total
 from stallhouse.functions.text import first_match
 from stallhouse.model import rules, staging, star
@@ -69,7 +68,8 @@ def _failure_counts(table: str) -> list[str]:
 def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
     """The `row_count` of each named table."""
     return union_all(
-        tables[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in names
+        tables[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        for name in names
     )
 
 
@@ -123,7 +123,9 @@ def core_report(tables: Tables) -> DataFrame:
 def fact_reconciliation(tables: Tables) -> DataFrame:
     """Payments, reviews and orders: rows in staging and in the fact, and the fact's checks."""
     staged = union_all(
-        tables[star.FACTS[fact].staged].selectExpr(f"'{name}' AS object_name", "count(*) AS staging_count")
+        tables[star.FACTS[fact].staged].selectExpr(
+            f"'{name}' AS object_name", "count(*) AS staging_count"
+        )
         for name, fact in _RECONCILED.items()
     )
     stored = union_all(
@@ -167,9 +169,10 @@ def revenue_bridge(tables: Tables) -> DataFrame:
     key = rules.NATURAL_KEYS["stg_order_items"]
     items = tables["stg_order_items"].select(*RAW_TABLES["raw_order_items"])
     totals = [F.count("*").alias("row_count"), total("price").alias("total_price")]
-    keyless = rows_with_nulls(items, key).groupBy(F.lit("null_key").alias("disposition")).agg(*totals)
+    null_key = F.lit("null_key").alias("disposition")
+    keyless = rows_with_nulls(items, key).groupBy(null_key).agg(*totals)
 
-    keys = staging.clean_order_items(key_variants(items, key, *totals).select("*", "first_variant.*"))
+    keys = key_variants(items, key, *totals).select("*", "first_variant.*")
     sellers = tables["accepted_sellers"].selectExpr("seller_id", "true AS has_seller")
     first_row = F.struct(
         first_match(_DISPOSITIONS).alias("disposition"),
@@ -182,7 +185,7 @@ def revenue_bridge(tables: Tables) -> DataFrame:
         F.expr("total_price - coalesce(price, 0)").cast(MONEY_TOTAL).alias("total_price"),
     )
     return (
-        lookup(keys, sellers, "seller_id")
+        lookup(staging.clean_order_items(keys), sellers, "seller_id")
         .select(F.inline(F.array(first_row, other_rows)))
         .filter("row_count > 0")
         .unionByName(keyless)
@@ -202,7 +205,5 @@ def log_results(warehouse: Warehouse) -> DataFrame:
             "check_name",
             F.expr("if(failed_rows = 0, 'PASS', 'FAIL') AS check_status"),
             "failed_rows",
-            F.lit(run.run_id).alias("run_id"),
-            timestamp_literal(commit.started_at).alias("checked_at"),
         )
-        return commit.append(RESULTS, outcomes)
+        return commit.append(RESULTS, run.stamp(outcomes, "checked_at"))

@@ -1,16 +1,17 @@
 """A strict alternative to the quarantine: publish the star schema only from flawless keys."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.functions.dates import timestamp_literal
 from stallhouse.model import rules
 from stallhouse.model.catalog import Model
 from stallhouse.operators.joins import union_all
 from stallhouse.operators.keys import has_key
 from stallhouse.plans import build
 from stallhouse.sources.schemas import Tables
-from stallhouse.storage.audit import logged_run
+from stallhouse.storage.audit import LoadError, logged_run
 from stallhouse.storage.warehouse import Warehouse
 
 REPORTS = "audit_constraint_reports"
@@ -46,13 +47,17 @@ def constraint_report(tables: Tables) -> DataFrame:
 def publish_if_sound(warehouse: Warehouse) -> DataFrame:
     """Build and publish all dimensions and facts, unless staged data breaks a constraint.
 
-    Then the earlier tables stay. The report is kept for audit and returned either way.
+    Then the earlier tables stay and the run is logged as failed. The report is kept for audit and
+    returned either way.
     """
-    with logged_run(warehouse, "constraint_gate") as run:
+    with suppress(LoadError), logged_run(warehouse, "constraint_gate") as run:
         with warehouse.commit() as commit:
-            stamps = {"run_id": F.lit(run.run_id), "checked_at": timestamp_literal(commit.started_at)}
-            report = commit.append(REPORTS, constraint_report(Model(commit)).withColumns(stamps))
-            if report.first().can_publish:
+            report = constraint_report(Model(commit))
+            report = commit.append(REPORTS, run.stamp(report, "checked_at"))
+            can_publish = report.first().can_publish
+            if can_publish:
                 build.WAREHOUSE_CORE.run(commit)
                 build.ADDITIONAL_FACTS.run(commit)
-    return report.drop(*stamps)
+        if not can_publish:
+            raise LoadError("constraint", f"Staged rows break constraints; see {REPORTS}")
+    return report.drop("run_id", "checked_at")

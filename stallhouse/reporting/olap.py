@@ -28,7 +28,8 @@ def drill_down(
 
 def olap_geography_drilldown(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
     """One year's sales in total, per customer region and per state."""
-    return drill_down(star.sales(open_model(spark, folder), "customer"), GEOGRAPHY, {"year": [year]})
+    sales = star.sales(open_model(spark, folder), "customer")
+    return drill_down(sales, GEOGRAPHY, {"year": [year]})
 
 
 def olap_calendar_drilldown(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +41,9 @@ def olap_category_region_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue with product categories as rows and customer regions as columns."""
     regions = {region.lower().replace("-", "_"): region for region in rules.REGION_STATES}
     regions |= {"unknown_region": rules.UNKNOWN_REGION, "no_customer": None}
+    revenue = F.col("total_revenue")
     cells = [
-        total(F.when(F.equal_null("customer_region", F.lit(region)), F.col("total_revenue"))).alias(name)
+        total(F.when(F.col("customer_region").eqNullSafe(region), revenue)).alias(name)
         for name, region in regions.items()
     ]
     return (

@@ -1,4 +1,4 @@
-"""Judge and type delivered CSV records, one record per row of `landing_records`.
+"""Validate and type delivered CSV records, one record per row of `landing_records`.
 
 Spark's own CSV parser forgives stray quotes and reads "1,5" as 15, so it cannot tell which records
 to reject. These expressions apply the strict rules instead, without a shuffle or Python.
@@ -54,7 +54,7 @@ def _has_bad_value() -> Column:
     return F.expr(f"array_contains(zip_with(fields, _types, (field, kind) -> {is_valid}), false)")
 
 
-def judge(records: DataFrame) -> DataFrame:
+def validate(records: DataFrame) -> DataFrame:
     """Add each record's `fields` and its `reject_reason`, which is null for good ones and headers.
 
     The reason is the first of `unknown_table`, `malformed` (an unclosed or misplaced quote, an
@@ -73,7 +73,7 @@ def judge(records: DataFrame) -> DataFrame:
     return split.withColumn("reject_reason", reason).drop("_types")
 
 
-def reject_keyless(judged: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+def reject_keyless(checked: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Also reject, as `null_key`, the records that leave a part of their table's key empty."""
     empty = " OR ".join(
         f"target_table = '{table}' AND get(fields, {list(RAW_TABLES[table]).index(column)}) = ''"
@@ -81,22 +81,22 @@ def reject_keyless(judged: DataFrame, keys: Mapping[str, Sequence[str]]) -> Data
         for column in key
     )
     keyless = F.when(F.expr(f"{IS_DATA} AND ({empty})"), "null_key")
-    return judged.withColumn("reject_reason", F.coalesce("reject_reason", keyless))
+    return checked.withColumn("reject_reason", F.coalesce("reject_reason", keyless))
 
 
-def typed_rows(judged: DataFrame, table: str) -> DataFrame:
+def typed_rows(checked: DataFrame, table: str) -> DataFrame:
     """The accepted records of one raw table in that table's columns, followed by their lineage."""
     values = [
         f"{_value(f'get(fields, {position})', kind)} AS {name}"
         for position, (name, kind) in enumerate(RAW_TABLES[table].items())
     ]
-    accepted = judged.filter(f"target_table = '{table}' AND {IS_DATA} AND reject_reason IS NULL")
+    accepted = checked.filter(f"target_table = '{table}' AND {IS_DATA} AND reject_reason IS NULL")
     return accepted.selectExpr(*values, *LINEAGE)
 
 
-def rejected_records(judged: DataFrame) -> DataFrame:
+def rejected_records(checked: DataFrame) -> DataFrame:
     """The rejected records with their text, file, position and reason."""
-    return judged.filter("reject_reason IS NOT NULL").drop("fields")
+    return checked.filter("reject_reason IS NOT NULL").drop("fields")
 
 
 def file_counts(records: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stallhouse.functions.dates import timestamp_literal
 from stallhouse.operators.keys import latest_rows
 from stallhouse.storage.warehouse import Warehouse
 
@@ -53,6 +55,11 @@ class Run:
     failure_kind: str | None = None
     error_message: str | None = None
 
+    def stamp(self, rows: DataFrame, time_column: str) -> DataFrame:
+        """Add this run's `run_id`, and the present time under the given name."""
+        now = timestamp_literal(_utc_now())
+        return rows.withColumns({"run_id": F.lit(self.run_id), time_column: now})
+
 
 def _folder(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/audit/{RUN_EVENTS}"

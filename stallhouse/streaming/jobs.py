@@ -30,8 +30,7 @@ _ORDER_DATES = "daily_sales_order_dates"
 _CATEGORIES = "daily_sales_categories"
 _ITEM_KEY = rules.NATURAL_KEYS["stg_order_items"]
 
-# Over how many state partitions the reviews of one order are spread.
-_ALERT_SALTS = 8
+ALERT_SALTS = 4
 
 
 def ingest_records(
@@ -99,7 +98,8 @@ def track_daily_sales(
         if _ORDER_DATES not in commit:
             tables = Model(commit)
             dates = tables["order_headers"].select("order_id", "purchase_date")
-            names = tables["accepted_products"].select("product_id", "product_category_name_english")
+            products = tables["accepted_products"]
+            names = products.select("product_id", "product_category_name_english")
             fixed = {_ORDER_DATES: dates, _CATEGORIES: names}
             in_parallel(commit.spark, [partial(commit.replace, *table) for table in fixed.items()])
     return start_increments(warehouse, "track_daily_sales", items, _add_items, every)
@@ -142,36 +142,48 @@ def track_delivery_status(
     return start_increments(warehouse, "track_delivery_status", records, _move_orders, every)
 
 
-def late_negative_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each distinct pairing of a late order row with a negative review of that order."""
-    late = (
-        orders.filter(f"order_id IS NOT NULL AND {rules.DELIVERY_OUTCOMES['delivered_late']}")
-        .select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
-        .dropDuplicates()
-        .withColumn("salt", F.expr(f"explode(sequence(0, {_ALERT_SALTS - 1}))"))
+def _salted(rows: DataFrame, own: str, other: str, salts: int) -> DataFrame:
+    """Distinct rows, each with one `own` salt and copied for every salt of the `other` side."""
+    return rows.dropDuplicates().select(
+        "*",
+        F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int").alias(own),
+        F.explode(F.lit(list(range(salts)))).alias(other),
     )
-    negative = (
-        reviews.filter(f"{has_key(['order_id', 'review_id'])} AND {rules.SENTIMENTS['Negative']}")
-        .select("order_id", "review_id", "review_score")
-        .dropDuplicates()
-        .withColumn("salt", F.expr(f"pmod(hash(review_id), {_ALERT_SALTS})"))
+
+
+def late_negative_reviews(orders: DataFrame, reviews: DataFrame, salts: int) -> DataFrame:
+    """Each distinct pairing of a late order row with a negative review of that order.
+
+    Streams have no adaptive execution, so both sides of each order are split `salts` ways.
+    """
+    late = orders.filter(f"order_id IS NOT NULL AND {rules.DELIVERY_OUTCOMES['delivered_late']}")
+    late = late.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
+    negative = reviews.filter(rules.SENTIMENTS["Negative"])
+    negative = negative.select("order_id", "review_id", "review_score").dropna()
+    pairs = _salted(negative, "review_salt", "order_salt", salts).join(
+        _salted(late, "order_salt", "review_salt", salts), ["order_id", "order_salt", "review_salt"]
     )
-    return negative.join(late, ["order_id", "salt"]).drop("salt")
+    return pairs.drop("order_salt", "review_salt")
 
 
 def raise_alerts(
-    warehouse: Warehouse, orders: DataFrame, reviews: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    orders: DataFrame,
+    reviews: DataFrame,
+    every: str | None = None,
+    salts: int = ALERT_SALTS,
 ) -> StreamingQuery:
     """Append an alert as soon as both a late delivery and a negative review of it have arrived.
 
-    Spark's state store holds the distinct late orders and negative reviews. Either may wait for
-    the other without limit, so use the RocksDB store, as `build_session` does.
+    Spark's state store holds `salts` copies of the distinct late orders and negative reviews, so
+    that number cannot change once the stream has run. Either side may wait for the other without
+    limit; use the RocksDB store, as `build_session` does.
     """
 
     def append(commit: Commit, _: Run, alerts: DataFrame) -> None:
         commit.append(ALERTS, alerts)
 
-    alerts = late_negative_reviews(orders, reviews)
+    alerts = late_negative_reviews(orders, reviews, salts)
     return start_increments(warehouse, "raise_alerts", alerts, append, every)
 
 

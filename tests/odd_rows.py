@@ -8,9 +8,9 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from stallhouse.sources.extracts import MANIFEST
-from stallhouse.sources.schemas import RAW_TABLES
+from stallhouse.sources.schemas import FEEDS, RAW_TABLES
 
-CITIES = ["são luís", " SÃO LUÍS ", "VILA d'ólema-sul", "a  b\tc", "x y", "3rios", "", " ", "-"]
+CITIES = ["são luís", " SÃO LUÍS ", "VILA d'ólema-sul", "a  b\tc", "x\u00a0y", "3rios", "", " ", "-"]
 STATES = ["SP", "SP", " sp ", "rj", "PR", "DF", "BA", "AC", "XX", "", "\tSP"]
 CATEGORIES = ["casa", "casa", " casa", "CASA", "moda", "som", "vazio", "nulo", "novo", "", " "]
 STATUSES = ["delivered"] * 5 + [" Delivered ", "shipped", "CANCELED", "created", "on_hold", ""]
@@ -126,7 +126,7 @@ class _Maker:
             for place, text in enumerate([",".join(RAW_TABLES[table]), *texts], start=1):
                 records.append((day, table, f"{day}/{table}.csv", place, text))
         self.random.shuffle(records)
-        names = ("record_id", "batch_date", "target_table", "source_file", "record_no", "record_text")
+        names = FEEDS["landing_records"]
         return [dict(zip(names, (number, *record))) for number, record in enumerate(records)]
 
 

@@ -27,8 +27,7 @@ from stallhouse.storage.warehouse import Commit, Warehouse
 # A row is a dictionary, or the values of the table's first columns.
 Rows = Iterable[Mapping | tuple]
 
-# Tests plan far more than they compute, so the optimizing compiler would never pay off.
-_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -48,11 +47,13 @@ def start_session(folder: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": _SHORT_LIVED_JVM,
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -138,7 +139,7 @@ def sql_result(statement: str, folder: str) -> pa.Table:
 
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """All or some columns as tuples, in a fixed order: by exact values first, nulls before others."""
+    """All or some columns as tuples, in a fixed order: by exact values first, nulls lowest."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
     rows = list(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
@@ -162,7 +163,7 @@ def by_key(table: DataFrame | pa.Table, key: str, *columns: str) -> dict:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows, in any row order. Only doubles may differ, and barely."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for ours, theirs in zip(rows_of(actual), rows_of(expected)):
         for left, right in zip(ours, theirs):
@@ -226,5 +227,6 @@ def stopped_while_writing(table: str) -> Iterator[None]:
             raise OSError("Stopped on purpose")
         return folder
 
-    with patch.object(Commit, "_write", write_then_stop), pytest.raises(Exception, match="on purpose"):
+    stopped = pytest.raises(Exception, match="on purpose")
+    with patch.object(Commit, "_write", write_then_stop), stopped:
         yield

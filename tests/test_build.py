@@ -29,14 +29,17 @@ from tests.support import (
 
 def test_a_reload_replaces_the_rows_and_keeps_the_audit_trail(spark, warehouse, tmp_path):
     tables = odd_tables(seed=1) | {"raw_sellers": []}
-    first = load_raw_csv(spark, write_extracts(tmp_path / "old", odd_tables(seed=2)), warehouse.root)
+    earlier = odd_tables(seed=2)
+    first = load_raw_csv(spark, write_extracts(tmp_path / "old", earlier), warehouse.root)
     second = load_raw_csv(spark, write_extracts(tmp_path / "new", tables), warehouse.root)
     for name in RAW_TABLES:
-        assert_same_rows(warehouse.table(name).drop("source_file"), source_table(name, tables[name]))
+        loaded = warehouse.table(name).drop("source_file")
+        assert_same_rows(loaded, source_table(name, tables[name]))
 
     sizes = {name: len(tables[name]) for name in RAW_TABLES}
     files = warehouse.table(FILE_LOG)
-    assert by_key(files.filter(files.run_id == second.run_id), "target_table", "rows_loaded") == sizes
+    latest = files.filter(files.run_id == second.run_id)
+    assert by_key(latest, "target_table", "rows_loaded") == sizes
     assert files.count() == 2 * len(RAW_TABLES)
     assert by_key(run_log(warehouse), "run_id", "status", "rows_loaded") == {
         first.run_id: ("SUCCESS", first.rows_read),
@@ -73,7 +76,8 @@ def test_a_stopped_build_resumes_without_redoing_finished_steps(warehouse, odd_s
     finished = warehouse.snapshot()
     assert all(finished.tables[name] == table for name, table in stopped.tables.items())
     assert build.pending_steps(finished) == []
-    assert by_key(run_log(warehouse), "job_name", "status") == {"build": "FAILED", "resume": "SUCCESS"}
+    outcomes = by_key(run_log(warehouse), "job_name", "status")
+    assert outcomes == {"build": "FAILED", "resume": "SUCCESS"}
     scorecard = finished["mart_seller_scorecard"].drop("seller_sk")
     assert_same_rows(scorecard, stated("mart_seller_scorecard", odd_sources))
 
@@ -97,7 +101,8 @@ def test_a_rebuilt_dimension_keeps_its_keys_and_never_reuses_one(warehouse, tmp_
 def test_every_staged_key_is_either_kept_or_quarantined_with_its_reason(odd_warehouse, name):
     stored, key = odd_warehouse.snapshot(), STAR_TABLES[name].natural_key
     kept = set(rows_of(stored[name], *key))
-    left_out = {row[1:]: row[0] for row in rows_of(stored[quarantine_of(name)], "quarantine_reason", *key)}
+    quarantined = rows_of(stored[quarantine_of(name)], "quarantine_reason", *key)
+    left_out = {row[1:]: row[0] for row in quarantined}
     assert left_out and not kept & left_out.keys()
     assert kept | left_out.keys() == set(rows_of(stored[STAR_TABLES[name].staged], *key))
     for parts, reason in left_out.items():
@@ -119,8 +124,11 @@ def test_verification_finds_every_kind_of_broken_key(odd_warehouse):
 def test_a_table_that_fails_verification_is_not_published(warehouse, tmp_path):
     load_raw(warehouse, tmp_path / "sources", raw_payments=[("o", 1, "a"), ("o", 2, "b")])
     define = catalog.DEFINITIONS["dim_payment_type"]
-    faulty = {"dim_payment_type": lambda tables: define(tables).withColumn("payment_type_sk", F.lit(1))}
-    with patch.dict(catalog.DEFINITIONS, faulty), pytest.raises(ConstraintError):
+
+    def faulty(tables):
+        return define(tables).withColumn("payment_type_sk", F.lit(1))
+
+    with patch.dict(catalog.DEFINITIONS, dim_payment_type=faulty), pytest.raises(ConstraintError):
         with warehouse.commit() as commit:
             store_star(commit, ["dim_payment_type"])
     assert "dim_payment_type" not in warehouse.snapshot()
@@ -137,6 +145,7 @@ def test_the_gate_publishes_sound_data_and_keeps_it_when_flawed_data_follows(war
     report = gate.publish_if_sound(warehouse)
     assert rows_of(report.filter("violating_rows > 0")) == [("stg_order_items", "unique", 2, False)]
     assert warehouse.snapshot().versions(STAR_TABLES) == published
+    assert values_of(run_log(warehouse), "failure_kind") == [None, "constraint"]
 
 
 def test_check_outcomes_of_earlier_runs_are_kept_but_not_returned(warehouse, odd_warehouse):
@@ -144,5 +153,5 @@ def test_check_outcomes_of_earlier_runs_are_kept_but_not_returned(warehouse, odd
         for name, table in odd_warehouse.snapshot().tables.items():
             commit.link(name, f"{odd_warehouse.root}/{table.folders[0]}", table.columns)
     first, second = (values_of(checks.log_results(warehouse), "run_id") for _ in range(2))
-    assert len(first) == len(second) == 14
-    assert values_of(warehouse.table(checks.RESULTS), "run_id") == sorted(first + second) != first * 2
+    assert len(first) == len(second) == 14 and first != second
+    assert values_of(warehouse.table(checks.RESULTS), "run_id") == sorted(first + second)

@@ -44,5 +44,6 @@ def test_extracts_become_a_warehouse_that_takes_deliveries_and_answers(run, tmp_
 def test_help_describes_every_report(run, capsys):
     with pytest.raises(SystemExit):
         run("report", "--help")
-    described = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.endswith(".")}
+    lines = capsys.readouterr().out.splitlines()
+    described = {line.split()[0] for line in lines if line.endswith(".")}
     assert REPORTS.keys() <= described

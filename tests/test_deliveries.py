@@ -12,20 +12,32 @@ from stallhouse.plans import deliveries, upserts
 from stallhouse.plans.sales_refresh import SALES_MART, UNDATED, refresh_sales_mart
 from stallhouse.plans.surrogate_keys import CUSTOMER_KEYS, assign_customer_keys
 from stallhouse.sources.schemas import RAW_TABLES
-from tests.support import by_key, delivery, frame, load_raw, rows_of, stopped_while_writing, values_of
+from tests.support import (
+    by_key,
+    delivery,
+    frame,
+    load_raw,
+    rows_of,
+    stopped_while_writing,
+    values_of,
+)
 
 HEADERS_ONLY = dict.fromkeys(RAW_TABLES, [])
 
 
 @pytest.fixture
 def records(spark):
-    return lambda day, **texts: frame(spark, "landing_records", delivery(f"2019-01-{day:02}", **texts))
+    def of_january(day, **texts):
+        return frame(spark, "landing_records", delivery(f"2019-01-{day:02}", **texts))
+
+    return of_january
 
 
 def test_a_delivery_that_is_loaded_twice_counts_once(warehouse, records):
     sent = records(8, raw_sellers=["s,1,,", "s,1,,", "s,x,,"])
     first, second = (deliveries.load_with_rejects(warehouse, sent) for _ in range(2))
-    assert (first.rows_read, first.rows_loaded, first.rows_rejected, second.rows_read) == (3, 2, 1, 0)
+    assert (first.rows_read, first.rows_loaded, first.rows_rejected) == (3, 2, 1)
+    assert second.rows_read == 0
     assert values_of(warehouse.table("raw_sellers"), "seller_id") == ["s", "s"]
     quarantined = warehouse.table(deliveries.QUARANTINE)
     assert rows_of(quarantined, "record_text", "source_file", "record_no", "reject_reason") == [
@@ -41,7 +53,8 @@ def test_a_strict_load_takes_whole_deliveries_only_and_retries_the_others(wareho
     sound = records(2, **HEADERS_ONLY | {"raw_sellers": ["b,1,,"]})
     incomplete = records(3, raw_sellers=["c,x,,"])
     damaged = records(1, **HEADERS_ONLY | {"raw_sellers": ["a,1,,", "a,x,,"]})
-    assert outcomes(damaged, sound, incomplete) == [(1, "bad_record", 0), (2, None, 1), (3, "missing_file", 0)]
+    expected = [(1, "bad_record", 0), (2, None, 1), (3, "missing_file", 0)]
+    assert outcomes(damaged, sound, incomplete) == expected
     assert values_of(warehouse.table("raw_sellers"), "seller_id") == ["b"]
 
     mended = records(1, **HEADERS_ONLY | {"raw_sellers": ["a,1,,"]})
@@ -49,7 +62,7 @@ def test_a_strict_load_takes_whole_deliveries_only_and_retries_the_others(wareho
     assert values_of(warehouse.table("raw_sellers"), "seller_id") == ["a", "b"]
 
 
-def test_orders_end_up_the_same_after_a_stop_a_repeat_and_a_late_batch(warehouse, tmp_path, records):
+def test_orders_survive_a_stop_a_repeat_and_a_late_batch(warehouse, tmp_path, records):
     def statuses():
         return by_key(warehouse.table(upserts.CURRENT_ORDERS), "order_id", "order_status")
 
@@ -64,17 +77,19 @@ def test_orders_end_up_the_same_after_a_stop_a_repeat_and_a_late_batch(warehouse
     for batch in (newer, newer, older):
         upserts.upsert_orders(warehouse, batch)
     assert statuses() == {"kept": "created", "sent": None, "torn": "shipped"}
-    assert values_of(warehouse.table(upserts.UNMERGED), "reject_reason") == ["malformed", "null_key"]
+    quarantined = warehouse.table(upserts.UNMERGED)
+    assert values_of(quarantined, "reject_reason") == ["malformed", "null_key"]
 
 
 def test_a_merged_row_takes_the_place_of_conflicting_ones(warehouse, tmp_path, records):
-    load_raw(warehouse, tmp_path / "sources", raw_payments=[("o", 1, "a"), ("o", 1, "b"), ("o", 2, "c")])
+    extract = [("o", 1, "a"), ("o", 1, "b"), ("o", 2, "c")]
+    load_raw(warehouse, tmp_path / "sources", raw_payments=extract)
     upserts.upsert_raw(warehouse, records(8, raw_payments=["o,1,d,,"]))
     payments = Model(warehouse.snapshot())["accepted_payments"]
     assert by_key(payments, "payment_sequential", "payment_type") == {1: "d", 2: "c"}
 
 
-def test_a_sales_refresh_rewrites_only_the_months_that_a_delivery_reaches(warehouse, tmp_path, records):
+def test_a_sales_refresh_rewrites_only_the_affected_months(warehouse, tmp_path, records):
     def sales():
         return rows_of(warehouse.table(SALES_MART), "month", "customer_state", "seller_count")
 
@@ -107,10 +122,12 @@ def test_a_sales_refresh_rewrites_only_the_months_that_a_delivery_reaches(wareho
 def test_each_load_hands_out_higher_keys_and_changes_none(warehouse, tmp_path, records):
     def keys_after(sent):
         assign_customer_keys(warehouse, sent)
-        return by_key(warehouse.table(CUSTOMER_KEYS), "customer_id", "customer_sk", "first_batch_date")
+        key_map = warehouse.table(CUSTOMER_KEYS)
+        return by_key(key_map, "customer_id", "customer_sk", "first_batch_date")
 
     load_raw(warehouse, tmp_path / "sources", raw_customers=[("z", "one"), ("z", "other"), (None,)])
-    sent = records(15, raw_customers=["a,,,,", "m,,,,"]).union(records(8, raw_customers=["m,,,,", "z,,,,"]))
+    later = records(15, raw_customers=["a,,,,", "m,,,,"])
+    sent = later.union(records(8, raw_customers=["m,,,,", "z,,,,"]))
     keys = keys_after(sent)
     assert sorted(keys, key=lambda customer: keys[customer][0]) == ["z", "m", "a"]
     assert [keys[customer][1] for customer in "zma"] == [None, date(2019, 1, 8), date(2019, 1, 15)]

@@ -42,7 +42,8 @@ def test_percentiles_are_values_at_nearly_the_right_rank(spark, folder):
     assert {row[0]: row[1] for row in rows} == {state: len(days[state]) for state in days}
     for state, count, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            first, last = bisect_left(days[state], estimate) + 1, bisect_right(days[state], estimate)
+            first = bisect_left(days[state], estimate) + 1
+            last = bisect_right(days[state], estimate)
             slack = 0.002 * count + 1
             assert first <= last
             assert first - slack <= share * count <= last + slack

@@ -27,14 +27,15 @@ def rounded(value: Fraction, places: int) -> Decimal:
 
 
 def test_title_case_starts_a_word_after_anything_but_a_letter_or_digit(spark):
-    texts = ["VILA d'ólema-sul", "a  b\tc d", "3RIOS x2y", "--a-", "", " a ", None]
-    expected = ["Vila D'Ólema-Sul", "A  B\tC D", "3rios X2y", "--A-", "", " A ", None]
+    texts = ["VILA d'ólema-sul", "a  b\tc\u00a0d", "3RIOS x2y", "--a-", "", " a ", None]
+    expected = ["Vila D'Ólema-Sul", "A  B\tC\u00a0D", "3rios X2y", "--A-", "", " A ", None]
     assert evaluate(spark, title_case(F.col("text")), text=texts) == expected
 
 
 def test_title_case_agrees_with_a_walk_over_the_characters(spark):
     draw = random.Random(1)
-    texts = ["".join(draw.choices("aBçÃЖя7 \t\n'-.$\\🙂", k=draw.randrange(12))) for _ in range(2000)]
+    alphabet = "aBçÃЖя7 \t\n'-.$\\🙂"
+    texts = ["".join(draw.choices(alphabet, k=draw.randrange(12))) for _ in range(2000)]
     expected = [
         "".join(c.lower() if before.isalnum() else c.upper() for before, c in zip(" " + text, text))
         for text in texts

@@ -40,7 +40,8 @@ def edits(spark, *updates):
 def versions(warehouse):
     """The surrogate key of each (day of January, category)."""
     columns = ("valid_from", "product_category_name_english", "product_sk")
-    return {(day.day, name): key for day, name, key in rows_of(warehouse.table("dim_product"), *columns)}
+    rows = rows_of(warehouse.table("dim_product"), *columns)
+    return {(day.day, name): key for day, name, key in rows}
 
 
 def test_late_updates_split_absorb_and_revive_versions_whose_keys_last(spark, shop):

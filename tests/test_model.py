@@ -36,15 +36,21 @@ def test_a_product_is_valid_from_its_first_sale_even_an_invalid_one(spark):
         raw_order_items=items(("early", "s", -1), ("later", "s", 1)),
     )["dim_product"]
     digest = hashlib.md5(b"toys|Unknown|Unknown").hexdigest()
-    assert by_key(products, "product_id", "valid_from", "valid_to", "is_current", "record_hash") == {
+    columns = ("valid_from", "valid_to", "is_current", "record_hash")
+    assert by_key(products, "product_id", *columns) == {
         "p": (date(2018, 1, 2), date.max, True, digest),
         "never sold": (date(2016, 1, 1), date.max, True, digest),
     }
 
 
 def test_performance_segments_at_their_thresholds(spark):
-    sales = [("late" if n < late else "fine", f"{late} late", 2500) for late in (3, 4) for n in range(20)]
-    sales += [("fine", "refunded", 10_000), ("fine", "refunded", "-0.01"), ("fine", "unpriced", None)]
+    sales = [
+        ("late" if number < late else "fine", f"{late} late", 2500)
+        for late in (3, 4)
+        for number in range(20)
+    ]
+    sales += [("fine", "refunded", 10_000), ("fine", "refunded", "-0.01")]
+    sales += [("fine", "unpriced", None)]
     expected = {
         "3 late": "Top Seller",
         "4 late": "Standard Seller",
@@ -71,8 +77,9 @@ def test_facts_keep_an_item_without_order_and_an_order_without_items(spark):
 def test_free_items_have_no_freight_ratio_and_the_largest_prices_add_up(spark):
     largest = Decimal("9999999999999999.99")
     sales = items(("free", "s", 0), ("dear", "s", largest), ("dearer", "s", largest))
-    mart = model_of(spark, raw_orders=[order("free")], raw_order_items=sales)["mart_sales_performance"]
-    assert by_key(mart, "month_name", "total_revenue", "avg_item_price", "freight_to_revenue_ratio") == {
+    tables = model_of(spark, raw_orders=[order("free")], raw_order_items=sales)
+    columns = ("total_revenue", "avg_item_price", "freight_to_revenue_ratio")
+    assert by_key(tables["mart_sales_performance"], "month_name", *columns) == {
         "May": (0, 0, None),
         None: (2 * largest, largest, 0),
     }
@@ -111,10 +118,11 @@ def test_scorecard_ranks_idle_sellers_first_and_grades_good_before_late(spark):
 def test_a_review_of_several_of_a_sellers_orders_counts_once(spark):
     covers = {"r1": "abc", "r2": "ab", "r3": "bc", "r4": "d", "r5": "ad"}
     sellers = ["a", "c", "ab", "bc", "cd", "bcd", "abcd"]
+    sales = [(order_id, seller, 1) for seller in sellers for order_id in seller]
     scorecard = model_of(
         spark,
         raw_sellers=[(seller,) for seller in sellers],
-        raw_order_items=items(*((order_id, seller, 1) for seller in sellers for order_id in seller)),
+        raw_order_items=items(*sales),
         raw_reviews=[(review, order_id, 5) for review in covers for order_id in covers[review]] * 2,
     )["mart_seller_scorecard"]
     assert by_key(scorecard, "seller_id", "review_count") == {

@@ -92,7 +92,8 @@ def test_enforce_names_each_broken_constraint_with_its_count(table):
 
 def test_totals_above_equal_a_full_comparison(table):
     draw = random.Random(5)
-    values = [draw.choice([None, 7, draw.randrange(-9, 9), draw.randrange(99_900, 100_400)]) for _ in range(600)]
+    values = [None, 7] * 150 + draw.choices(range(-9, 9), k=150)
+    values += draw.choices(range(99_900, 100_400), k=150)
     expected = {
         value: 0 if value is None else sum(other is None or other > value for other in values)
         for value in values
@@ -116,7 +117,8 @@ def test_a_day_gets_the_version_that_starts_on_it_and_none_in_a_gap(table):
     days = table("k day", [(k, day(n)) for k in (1, 2, None) for n in range(8)] + [(1, None)])
     found = history.as_of(days, "k", "day", table("k valid_from valid_to v", spans))
     assert found.count() == 25
-    assert rows_of(found.dropna(subset="v")) == [(1, day(2), "a"), (1, day(3), "a"), (1, day(6), "c")]
+    matched = rows_of(found.dropna(subset="v"))
+    assert matched == [(1, day(2), "a"), (1, day(3), "a"), (1, day(6), "c")]
 
 
 def test_gaps_overlaps_and_wrong_flags_are_broken_versions(table):
@@ -129,7 +131,8 @@ def test_gaps_overlaps_and_wrong_flags_are_broken_versions(table):
 
 def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, table):
     draw = random.Random(9)
-    edges = [(node, node + 1) for node in range(1500)] + [(2000, node) for node in range(2001, 3000)]
+    edges = [(node, node + 1) for node in range(1500)]
+    edges += [(2000, node) for node in range(2001, 3000)]
     edges += [(draw.randrange(4000, 5000), draw.randrange(4000, 5000)) for _ in range(500)]
     odd = [(7000, 7000), (7001, None), *edges[:50]]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
@@ -149,6 +152,7 @@ def test_geometric_medians_are_within_their_tolerance_for_awkward_shapes(table):
         "one": [(3, 4)],
         "two": [(0, 0), (1, 1)],
         "in a line": [(0, 0), (1, 0), (2, 0), (50, 0), (900, 0)],
+        "mean on a point": [(x - 146, -23) for x in (2, 3, 4, 5, 11)],
         "at a point": [(0, 0), (1, 0), (-0.5, 0.866), (-0.5, -0.866)],
         "nearly at a corner": [(0, 0), (1, 0), (-0.49, 0.872)],
         "tiny": 1e-9 * draw.normal(size=(20, 2)) - 23,

@@ -89,7 +89,10 @@ def test_every_later_order_is_scored_whatever_it_lacks(spark, odd_sources):
 def test_equal_messages_get_equal_predictions_and_conflicting_ids_none(spark, tmp_path):
     # The comments are made up for the test.
     scored = [("great, thanks", 5), ("awful, broken", 1), ("so so", 3)] * 5
-    reviews = [(f"r{n}", "o", score, None, text, "2018-01-01") for n, (text, score) in enumerate(scored)]
+    reviews = [
+        (f"r{number}", "o", score, None, text, "2018-01-01")
+        for number, (text, score) in enumerate(scored)
+    ]
     reviews += [
         ("unscored", "o", None, None, "Broken!", "2018-01-01"),
         ("undated", "o", 5, None, "Broken!"),
@@ -110,7 +113,7 @@ def test_models_answer_with_nothing_to_learn_from(spark, tmp_path):
     folder = write_sources(
         tmp_path,
         raw_orders=[("o", None, None, "2018-08-01")],
-        raw_order_items=[("o", place, "p", seller, None, 5, 1) for place, seller in enumerate("ab")],
+        raw_order_items=[("o", 1, "p", "a", None, 5, 1), ("o", 2, "p", "b", None, 5, 1)],
         raw_sellers=[("a",), ("b",)],
         raw_reviews=[("r", "o", 4, None, "fine", "2018-08-09")],
     )

@@ -99,27 +99,33 @@ def test_a_delivery_folder_becomes_numbered_records_of_its_tables(spark, tmp_pat
     assert min(values_of(later, "record_id")) > rows[-1][0]
 
 
-def judged(spark, **texts):
-    return landing.judge(frame(spark, "landing_records", delivery("2019-01-08", **texts)))
+def checked(spark, **texts):
+    return landing.validate(frame(spark, "landing_records", delivery("2019-01-08", **texts)))
 
 
 def test_each_record_gets_the_first_reason_that_applies(spark):
-    payments = {
-        None: [",,,,", '"o","+1","a,""b""\n",-0,"007.005"', "o,-2147483648,\\,1,9999999999999999.994"],
-        "malformed": ["", "o,x,y,1", "o,1,x,1,2,", 'o,1,a"b,1,2', 'o,1,"a"b,1,2', 'o,1, "a",1,2'],
-        "bad_value": ["o,2147483648,x,1,2", "o,1,x,1,9999999999999999.995", 'o,"",x,1,2', "o,1.0,x,1,2"],
-    }
-    payments["malformed"] += ['o,1,x,1,"2', "o,1,a\nb,1,2", "o,1,x,1,2\r"]
-    payments["bad_value"] += [f"o,1,x,1,{n}" for n in (" 2", "2.", ".5", "1e3", "٢", '"2\n"', "NaN")]
-    moments = {None: ["2020-02-29 00:00:00", "2017-10-15 00:30:00", "1582-10-10 23:59:59"]}
-    moments["bad_value"] = ["2019-02-29 00:00:00", "2019-01-01 24:00:00", "2019-01-01 23:59:60"]
-    moments["bad_value"] += ["2019-01-01", "2019-1-1 0:0:0", "2019-01-01T00:00:00"]
+    largest = "9999999999999999.99"
+    sound = [",,,,", '"o","+1","a,""b""\n",-0,"007.005"', f"o,-2147483648,\\,1,{largest}4"]
+    miscounted = ["", "o,x,y,1", "o,1,x,1,2,"]
+    misquoted = [f"o,1,{field},1,2" for field in ('a"b', '"a"b', ' "a"', '"a', "a\nb", "a\r")]
+    amounts = [f"{largest}5", " 2", "2.", ".5", "1e3", "٢", '"2\n"', "NaN"]
+    bad = [f"o,1,x,1,{amount}" for amount in amounts]
+    bad += [f"o,{count},x,1,2" for count in ("2147483648", '""', "1.0")]
+
+    real = ["2020-02-29 00:00:00", "2017-10-15 00:30:00", "1582-10-10 23:59:59"]
+    impossible = ["2019-02-29 00:00:00", "2019-01-01 24:00:00", "2019-01-01 23:59:60"]
+    misspelt = ["2019-01-01", "2019-1-1 0:0:0", "2019-01-01T00:00:00"]
     expected = {
-        "raw_payments": {text: reason for reason in payments for text in payments[reason]},
-        "raw_orders": {f"o,c,s,{text},,,,": reason for reason in moments for text in moments[reason]},
+        "raw_payments": dict.fromkeys(sound)
+        | dict.fromkeys(miscounted + misquoted, "malformed")
+        | dict.fromkeys(bad, "bad_value"),
+        "raw_orders": {
+            f"o,c,s,{moment},,,,": None if moment in real else "bad_value"
+            for moment in real + impossible + misspelt
+        },
         "RAW_ORDERS": {'"': "unknown_table"},
     }
-    records = judged(spark, **expected).filter(landing.IS_DATA)
+    records = checked(spark, **expected).filter(landing.IS_DATA)
     assert by_key(records, "record_text", "reject_reason") == {
         text: reason for table in expected.values() for text, reason in table.items()
     }
@@ -127,7 +133,7 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
 
 def test_accepted_fields_are_typed_and_otherwise_untouched(spark):
     texts = ['"",+1," a,""b""\r\n",,-0.005', f',{"0" * 50}2,\\N,"3",1.004{"9" * 50}']
-    rows = landing.typed_rows(judged(spark, raw_payments=texts), "raw_payments")
+    rows = landing.typed_rows(checked(spark, raw_payments=texts), "raw_payments")
     assert rows_of(rows.drop(*landing.LINEAGE)) == [
         (None, 2, "\\N", 3, Decimal("1.00")),
         ("", 1, ' a,"b"\r\n', None, Decimal("-0.01")),
@@ -136,5 +142,6 @@ def test_accepted_fields_are_typed_and_otherwise_untouched(spark):
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     message = 'ab"c,\n' * 50_000
-    records = judged(spark, raw_reviews=[csv_record(["r", "o", 1, None, message, None, None])])
-    assert values_of(landing.typed_rows(records, "raw_reviews"), "review_comment_message") == [message]
+    records = checked(spark, raw_reviews=[csv_record(["r", "o", 1, None, message, None, None])])
+    rows = landing.typed_rows(records, "raw_reviews")
+    assert values_of(rows, "review_comment_message") == [message]

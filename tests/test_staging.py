@@ -31,7 +31,13 @@ def test_a_category_is_translated_as_it_was_written(spark):
 
 
 def test_weight_bands(spark):
-    expected = {None: "Unknown", "499.99": "Light", "500": "Medium", "4999": "Medium", "5000": "Heavy"}
+    expected = {
+        None: "Unknown",
+        "499.99": "Light",
+        "500": "Medium",
+        "4999.99": "Medium",
+        "5000": "Heavy",
+    }
     products = [{"product_id": weight, "product_weight_g": weight} for weight in expected]
     staged = model_of(spark, raw_products=products)["stg_products"]
     assert by_key(staged, "product_id", "product_weight_band") == expected
@@ -89,7 +95,8 @@ def test_zero_installments_fall_into_the_last_band(spark):
         6: "4-6 Installments",
         7: "7+ Installments",
     }
-    staged = model_of(spark, raw_payments=[("o", 1, " ", count) for count in expected])["stg_payments"]
+    payments = [("o", 1, " ", count) for count in expected]
+    staged = model_of(spark, raw_payments=payments)["stg_payments"]
     assert by_key(staged, "payment_installments", "installment_band") == expected
     assert set(rows_of(staged, "payment_type")) == {("unknown",)}
 

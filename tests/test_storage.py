@@ -35,7 +35,8 @@ def test_jobs_on_different_tables_both_publish_but_not_on_the_same(warehouse, ro
         slow.replace("a", rows(0, 1, "slow"))
         quick.replace("b", rows(0, 1, "quick"))
     assert sorted(warehouse.snapshot()) == ["a", "b"]
-    with pytest.raises(ConcurrentWriteError), warehouse.commit() as slow, warehouse.commit() as quick:
+    refused = pytest.raises(ConcurrentWriteError)
+    with refused, warehouse.commit() as slow, warehouse.commit() as quick:
         slow.append("a", rows(1, 2, "lost"))
         quick.append("a", rows(1, 2, "quick"))
     assert values_of(warehouse.table("a"), "v") == ["quick", "slow"]

@@ -1,4 +1,4 @@
-"""Each stream ends where the batch result is, though fed in shuffled parts, stopped and restarted."""
+"""Each stream ends at the batch result, though fed in shuffled parts, stopped and restarted."""
 
 import random
 from pathlib import Path
