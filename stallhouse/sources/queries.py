@@ -10,4 +10,5 @@ from stallhouse.sources.schemas import RAW_TABLES
 def csv_read_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted review records, with quotes, commas and line breaks in their text intact."""
     checked = landing.validate(SourceFolder(spark, folder)["landing_records"])
-    return landing.typed_rows(checked, "raw_reviews").select("record_id", *RAW_TABLES["raw_reviews"])
+    reviews = landing.typed_rows(checked, "raw_reviews")
+    return reviews.select("record_id", *RAW_TABLES["raw_reviews"])

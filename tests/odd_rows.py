@@ -10,7 +10,8 @@ from pathlib import Path
 from stallhouse.sources.extracts import MANIFEST
 from stallhouse.sources.schemas import FEEDS, RAW_TABLES
 
-CITIES = ["são luís", " SÃO LUÍS ", "VILA d'ólema-sul", "a  b\tc", "x\u00a0y", "3rios", "", " ", "-"]
+CITIES = ["são luís", " SÃO LUÍS ", "VILA d'ólema-sul", "a  b\tc", "x\u00a0y"]
+CITIES += ["3rios", "", " ", "-"]
 STATES = ["SP", "SP", " sp ", "rj", "PR", "DF", "BA", "AC", "XX", "", "\tSP"]
 CATEGORIES = ["casa", "casa", " casa", "CASA", "moda", "som", "vazio", "nulo", "novo", "", " "]
 STATUSES = ["delivered"] * 5 + [" Delivered ", "shipped", "CANCELED", "created", "on_hold", ""]
