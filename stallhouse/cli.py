@@ -195,7 +195,7 @@ _ARGUMENTS = {
     "trial": {"choices": TRIALS, "metavar": "job", "help": "one of those listed below"},
     "statement": {"help": "a SELECT statement"},
     "--conf": _pairs("KEY=VALUE", "a Spark setting"),
-    "--file": _pairs("TABLE=NAME", "another name for an extract, as in raw_orders=sales.csv"),
+    "--file": _pairs("TABLE=NAME", "another name or pattern, as in raw_orders=sales.csv"),
     "--where": _pairs("COLUMN=A,B", "a slicer"),
     "--by": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "what to group by"},
     "--drill": {"action": "store_true", "help": "also show each coarser level of --by"},

@@ -138,7 +138,7 @@ class Model(Mapping[str, DataFrame]):
         return self._derived[name]
 
     def reuse(self, name: str, rows: DataFrame) -> None:
-        """Let all tables that are derived from now on read a computed copy of this one."""
+        """Let all tables that are derived from now on read `rows` as this one."""
         self._derived[name] = rows
 
     def __getitem__(self, name: str) -> DataFrame:

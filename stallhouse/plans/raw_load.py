@@ -1,7 +1,8 @@
 """Replace the raw layer from full extracts, uncorrected and with an audit trail."""
 
+import fnmatch
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -51,6 +52,15 @@ def _rows_per_file(loaded: Commit, paths: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _only(names: Sequence[str], pattern: str) -> str:
+    matches = fnmatch.filter(names, pattern)
+    if not matches:
+        raise LoadError("missing_file", f"No extract is named like {pattern}")
+    if len(matches) > 1:
+        raise LoadError("ambiguous_file", f"{' and '.join(matches)} are all named like {pattern}")
+    return matches[0]
+
+
 def _load(commit: Commit, table: str, path: str) -> None:
     try:
         commit.replace(table, read_extract(commit.spark, path, table))
@@ -65,11 +75,8 @@ def replace_raw_layer(
     warehouse: Warehouse, run: Run, source_folder: str, manifest: Mapping[str, str]
 ) -> None:
     """Load all nine extracts as part of `run`, and publish them only if all are sound."""
-    paths = {table: f"{source_folder}/{manifest[table]}" for table in RAW_TABLES}
-    sources = Files(warehouse.spark, source_folder)
-    missing = [path for path in paths.values() if not sources.exists(path)]
-    if missing:
-        raise LoadError("missing_file", f"No extract at {', '.join(missing)}")
+    names = Files(warehouse.spark, source_folder).names(source_folder)
+    paths = {table: f"{source_folder}/{_only(names, manifest[table])}" for table in RAW_TABLES}
     with warehouse.commit() as commit:
         in_parallel(commit.spark, [partial(_load, commit, *extract) for extract in paths.items()])
         logged = log_files(commit, run, _rows_per_file(commit, paths))

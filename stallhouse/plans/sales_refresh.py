@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from stallhouse.model import marts, star
 from stallhouse.model.catalog import Model
-from stallhouse.operators.joins import lookup, matching, union_all
+from stallhouse.operators.joins import lookup, matching, needed_by, union_all
 from stallhouse.plans.upserts import merge_raw
-from stallhouse.session import in_parallel
+from stallhouse.session import in_parallel, materialize, scratch_folder
 from stallhouse.sources.schemas import Tables
 from stallhouse.storage.audit import logged_run
 from stallhouse.storage.warehouse import Commit, Snapshot, Warehouse
@@ -22,7 +22,7 @@ SALES_MART = "mart_sales_performance"
 UNDATED = 0
 
 _MERGED = ("raw_orders", "raw_order_items", "raw_customers", "raw_products", "raw_sellers")
-_INPUTS = (*_MERGED, "raw_category_translation")
+_INPUTS = (*_MERGED, "raw_category_translation", "product_updates", "seller_updates")
 _MARKER = "refresh_sales_mart"
 
 
@@ -35,8 +35,17 @@ def _month_of(date: str) -> Column:
 
 
 def _from_raw(stored: Snapshot) -> Model:
-    """The model over the raw layer alone; the stored star schema may lag behind it."""
-    return Model({name: stored[name] for name in _INPUTS})
+    """The model over the raw layer, as the stored star schema may lag behind it.
+
+    Where update feeds have been merged, products and sellers count in their current version, as
+    they would after a build.
+    """
+    model = Model({name: stored[name] for name in _INPUTS if name in stored})
+    if "product_updates" in stored:
+        model.reuse("accepted_products", model["product_history"].filter("is_current"))
+    if "seller_updates" in stored:
+        model.reuse("accepted_sellers", model["seller_region_history"].filter("is_current"))
+    return model
 
 
 def _store_by_month(commit: Commit) -> None:
@@ -63,10 +72,13 @@ def affected_months(before: Tables, merged: Tables) -> list[int]:
             matching(items, merged["raw_sellers"], "seller_id"),
         )
     )
-    dated = lookup(touched, before["order_headers"], "order_id")
-    until_now = dated.select(_month_of("purchase_date"))
-    from_now = merged["raw_orders"].select(_month_of("order_purchase_timestamp"))
-    return sorted(row.month_key for row in until_now.union(from_now).distinct().collect())
+    with scratch_folder(items.sparkSession) as scratch:
+        touched = materialize(touched, scratch)
+        their_rows = Model({"raw_orders": needed_by(before["raw_orders"], touched, "order_id")})
+        dated = lookup(touched, their_rows["order_headers"], "order_id")
+        until_now = dated.select(_month_of("purchase_date"))
+        from_now = merged["raw_orders"].select(_month_of("order_purchase_timestamp"))
+        return sorted(row.month_key for row in until_now.union(from_now).distinct().collect())
 
 
 def refresh_sales_mart(warehouse: Warehouse, records: DataFrame) -> list[int]:

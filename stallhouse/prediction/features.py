@@ -33,6 +33,9 @@ _FEATURES = {
     "root_distance": "sqrt(distance)",
     "km_per_promised_day": "least(distance / promised, 150)",
     "same_state": "(customer_state = seller_state) IS TRUE",
+    "log_items": "log1p(coalesce(items, 0))",
+    "several_sellers": "has_several_sellers IS TRUE",
+    "log_freight": "log1p(greatest(freight, 0))",
     "no_promise": "promised_days IS NULL",
     **{f"month_{month}": f"month(purchase_date) = {month}" for month in range(2, 13)},
 }
@@ -62,11 +65,14 @@ def _with_seller_record(orders: DataFrame) -> DataFrame:
 def order_features(tables: Tables, cutoff: date) -> DataFrame:
     """The orders to learn from (`is_learning`) and to score, with features and outcomes.
 
-    An order's seller is that of its first item. Orders that were still open at the cutoff are in
-    neither set.
+    An order's seller is that of its first item, and its highest freight stands in for its bulk.
+    Orders that were still open at the cutoff are in neither set.
     """
-    first_items = tables["accepted_items"].groupBy("order_id").agg(
-        F.min_by("seller_id", "order_item_id").alias("seller_id")
+    baskets = tables["accepted_items"].groupBy("order_id").agg(
+        F.min_by("seller_id", "order_item_id").alias("seller_id"),
+        F.count("*").alias("items"),
+        F.expr("min(seller_id) != max(seller_id) AS has_several_sellers"),
+        F.max("freight_value").alias("freight"),
     )
     before = f"< DATE '{cutoff.isoformat()}'"
     purchase = "order_purchase_timestamp"
@@ -81,7 +87,7 @@ def order_features(tables: Tables, cutoff: date) -> DataFrame:
             }
         )
         .filter(f"NOT is_learning OR (is_learning AND order_delivered_customer_date_only {before})")
-        .join(first_items, "order_id", "left")
+        .join(baskets, "order_id", "left")
     )
     orders = _with_seller_record(orders)
     for party in ("seller", "customer"):

@@ -173,7 +173,8 @@ def revenue_bridge(tables: Tables) -> DataFrame:
     keyless = rows_with_nulls(items, key).groupBy(null_key).agg(*totals)
 
     keys = key_variants(items, key, *totals).select("*", "first_variant.*")
-    sellers = tables["accepted_sellers"].selectExpr("seller_id", "true AS has_seller")
+    current = tables["dim_seller"].filter("is_current")
+    sellers = current.selectExpr("seller_id", "true AS has_seller")
     first_row = F.struct(
         first_match(_DISPOSITIONS).alias("disposition"),
         F.expr("1L AS row_count"),

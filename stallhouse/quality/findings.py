@@ -10,7 +10,7 @@ from stallhouse.functions.numbers import MONEY_TOTAL, total
 from stallhouse.functions.text import first_match
 from stallhouse.model import rules, star
 from stallhouse.model.rules import MILESTONES
-from stallhouse.operators.joins import lookup, union_all
+from stallhouse.operators.joins import lookup, not_matching, union_all
 from stallhouse.operators.keys import has_key, key_variants
 from stallhouse.sources.schemas import RAW_TABLES, Tables
 
@@ -29,6 +29,9 @@ _RELATIONSHIPS = {
     "stg_customers": {"order_customer": "accepted_orders"},
 }
 
+# Once stored, these may also hold members that only an update feed has brought.
+_FED_DIMENSIONS = {"stg_products": "dim_product", "stg_sellers": "dim_seller"}
+
 _STATUS_FINDINGS = {
     "delivery_missing": "order_status = 'delivered' AND delivery IS NULL",
     "delivery_unexpected": "order_status != 'delivered' AND delivery IS NOT NULL",
@@ -81,11 +84,11 @@ def orphan_keys(tables: Tables) -> DataFrame:
         staged = tables[parent]
         if parent == "stg_orders":
             staged = staged.select(*RAW_TABLES["raw_orders"])
+        counts = pointers.filter(has_key([key])).groupBy("relationship", key).count()
+        if _FED_DIMENSIONS.get(parent) in tables:
+            counts = not_matching(counts, tables[_FED_DIMENSIONS[parent]], key)
         return (
-            pointers.filter(has_key([key]))
-            .groupBy("relationship", key)
-            .count()
-            .join(key_variants(staged, [key]), key, "left")
+            counts.join(key_variants(staged, [key]), key, "left")
             .filter("has_conflict IS NOT FALSE")
             .selectExpr(
                 "relationship",

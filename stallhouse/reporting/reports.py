@@ -59,9 +59,9 @@ def payment_detail(spark: SparkSession, folder: str, preview: bool = False) -> D
 
 
 def review_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Review rows per score and sentiment."""
+    """Review rows per score and sentiment, from the lowest score up."""
     scores = star.reviews(open_model(spark, folder)).groupBy("review_score", "review_sentiment")
-    return scores.agg(F.count("*").alias("review_count"))
+    return scores.agg(F.count("*").alias("review_count")).orderBy(F.asc_nulls_last("review_score"))
 
 
 def delivery_time_by_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +74,7 @@ def delivery_time_by_status(spark: SparkSession, folder: str) -> DataFrame:
             rounded_mean("delivery_days").alias("avg_delivery_days"),
             rounded_mean("delay_days").alias("avg_delay_days"),
         )
+        .orderBy(F.desc("order_count"))
     )
 
 
@@ -96,12 +97,12 @@ def top_categories(spark: SparkSession, folder: str, count: int = 10) -> DataFra
 
 
 def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, revenue and freight per customer region."""
-    return _sales_by(spark, folder, "customer_region")
+    """Orders, revenue and freight per customer region, the strongest first."""
+    return _sales_by(spark, folder, "customer_region").orderBy(F.desc("total_revenue"))
 
 
 def delivery_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivery mart per delivery outcome."""
+    """Orders and the delivery mart's mean days and late rate per delivery outcome."""
     return (
         open_model(spark, folder)["mart_delivery_performance"]
         .groupBy("delivery_performance_status")
@@ -111,11 +112,12 @@ def delivery_overview(spark: SparkSession, folder: str) -> DataFrame:
             rounded_mean("avg_delay_days").alias("avg_delay_days"),
             rounded_mean("late_delivery_rate", 4).alias("avg_late_delivery_rate"),
         )
+        .orderBy(F.desc("order_count"))
     )
 
 
 def satisfaction_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """The satisfaction mart per review sentiment."""
+    """Reviews and the satisfaction mart's mean score and rates per review sentiment."""
     late_rate = rounded_mean("late_delivery_rate_for_reviewed_orders", 4)
     return (
         open_model(spark, folder)["mart_customer_satisfaction"]
@@ -126,6 +128,7 @@ def satisfaction_overview(spark: SparkSession, folder: str) -> DataFrame:
             rounded_mean("negative_review_rate", 4).alias("avg_negative_review_rate"),
             late_rate.alias("avg_late_delivery_rate"),
         )
+        .orderBy(F.desc("review_count"))
     )
 
 

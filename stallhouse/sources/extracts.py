@@ -13,8 +13,18 @@ from stallhouse.functions.csv import field_text, is_well_formed, quote_parity, s
 from stallhouse.sources.records import split_records
 from stallhouse.sources.schemas import RAW_TABLES
 
-# Which extract feeds which raw table, unless a job is given other names.
-MANIFEST = {table: f"{table.removeprefix('raw_')}.csv" for table in RAW_TABLES}
+# The name of the extract that feeds each raw table, unless a job is given other patterns.
+MANIFEST = {
+    "raw_customers": "*customers*.csv*",
+    "raw_sellers": "*sellers*.csv*",
+    "raw_products": "*products*.csv*",
+    "raw_category_translation": "*translation*.csv*",
+    "raw_orders": "*orders*.csv*",
+    "raw_order_items": "*items*.csv*",
+    "raw_payments": "*payments*.csv*",
+    "raw_reviews": "*reviews*.csv*",
+    "raw_geolocation": "*geolocation*.csv*",
+}
 
 
 def _has_plain_lines(spark: SparkSession, path: str) -> bool:

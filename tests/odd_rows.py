@@ -7,7 +7,6 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from stallhouse.sources.extracts import MANIFEST
 from stallhouse.sources.schemas import FEEDS, RAW_TABLES
 
 CITIES = ["são luís", " SÃO LUÍS ", "VILA d'ólema-sul", "a  b\tc", "x\u00a0y"]
@@ -145,7 +144,8 @@ def csv_record(values) -> str:
 def write_extracts(folder: Path, tables: dict[str, list[dict]], **file_names: str) -> str:
     """Write the nine CSV extracts; those of tables that are not given hold only a header."""
     folder.mkdir()
-    for table, file_name in (MANIFEST | file_names).items():
+    for table in RAW_TABLES:
+        file_name = file_names.get(table, f"shop_{table.removeprefix('raw_')}_full.csv")
         records = [RAW_TABLES[table], *(row.values() for row in tables.get(table, []))]
         (folder / file_name).write_bytes("\n".join(map(csv_record, records)).encode())
     return str(folder)

@@ -55,7 +55,7 @@ def test_a_missing_file_or_a_bad_value_is_logged_and_changes_no_table(spark, war
     damaged = write_extracts(tmp_path / "damaged", {"raw_sellers": [dict(enumerate("sxyz"))]})
     with pytest.raises(LoadError, match="seller_zip_code_prefix"):
         load_raw_csv(spark, damaged, warehouse.root)
-    hollow = write_extracts(tmp_path / "hollow", {})
+    hollow = write_extracts(tmp_path / "hollow", {}, raw_orders="orders.csv")
     (tmp_path / "hollow" / "orders.csv").write_text("")
     with pytest.raises(LoadError, match="raw_orders"):
         load_raw_csv(spark, hollow, warehouse.root)
@@ -64,6 +64,13 @@ def test_a_missing_file_or_a_bad_value_is_logged_and_changes_no_table(spark, war
     assert runs == [("bad_record", "FAILED"), *[("missing_file", "FAILED")] * 2]
 
 
+def test_two_candidates_for_one_extract_are_refused(spark, warehouse, tmp_path):
+    extracts = write_extracts(tmp_path / "extracts", {})
+    (tmp_path / "extracts" / "orders.csv.old").write_text("header")
+    with pytest.raises(LoadError, match="orders.csv.old"):
+        load_raw_csv(spark, extracts, warehouse.root)
+
+
 def test_a_stopped_build_resumes_without_redoing_finished_steps(warehouse, odd_sources):
     link_raw_layer(warehouse, odd_sources)
     with stopped_while_writing("fact_review"):

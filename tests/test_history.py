@@ -7,7 +7,9 @@ import pytest
 from stallhouse.model.catalog import Model
 from stallhouse.model.history import items_as_sold
 from stallhouse.plans import history
+from stallhouse.plans.sales_refresh import SALES_MART, refresh_sales_mart
 from stallhouse.plans.star_load import store_star
+from stallhouse.quality.queries import dq_orphan_keys
 from tests.support import by_key, frame, load_raw, rows_of, values_of
 
 
@@ -93,3 +95,15 @@ def test_a_seller_that_moves_keeps_its_sales_and_old_sales_keep_their_region(spa
     assert rows_of(scorecard) == [("Northeast", 10)]
     regions = by_key(items_as_sold(tables), "order_id", "seller_region")
     assert regions == {"first": "Southeast", "second": "Northeast"}
+
+
+def test_what_a_feed_brought_counts_in_the_sales_refresh_and_the_checks(spark, warehouse, tmp_path):
+    items = [("o", 1, "p", None, None, 5, 1)]
+    load_raw(warehouse, tmp_path / "sources", raw_orders=[("o",)], raw_order_items=items)
+    store(warehouse, "dim_product")
+    assert values_of(dq_orphan_keys(spark, warehouse.root), "missing_id") == ["p"]
+
+    history.update_history(warehouse, history.PRODUCT_FEED, edits(spark, (1, 20, "books")))
+    refresh_sales_mart(warehouse, frame(spark, "landing_records", []))
+    assert values_of(warehouse.table(SALES_MART), "product_category_name_english") == ["books"]
+    assert dq_orphan_keys(spark, warehouse.root).isEmpty()
