@@ -165,10 +165,10 @@ def _runs(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge each table's small writes, then list the folders that are no longer in use."""
+    """Merge each table's small writes, then list the paths that are no longer in use."""
     warehouse = Warehouse(spark, args.warehouse)
     upkeep.compact(warehouse)
-    print(*upkeep.unused_folders(warehouse), sep="\n")
+    print(*upkeep.unused_paths(warehouse), sep="\n")
 
 
 def _pair(text: str) -> tuple[str, str]:

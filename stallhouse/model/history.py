@@ -11,6 +11,7 @@ from stallhouse.operators.joins import lookup, union_all
 from stallhouse.operators.keys import with_surrogate_key
 from stallhouse.sources.schemas import Tables
 
+ITEM_COLUMNS = ("order_id", "order_item_id", "purchase_date", "product_id", "seller_id")
 _VALIDITY = ("valid_from", "valid_to")
 
 
@@ -90,9 +91,7 @@ def seller_segment_history(tables: Tables) -> DataFrame:
 
 def items_as_sold(tables: Tables) -> DataFrame:
     """Each item with the product and seller versions that were valid on its purchase date."""
-    items = tables["sold_items"].select(
-        "order_id", "order_item_id", "purchase_date", "product_id", "seller_id"
-    )
+    items = tables["sold_items"].select(*ITEM_COLUMNS)
     categories = tables["product_history"].selectExpr(
         "product_id",
         *_VALIDITY,

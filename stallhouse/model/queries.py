@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.model import history
 from stallhouse.model.catalog import open_model
+from stallhouse.session import materialize
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,11 @@ def scd2_seller_segment_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def scd2_item_lookup_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every item with the category, seller region and seller segment of its purchase date."""
-    return history.items_as_sold(open_model(spark, folder))
+    tables = open_model(spark, folder)
+    # All three histories are made from the items too, so these are computed only once.
+    items = tables["sold_items"].select(*history.ITEM_COLUMNS, "price", "is_late_delivery")
+    tables.reuse("sold_items", materialize(items))
+    return history.items_as_sold(tables)
 
 
 def sales_by_historic_category(spark: SparkSession, folder: str) -> DataFrame:

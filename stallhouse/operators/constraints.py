@@ -29,8 +29,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Rows whose non-null foreign key `parent` lacks."""
-    return not_matching(rows.filter(has_key([key])), parent, key)
+    """The distinct non-null values of a foreign key that `parent` lacks."""
+    return rows.select(key).dropna().distinct().join(parent.select(key), key, "left_anti")
 
 
 def enforce(violations: Mapping[str, DataFrame]) -> None:

@@ -4,7 +4,7 @@ Reports on a mart add up the mart's own figures. An order therefore counts once
 in which it has items, and a mean of means weighs every mart row alike.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.functions.numbers import rounded_mean, total
@@ -58,6 +58,29 @@ def payment_detail(spark: SparkSession, folder: str, preview: bool = False) -> D
     return _detail(rows, "fact_payment", preview)
 
 
+def _largest_first(rows: DataFrame, column: str, count: str, *totals: Column) -> DataFrame:
+    return rows.groupBy(column).agg(F.count("*").alias(count), *totals).orderBy(F.desc(count))
+
+
+def delivery_status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders per delivery outcome, before any is quarantined."""
+    orders = open_model(spark, folder)["stg_orders"]
+    return _largest_first(orders, "delivery_performance_status", "order_count")
+
+
+def review_sentiment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged review rows per sentiment, before any is quarantined."""
+    reviews = open_model(spark, folder)["stg_reviews"]
+    return _largest_first(reviews, "review_sentiment", "review_count")
+
+
+def payment_type_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged payment rows and their value per payment type, before any is quarantined."""
+    payments = open_model(spark, folder)["stg_payments"]
+    value = total("payment_value").alias("total_payment_value")
+    return _largest_first(payments, "payment_type", "payment_count", value)
+
+
 def review_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Review rows per score and sentiment, from the lowest score up."""
     scores = star.reviews(open_model(spark, folder)).groupBy("review_score", "review_sentiment")

@@ -4,7 +4,7 @@ from functools import partial
 
 from stallhouse.session import in_parallel
 from stallhouse.storage.audit import RUN_EVENTS, logged_run
-from stallhouse.storage.warehouse import LAYERS, STATE_LAYER, StoredTable, Warehouse
+from stallhouse.storage.warehouse import LAYERS, MANIFESTS, STATE_LAYER, StoredTable, Warehouse
 
 
 def _is_fragmented(table: StoredTable) -> bool:
@@ -22,8 +22,8 @@ def compact(warehouse: Warehouse) -> list[str]:
     return names
 
 
-def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The folders of replaced tables and of stopped jobs, which no published table is made of.
+def unused_paths(warehouse: Warehouse) -> list[str]:
+    """The folders of replaced tables and of stopped jobs, and all manifests but the last.
 
     Nothing is deleted here: only the operator knows when no job and no reader is using them.
     """
@@ -40,4 +40,5 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
         if table != RUN_EVENTS
         for write in names(f"{root}/{layer}/{table}")
     ]
-    return [f"{root}/{folder}" for folder in present if folder not in used]
+    outdated = [f"{MANIFESTS}/{name}" for name in names(f"{root}/{MANIFESTS}")[:-1]]
+    return [f"{root}/{path}" for path in (*present, *outdated) if path not in used]

@@ -34,6 +34,8 @@ LAYERS = {
 # Everything else is what jobs keep for their own use.
 STATE_LAYER = "state"
 
+MANIFESTS = "manifests"
+
 # An upsert that finds this many patches first folds them into one.
 MAX_PATCHES = 12
 
@@ -207,7 +209,7 @@ class Warehouse:
 
     def _latest(self) -> tuple[int, Snapshot]:
         """The number of the last manifest, and what it lists."""
-        path = self.files.last_match(f"{self.root}/manifests/*.json")
+        path = self.files.last_match(f"{self.root}/{MANIFESTS}/*.json")
         if path is None:
             return 0, Snapshot(self.spark, self.root, {}, {})
         manifest = json.loads(self.files.read(path))
@@ -234,7 +236,7 @@ class Warehouse:
             if (tables, markers) != (latest.tables, latest.markers):
                 entries = {name: asdict(table) for name, table in tables.items()}
                 text = json.dumps({"number": number + 1, "tables": entries, "markers": markers})
-                self.files.create(f"{self.root}/manifests/{number + 1:012d}.json", text)
+                self.files.create(f"{self.root}/{MANIFESTS}/{number + 1:012d}.json", text)
 
 
 def _with_changes(latest: dict, before: dict, after: dict) -> dict:

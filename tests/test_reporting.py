@@ -1,9 +1,10 @@
-"""Slicers, drills and previews, whose results depend on what the viewer picks."""
+"""Slicers, drills, previews and the order of rows."""
 
 import json
 
 import pytest
 
+from stallhouse.index import REPORTS
 from stallhouse.plain_sql import statements
 from stallhouse.reporting.dashboard import SAVED_VIEWS, dashboard_slicers
 from stallhouse.reporting.measures import View
@@ -51,3 +52,21 @@ def test_an_empty_slice_has_no_rows(spark, odd_warehouse):
 def test_a_preview_is_the_first_twenty_rows(spark, odd_warehouse, detail):
     preview = detail(spark, odd_warehouse.root, preview=True)
     assert rows_of(preview) == rows_of(detail(spark, odd_warehouse.root))[:20]
+
+
+@pytest.mark.parametrize(
+    "name, measure",
+    [
+        ("delivery_status_distribution", "order_count"),
+        ("review_sentiment_distribution", "review_count"),
+        ("payment_type_distribution", "payment_count"),
+        ("delivery_time_by_status", "order_count"),
+        ("delivery_overview", "order_count"),
+        ("satisfaction_overview", "review_count"),
+        ("sales_by_region", "total_revenue"),
+        ("top_categories", "total_revenue"),
+    ],
+)
+def test_short_reports_come_largest_first(spark, odd_warehouse, name, measure):
+    values = [row[measure] for row in REPORTS[name](spark, odd_warehouse.root).collect()]
+    assert values == sorted(values, reverse=True)

@@ -60,7 +60,7 @@ def test_only_the_named_partitions_are_replaced(warehouse, rows):
         commit.replace_partitions("a", rows(0, 3, "old"), F.col("id"))
         commit.replace_partitions("a", rows(2, 4, "new"), F.col("id"), only=[1, 2, 3])
     assert by_key(warehouse.table("a"), "id", "v") == {0: "old", 2: "new", 3: "new"}
-    assert upkeep.compact(warehouse) == upkeep.unused_folders(warehouse) == []
+    assert upkeep.compact(warehouse) == upkeep.unused_paths(warehouse) == []
 
 
 def test_compaction_changes_no_row_and_deletes_nothing(warehouse, rows):
@@ -74,7 +74,8 @@ def test_compaction_changes_no_row_and_deletes_nothing(warehouse, rows):
     expected = [(0, "first", None), (1, "third", None), (2, "third", None), (3, "second", 1)]
     assert rows_of(after["a"]) == rows_of(before["a"]) == expected
     assert after.versions(["a"]) == before.versions(["a"])
-    assert len(upkeep.unused_folders(warehouse)) == 3
+    old = [*before.tables["a"].folders, *before.tables["a"].patches, "manifests/000000000001.json"]
+    assert set(upkeep.unused_paths(warehouse)) == {f"{warehouse.root}/{path}" for path in old}
 
 
 def test_the_run_log_shows_each_run_in_its_latest_state(warehouse):
