@@ -87,7 +87,10 @@ class Snapshot(Mapping[str, DataFrame]):
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _patched_rows(self, table: StoredTable) -> DataFrame:
-        """The rows of each patched key, from the last patch that has it."""
+        """The rows of each patched key, from the last patch that has it.
+
+        A patch holds one row per key, or per version of it, which keeps the window small.
+        """
         if len(table.patches) == 1:
             return self._read(table.columns, *table.patches)
         patches = union_all(

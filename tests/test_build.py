@@ -52,6 +52,7 @@ def test_a_missing_file_or_a_bad_value_is_logged_and_changes_no_table(spark, war
     before = warehouse.snapshot().tables
     with pytest.raises(LoadError):
         load_raw_csv(spark, str(tmp_path / "nowhere"), warehouse.root)
+    # Made up for the test: a letter in place of the zip prefix.
     damaged = write_extracts(tmp_path / "damaged", {"raw_sellers": [dict(enumerate("sxyz"))]})
     with pytest.raises(LoadError, match="seller_zip_code_prefix"):
         load_raw_csv(spark, damaged, warehouse.root)
