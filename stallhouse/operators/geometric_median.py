@@ -120,7 +120,7 @@ def geometric_medians(points: DataFrame) -> DataFrame:
     points = materialize(points.selectExpr("key", "DOUBLE(x) AS x", "DOUBLE(y) AS y"))
     schema = f"key {points.dtypes[0][1]}, median_x double, median_y double, bound double"
     middle = "percentile_approx(x, 0.5, 100) AS x, percentile_approx(y, 0.5, 100) AS y"
-    guesses = points.groupBy("key").agg(F.expr(f"array(struct({middle})) AS centres"))
+    guesses = materialize(points.groupBy("key").agg(F.expr(f"array(struct({middle})) AS centres")))
     is_proven = f"total_distance <= bound * {1 + RELATIVE_TOLERANCE} + {ABSOLUTE_TOLERANCE}"
     results = []
     for _ in range(_MAX_GRIDS):

@@ -8,6 +8,9 @@ from stallhouse.sources.schemas import SOURCE_TABLES, schema_of
 
 INCREMENT_BYTES = 64 * 2**30
 
+# By default, a stream skips files that were written over a week before its newest one.
+_ANY_AGE = "36500d"
+
 
 class SourceFolder(Mapping[str, DataFrame]):
     """A folder with one `<table>.parquet`, a file or a folder of files, per source table."""
@@ -21,10 +24,12 @@ class SourceFolder(Mapping[str, DataFrame]):
 
     def stream(self, table: str, increment_bytes: int = INCREMENT_BYTES) -> DataFrame:
         """Read a table's files as they appear, about `increment_bytes` at a time."""
-        reader = self.spark.readStream.schema(schema_of(table))
+        reader = self.spark.readStream.schema(schema_of(table)).options(
+            maxBytesPerTrigger=increment_bytes, maxFileAge=_ANY_AGE
+        )
         # Written as a pattern, because a stream's plain path cannot be a single file.
         pattern = f"{self.folder}/{{{table}}}.parquet"
-        return reader.option("maxBytesPerTrigger", increment_bytes).parquet(pattern)
+        return reader.parquet(pattern)
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(schema_of(table)).parquet(self.path(table))

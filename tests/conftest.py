@@ -20,6 +20,11 @@ def odd_sources(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("odd"), **odd_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty_sources(tmp_path_factory):
+    return write_sources(tmp_path_factory.mktemp("empty"))
+
+
 def _built(spark, source_folder, folder):
     warehouse = Warehouse(spark, str(folder))
     link_raw_layer(warehouse, source_folder)
@@ -34,9 +39,9 @@ def odd_warehouse(spark, odd_sources, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def large_warehouse(spark, tmp_path_factory):
-    """The whole warehouse over the largest shared data set. Tests only read it."""
-    return _built(spark, data_folder("sf0.1"), tmp_path_factory.mktemp("large_warehouse"))
+def shared_warehouse(spark, tmp_path_factory):
+    """The whole warehouse over a shared data set. Tests only read it."""
+    return _built(spark, data_folder("sf0.1"), tmp_path_factory.mktemp("shared_warehouse"))
 
 
 @pytest.fixture

@@ -12,6 +12,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,15 @@ Rows = Iterable[Mapping | tuple]
 
 _JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# Makes a few megabytes behave like a large table, in a session that was not tuned for skew.
+SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "64",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -138,14 +148,21 @@ def sql_result(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def _sorted(table: DataFrame | pa.Table) -> pa.Table:
+    """The rows in a fixed order: by their exact values first, with nulls lowest."""
+    table = table.toArrow() if isinstance(table, DataFrame) else table
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    keys = [key for field in fields for key in (table[field.name].is_valid(), table[field.name])]
+    names = [str(place) for place in range(len(keys))]
+    order = pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names])
+    return table.take(order)
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """All or some columns as tuples, in a fixed order: by exact values first, nulls lowest."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    rows = list(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
-    kinds = [table[name].type for name in columns or table.column_names]
-    places = sorted(range(len(kinds)), key=lambda place: pa.types.is_floating(kinds[place]))
-    return sorted(rows, key=lambda row: [(row[place] is not None, row[place]) for place in places])
+    """All or some columns as sorted tuples."""
+    table = table.toArrow() if isinstance(table, DataFrame) else table
+    ordered = _sorted(table.select(columns or table.column_names))
+    return list(zip(*(column.to_pylist() for column in ordered)))
 
 
 def values_of(table: DataFrame | pa.Table, column: str) -> list:
@@ -162,15 +179,17 @@ def by_key(table: DataFrame | pa.Table, key: str, *columns: str) -> dict:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows, in any row order. Only doubles may differ, and barely."""
-    actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
+    actual, expected = _sorted(actual), _sorted(expected)
     assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    for ours, theirs in zip(rows_of(actual), rows_of(expected)):
-        for left, right in zip(ours, theirs):
-            if isinstance(left, float) and isinstance(right, float):
-                assert math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9), (ours, theirs)
-            else:
-                assert left == right, (ours, theirs)
+    for name in actual.column_names:
+        if actual[name].equals(expected[name]):
+            continue
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+        for place, (left, right) in enumerate(pairs):
+            are_doubles = isinstance(left, float) and isinstance(right, float)
+            is_same = math.isclose(left, right, abs_tol=1e-9) if are_doubles else left == right
+            assert is_same, (name, left, right, actual.slice(place, 1).to_pylist())
 
 
 def without_open_columns(actual: pa.Table, expected: pa.Table) -> pa.Table:

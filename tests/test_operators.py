@@ -14,15 +14,7 @@ from stallhouse.operators.geometric_median import geometric_medians
 from stallhouse.operators.joins import lookup, matching, not_matching
 from stallhouse.operators.ranking import top, total_above
 from tests.brute_force import components_of, least_total_distance, total_distance
-from tests.support import by_key, final_plan, rows_of, settings, values_of
-
-SMALL_PARTITIONS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.shuffle.partitions": "64",
-}
+from tests.support import SMALL_PARTITIONS, by_key, final_plan, rows_of, settings, values_of
 
 
 @pytest.fixture

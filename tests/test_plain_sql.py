@@ -42,6 +42,17 @@ class TestFromOddSources:
         assert_as_stated(rows, STATEMENTS[name], odd_sources)
 
 
+class TestFromEmptySources:
+    reads = "empty_sources"
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, results, empty_sources, name):
+        if name in STATEMENTS:
+            assert_as_stated(results[name].result(), STATEMENTS[name], empty_sources)
+        else:
+            assert results[name].result().num_rows == 0
+
+
 class TestFromOddWarehouse:
     reads = "odd_warehouse"
 
@@ -50,8 +61,8 @@ class TestFromOddWarehouse:
         assert_as_stated(results[name].result(), STATEMENTS[name], odd_sources)
 
 
-class TestFromLargeWarehouse:
-    reads = "large_warehouse"
+class TestFromSharedWarehouse:
+    reads = "shared_warehouse"
 
     @pytest.mark.parametrize("name", STORED)
     def test_query(self, results, name):

@@ -7,7 +7,7 @@ import pytest
 from stallhouse.index import REPORTS
 from stallhouse.model.catalog import DEFINITIONS, Model, open_model
 from stallhouse.sources.queries import csv_read_reviews
-from tests.support import final_plan, model_of, planned, rows_of, settings
+from tests.support import SMALL_PARTITIONS, final_plan, model_of, planned, rows_of, settings
 
 NO_SIZE_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -55,18 +55,49 @@ def test_a_top_list_sorts_no_whole_table(spark, odd_warehouse):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
-def test_an_order_with_every_seller_and_every_review_does_not_pair_them(spark):
-    """Pairing the two would make ten billion rows."""
-    size = 100_000
-    orders = "explode(array('hot', STRING(id))) AS order_id"
-    filled = {
-        "raw_sellers": ["STRING(id) AS seller_id"],
-        "raw_order_items": [orders, "INT(id) AS order_item_id", "STRING(id) AS seller_id"],
-        "raw_reviews": [orders, "STRING(id) AS review_id"],
-    }
+def generated(spark, size, **columns):
+    """A model whose named source tables have `size` rows, made by SQL from each row's `id`."""
     tables = dict(model_of(spark))
-    for name, columns in filled.items():
-        rows = spark.range(size).selectExpr(*columns)
+    for name, expressions in columns.items():
+        rows = spark.range(size).selectExpr(*expressions)
         tables[name] = tables[name].unionByName(rows, allowMissingColumns=True)
-    counts = Model(tables)["mart_seller_scorecard"].groupBy("review_count").count()
+    return Model(tables)
+
+
+def test_an_order_with_every_seller_and_every_review_does_not_pair_them(spark):
+    """Pairing the two would make ten billion rows."""
+    size, orders = 100_000, "explode(array('hot', STRING(id))) AS order_id"
+    tables = generated(
+        spark,
+        size,
+        raw_sellers=["STRING(id) AS seller_id"],
+        raw_order_items=[orders, "INT(id) AS order_item_id", "STRING(id) AS seller_id"],
+        raw_reviews=[orders, "STRING(id) AS review_id"],
+    )
+    counts = tables["mart_seller_scorecard"].groupBy("review_count").count()
     assert rows_of(counts) == [(size, size)]
+
+
+def test_a_hot_order_customer_product_and_seller_are_all_split_in_the_sales_mart(spark):
+    def ids(*names):
+        return [f"md5(STRING(id)) AS {name}_id" for name in names]
+
+    def hot_ids(*names):
+        return [f"md5(STRING(if(id % 3 = 0, 0, id))) AS {name}_id" for name in names]
+
+    amounts = [f"CAST(id AS DECIMAL(18, 2)) AS {name}" for name in ("price", "freight_value")]
+    position = "INT(id) AS order_item_id"
+    tables = generated(
+        spark,
+        60_000,
+        raw_order_items=[*hot_ids("order", "product", "seller"), position, *amounts],
+        raw_orders=[*ids("order"), *hot_ids("customer")],
+        raw_customers=ids("customer"),
+        raw_products=ids("product"),
+        raw_sellers=ids("seller"),
+    )
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k"}
+    with settings(spark, SMALL_PARTITIONS | many_tasks):
+        plan = final_plan(tables["mart_sales_performance"])
+    split = set(re.findall(r"\(skew=true\) \[(\w+)_id", plan))
+    assert split == {"order", "customer", "product", "seller"}

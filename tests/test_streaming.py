@@ -1,6 +1,9 @@
 """Each stream ends at the batch result, though fed in shuffled parts, stopped and restarted."""
 
+import os
 import random
+import time
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -39,6 +42,9 @@ def run_roughly(spark, warehouse, odd_sources, tmp_path):
                 folder = tmp_path / f"{table}.parquet"
                 folder.mkdir(exist_ok=True)
                 pq.write_table(rows.take(order[part::2]), folder / f"{part}.parquet")
+                # The second part keeps the date on which it was written, long before the first.
+                written = time.time() - part * timedelta(days=400).total_seconds()
+                os.utime(folder / f"{part}.parquet", (written, written))
 
         arrive(0)
         with patch.object(audit, "_log", stop_after_publishing):
