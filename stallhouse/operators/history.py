@@ -86,18 +86,20 @@ def replay(
     return versions_of(states, key, tracked)
 
 
-def corrected_rows(
-    dimension: DataFrame, corrections: DataFrame, key: str, columns: Sequence[str]
+def overwritten(
+    versions: DataFrame, corrections: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Type 1: all versions, overwritten, of the members that `corrections` changes in `columns`."""
-    values = f"struct({', '.join(columns)})"
-    differs = F.max(F.expr(f"{values} != _corrected")).over(Window.partitionBy(key))
+    """Type 1: give all versions of a member the `columns` of its correction, even null ones.
+
+    `was_corrected` is added, and says whether that changed the row.
+    """
+    values = F.struct(*columns)
+    corrected = F.coalesce("_correction", values)
     return (
-        dimension.join(corrections.selectExpr(key, f"{values} AS _corrected"), key)
-        .withColumn("_differs", differs)
-        .filter("_differs")
-        .withColumns({column: F.expr(f"_corrected.{column}") for column in columns})
-        .select(*dimension.columns)
+        versions.join(corrections.select(key, values.alias("_correction")), key, "left")
+        .withColumn("was_corrected", corrected != values)
+        .withColumns({column: corrected[column] for column in columns})
+        .select(*versions.columns, "was_corrected")
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import timestamp_literal
@@ -17,7 +17,7 @@ from stallhouse.functions.text import record_hash
 from stallhouse.model import history, rules
 from stallhouse.model.star import DIMENSIONS
 from stallhouse.operators.constraints import enforce
-from stallhouse.operators.history import broken_versions, corrected_rows, replay, screen_updates
+from stallhouse.operators.history import broken_versions, overwritten, replay, screen_updates
 from stallhouse.operators.joins import matching, needed_by, not_matching
 from stallhouse.operators.keys import (
     latest_rows,
@@ -53,6 +53,8 @@ SELLER_FEED = Feed("seller_updates", "dim_seller", "seller_id", history.seller_c
 FEEDS = {feed.name: feed for feed in (PRODUCT_FEED, SELLER_FEED)}
 FEED_OF_DIMENSION = {feed.dimension: feed for feed in FEEDS.values()}
 
+CORRECTIONS = "product_corrections"
+
 # Changes found in snapshots are numbered upwards from here, clear of the feeds' own update ids.
 _SNAPSHOT_IDS = -(2**62)
 
@@ -64,13 +66,24 @@ def _last_snapshot_id(commit: Commit, feed: Feed) -> int:
     return from_snapshots.agg(F.max("update_id")).first()[0] or _SNAPSHOT_IDS
 
 
+def with_corrections(tables: Tables, dimension: str, versions: DataFrame) -> DataFrame:
+    """Newly made versions of a dimension, with the Type 1 corrections that are on record."""
+    if dimension != PRODUCT_FEED.dimension or CORRECTIONS not in tables:
+        return versions
+    key, columns = PRODUCT_FEED.key, rules.PRODUCT_CORRECTED
+    return overwritten(versions, tables[CORRECTIONS], key, columns).drop("was_corrected")
+
+
 def _apply(commit: Commit, feed: Feed, unseen: DataFrame) -> None:
     """Bring the dimension in line with the updates that were just added to the stored feed."""
     layout = DIMENSIONS[feed.dimension]
-    earlier = needed_by(commit[feed.dimension], unseen, feed.key)
+    names = [feed.dimension, feed.name, *([CORRECTIONS] if feed == PRODUCT_FEED else [])]
+    touched = {name: needed_by(commit[name], unseen, feed.key) for name in names if name in commit}
+    earlier = touched[feed.dimension]
 
     def store_versions() -> None:
-        versions = feed.versions(earlier, needed_by(commit[feed.name], unseen, feed.key), commit)
+        versions = feed.versions(earlier, touched[feed.name], commit)
+        versions = with_corrections(touched, feed.dimension, versions)
         after = highest_key(commit, feed.dimension, layout.surrogate_key)
         keyed = with_stable_key(versions, earlier, layout.surrogate_key, layout.grain, after)
         stamped = keyed.withColumn("created_at", timestamp_literal(commit.started_at))
@@ -129,14 +142,22 @@ def merge_snapshot(warehouse: Warehouse, feed: Feed, snapshot: DataFrame, day: d
 def correct_products(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Type 1: overwrite the untracked attributes of all versions from a product's latest update.
 
-    Returns the rows of the products that changed, which are the only ones written.
+    The corrections are kept, so they outlast rebuilds and are not undone by older updates. Returns
+    the rows of the products that changed, which are the only ones written.
     """
+    key, order = PRODUCT_FEED.key, ["valid_from", "update_id"]
     with logged_run(warehouse, "correct_products"), warehouse.commit() as commit:
-        if PRODUCT_FEED.name in commit:
-            updates = updates.unionByName(commit[PRODUCT_FEED.name])
-        order = ["valid_from", "update_id"]
-        changes = history.product_changes(updates, commit)
-        edits = changes.select("product_id", *order, *rules.PRODUCT_CORRECTED)
-        latest = latest_rows(edits, ["product_id"], order)
-        rows = corrected_rows(commit["dim_product"], latest, "product_id", rules.PRODUCT_CORRECTED)
-        return commit.upsert("dim_product", rows, ["product_id"])
+        changes = PRODUCT_FEED.changes(updates, commit)
+        edits = changes.select(key, *order, *rules.PRODUCT_CORRECTED)
+        if CORRECTIONS in commit:
+            edits = edits.unionByName(needed_by(commit[CORRECTIONS], updates, key))
+        latest = commit.upsert(CORRECTIONS, latest_rows(edits, [key], order), [key])
+
+        versions = matching(commit[PRODUCT_FEED.dimension], latest, key)
+        has_changed = F.max("was_corrected").over(Window.partitionBy(key))
+        rows = (
+            overwritten(versions, latest, key, rules.PRODUCT_CORRECTED)
+            .withColumn("was_corrected", has_changed)
+            .filter("was_corrected")
+        )
+        return commit.upsert(PRODUCT_FEED.dimension, rows.drop("was_corrected"), [key])

@@ -14,15 +14,17 @@ from stallhouse.model.star import DIMENSIONS, FACTS, STAR_TABLES
 from stallhouse.operators import constraints
 from stallhouse.operators.history import broken_versions
 from stallhouse.operators.keys import rows_left_out, with_stable_key
-from stallhouse.plans.history import FEED_OF_DIMENSION
+from stallhouse.plans.history import FEED_OF_DIMENSION, with_corrections
 from stallhouse.plans.surrogate_keys import highest_key
 from stallhouse.session import in_parallel, materialize, scratch_folder
 from stallhouse.sources.schemas import Tables
 from stallhouse.storage.warehouse import Commit, Snapshot
 
 # The tables that are built on one and the same join. If several are being stored, they share it.
-_SOLD_ITEM_READERS = {"dim_product", "dim_seller", "fact_order_item"}
-_KEYED_ORDER_READERS = {"fact_payment", "fact_review", "fact_delivery"}
+_SHARED_JOINS = {
+    "sold_items": {"dim_product", "dim_seller", "fact_order_item"},
+    "keyed_orders": {"fact_payment", "fact_review", "fact_delivery"},
+}
 
 
 def quarantine_of(table: str) -> str:
@@ -31,11 +33,12 @@ def quarantine_of(table: str) -> str:
 
 
 def _continued(commit: Commit, name: str, rows: DataFrame) -> DataFrame:
-    """A rebuilt dimension with the history and the surrogate keys of the stored one."""
+    """A rebuilt dimension with the history, corrections and surrogate keys of the stored one."""
     layout, feed = DIMENSIONS[name], FEED_OF_DIMENSION.get(name)
     members = rows.drop(layout.surrogate_key)
     if feed is not None and feed.name in commit:
         members = feed.versions(members, commit[feed.name], commit).select(*members.columns)
+    members = with_corrections(commit, name, members)
     after = highest_key(commit, name, layout.surrogate_key)
     return with_stable_key(members, commit[name], layout.surrogate_key, layout.grain, after)
 
@@ -94,30 +97,29 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
     Facts take their keys from the stored dimensions. A dimension that is stored already keeps its
     members' keys, so facts that are not rebuilt yet never point to the wrong member.
     """
-    model = Model(commit)
+    spark, model = commit.spark, Model(commit)
     facts = [name for name in FACTS if name in names]
     lacking = {name for fact in facts for name in FACTS[fact].dimensions if name not in commit}
     dimensions = [name for name in DIMENSIONS if name in names or name in lacking]
 
-    def share(table: str, readers: set[str]) -> None:
-        if len(readers & {*dimensions, *facts}) > 1:
-            model.reuse(table, materialize(model[table], scratch))
-
-    def stores(tables: list[str]) -> list[partial]:
+    def stores(tables: Sequence[str]) -> list[partial]:
         return [partial(_store, commit, model, name) for name in tables]
 
-    def follow_ups(tables: list[str]) -> list[partial]:
+    def follow_ups(tables: Sequence[str]) -> list[partial]:
         staged = [name for name in tables if STAR_TABLES[name].staged]
         checks = [partial(_verify, commit, name) for name in tables if verify]
         return [partial(_store_quarantine, commit, model, name) for name in staged] + checks
 
-    first = [name for name in dimensions if name not in _SOLD_ITEM_READERS]
-    second = [name for name in dimensions if name in _SOLD_ITEM_READERS]
-    with scratch_folder(commit.spark) as scratch:
-        for actions in (
-            [*stores(first), partial(share, "sold_items", _SOLD_ITEM_READERS)],
-            [*stores(second), partial(share, "keyed_orders", _KEYED_ORDER_READERS)],
-            [*stores(facts), *follow_ups(dimensions)],
-            follow_ups(facts),
-        ):
-            in_parallel(commit.spark, actions)
+    from_staging = [name for name in dimensions if name not in _SHARED_JOINS["sold_items"]]
+    from_sales = [name for name in dimensions if name not in from_staging]
+    with scratch_folder(spark) as scratch:
+
+        def share(join: str) -> None:
+            if len(_SHARED_JOINS[join] & {*dimensions, *facts}) > 1:
+                model.reuse(join, materialize(model[join], scratch))
+
+        # Each wave reads only what the waves before it have written.
+        in_parallel(spark, [*stores(from_staging), partial(share, "sold_items")])
+        in_parallel(spark, [*stores(from_sales), partial(share, "keyed_orders")])
+        in_parallel(spark, [*stores(facts), *follow_ups(dimensions)])
+    in_parallel(spark, follow_ups(facts))

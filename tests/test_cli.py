@@ -41,6 +41,31 @@ def test_extracts_become_a_warehouse_that_takes_deliveries_and_answers(run, tmp_
     assert run("gate", warehouse) == 1
 
 
+def test_feeds_and_snapshots_add_versions_to_a_linked_warehouse(run, warehouse, tmp_path):
+    sources = write_sources(
+        tmp_path / "sources",
+        raw_sellers=[("s", 1, "a", "SP")],
+        raw_products=[("p", "toys")],
+        seller_updates=[(1, "2018-01-01", "s", 2, "b", "BA")],
+        product_updates=[(1, "2018-01-01", "p", "books", 7)],
+    )
+    extract, root = tmp_path / "sellers.csv", warehouse.root
+    extract.write_text("header\ns,3,c,PR\n")
+    for command in [
+        ("link-raw", sources, root),
+        ("build", root, "--step", "warehouse_core"),
+        ("stream", "seller-history", sources, root),
+        ("merge-snapshot", "sellers", extract, "2019-01-01", root),
+        ("merge-updates", "products", sources, root),
+        ("correct-products", sources, root),
+        ("compact", root),
+    ]:
+        assert run(*command) == 0
+    moves = rows_of(warehouse.table("dim_seller").selectExpr("year(valid_from)", "seller_region"))
+    assert moves == [(2016, "Southeast"), (2018, "Northeast"), (2019, "South")]
+    assert rows_of(warehouse.table("dim_product"), "product_name_length") == [(7,), (7,)]
+
+
 def test_help_describes_every_report(run, capsys):
     with pytest.raises(SystemExit):
         run("report", "--help")

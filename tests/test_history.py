@@ -85,6 +85,18 @@ def test_a_correction_reaches_all_versions_and_makes_none(spark, shop):
     assert history.correct_products(shop, correction).isEmpty()
 
 
+def test_a_correction_outlasts_an_older_one_a_merge_and_a_rebuild(spark, shop):
+    def attributes():
+        return rows_of(shop.table("dim_product"), "product_name_length", "product_photos_qty")
+
+    history.correct_products(shop, edits(spark, (1, 28, "toys", None, 1, 5)))
+    assert history.correct_products(shop, edits(spark, (2, 12, "toys", 2, 2, 2))).isEmpty()
+    history.update_history(shop, history.PRODUCT_FEED, edits(spark, (3, 20, "books", 3, 3, 3)))
+    assert attributes() == [(None, 5)] * 2
+    store(shop, "dim_product")
+    assert attributes() == [(None, 5)] * 2
+
+
 def test_a_seller_that_moves_keeps_its_sales_and_old_sales_keep_their_region(spark, shop):
     store(shop, "fact_order_item")
     moves = [(1, "2018-01-15", "s", 2, "b", "rj"), (2, "2018-01-25", "s", 3, "c", "BA")]
