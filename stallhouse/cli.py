@@ -15,7 +15,7 @@ from stallhouse.plans import build, deliveries, history, raw_load, sales_refresh
 from stallhouse.plans.surrogate_keys import assign_customer_keys
 from stallhouse.quality import checks, gate
 from stallhouse.reporting.measures import PAGES, View
-from stallhouse.session import build_session
+from stallhouse.session import build_session, materialize
 from stallhouse.sources.extracts import MANIFEST, read_extract, write_extract
 from stallhouse.sources.parquet import SourceFolder
 from stallhouse.sources.records import read_delivery
@@ -87,7 +87,7 @@ def _resume(spark: SparkSession, args: Arguments) -> None:
 
 def _deliver(spark: SparkSession, args: Arguments) -> bool:
     """Take in one delivery: a folder of CSV files such as orders.csv or orders_002.csv."""
-    records = read_delivery(spark, args.source, args.date)
+    records = materialize(read_delivery(spark, args.source, args.date))
     outcome = _DELIVERY_JOBS[args.job](Warehouse(spark, args.warehouse), records)
     return args.job != "append-strictly" or all(run.status == "SUCCESS" for run in outcome)
 
@@ -103,7 +103,7 @@ def _merge_snapshot(spark: SparkSession, args: Arguments) -> None:
     """Add Type 2 versions to a dimension from a full CSV extract of its members."""
     snapshot = read_extract(spark, args.source, f"raw_{args.dimension}").drop("source_file")
     warehouse = Warehouse(spark, args.warehouse)
-    history.merge_snapshot(warehouse, _FEEDS[args.dimension], snapshot, args.date)
+    history.merge_snapshot(warehouse, _FEEDS[args.dimension], materialize(snapshot), args.date)
 
 
 def _correct_products(spark: SparkSession, args: Arguments) -> None:

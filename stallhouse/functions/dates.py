@@ -20,8 +20,12 @@ def seconds_between(start: str, end: str) -> Column:
 
 
 def date_key(date: str) -> Column:
-    """A date or timestamp column as the number yyyyMMdd."""
-    return F.expr(f"year({date}) * 10000 + month({date}) * 100 + day({date})")
+    """A date or timestamp column as the number yyyyMMdd.
+
+    Doubles are exact at this size. With integers, the overflow checks of a fact's five date keys
+    keep the JVM from compiling its stage for many seconds.
+    """
+    return F.expr(f"INT(year({date}) * 10000D + month({date}) * 100D + day({date}))")
 
 
 def date_of_key(key: str) -> Column:
