@@ -1,21 +1,26 @@
 """Connected components by repeated contraction.
 
 In each pass the nodes draw lots, and every node takes the name of the lowest draw that it is seen
-to be connected with: at least its neighbours, and whatever else the same batch of edges reveals.
+to be connected with: at least its neighbours, and whatever else the same block of edges reveals.
 That shrinks the graph by a constant factor on average, whatever its shape, so the passes needed
 grow with the logarithm of its size and not with the length of its chains (Bögeholz, Brand and
-Todor, "In-database connected component analysis", 2020). A task never holds more than one Arrow
-batch, and hubs are met by aggregations and splittable joins only.
+Todor, "In-database connected component analysis", 2020). A task never holds more than one block,
+and hubs are met by aggregations and splittable joins only.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import lookup
-from stallhouse.session import materialize
+from stallhouse.session import Iterates, materialize, scratch_folder
+from stallhouse.storage.files import TemporaryFolder
+
+BLOCK_EDGES = 250_000
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -23,26 +28,35 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+def _new_names(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
     """The `name` of each `node` after this pass."""
 
-    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(parents: dict, lot: tuple) -> tuple:
-            while parents.setdefault(lot, lot) != lot:
-                parents[lot] = parents[parents[lot]]
-                lot = parents[lot]
-            return lot
+    def contracted(block: pa.RecordBatch) -> pa.RecordBatch:
+        ends = pa.concat_arrays(block.columns[:2]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        draws = np.empty(len(ends.dictionary), np.int64)
+        draws[codes] = pa.concat_arrays(block.columns[2:]).to_numpy()
+        lots = pa.record_batch({"draw": draws, "node": ends.dictionary})
+        order = pc.sort_indices(lots, [("draw", "ascending"), ("node", "ascending")])
+        a, b = np.argsort(order.to_numpy())[codes].reshape(2, -1)
+        roots = np.arange(len(draws))
+        while (a != b).any():
+            np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            a, b = roots[a], roots[b]
+        lots = lots.take(order)
+        return pa.record_batch([lots["node"], *lots.take(roots).columns], ["node", "draw", "name"])
 
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
         for batch in batches:
-            parents = {}
-            for a, b, draw_a, draw_b in zip(*batch.to_pydict().values()):
-                lower, higher = sorted([root(parents, (draw_a, a)), root(parents, (draw_b, b))])
-                parents[higher] = lower
-            nodes, draws, names = zip(*((lot[1], *root(parents, lot)) for lot in parents))
-            kind = batch["a"].type
-            yield pa.record_batch(
-                {"node": pa.array(nodes, kind), "draw": draws, "name": pa.array(names, kind)}
-            )
+            block.append(batch)
+            if sum(map(len, block)) >= block_edges:
+                yield contracted(pa.concat_batches(block))
+                block = []
+        if block:
+            yield contracted(pa.concat_batches(block))
 
     node_type = edges.dtypes[0][1]
     return (
@@ -60,18 +74,26 @@ def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     return edges
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, folder: TemporaryFolder | None = None, block_edges: int = BLOCK_EDGES
+) -> DataFrame:
     """Label each `node` of a two-column edge list with one node of its `component`.
 
-    Loops and edges with a null end are ignored, and so are nodes that have no other.
+    Loops and edges with a null end are ignored, and so are nodes that have no other. Only the
+    result stays in scratch space, in `folder` if one is given.
     """
-    edges = materialize(_simple(edges.toDF("a", "b")))
-    renamings = []
-    while not edges.isEmpty():
-        renamings.append(materialize(_new_names(edges, seed=len(renamings))))
-        edges = materialize(_simple(_renamed(edges, renamings[-1])))
-    labels = (renamings.pop() if renamings else edges).toDF("node", "component")
-    for names in reversed(renamings):
-        followed = lookup(names, labels.withColumnRenamed("node", "name"), "name")
-        labels = materialize(followed.selectExpr("node", "coalesce(component, name) AS component"))
-    return labels
+    spark = edges.sparkSession
+    with scratch_folder(spark) as scratch, Iterates(spark) as passes:
+        edges = passes.advance(_simple(edges.toDF("a", "b")))
+        renamings = []
+        while count := edges.count():
+            blocks = edges.coalesce(-(-count // block_edges))
+            renamings.append(materialize(_new_names(blocks, len(renamings), block_edges), scratch))
+            edges = passes.advance(_simple(_renamed(edges, renamings[-1])))
+        labels = (renamings.pop() if renamings else edges).toDF("node", "component")
+        while renamings:
+            followed = lookup(renamings.pop(), labels.withColumnRenamed("node", "name"), "name")
+            labels = followed.selectExpr("node", "coalesce(component, name) AS component")
+            if renamings:
+                labels = passes.advance(labels)
+        return materialize(labels, folder)

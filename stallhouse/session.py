@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -69,6 +69,39 @@ def materialize(rows: DataFrame, folder: TemporaryFolder | None = None) -> DataF
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Iterates:
+    """Scratch space for a loop in a `with` block, in which each table replaces the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest = ExitStack()
+
+    def __enter__(self) -> "Iterates":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._latest.close()
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, and then free the previous table."""
+        with self._latest.pop_all():
+            return materialize(rows, self._latest.enter_context(scratch_folder(self._spark)))
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value != changes[name]:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Cache rows for the length of a block that passes over them many times."""
