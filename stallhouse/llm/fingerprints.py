@@ -22,11 +22,12 @@ _HOPELESS_COST = 20
 def term_weights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row's distinct words as a hashed `term`, with their count, `weight`, and its `total`.
 
-    Words are counted by sorting them within the row, so nothing is shuffled.
+    Words are counted by sorting them within the row, so nothing is shuffled. A text without words
+    has one term, whose weight is null.
     """
     words = r"regexp_extract_all(lower(coalesce(string(text), '')), '\\S+', 0)"
     hashes = f"sort_array(transform({words}, word -> xxhash64(word)))"
-    ends = "filter(sequence(1, total), n -> n = total OR hashes[n] != hashes[n - 1])"
+    ends = "filter(sequence(1, total), n -> NOT get(hashes, n) <=> get(hashes, n - 1))"
     return (
         rows.selectExpr(*keys, f"{hashes} AS hashes")
         .selectExpr(*keys, "hashes", "greatest(size(hashes), 1) AS total")
@@ -35,7 +36,7 @@ def term_weights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .selectExpr(
             *keys,
             "coalesce(get(hashes, stop - 1), 0L) AS term",
-            "double(coalesce(stop - get(ends, place - 1), stop, 1)) AS weight",
+            "double(coalesce(stop - get(ends, place - 1), stop)) AS weight",
             "total",
         )
     )
