@@ -137,7 +137,9 @@ def linked_components(
         members = stored(_unsettled(labelled, threshold), scratch)
         drawn = f"pmod(xxhash64(doc_id, {quota}), ceil(others / {quota})) = 0"
         is_pivot = F.expr(f"component != largest AND {drawn}")
-        pivots = members.filter(is_pivot).selectExpr("bucket", "doc_id AS pivot", "component AS own")
+        pivots = members.filter(is_pivot).selectExpr(
+            "bucket", "doc_id AS pivot", "component AS own"
+        )
         if not pivots.isEmpty():
             pairs = lookup(members, pivots, "bucket", how="inner").filter("component != own")
             found = stored(_verified(pairs, units, threshold), scratch)

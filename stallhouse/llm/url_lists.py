@@ -17,7 +17,8 @@ from stallhouse.operators.joins import lookup, matching
 ACTIONS = ["remove", "allow", "block"]
 
 _VERDICT = ["is_blocked", "list_name", "entry", "valid_from", "valid_to"]
-_URL = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_BEFORE_HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+_URL = _BEFORE_HOST + r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _ADDRESS = r"^(\[.*|[0-9.]+)$"
 
 

@@ -269,7 +269,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 for name, group in groupby(places, itemgetter("archive")):
                     system, path = _located(f"{folder}/{name}")
                     with system.open_input_file(path) as file:
-                        records += [_unpacked(file.read_at(p["length"], p["offset"])) for p in group]
+                        records += [
+                            _unpacked(file.read_at(p["length"], p["offset"])) for p in group
+                        ]
                 headers, payloads = zip(*records)
                 headers = pa.array(headers, pa.map_(pa.string(), pa.string()))
                 part = part.append_column("headers", headers)

@@ -44,7 +44,9 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, vocabulary, expected_i
     texts = [*awkward_texts(), *ODD_TEXTS, prose(1, 300_000), "ab" * 3000, every_character]
     encoded = bpe.encode(with_clashes(documents(spark, texts), "ids", "bytes"), vocabulary, False)
     rows = bpe.decode(encoded, vocabulary).filter("doc_id > 0").toArrow()
-    expected = {n: (expected_ids(text or ""), text or "", "clash") for n, text in enumerate(texts) if n}
+    expected = {
+        n: (expected_ids(text or ""), text or "", "clash") for n, text in enumerate(texts) if n
+    }
     assert {r["doc_id"]: (r["ids"], r["text"], r["key"]) for r in rows.to_pylist()} == expected
 
 
@@ -75,6 +77,8 @@ def test_the_shared_documents(spark, expected_ids):
 
     result = queries.token_round_trip(spark, data_folder("sf0.01"))
     assert by_key(result, *result.columns) == {
-        doc: (len(ids := expected_ids(text)), digest(",".join(map(str, ids))), digest(text), len(text))
+        doc: (
+            len(ids := expected_ids(text)), digest(",".join(map(str, ids))), digest(text), len(text)
+        )
         for doc, text in shared_texts().items()
     }

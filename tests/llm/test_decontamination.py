@@ -55,12 +55,21 @@ def similarities(matches):
 
 def test_matches_equal_a_comparison_at_every_position(spark):
     items = [(n, prose(n, n)) for n in (1, 2, 4, 5, 9, 14, 20, 27, 37, 50, 130)]
-    items += [(None, prose("no id", 12)), (200, "yes no " * 9 + "maybe"), items[5], (201, None), (202, "?")]
+    items += [
+        (None, prose("no id", 12)),
+        (200, "yes no " * 9 + "maybe"),
+        items[5],
+        (201, None),
+        (202, "?"),
+    ]
     texts = [prose("long", 20_000, 10**9), *ODD_TEXTS, "yes no " * 4 + "maybe"]
     for number, (_, item) in enumerate(items[:13]):
-        words, before, after = item.split(), prose(-number, number + 30, 10**9), prose("z", 9, 10**9)
+        words = item.split()
+        before, after = prose(-number, number + 30, 10**9), prose("z", 9, 10**9)
         texts += [item, f"{before} {item}", f"{before}\n{', '.join(words).upper()}! {after}"]
-        texts += [" ".join([*words[1:], after]), " ".join([before, *words[: len(words) // 2], after])]
+        texts += [
+            " ".join([*words[1:], after]), " ".join([before, *words[: len(words) // 2], after])
+        ]
         words[len(words) // 2] = "changed"
         texts.append(" ".join([before, *words, after]))
     found = decontamination.benchmark_matches(documents(spark, texts), benchmark(spark, items))
@@ -71,7 +80,9 @@ def test_matches_equal_a_comparison_at_every_position(spark):
 
 @pytest.mark.parametrize("texts, items", [([], [(1, "a b")]), (["a b"], [])])
 def test_an_empty_table_gives_no_matches(spark, texts, items):
-    assert decontamination.benchmark_matches(documents(spark, texts), benchmark(spark, items)).isEmpty()
+    assert decontamination.benchmark_matches(
+        documents(spark, texts), benchmark(spark, items)
+    ).isEmpty()
 
 
 def test_the_shared_documents(spark):

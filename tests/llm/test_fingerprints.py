@@ -42,7 +42,8 @@ def test_equal_words_give_equal_fingerprints_without_any_python(spark):
     result = fingerprints(documents(spark, ["b A b", "a b\nB", "a b", long, long, *ODD_TEXTS]))
     prints = by_key(result, "doc_id", "fingerprint")
     groups = [{doc for doc in prints if prints[doc] == value} for value in set(prints.values())]
-    assert {frozenset(g) for g in groups if len(g) > 1} == set(map(frozenset, [{None, 0, 1}, {3, 4}, {5, 6, 7}]))
+    shared = {frozenset(group) for group in groups if len(group) > 1}
+    assert shared == set(map(frozenset, [{None, 0, 1}, {3, 4}, {5, 6, 7}]))
     assert {len(value) for value in prints.values()} == {4 * SAMPLES}
     assert "Python" not in planned(result) and "InArrow" not in planned(result)
 

@@ -44,7 +44,9 @@ def ppm_by_hand(training, scored, order, normalized):
     for context, _ in steps("abrac zebra", order, normalized):
         assert sum(probability(context, byte) for byte in range(256)) == pytest.approx(1)
     return [
-        sum(n * math.log10(probability(*step)) for step, n in steps(text, order, normalized).items())
+        sum(
+            n * math.log10(probability(*step)) for step, n in steps(text, order, normalized).items()
+        )
         for text in scored
     ]
 
@@ -66,7 +68,12 @@ def unigram_by_hand(training, scored):
 
 @pytest.mark.parametrize(
     "training, order, normalized, common_keys",
-    [(TRAINING, 0, False, 1000), (TRAINING, 3, True, 40), (TRAINING, 6, False, 0), ([], 2, False, 9)],
+    [
+        (TRAINING, 0, False, 1000),
+        (TRAINING, 3, True, 40),
+        (TRAINING, 6, False, 0),
+        ([], 2, False, 9),
+    ],
 )
 def test_code_lengths_equal_explicit_exclusion(spark, training, order, normalized, common_keys):
     model = ppm.train(documents(spark, training), order, normalized)

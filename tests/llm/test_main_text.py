@@ -36,12 +36,21 @@ LONG = prose("article", 40)
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<article><h1>T</h1><p>a <b>b</b>c\n&amp;&#233;&lt;p&gt;<p>d<br>e</article>", "T\na bc &é<p>\nd\ne"),
+        (
+            "<article><h1>T</h1><p>a <b>b</b>c\n&amp;&#233;&lt;p&gt;<p>d<br>e</article>",
+            "T\na bc &é<p>\nd\ne",
+        ),
         (f"<article><p>a</p><div class='ad-top'><p>{LONG}</div><p>b</article>", "a\nb"),
-        (f"<main><article><p>short</p></article><section id=comments>{LONG}</section></main>", "short"),
+        (
+            f"<main><article><p>short</p></article><section id=comments>{LONG}</section></main>",
+            "short",
+        ),
         (f"<article><header><h1>T</h1></header><p>a<form>{LONG}</form></article>", "T\na"),
         (f"<article></article><div class=ad>{LONG}</div><footer>{LONG}", ""),
-        (f"<header>{LONG}</header><p title='a>b'>x <a href=/>y</a></p><aside>{LONG}</aside>", "x y"),
+        (
+            f"<header>{LONG}</header><p title='a>b'>x <a href=/>y</a></p><aside>{LONG}</aside>",
+            "x y",
+        ),
         ("<title>t</title><script>a='</p>'</script><!-- <p>c --><p>1 < 2<p hidden>x<p", "1 < 2"),
         (f"<body class=sidebar><form><div class=has-sidebar><p>{LONG}</div></form>", LONG),
         ("<div>" * 20_000 + LONG + "<a " * 50_000, LONG),
@@ -81,7 +90,9 @@ def test_every_row_gives_a_row(spark, priors):
     rows = [(1, None), (2, ""), (3, "<p>a"), (3, "<p>a"), (None, f"<article>{long}")]
     table = with_clashes(pages(spark, [(*row, None, None) for row in rows]), "text")
     extracted = main_text.extract(table, main_text.learn_weights(table, ("first", "last")))
-    assert rows_of(extracted, "page_id", "text") == [(None, long), (1, ""), (2, ""), (3, "a"), (3, "a")]
+    assert rows_of(extracted, "page_id", "text") == [
+        (None, long), (1, ""), (2, ""), (3, "a"), (3, "a")
+    ]
     assert main_text.extract(pages(spark, []), priors).isEmpty()
 
 

@@ -46,14 +46,18 @@ def test_classes_equal_those_of_all_pairs(spark):
         chain.append(edited(chain[-1], step, 3))
     texts = [base, base, base.upper(), *(edited(base, n, n % 7) for n in range(60)), *chain]
     texts += [long, edited(long, 1, 500), "again " * 50, "again " * 45, "again " * 20, *ODD_TEXTS]
-    classes = by_key(near_duplicate_classes(documents(spark, texts)), "doc_id", "class_id", "is_kept")
+    classes = by_key(
+        near_duplicate_classes(documents(spark, texts)), "doc_id", "class_id", "is_kept"
+    )
     expected = brute_force.near_duplicate_classes(dict(enumerate(texts)))
     assert classes == {doc: (label, doc == label) for doc, label in expected.items()}
 
 
 def test_a_bucket_of_many_unrelated_pairs_loses_no_link(spark):
     members = spark.range(160).selectExpr("id AS doc_id", "0L AS bucket")
-    units = members.selectExpr("doc_id", "sequence(doc_id DIV 2 * 9, doc_id DIV 2 * 9 + 8) AS units")
+    units = members.selectExpr(
+        "doc_id", "sequence(doc_id DIV 2 * 9, doc_id DIV 2 * 9 + 8) AS units"
+    )
     with scratch_folder(spark) as scratch:
         labels = by_key(linked_components(members, units, 0.8, scratch), "node", "component")
     assert {doc: label // 2 for doc, label in labels.items()} == {n: n // 2 for n in range(160)}

@@ -28,7 +28,9 @@ def write_tables(folder, rows):
     columns |= {name: pa.nulls(len(rows), pa.string()) for name in ("lang", "source", *CLASHING)}
     tables = {
         "documents": columns | {"n_chars": pa.nulls(len(rows), pa.int64())},
-        "labels": {"doc_id": [*range(40), 100], "quality": [1] * 40 + [0], "toxic": [None] + [0] * 40},
+        "labels": {
+            "doc_id": [*range(40), 100], "quality": [1] * 40 + [0], "toxic": [None] + [0] * 40
+        },
         "benchmark": {"item_id": [1], "text": [ITEM]},
     }
     for name, table in tables.items():

@@ -72,6 +72,11 @@ def test_no_documents_give_no_rows(spark):
 def test_the_shared_documents(spark):
     texts, result = shared_texts(), queries.repeated_passages(spark, data_folder("sf0.01"))
     assert by_key(result, *result.columns) == {
-        doc: (size := len(texts[doc].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        doc: (
+            size := len(texts[doc].encode()),
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc, (spans, kept) in brute_force.without_repeats(texts).items()
     }

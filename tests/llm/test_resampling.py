@@ -13,7 +13,9 @@ from tests.support import by_key, data_folder, rows_of, values_of
 
 @pytest.mark.parametrize("k", [0, 1, 777, 5000, 6000])
 def test_exactly_the_highest_keys_are_kept(spark, k):
-    weights = spark.range(5000).selectExpr("id AS doc_id", "IF(id < 9, 1e9 * id, id % 3) log_weight")
+    weights = spark.range(5000).selectExpr(
+        "id AS doc_id", "IF(id < 9, 1e9 * id, id % 3) log_weight"
+    )
     flags = [is_kept for _, is_kept in rows_of(gumbel_top_k(weights, k), "sample_key", "is_kept")]
     assert flags == sorted(flags) and sum(flags) == min(k, 5000)
 

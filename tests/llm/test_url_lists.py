@@ -25,7 +25,9 @@ def captures(spark, rows):
 
 
 def test_entries_become_intervals(spark):
-    history = [(1, "block"), (1, "block"), (3, " Block"), (5, "remove"), (7, "remove"), (7, "allow")]
+    history = [
+        (1, "block"), (1, "block"), (3, " Block"), (5, "remove"), (7, "remove"), (7, "allow")
+    ]
     history += [(9, "block"), (None, "remove"), (11, None), (12, "unheard of")]
     rows = [(None, "HTTP://*.A.test./x/", *event) for event in history] + [("l", None, 1, "block")]
     assert rows_of(validity_intervals(entries(spark, rows)).drop("list_name")) == [
@@ -39,7 +41,9 @@ def test_what_an_entry_covers(spark):
     blocked = ["http://a.test", "HTTPS://me:pw@X.Y.A.TEST.:8080/p?q#r", "a.test/p", "//10.0.0.1/"]
     blocked += ["http://b.test/ads/1", "http://b.test//%61ds", "http://b.test/x/../ads?y"]
     blocked += ["http://[::1]:80/", f"http://{'x.' * 3000}a.test/{'y/' * 3000}"]
-    spared = ["http://nota.test", "http://a.test.other/", "http://c.test/a.test", "http://b.test/adsl"]
+    spared = [
+        "http://nota.test", "http://a.test.other/", "http://c.test/a.test", "http://b.test/adsl"
+    ]
     spared += ["http://a.test@c.test/", "http://b.test/%zz", "http://1.10.0.0.1", "", "://", None]
     lists = [("l", entry, 0, "block") for entry in ("a.test", "b.test/ads", "10.0.0.1", "[::1]")]
     result = judged(captures(spark, [(url, 1) for url in blocked + spared]), entries(spark, lists))
@@ -50,14 +54,21 @@ def test_every_capture_gets_the_verdict_of_its_day(spark):
     draw = random.Random(8)
     places = [(h, p) for h in ("a.test", "w.a.test", "b.test") for p in ("", "/x", "/x/y", "/z")]
     events = [
-        (draw.choice("kl"), draw.choice(places), draw.randrange(30), draw.choice([*ACTIONS, "remove"]))
+        (
+            draw.choice("kl"),
+            draw.choice(places),
+            draw.randrange(30),
+            draw.choice([*ACTIONS, "remove"]),
+        )
         for _ in range(150)
     ]
     visits = [(draw.choice(places), draw.choice([None, *range(-2, 33)])) for _ in range(600)]
 
     def verdict(host, path, fetched):
         state = {}
-        for name, place, number, action in sorted(events, key=lambda e: (e[2], ACTIONS.index(e[3]))):
+        for name, place, number, action in sorted(
+            events, key=lambda e: (e[2], ACTIONS.index(e[3]))
+        ):
             state |= {(name, *place): action} if fetched is None or number <= fetched else {}
         active = [
             (len(listed), len(below), action == "block", name, listed + below)

@@ -11,7 +11,7 @@ from stallhouse.llm import warc
 from tests.llm.support import with_clashes
 from tests.support import by_key
 
-CAPTURES = "capture_id bigint, url string, fetched_at timestamp, content_type string, payload binary"
+FIELDS = "capture_id bigint, url string, fetched_at timestamp, content_type string, payload binary"
 
 
 def record(number, block):
@@ -77,7 +77,7 @@ def test_records_before_any_damage_are_kept_and_the_damage_is_reported(tmp_path,
 
 
 def read_back(spark, tmp_path, captures):
-    rows = with_clashes(spark.createDataFrame(captures, CAPTURES), "original", "block", "digest")
+    rows = with_clashes(spark.createDataFrame(captures, FIELDS), "original", "block", "digest")
     paths = warc.write_archives(rows, str(tmp_path / "whole"), file_bytes=1)
     warc.normalize(paths, folder := str(tmp_path / "indexed"))
     return warc.read_records(warc.read_index(spark, folder), folder)
@@ -89,7 +89,9 @@ def test_captures_come_back_with_large_copies_as_revisits(spark, tmp_path):
     payloads = [large, large, large, small, small, b"", BLOCKS[2]]
     captures = [(n, "http://a.test/\r\nx: y", noon, "text/html", p) for n, p in enumerate(payloads)]
     captures += [captures[0], (7, None, None, None, None), (None, *captures[0][1:])]
-    rows = {int(r.headers[warc.ID_HEADER]): r for r in read_back(spark, tmp_path, captures).collect()}
+    rows = {
+        int(r.headers[warc.ID_HEADER]): r for r in read_back(spark, tmp_path, captures).collect()
+    }
     assert [rows[n].payload for n in range(8)] == [b"", b"", *payloads[2:], b""]
     assert [rows[n].record_type for n in sorted(rows)] == ["revisit"] * 2 + ["response"] * 6
     assert {rows[n].headers["warc-refers-to"] for n in (0, 1)} == {rows[2].record_id}
