@@ -25,13 +25,28 @@ _COMMON_KEY_BYTES = 32
 _PIECE_BYTES = 1 << 20
 
 
+def _tallied(keys: pa.Array) -> list:
+    """Distinct keys and their counts. Numbers are quicker to sort than to hash."""
+    if pa.types.is_integer(keys.type):
+        return list(np.unique(keys.to_numpy(), return_counts=True))
+    return keys.value_counts().flatten()
+
+
+def _rows_in(index: pd.Index, keys: pa.Array) -> np.ndarray:
+    """Each key's row, or -1. Only distinct strings are turned into Python objects."""
+    if pa.types.is_integer(keys.type):
+        return index.get_indexer(keys.to_numpy())
+    encoded = keys.dictionary_encode()
+    return index.get_indexer(np.asarray(encoded.dictionary))[encoded.indices.to_numpy()]
+
+
 def key_counts(texts: DataFrame, split: Splitter, key_type: str) -> DataFrame:
     """Each distinct `key` of all texts, with its `count`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, limit=2 * _PIECE_BYTES):
+        for piece in pieces(batches, limit=3 * _PIECE_BYTES):
             keys, _ = split(piece["text"])
-            yield pa.record_batch(keys.value_counts().flatten(), ["key", "count"])
+            yield pa.record_batch(_tallied(keys), ["key", "count"])
 
     partial = texts.select("text").mapInArrow(count, f"key {key_type}, count bigint")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
@@ -72,8 +87,7 @@ def document_sums(
                 index = pd.Index(common.value["key"].to_numpy())
                 values = {name: np.append(common.value[name].to_numpy(), 0.0) for name in names}
             keys, counts = split(piece["text"])
-            encoded = keys.dictionary_encode()
-            rows = index.get_indexer(np.asarray(encoded.dictionary))[encoded.indices.to_numpy()]
+            rows = _rows_in(index, keys)
             owner, rare = np.repeat(np.arange(len(piece)), counts), np.flatnonzero(rows < 0)
             sums = {name: np.bincount(owner, values[name][rows], len(piece)) for name in names}
             others = lists(keys.take(rare), np.bincount(owner[rare], minlength=len(piece)))
