@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import io
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
@@ -8,6 +9,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -15,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -73,6 +76,8 @@ def start_session(folder: Path) -> SparkSession:
 
 def data_folder(name: str) -> str:
     """One of the shared data sets, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -223,16 +228,29 @@ def final_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, the list holds the rows of each shuffle that it wrote."""
+    jvm, context, written = spark._jvm, spark.sparkContext._jsc.sc(), []
+    plain = {"spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false"}
+    conf = SparkConf().setAll(plain.items())._jconf
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), place, conf, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield written
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    stages = (e["Stage Info"] for e in events if e["Event"] == "SparkListenerStageCompleted")
+    totals = (total for stage in stages for total in stage["Accumulables"])
+    written.extend(t["Value"] for t in totals if t["Name"].endswith("shuffle.write.recordsWritten"))
 
 
 @contextmanager
