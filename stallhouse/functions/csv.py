@@ -10,6 +10,22 @@ from pyspark.sql import functions as F
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
 _NEEDS_PARSING = r'["\r\n]'
 
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_LEFT_OPEN = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+
+# What a line does. Read as the start of a record, it may leave a quoted field open. Read from
+# inside such a field, it may end the record properly, or hold a quote that cannot close the field.
+OPENS, CLOSES, BREAKS = 1, 2, 4
+
+# How a value of each type must be written. Spark's casts accept more, such as `2018` for a time.
+_INTEGER = r"[+-]?[0-9]+"
+SPELLINGS = {
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "decimal": _INTEGER + r"(\.[0-9]+)?",
+    "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
+}
+
 
 def split_fields(record: str) -> Column:
     """A record's fields as written, quotes included, up to the first malformed one."""
@@ -28,6 +44,11 @@ def field_text(field: str) -> str:
     return f"""if(startswith({field}, '"'), {unquoted}, nullif({field}, ''))"""
 
 
-def quote_parity(line: str) -> str:
-    """SQL for 1 if the line has an odd number of quotes, so opens or closes a field, else 0."""
-    return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2"""
+def quote_effects(line: str) -> str:
+    """SQL for the sum of those of `OPENS`, `CLOSES` and `BREAKS` that apply to a line."""
+    return rf"""IF(NOT contains({line}, '"'), 0Y,
+        IF({line} RLIKE r'\A{_LEFT_OPEN}', {OPENS}Y, 0Y) + CASE
+            WHEN {line} RLIKE r'\A{_QUOTED_TEXT}(?:\z|",{_LEFT_OPEN})' THEN 0Y
+            WHEN {line} RLIKE r'\A{_QUOTED_TEXT}"(?:,|\r?\z)' THEN {CLOSES}Y
+            ELSE {BREAKS}Y
+        END)"""

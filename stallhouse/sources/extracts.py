@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallhouse.functions.csv import field_text, is_well_formed, quote_parity, split_fields
+from stallhouse.functions.csv import SPELLINGS, field_text, is_well_formed, split_fields
 from stallhouse.sources.records import split_records
 from stallhouse.sources.schemas import RAW_TABLES
 
@@ -26,29 +26,11 @@ MANIFEST = {
     "raw_geolocation": "*geolocation*.csv*",
 }
 
+# Unlike a delivery, an extract may be an export of stored rows, whose times have microseconds.
+_SPELLINGS = SPELLINGS | {"timestamp_ntz": SPELLINGS["timestamp_ntz"] + r"(\.\d{1,6})?"}
 
-def _has_plain_lines(spark: SparkSession, path: str) -> bool:
-    """Whether no line leaves a quote open or holds a NUL, which the CSV reader would drop."""
-    is_awkward = F.expr(f"{quote_parity('value')} = 1") | F.col("value").contains("\0")
-    return spark.read.text(path).filter(is_awkward).isEmpty()
 
-
-def _texts_by_line(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    texts = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in names),
-        header=True,
-        escape='"',
-        # Empty fields are null anyway. Naming a text that no line can hold keeps quoted empty
-        # fields from becoming null too.
-        nullValue="\n",
-        unescapedQuoteHandling="RAISE_ERROR",
-        mode="FAILFAST",
-    )
-    return texts.withColumn("source_file", F.col("_metadata.file_path"))
-
-
-def _texts_by_record(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def _texts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     records = split_records(spark, [path]).filter("record_no != 1")
     well_formed = is_well_formed("record_text", "fields", str(len(names)))
     complaint = "'Malformed record in line ' || record_no || ' of ' || source_file"
@@ -64,7 +46,9 @@ def _typed(name: str, kind: str) -> Column:
     if kind == "string":
         return F.col(name)
     complaint = f"'Bad value for {name} in ' || source_file || ': ' || {name}"
-    value = f"coalesce(try_cast({name} AS {kind}), raise_error({complaint}))"
+    is_spelled_out = rf"{name} RLIKE r'\A{_SPELLINGS[kind.partition('(')[0]]}\z'"
+    cast = f"if({is_spelled_out}, try_cast({name} AS {kind}), NULL)"
+    value = f"coalesce({cast}, raise_error({complaint}))"
     return F.expr(f"if({name} IS NULL, NULL, {value}) AS {name}")
 
 
@@ -76,8 +60,7 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     inside quotes and takes a file that is cut off inside them for complete.
     """
     columns = RAW_TABLES[table]
-    read = _texts_by_line if _has_plain_lines(spark, path) else _texts_by_record
-    texts = read(spark, path, list(columns))
+    texts = _texts(spark, path, list(columns))
     return texts.select(*(_typed(name, kind) for name, kind in columns.items()), "source_file")
 
 

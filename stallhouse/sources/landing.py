@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.functions.csv import field_text, is_well_formed, split_fields
+from stallhouse.functions.csv import SPELLINGS, field_text, is_well_formed, split_fields
 from stallhouse.operators.joins import union_all
 from stallhouse.sources.schemas import RAW_TABLES
 
@@ -18,13 +18,9 @@ from stallhouse.sources.schemas import RAW_TABLES
 LINEAGE = ("record_id", "batch_date", "source_file", "record_no")
 IS_DATA = "record_no != 1"
 
-_INTEGER = r"[+-]?[0-9]+"
-_SPELLINGS = {
-    "int": _INTEGER,
-    "bigint": _INTEGER,
-    "decimal": _INTEGER + r"(\.[0-9]+)?",
-    "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
-}
+# What identifies a delivered file, and what each record adds to the hash of its content.
+FILE = ("batch_date", "source_file", "target_table")
+RECORD_HASH = "xxhash64(record_no, record_text)"
 
 
 def _value(field: str, kind: str) -> str:
@@ -46,7 +42,7 @@ def _column_types() -> Column:
 def _has_bad_value() -> Column:
     kinds = {kind for columns in RAW_TABLES.values() for kind in columns.values()} - {"string"}
     valid = [
-        f"""WHEN '{kind}' THEN field RLIKE r'\\A"?{_SPELLINGS[kind.partition("(")[0]]}"?\\z'
+        f"""WHEN '{kind}' THEN field RLIKE r'\\A"?{SPELLINGS[kind.partition("(")[0]]}"?\\z'
             AND {_value("field", kind)} IS NOT NULL"""
         for kind in sorted(kinds)
     ]
@@ -100,18 +96,18 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 
 
 def file_counts(records: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Records read, accepted and rejected per delivered file, without reading their text again."""
-    file = ("batch_date", "source_file", "target_table")
-    read = records.selectExpr(*file, f"{IS_DATA} AS is_data")
-    refused = rejected.selectExpr(*file, "record_no AS rejected_no")
+    """Records read, accepted and rejected per delivered file, and its `content_hash`."""
+    read = records.selectExpr(*FILE, f"{IS_DATA} AS is_data", f"{RECORD_HASH} AS record_hash")
+    refused = rejected.selectExpr(*FILE, "record_no AS rejected_no")
     return (
         union_all([read, refused])
-        .groupBy(*file)
+        .groupBy(*FILE)
         .agg(
             F.count_if("is_data").alias("rows_read"),
             (F.count_if("is_data") - F.count("rejected_no")).alias("rows_loaded"),
             F.count("rejected_no").alias("rows_rejected"),
             F.min("rejected_no").alias("first_rejected_record_no"),
+            F.bit_xor("record_hash").alias("content_hash"),
         )
     )
 

@@ -1,92 +1,192 @@
 """Cut CSV files of any size into records, in parallel, although fields may hold line breaks.
 
-Spark's CSV reader gives such a file to a single task. Lines, though, can be read from any point. A
-record of several lines starts and ends on a line with an odd number of quotes and has no other such
-line, so counting those lines up to each point of a file says which lines belong together.
+Spark's CSV reader gives such a file to a single task. Lines, though, can be read from any point,
+and a line is either inside a quoted field or not. Each split of a file is first summarized for both
+cases, and the summaries are chained to tell which one holds. Tasks then join their own lines. Only
+the lines of a record that crosses from one split into another are shuffled.
+
+Only a quote at the start of a field opens it, and only one at the end of a field closes it. If the
+file ends first, or a misplaced quote comes first, nothing was quoted: each of those lines is a
+record of its own, and the one with the stray quote is malformed. No rule depends on a size.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallhouse.functions.csv import quote_parity
-from stallhouse.operators.joins import lookup
+from stallhouse.functions.csv import BREAKS, CLOSES, OPENS, quote_effects
 from stallhouse.sources.schemas import FEEDS
 
-# A quote that stays open for longer than this was never meant to open a field.
-MAX_RECORD_BYTES = 16 * 2**20
+# Up to this many splits, 250 TB at the default size, their summaries are broadcast.
+BROADCAST_SPLITS = 2_000_000
 
 _RECORD_IDS_PER_DAY = 10**14
+_SPLIT = ["source_file", "block"]
 
+# Lines are counted from 1 within the split. The arrays hold both cases: outside, then inside.
+_SUMMARY = """source_file string, block bigint, arrival bigint, lines bigint, first_end bigint,
+    first_closes boolean, ends_inside array<boolean>, last_opening array<bigint>"""
 
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Lines with their number in the file and in all files, and the odd lines up to them."""
-    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
-        "_metadata.file_path AS source_file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS arrival",
-        "value AS line",
-        f"{quote_parity('value')} AS odd",
-    )
-    # These windows see one row per input split, or the lines of one split.
-    everywhere = Window.orderBy("source_file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    in_file = everywhere.partitionBy("source_file")
-    in_block = Window.partitionBy("source_file", "block").orderBy("arrival")
-    blocks = (
-        lines.groupBy("source_file", "block")
-        .agg(F.count("*").alias("lines"), F.sum("odd").alias("odd"))
-        .select(
-            "source_file",
-            "block",
-            F.zeroifnull(F.sum("lines").over(everywhere)).alias("all_lines_before"),
-            F.zeroifnull(F.sum("lines").over(in_file)).alias("lines_before"),
-            F.zeroifnull(F.sum("odd").over(in_file)).alias("odd_before"),
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _trace(effects: np.ndarray, is_inside: bool) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Which lines continue a quoted field, which open one, and whether the last leaves one open."""
+    opens, closes, breaks = ((effects & bit) > 0 for bit in (OPENS, CLOSES, BREAKS))
+    # A line either settles the state whatever it was, or flips it, or leaves it alone.
+    settles = np.concatenate([[True], breaks | (opens != closes)])
+    flips = np.concatenate([[0], np.cumsum(opens & closes)])
+    last = np.maximum.accumulate(np.where(settles, np.arange(len(settles)), 0))
+    inside = np.concatenate([[is_inside], opens])[last] ^ ((flips - flips[last]) % 2 == 1)
+    continues = inside[:-1] & ~breaks
+    return continues, np.flatnonzero(opens & ~continues), bool(inside[-1])
+
+
+def _parts_of_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _SPLIT))
+        for start, stop in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+            yield batch[start:stop]
+
+
+def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, parts in groupby(_parts_of_splits(batches), lambda part: part.select(_SPLIT)[:1]):
+        lines, first_end, first_closes = 0, None, None
+        inside, last_opening = [False, True], [None, None]
+        for part in parts:
+            if not lines:
+                first_line = part.drop_columns("effects")[:1].to_pydict()
+            effects = part["effects"].to_numpy()
+            ends = np.flatnonzero(effects & (CLOSES | BREAKS))
+            if first_end is None and len(ends):
+                first_end, first_closes = lines + ends[0] + 1, bool(effects[ends[0]] & CLOSES)
+            for case in (0, 1):
+                _, openings, inside[case] = _trace(effects, inside[case])
+                if len(openings):
+                    last_opening[case] = lines + openings[-1] + 1
+            lines += len(part)
+        summary = {
+            "lines": [lines],
+            "first_end": pa.array([first_end], pa.int64()),
+            "first_closes": pa.array([first_closes], pa.bool_()),
+            "ends_inside": [inside],
+            "last_opening": pa.array([last_opening], pa.list_(pa.int64())),
+        }
+        yield pa.record_batch(first_line | summary)
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: how to number its lines, and the quoted spans that cross its two ends.
+
+    Lines up to `head_end` and from `tail_start` on lie in such spans. `head_record` and
+    `tail_record` are the lines on which those begin, or null if they never close.
+    """
+    everywhere = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = everywhere.partitionBy("source_file")
+    later = earlier.orderBy(F.desc("block"))
+    flips = F.expr("INT(ends_inside[0] AND NOT ends_inside[1])")
+    settled = F.expr("IF(ends_inside[0] = ends_inside[1], INT(ends_inside[0]) + flips, NULL)")
+    return (
+        lines.drop("line")
+        .mapInArrow(_summarize, _SUMMARY)
+        .withColumn("all_before", F.zeroifnull(F.sum("lines").over(everywhere)))
+        .withColumns(
+            {
+                "before": F.zeroifnull(F.sum("lines").over(earlier)),
+                "flips": F.zeroifnull(F.sum(flips).over(earlier)),
+                "next_closes": F.last("first_closes", ignorenulls=True).over(later),
+            }
+        )
+        .withColumn("settled", F.zeroifnull(F.last(settled, ignorenulls=True).over(earlier)))
+        .withColumn("inside", F.expr("(settled + flips) % 2"))
+        .withColumn("opening", F.expr("before + last_opening[inside]"))
+        .withColumn("opened", F.max("opening").over(earlier))
+        .selectExpr(
+            *_SPLIT,
+            "before + 1 - arrival AS to_record_no",
+            "all_before + 1 - arrival AS to_position",
+            "before + inside * coalesce(first_end - INT(NOT first_closes), lines) AS head_end",
+            "IF(inside = 1 AND coalesce(first_closes, next_closes), opened, NULL) AS head_record",
+            "IF(ends_inside[inside], opening, NULL) AS tail_start",
+            "IF(ends_inside[inside] AND next_closes, opening, NULL) AS tail_record",
         )
     )
-    local = lines.withColumns(
-        {"place": F.row_number().over(in_block), "odd_here": F.sum("odd").over(in_block)}
-    )
-    return local.join(blocks, ["source_file", "block"]).selectExpr(
-        "source_file",
-        "lines_before + place AS record_no",
-        "all_lines_before + place AS position",
-        "line",
-        "odd",
-        "odd_before + odd_here AS odd_so_far",
-    )
 
 
-def split_records(
-    spark: SparkSession, paths: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
-) -> DataFrame:
+def _joined(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """Make one row of the lines of each span that closes among them."""
+    effects = lines["effects"].to_numpy()
+    continues, _, _ = _trace(effects, False)
+    if not continues.any():
+        return lines
+    span = np.cumsum(~continues)
+    starts = np.flatnonzero(~continues | ~np.isin(span, span[continues & (effects & CLOSES > 0)]))
+    grouped = pa.ListArray.from_arrays(pa.array([*starts, len(lines)], pa.int32()), lines["line"])
+    firsts = lines.drop_columns("line").take(starts)
+    return firsts.append_column("line", pc.binary_join(grouped, "\n"))
+
+
+def _join_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unfinished = []
+    for batch in batches:
+        _, openings, is_inside = _trace(batch["effects"].to_numpy(), bool(unfinished))
+        if is_inside and not len(openings):
+            unfinished.append(batch)
+            continue
+        cut = openings[-1] if is_inside else len(batch)
+        yield _joined(pa.concat_batches([*unfinished, batch[:cut]]))
+        unfinished = [batch[cut:]] if is_inside else []
+
+
+def split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per record: `source_file`, `record_no`, `position` and `record_text`.
 
     `record_no` is the line of the file on which the record starts, and `position` counts lines
-    across all files. Blank lines are no records. Lines that a stray quote would tie into a record
-    of more than `max_record_bytes` stay records of their own.
+    across all files. Blank lines are no records.
     """
-    lines = _numbered_lines(spark, paths)
-    is_whole = "odd = 0 AND odd_so_far % 2 = 0"
-    key = ("source_file", "span")
-    pieces = lines.filter(f"NOT ({is_whole})").withColumn("span", F.expr("(odd_so_far + 1) DIV 2"))
-    sizes = pieces.groupBy(*key).agg(F.expr("sum(octet_length(line) + 1) AS span_bytes"))
-    alone = F.expr(f"if(span_bytes > {max_record_bytes}, record_no, NULL)")
-    joined = (
-        lookup(pieces, sizes, *key)
-        .groupBy(*key, alone)
-        .agg(
-            F.min("record_no").alias("record_no"),
-            F.min("position").alias("position"),
-            F.sort_array(F.collect_list(F.struct("record_no", "line"))).alias("pieces"),
-        )
-        .withColumn("line", F.array_join("pieces.line", "\n"))
+    text = spark.read.text(list(paths), lineSep="\n")
+    lines = text.selectExpr(
+        "_metadata.file_path AS source_file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS arrival",
+        f"{quote_effects('value')} AS effects",
+        "value AS line",
+    )
+    splits = _splits(lines)
+    if text.rdd.getNumPartitions() + len(text.inputFiles()) <= BROADCAST_SPLITS:
+        splits = splits.hint("broadcast")
+    placed = lines.join(splits, _SPLIT).selectExpr(
+        "*", "arrival + to_record_no AS record_no", "arrival + to_position AS position"
+    )
+    crossing = F.expr(
+        "CASE WHEN record_no <= head_end THEN head_record"
+        " WHEN record_no >= tail_start THEN tail_record END"
     )
     columns = ("source_file", "record_no", "position")
-    records = lines.filter(is_whole).select(*columns, "line").union(joined.select(*columns, "line"))
-    text = F.regexp_replace("line", r"\r\z", "").alias("record_text")
-    return records.select(*columns, text).filter("record_text != ''")
+    own = placed.select(
+        *columns,
+        F.expr(f"IF(record_no <= head_end OR record_no >= tail_start, {BREAKS}Y, effects) effects"),
+        F.when(crossing.isNull(), F.col("line")).otherwise("").alias("line"),
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("record_no", "line")))
+    shared = (
+        # Where no record crosses, this leaves no split, and Spark skips the scan.
+        placed.filter("coalesce(head_record, tail_record) IS NOT NULL")
+        .filter(crossing.isNotNull())
+        .groupBy("source_file", crossing.alias("record_no"))
+        .agg(F.min("position").alias("position"), F.array_join(pieces["line"], "\n").alias("line"))
+    )
+    records = own.mapInArrow(_join_within_splits, own.schema).drop("effects").union(shared)
+    record_text = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text"
+    return records.filter(r"line NOT IN ('', '\r')").selectExpr(*columns, record_text)
 
 
 def read_delivery(spark: SparkSession, folder: str, batch_date: date) -> DataFrame:

@@ -7,16 +7,16 @@ from decimal import Decimal
 
 import pytest
 
+from stallhouse.session import settings
 from stallhouse.sources import landing
 from stallhouse.sources.extracts import read_extract, write_extract
 from stallhouse.sources.records import read_delivery, split_records
 from tests.odd_rows import csv_record
-from tests.support import assert_same_rows, by_key, delivery, frame, rows_of, settings, values_of
+from tests.support import assert_same_rows, by_key, delivery, frame, rows_of, shuffles, values_of
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
-# Whether any field holds a line break decides how an extract is read.
-both_ways = pytest.mark.parametrize("breaks", [False, True], ids=["by line", "by record"])
+both_ways = pytest.mark.parametrize("breaks", [False, True], ids=["single lines", "line breaks"])
 
 
 def awkward_reviews(count, breaks):
@@ -77,11 +77,92 @@ def test_a_file_cut_off_inside_its_last_field_fails_the_read(spark, tmp_path):
         read(spark, tmp_path / "sellers.csv", "raw_sellers").collect()
 
 
-def test_a_stray_quote_does_not_pull_the_rest_of_a_file_into_one_record(spark, tmp_path):
-    lines = ['stray"quote', *(f"line {number}" for number in range(100))]
-    (tmp_path / "a.csv").write_text("\n".join(lines))
-    records = split_records(spark, [str(tmp_path)], max_record_bytes=200)
-    assert by_key(records, "record_no", "record_text") == dict(enumerate(lines, start=1))
+@pytest.mark.parametrize("moment", ["2018", "2018-01-01", "2018-01-01 00:00:00.1234567"])
+def test_a_time_that_is_not_written_out_fails_the_read(spark, tmp_path, moment):
+    (tmp_path / "orders.csv").write_text(f"header\no,c,s,{moment},,,,\n")
+    with pytest.raises(Exception, match="order_purchase_timestamp"):
+        read(spark, tmp_path / "orders.csv", "raw_orders").collect()
+
+
+@both_ways
+def test_quotes_within_a_field_fail_the_read_whatever_other_rows_hold(spark, tmp_path, breaks):
+    other = csv_record(["t", 2, "x" + "\n" * breaks, "RJ"])
+    (tmp_path / "sellers.csv").write_text(f'header\ns,1,a"b"c,SP\n{other}\n')
+    with pytest.raises(Exception, match="line 2 of"):
+        read(spark, tmp_path / "sellers.csv", "raw_sellers").collect()
+
+
+@pytest.mark.parametrize("stray", ['bad,1,5" pipe,SP', 'bad,1,"5 pipe,SP'])
+@pytest.mark.parametrize("last", ["z,1,plain,SP", 'z,1,"two\nlines",SP'])
+def test_a_stray_quote_rejects_only_its_own_record(spark, tmp_path, stray, last):
+    sound = [*(f"s{number},1,town,SP" for number in range(200)), last]
+    (tmp_path / "sellers.csv").write_text("\n".join(["header", stray, *sound]))
+    with settings(spark, TINY_SPLITS):
+        records = landing.validate(read_delivery(spark, str(tmp_path), date(2019, 1, 8)))
+        reasons = by_key(records, "record_text", "reject_reason")
+    assert reasons == dict.fromkeys(["header", *sound]) | {stray: "malformed"}
+
+
+def test_a_huge_value_full_of_lines_like_records_comes_back_as_one(spark, tmp_path):
+    message = f"r,o,5,,{'x' * 1000},,\n" * 18_000
+    review = csv_record(["real", "o", 1, None, message, None, None])
+    (tmp_path / "reviews.csv").write_text(f"header\n{review}\nnext,o,2,,,,\n")
+    loaded = read(spark, tmp_path / "reviews.csv", "raw_reviews")
+    assert by_key(loaded, "review_id", "review_comment_message") == {"real": message, "next": None}
+
+
+def test_only_records_that_cross_splits_are_shuffled(spark, tmp_path):
+    records = [f's{number},1,"two\nlines",SP\nt{number},1,town,SP' for number in range(3000)]
+    (tmp_path / "sellers.csv").write_text("\n".join(["header", *records]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}), shuffles(spark) as written:
+        assert len(rows_of(read(spark, tmp_path / "sellers.csv", "raw_sellers"))) == 6000
+    assert sum(written) < 30
+
+
+def state_after(line, state):
+    """Walk a line by character: "open" if it ends inside quotes, "broken" or else "closed"."""
+    is_first_field = state == "open"
+    for character in line.removesuffix("\r"):
+        if state == "open":
+            state = "quote" if character == '"' else "open"
+        elif character == ",":
+            state, is_first_field = "start", False
+        elif character == '"' and state in ("start", "quote"):
+            state = "open"
+        elif is_first_field:
+            return "broken"
+        else:
+            state = "plain"
+    return "open" if state == "open" else "closed"
+
+
+def records_read_in_order(lines):
+    records, start = {}, 0
+    while start < len(lines):
+        stop, state = start + 1, state_after(lines[start], "start")
+        while state == "open" and stop < len(lines):
+            state = state_after(lines[stop], "open")
+            stop += state != "broken"
+        span = ["\n".join(lines[start:stop])] if state == "closed" else lines[start:stop]
+        records |= {number: text.removesuffix("\r") for number, text in enumerate(span, start + 1)}
+        start = stop
+    return {number: text for number, text in records.items() if text}
+
+
+@pytest.mark.parametrize("split_bytes, batch_lines", [("61", "10000"), ("1m", "3")])
+def test_any_text_gives_the_same_records_wherever_it_is_cut(
+    spark, tmp_path, split_bytes, batch_lines
+):
+    parts = ['"', '"', '""', ",", ",", "a", "\n", "\n", "\r\n", "b\n" * 9]
+    text = "".join(random.Random(4).choices(parts, k=2500))
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    cuts = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines,
+    }
+    with settings(spark, cuts):
+        records = by_key(split_records(spark, [str(tmp_path)]), "record_no", "record_text")
+    assert records == records_read_in_order(text.split("\n"))
 
 
 def test_a_delivery_folder_becomes_numbered_records_of_its_tables(spark, tmp_path):
