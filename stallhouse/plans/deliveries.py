@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stallhouse.operators.joins import not_matching
+from stallhouse.operators.joins import matching, not_matching
 from stallhouse.plans.raw_load import FILE_LOG, log_files
-from stallhouse.session import in_parallel
+from stallhouse.session import in_parallel, materialize
 from stallhouse.sources import landing
 from stallhouse.sources.schemas import RAW_TABLES
 from stallhouse.storage.audit import LoadError, Run, logged_run
@@ -32,16 +32,33 @@ def store_records(commit: Commit, run: Run, records: DataFrame) -> None:
     in_parallel(commit.spark, [append_rejected, *appends])
 
 
-def _of_new_files(records: DataFrame, stored: Snapshot) -> DataFrame:
-    if FILE_LOG not in stored:
+def _not_yet_loaded(records: DataFrame, stored: Snapshot) -> DataFrame:
+    """The records of the files that are not logged with just this content."""
+    if FILE_LOG not in stored or "content_hash" not in stored[FILE_LOG].columns:
         return records
-    return not_matching(records, stored[FILE_LOG], "batch_date", "source_file", "target_table")
+    sent = records.groupBy(*landing.FILE).agg(F.bit_xor(F.expr(landing.RECORD_HASH)))
+    logged = stored[FILE_LOG].groupBy(*landing.FILE).agg(F.bit_xor("content_hash"))
+    return not_matching(records, materialize(sent.intersect(logged)), *landing.FILE)
+
+
+def _require_new_files(records: DataFrame, stored: Snapshot) -> None:
+    if FILE_LOG in stored:
+        changed = matching(records, stored[FILE_LOG], *landing.FILE).select(*landing.FILE).first()
+        if changed:
+            message = f"{changed.source_file} of {changed.batch_date} was loaded with other content"
+            raise LoadError("changed_file", f"{message}; send the mended records in a new file")
 
 
 def load_with_rejects(warehouse: Warehouse, records: DataFrame) -> Run:
-    """Load the good records and quarantine the rest. Files that are loaded already are skipped."""
+    """Load the good records and quarantine the rest.
+
+    A file that is loaded already is skipped. If its content has changed since, the run fails:
+    appending it again would double the rows that were sound the first time.
+    """
     with logged_run(warehouse, "load_with_rejects") as run, warehouse.commit() as commit:
-        store_records(commit, run, _of_new_files(records, commit))
+        records = _not_yet_loaded(records, commit)
+        _require_new_files(records, commit)
+        store_records(commit, run, records)
     return run
 
 
@@ -73,7 +90,7 @@ def load_strictly(warehouse: Warehouse, records: DataFrame) -> list[Run]:
     A delivery with a missing file or a rejected record is logged as failed, and the next one goes
     ahead. It is tried again when the job is repeated, while loaded files are skipped.
     """
-    records = _of_new_files(records, warehouse.snapshot())
+    records = _not_yet_loaded(records, warehouse.snapshot())
     runs = []
     for delivery in _inspect(records):
         day = delivery.batch_date
@@ -81,5 +98,7 @@ def load_strictly(warehouse: Warehouse, records: DataFrame) -> list[Run]:
             runs.append(run)
             _require_sound(delivery)
             with warehouse.commit() as commit:
-                store_records(commit, run, landing.delivered_on(records, day))
+                delivered = landing.delivered_on(records, day)
+                _require_new_files(delivered, commit)
+                store_records(commit, run, delivered)
     return runs
