@@ -19,8 +19,15 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     """
     theirs = [f"_{column}" for column in key]
     seed = zlib.crc32(" ".join([how, *table.columns]).encode())
+
+    def hashed(names: Iterable[str], other: DataFrame) -> str:
+        # A hash depends on the type, so each side is widened to the one that both are compared in.
+        kinds = [other.schema[column].dataType.simpleString() for column in key]
+        widened = [f"coalesce({name}, CAST(NULL AS {kind}))" for name, kind in zip(names, kinds)]
+        return f"hash({seed}, {', '.join(widened)})"
+
     equal = [f"{ours} = {other}" for ours, other in zip(key, theirs)]
-    equal.append(f"hash({seed}, {', '.join(key)}) = hash({seed}, {', '.join(theirs)})")
+    equal.append(f"{hashed(key, table)} = {hashed(theirs, rows)}")
     renamed = table.withColumnsRenamed(dict(zip(key, theirs)))
     return rows.join(renamed, F.expr(" AND ".join(equal)), how).drop(*theirs)
 
