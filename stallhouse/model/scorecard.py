@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stallhouse.functions.numbers import MONEY_TOTAL, quotient
 from stallhouse.functions.text import first_match
 from stallhouse.model import rules, star
-from stallhouse.operators.constraints import repeated_keys
-from stallhouse.operators.joins import lookup, matching
+from stallhouse.operators.joins import lookup
 from stallhouse.operators.ranking import total_above
+from stallhouse.operators.reach import distinct_reach, heavy_links
+from stallhouse.session import materialize
 from stallhouse.sources.schemas import Tables
 
 _SELLER_COLUMNS = (
@@ -41,7 +42,6 @@ def _order_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
     ).agg(F.bool_or(F.expr(rules.VALID_ITEM)).alias("has_sale"))
     reviewed = reviews.groupBy("order_id").agg(
         F.count("*").alias("review_rows"),
-        F.count_distinct("review_id").alias("reviews"),
         F.count("review_score").alias("scored_rows"),
         F.count_if(F.expr(rules.SENTIMENTS["Negative"])).alias("negative_rows"),
         F.sum("review_score").alias("score_sum"),
@@ -58,43 +58,22 @@ def _order_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
             F.expr("sum(nvl2(delivery_days, weight, 0)) AS delivery_rows"),
             F.expr("sum(delay_days * weight) AS delay_sum"),
             F.expr("sum(nvl2(delay_days, weight, 0)) AS delay_rows"),
-            F.zeroifnull(F.sum("reviews")).alias("reviews"),
             *(F.sum(name).alias(name) for name in ("scored_rows", "negative_rows", "score_sum")),
         )
     )
 
 
-def _recounted_reviews(items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """How often a seller's sum over orders has `recounted` a review that covers several of them.
-
-    A shared review's anchor is the one of its orders that has the most such reviews. Only its
-    other orders are followed to their sellers, who are then asked whether they have the anchor
-    too. An order with very many sellers and very many reviews thus never multiplies the two.
-    """
-    pairs = reviews.select("review_id", "order_id").distinct()
-    shared = matching(pairs, repeated_keys(pairs, ["review_id"]), "review_id")
-    loads = shared.groupBy("order_id").agg(F.count("*").alias("load"))
-    anchors = (
-        lookup(shared, loads, "order_id")
-        .groupBy("review_id")
-        .agg(F.max(F.struct("load", "order_id")).getField("order_id").alias("anchor"))
-    )
-    other_orders = lookup(shared, anchors, "review_id").filter("order_id != anchor")
-    sold = matching(items.select("seller", "order_id"), loads, "order_id").distinct()
-    reached = (
-        lookup(other_orders, sold, "order_id", how="inner")
-        .groupBy("seller", "review_id", F.col("anchor").alias("order_id"))
-        .agg(F.count("*").alias("times"))
-    )
-    return (
-        lookup(reached, sold.withColumn("has_anchor", F.lit(True)), "seller", "order_id")
-        .groupBy("seller")
-        .agg(F.expr("sum(if(has_anchor, times, times - 1)) AS recounted"))
-    )
+def _review_counts(tables: Tables, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each seller's `count` of distinct reviews; one review may cover several of its orders."""
+    # Any estimate of an order's size will do, so the cheapest table gives it.
+    all_items = tables["fact_order_item" if "fact_order_item" in tables else "stg_order_items"]
+    heavy = heavy_links(all_items, reviews, "order_id")
+    sold, covered = items.select("seller", "order_id"), reviews.select("review_id", "order_id")
+    return distinct_reach(sold, covered, heavy)
 
 
 def _figures(totals: DataFrame) -> DataFrame:
-    review_count = "reviews - coalesce(recounted, 0)"
+    review_count = "coalesce(count, 0)"
     return totals.select(
         "seller",
         "order_count",
@@ -115,13 +94,6 @@ def _figures(totals: DataFrame) -> DataFrame:
     )
 
 
-def _with_revenue_rank(scorecard: DataFrame, revenues: DataFrame) -> DataFrame:
-    """Rank by revenue, descending and with gaps. Sellers without revenue share rank 1."""
-    ahead = total_above(revenues, "total_revenue", F.lit(1))
-    ranked = lookup(scorecard, ahead, "total_revenue")
-    return ranked.withColumn("revenue_rank", F.zeroifnull("total_above") + 1).drop("total_above")
-
-
 def _of_every_seller(tables: Tables, figures: DataFrame) -> DataFrame:
     """Each current seller's attributes, followed by its figures if it has any."""
     versions, foreign_key = tables["dim_seller"], star.seller_foreign_key(tables)
@@ -134,11 +106,8 @@ def _of_every_seller(tables: Tables, figures: DataFrame) -> DataFrame:
     return sellers.select(*_SELLER_COLUMNS, *names)
 
 
-def seller_scorecard(tables: Tables) -> DataFrame:
-    """One row per current seller. Figures that a seller has no items for are null, not 0.
-
-    Each group of figures is a branch of its own, which Spark drops for a report that needs none.
-    """
+def seller_figures(tables: Tables) -> DataFrame:
+    """The scorecard without its rank and segment."""
     as_seller = {star.seller_foreign_key(tables): "seller"}
     items = star.order_items(tables).withColumnsRenamed(as_seller)
     sales = star.sales(tables, "customer_key", "product_key").withColumnsRenamed(as_seller)
@@ -146,11 +115,21 @@ def seller_scorecard(tables: Tables) -> DataFrame:
     totals = (
         _order_totals(items, reviews)
         .join(_sales_totals(sales), "seller", "left")
-        .join(_recounted_reviews(items, reviews), "seller", "left")
+        .join(_review_counts(tables, items, reviews), "seller", "left")
     )
-    revenue = F.sum("price").alias("total_revenue")
-    revenues = items.filter(rules.VALID_ITEM).groupBy("seller").agg(revenue)
-    ranked = _with_revenue_rank(
-        _of_every_seller(tables, _figures(totals)), _of_every_seller(tables, revenues)
+    return _of_every_seller(tables, _figures(totals))
+
+
+def seller_scorecard(tables: Tables) -> DataFrame:
+    """One row per current seller. Figures that a seller has no items for are null, not 0.
+
+    The rank is by revenue, descending and with gaps, and sellers without revenue share rank 1. It
+    reads the figures several times, so those are computed at once, into a scratch table.
+    """
+    figures = materialize(seller_figures(tables))
+    ahead = total_above(figures, "total_revenue", F.lit(1))
+    return lookup(figures, ahead, "total_revenue").select(
+        *figures.columns,
+        (F.zeroifnull("total_above") + 1).alias("revenue_rank"),
+        first_match(rules.SCORECARD_SEGMENTS).alias("seller_scorecard_segment"),
     )
-    return ranked.withColumn("seller_scorecard_segment", first_match(rules.SCORECARD_SEGMENTS))

@@ -1,7 +1,9 @@
 """The general operators against brute force, and under skew."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +15,10 @@ from stallhouse.operators.components import connected_components
 from stallhouse.operators.geometric_median import geometric_medians
 from stallhouse.operators.joins import lookup, matching, not_matching
 from stallhouse.operators.ranking import top, total_above
+from stallhouse.operators.reach import distinct_reach, heavy_links
+from stallhouse.session import settings
 from tests.brute_force import components_of, least_total_distance, total_distance
-from tests.support import SMALL_PARTITIONS, by_key, final_plan, rows_of, settings, values_of
+from tests.support import SMALL_PARTITIONS, by_key, final_plan, rows_of, values_of
 
 
 @pytest.fixture
@@ -32,6 +36,25 @@ def test_null_keys_match_nothing(table):
     assert values_of(not_matching(rows, other, "k"), "k") == [None, 2]
 
 
+@pytest.mark.parametrize("kind", ["int", "decimal(10,2)", "double"])
+def test_keys_of_different_types_match_as_in_a_plain_join(spark, kind):
+    rows, other = spark.range(3).selectExpr(f"CAST(id AS {kind}) AS id"), spark.range(1, 9)
+    assert matching(rows, other, "id").count() == matching(other, rows, "id").count() == 2
+
+
+@pytest.mark.parametrize("light_rows", [0, 4, 1000])
+def test_distinct_reach_is_exact_wherever_heavy_links_begin(table, light_rows):
+    draw = random.Random(3)
+    members, things = (
+        [(draw.randrange(40), int(draw.expovariate(0.08))) for _ in range(150)] + [(1, None)]
+        for _ in range(2)
+    )
+    sides = table("member link", members), table("thing link", things)
+    reached = distinct_reach(*sides, heavy_links(*sides, "link", light_rows))
+    pairs = {(m, t) for m, a in members for t, b in things if a == b and a is not None}
+    assert by_key(reached, "member", "count") == Counter(member for member, _ in pairs)
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, hot_key):
     key = f"if(id % 3 = 0, {hot_key}, id) AS k"
@@ -127,8 +150,12 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, table):
     edges += [(2000, node) for node in range(2001, 3000)]
     edges += [(draw.randrange(4000, 5000), draw.randrange(4000, 5000)) for _ in range(500)]
     odd = [(7000, 7000), (7001, None), *edges[:50]]
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_tables = set(scratch.rglob("_SUCCESS"))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
-        labels = by_key(connected_components(table("a b", edges + odd)), "node", "component")
+        components = connected_components(table("a b", edges + odd), block_edges=40)
+    assert len(set(scratch.rglob("_SUCCESS")) - earlier_tables) == 1
+    labels = by_key(components, "node", "component")
     found = {frozenset(n for n in labels if labels[n] == label) for label in set(labels.values())}
     assert found == components_of([(a, b) for a, b in edges if a != b])
     assert all(labels[label] == label for label in labels.values())

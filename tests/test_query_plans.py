@@ -6,8 +6,10 @@ import pytest
 
 from stallhouse.index import REPORTS
 from stallhouse.model.catalog import DEFINITIONS, Model, open_model
+from stallhouse.model.scorecard import seller_figures
+from stallhouse.session import settings
 from stallhouse.sources.queries import csv_read_reviews
-from tests.support import SMALL_PARTITIONS, final_plan, model_of, planned, rows_of, settings
+from tests.support import SMALL_PARTITIONS, final_plan, model_of, planned, rows_of, shuffles
 
 NO_SIZE_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -16,6 +18,7 @@ def test_no_table_needs_python_a_cross_join_or_a_broadcast_that_grows(spark, odd
     with settings(spark, NO_SIZE_IS_SMALL):
         tables = open_model(spark, odd_sources)
         plans = {name: planned(tables[name]) for name in DEFINITIONS}
+        plans["seller_figures"] = planned(seller_figures(tables))
     for name, plan in plans.items():
         assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", plan), name
         # The rank's bucket offsets, whose number is fixed, are the one exception.
@@ -29,13 +32,18 @@ def test_tables_that_keep_every_row_are_not_shuffled(spark, odd_sources, name):
 
 
 def test_marts_never_read_review_text(spark, odd_sources):
-    for name in ("mart_seller_scorecard", "satisfaction_overview"):
-        plan = planned(REPORTS[name](spark, odd_sources))
-        assert "review_comment" not in plan
+    assert "review_comment" not in planned(seller_figures(open_model(spark, odd_sources)))
+    assert "review_comment" not in planned(REPORTS["satisfaction_overview"](spark, odd_sources))
+
+
+def test_the_stored_scorecard_takes_few_shuffles_in_all_its_steps(spark, odd_warehouse):
+    with settings(spark, NO_SIZE_IS_SMALL), shuffles(spark) as written:
+        Model(odd_warehouse.snapshot()).derive("mart_seller_scorecard").collect()
+    assert 0 < len(written) <= 25
 
 
 def test_the_stored_scorecard_joins_no_customers_or_products(odd_warehouse):
-    files = Model(odd_warehouse.snapshot()).derive("mart_seller_scorecard").inputFiles()
+    files = seller_figures(Model(odd_warehouse.snapshot())).inputFiles()
     tables = {re.search(r"/((?:dim|fact|stg|raw)_\w+)", path).group(1) for path in files}
     assert tables == {"dim_seller", "fact_order_item", "fact_review"}
 
@@ -64,9 +72,11 @@ def generated(spark, size, **columns):
     return Model(tables)
 
 
-def test_an_order_with_every_seller_and_every_review_does_not_pair_them(spark):
-    """Pairing the two would make ten billion rows."""
-    size, orders = 100_000, "explode(array('hot', STRING(id))) AS order_id"
+@pytest.mark.parametrize("hot_orders", [1, 2, 10])
+def test_orders_with_every_seller_and_every_review_do_not_pair_them(spark, hot_orders):
+    """Pairing the two would make ten billion rows for each order."""
+    hot = ", ".join(f"'hot {number}'" for number in range(hot_orders))
+    size, orders = 100_000, f"explode(array({hot}, STRING(id))) AS order_id"
     tables = generated(
         spark,
         size,
