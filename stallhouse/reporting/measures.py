@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from stallhouse.functions.numbers import fraction, total, unrounded_mean
 from stallhouse.sources.schemas import Tables
 
+# Holds every total exactly, and a rate to twelve places.
+_FIGURE = "decimal(38,12)"
+
 
 def _sales() -> dict[str, Column]:
     return {
@@ -105,6 +108,6 @@ class View:
             F.lit(self.page).alias("page"),
             F.get(F.lit(["total", *self.by]), depth).alias("level"),
             F.to_json(F.slice(values.cast("array<string>"), 1, depth)).alias("member"),
-            *(F.expr(f"DOUBLE({name}) AS {name}") for name in measures),
+            *(F.col(name).cast(_FIGURE) for name in measures),
         )
         return figures.unpivot(["page", "level", "member"], measures, "measure", "value")

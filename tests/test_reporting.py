@@ -1,6 +1,7 @@
 """Slicers, drills, previews and the order of rows."""
 
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -10,7 +11,7 @@ from stallhouse.reporting.dashboard import SAVED_VIEWS, dashboard_slicers
 from stallhouse.reporting.measures import View
 from stallhouse.reporting.olap import olap_geography_drilldown
 from stallhouse.reporting.reports import order_item_detail, payment_detail
-from tests.support import assert_as_stated, by_key, rows_of, stated
+from tests.support import assert_as_stated, by_key, model_of, rows_of, stated
 
 
 def test_slicers_combine_and_can_pick_the_null_group(odd_warehouse, odd_sources):
@@ -38,10 +39,16 @@ def test_saved_views_agree_with_the_cards_and_charts(spark, odd_sources):
         ("delivered orders over time", "late_orders"),
         ("seller segments by region", "avg_seller_review_score"),
     ]:
-        assert cells[view, measure] == pytest.approx(cards[measure])
+        assert float(cells[view, measure]) == pytest.approx(cards[measure])
     revenue = by_key(stated("sales_by_region", odd_sources), "customer_region", "total_revenue")
     for region, amount in revenue.items():
-        assert cells["sales by geography", region, "total_revenue"] == float(amount)
+        assert cells["sales by geography", region, "total_revenue"] == amount
+
+
+def test_very_large_totals_keep_their_cents(spark):
+    price = Decimal("9999999999999999.99")
+    tables = model_of(spark, raw_order_items=[("o", 1, "p", "s", None, price, 1)])
+    assert by_key(View("sales").cells(tables), "measure", "value")["total_revenue"] == price
 
 
 def test_an_empty_slice_has_no_rows(spark, odd_warehouse):
