@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import lookup, union_all
-from stallhouse.session import materialize
+from stallhouse.session import Iterates, materialize, scratch_folder
 
 RELATIVE_TOLERANCE = 9e-4
 ABSOLUTE_TOLERANCE = 5e-7
@@ -111,33 +111,37 @@ def _cells(points: DataFrame, guesses: DataFrame) -> DataFrame:
     )
 
 
+def _measured(points: DataFrame, solved: DataFrame) -> DataFrame:
+    distance = F.expr("sum(hypot(x - median_x, y - median_y)) AS total_distance")
+    groups = lookup(points, solved, "key", how="inner").groupBy(*solved.columns)
+    return groups.agg(F.count("*").alias("point_count"), distance)
+
+
 def geometric_medians(points: DataFrame) -> DataFrame:
     """The point with the least sum of distances to each group of `key`, `x`, `y` rows.
 
     Returns `key`, `point_count`, `median_x`, `median_y` and `total_distance`, which exceeds the
     least possible sum by no more than the two tolerances together. No column may be null.
     """
-    points = materialize(points.selectExpr("key", "DOUBLE(x) AS x", "DOUBLE(y) AS y"))
-    schema = f"key {points.dtypes[0][1]}, median_x double, median_y double, bound double"
-    middle = "percentile_approx(x, 0.5, 100) AS x, percentile_approx(y, 0.5, 100) AS y"
-    guesses = materialize(points.groupBy("key").agg(F.expr(f"array(struct({middle})) AS centres")))
-    is_proven = f"total_distance <= bound * {1 + RELATIVE_TOLERANCE} + {ABSOLUTE_TOLERANCE}"
-    results = []
-    for _ in range(_MAX_GRIDS):
-        solved = materialize(_cells(points, guesses).mapInArrow(_solve, schema))
-        measured = materialize(
-            lookup(points, solved, "key", how="inner")
-            .groupBy(*solved.columns)
-            .agg(
-                F.count("*").alias("point_count"),
-                F.expr("sum(hypot(x - median_x, y - median_y)) AS total_distance"),
-            )
+    spark = points.sparkSession
+    with scratch_folder(spark) as scratch, Iterates(spark) as steps:
+        points = materialize(points.selectExpr("key", "DOUBLE(x) AS x", "DOUBLE(y) AS y"), scratch)
+        schema = f"key {points.dtypes[0][1]}, median_x double, median_y double, bound double"
+        middle = "percentile_approx(x, 0.5, 100) AS x, percentile_approx(y, 0.5, 100) AS y"
+        guesses = steps.advance(
+            points.groupBy("key").agg(F.expr(f"array(struct({middle})) centres"))
         )
-        results.append(measured.filter(is_proven))
-        unproven = measured.filter(f"NOT ({is_proven})")
-        if unproven.isEmpty():
-            columns = ("key", "point_count", "median_x", "median_y", "total_distance")
-            return union_all(results).select(*columns)
-        centres = "array_append(centres, struct(median_x AS x, median_y AS y)) AS centres"
-        guesses = materialize(guesses.join(unproven, "key").selectExpr("key", centres))
+        is_proven = f"total_distance <= bound * {1 + RELATIVE_TOLERANCE} + {ABSOLUTE_TOLERANCE}"
+        columns = ("key", "point_count", "median_x", "median_y", "total_distance")
+        results = []
+        for _ in range(_MAX_GRIDS):
+            with scratch_folder(spark) as one_pass:
+                solved = materialize(_cells(points, guesses).mapInArrow(_solve, schema), one_pass)
+                measured = steps.advance(_measured(points, solved).join(guesses, "key"))
+            results.append(materialize(measured.filter(is_proven).select(*columns)))
+            unproven = measured.filter(f"NOT ({is_proven})")
+            if unproven.isEmpty():
+                return union_all(results)
+            centres = "array_append(centres, struct(median_x AS x, median_y AS y)) AS centres"
+            guesses = unproven.selectExpr("key", centres)
     raise ArithmeticError(f"Some geometric medians are still unproven with {_MAX_GRIDS} grids")
