@@ -18,7 +18,6 @@ CUTOFF = date(2018, 7, 1)
 
 # The ridge penalty weighs as much as this many orders, so it only matters when there are few.
 _PENALTY_ORDERS = 2
-_LONGEST_ESTIMATE_DAYS = 365
 
 
 def _predict(orders: DataFrame, label: str, family: str) -> DataFrame:
@@ -53,5 +52,5 @@ def delivery_days_estimate(spark: SparkSession, folder: str, cutoff: date = CUTO
     """
     orders = order_features(open_model(spark, folder), cutoff)
     scored = _predict(orders, "if(delivery_days >= 0, log1p(delivery_days), NULL)", "gaussian")
-    days = f"round(least(greatest(expm1(prediction), 0), {_LONGEST_ESTIMATE_DAYS}), 4)"
+    days = "round(greatest(expm1(prediction), 0), 4)"
     return scored.selectExpr("order_id", f"{days} AS predicted_days", "delivery_days")

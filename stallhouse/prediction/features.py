@@ -25,32 +25,34 @@ TYPICAL_DISTANCE_KM = 700
 _PRIOR_ORDERS = 1
 
 _FEATURES = {
-    "handling": "handling",
     "log_handling": "ln(handling)",
+    "log_slowest_handling": "ln(slowest_handling)",
+    "squared_log_handling": "pow(ln(handling), 2)",
     "log_promised": "ln(promised)",
-    "handling_share": "handling / promised",
+    "log_handling_share": "log1p(handling / promised)",
     "handling_by_promised": "ln(handling) * ln(promised)",
     "root_distance": "sqrt(distance)",
-    "km_per_promised_day": "least(distance / promised, 150)",
-    "same_state": "(customer_state = seller_state) IS TRUE",
+    "root_longest_distance": "sqrt(longest_distance)",
+    "log_km_per_promised_day": "log1p(distance / promised)",
+    "same_state_share": "coalesce(same_state_share, 0)",
     "log_items": "log1p(coalesce(items, 0))",
-    "several_sellers": "has_several_sellers IS TRUE",
+    "log_sellers": "log1p(coalesce(sellers, 0))",
     "log_freight": "log1p(greatest(freight, 0))",
     "no_promise": "promised_days IS NULL",
     **{f"month_{month}": f"month(purchase_date) = {month}" for month in range(2, 13)},
 }
 
 
-def _with_seller_record(orders: DataFrame) -> DataFrame:
-    """Add `handling`: one more than the days that the order's seller usually takes to ship.
+def _with_seller_record(parcels: DataFrame) -> DataFrame:
+    """Add `handling`: one more than the days that the parcel's seller usually takes to ship.
 
-    A learning order is left out of its own seller's record, as every scored order is.
+    A learning order is left out of its own sellers' records, as every scored order is.
     """
-    orders = orders.withColumn(
+    parcels = parcels.withColumn(
         "own", F.expr("if(is_learning AND handling_days >= 0, log1p(handling_days), NULL)")
     )
     records = (
-        orders.filter("own IS NOT NULL")
+        parcels.filter("own IS NOT NULL")
         .groupBy("seller_id")
         .agg(F.sum("own").alias("record_sum"), F.count("*").alias("record_orders"))
     )
@@ -59,21 +61,37 @@ def _with_seller_record(orders: DataFrame) -> DataFrame:
     prior = f"{_PRIOR_ORDERS} * log1p({TYPICAL_HANDLING_DAYS})"
     usual = f"exp(({others} + {prior}) / ({count} + {_PRIOR_ORDERS}))"
     handling = F.expr(f"nvl2(record_orders, {usual}, 1 + {TYPICAL_HANDLING_DAYS})")
-    return lookup(orders, records, "seller_id").withColumn("handling", handling)
+    return lookup(parcels, records, "seller_id").withColumn("handling", handling)
+
+
+def _baskets(tables: Tables, orders: DataFrame) -> DataFrame:
+    """Per order, the mean and the worst over its parcels: one parcel for each of its sellers."""
+    parcels = tables["accepted_items"].groupBy("order_id", "seller_id").agg(
+        F.count("*").alias("items"), F.max("freight_value").alias("freight")
+    )
+    parcels = _with_seller_record(lookup(parcels, orders, "order_id", how="inner"))
+    for party in ("seller", "customer"):
+        parcels = lookup(parcels, tables[f"accepted_{party}s"], f"{party}_id")
+        parcels = with_point(parcels, tables["stg_geolocation"], party)
+    distance = distance_km("seller_point", "customer_point")
+    return parcels.groupBy("order_id").agg(
+        F.sum("items").alias("items"),
+        F.count("seller_id").alias("sellers"),
+        F.max("freight").alias("freight"),
+        F.exp(F.avg(F.ln("handling"))).alias("handling"),
+        F.max("handling").alias("slowest_handling"),
+        F.avg(distance).alias("distance"),
+        F.max(distance).alias("longest_distance"),
+        F.expr("avg(INT(customer_state = seller_state)) AS same_state_share"),
+    )
 
 
 def order_features(tables: Tables, cutoff: date) -> DataFrame:
     """The orders to learn from (`is_learning`) and to score, with features and outcomes.
 
-    An order's seller is that of its first item, and its highest freight stands in for its bulk.
-    Orders that were still open at the cutoff are in neither set.
+    All of an order's sellers count, and its highest freight stands in for its bulk. Logarithms, not
+    caps, tame outliers. Orders that were still open at the cutoff are in neither set.
     """
-    baskets = tables["accepted_items"].groupBy("order_id").agg(
-        F.min_by("seller_id", "order_item_id").alias("seller_id"),
-        F.count("*").alias("items"),
-        F.expr("min(seller_id) != max(seller_id) AS has_several_sellers"),
-        F.max("freight_value").alias("freight"),
-    )
     before = f"< DATE '{cutoff.isoformat()}'"
     purchase = "order_purchase_timestamp"
     orders = (
@@ -87,15 +105,14 @@ def order_features(tables: Tables, cutoff: date) -> DataFrame:
             }
         )
         .filter(f"NOT is_learning OR (is_learning AND order_delivered_customer_date_only {before})")
-        .join(baskets, "order_id", "left")
     )
-    orders = _with_seller_record(orders)
-    for party in ("seller", "customer"):
-        orders = lookup(orders, tables[f"accepted_{party}s"], f"{party}_id")
-        orders = with_point(orders, tables["stg_geolocation"], party)
-    promised = f"DOUBLE(least(greatest(coalesce(promised_days, {TYPICAL_PROMISED_DAYS}), 1), 365))"
-    distance = F.coalesce(distance_km("seller_point", "customer_point"), F.lit(TYPICAL_DISTANCE_KM))
-    return orders.withColumns({"promised": F.expr(promised), "distance": distance}).selectExpr(
+    typical = {
+        **dict.fromkeys(["handling", "slowest_handling"], 1 + TYPICAL_HANDLING_DAYS),
+        **dict.fromkeys(["distance", "longest_distance"], TYPICAL_DISTANCE_KM),
+    }
+    orders = orders.join(_baskets(tables, orders), "order_id", "left").fillna(typical)
+    promised = f"DOUBLE(greatest(coalesce(promised_days, {TYPICAL_PROMISED_DAYS}), 1))"
+    return orders.withColumn("promised", F.expr(promised)).selectExpr(
         "order_id",
         "is_learning",
         "delivery_days",

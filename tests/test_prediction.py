@@ -9,10 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from stallhouse.prediction.delivery import delivery_days_estimate, late_delivery_risk
+from stallhouse.prediction.features import order_features
 from stallhouse.prediction.sellers import seller_clusters
 from stallhouse.prediction.sentiment import review_comment_sentiment
 from tests.brute_force import area_under_curve
-from tests.support import by_key, data_folder, rows_of, sql_result, stated, values_of, write_sources
+from tests.support import (
+    by_key,
+    data_folder,
+    model_of,
+    rows_of,
+    sql_result,
+    stated,
+    values_of,
+    write_sources,
+)
 
 CUTOFF = datetime(2018, 7, 1)
 SIZES = ["sf0.01", "sf0.1"]
@@ -86,6 +96,32 @@ def test_every_later_order_is_scored_whatever_it_lacks(spark, odd_sources):
     assert all(0 <= estimate <= 365 for estimate in days.values())
 
 
+def test_every_seller_of_an_order_counts_and_no_feature_is_capped(spark):
+    def learned(seller, shipped):
+        return (seller, None, None, "2018-01-01", None, shipped, "2018-03-01")
+
+    def scored(order, promised="2018-09-01"):
+        return (order, None, None, "2018-08-01", None, None, None, promised)
+
+    baskets = {"quick": "q", "slow": "s", "alone": "q", "both": "qs", "swapped": "sq"}
+    tables = model_of(
+        spark,
+        raw_orders=[
+            *(learned("quick", "2018-01-02"), learned("slow", "2018-02-20")),
+            *(scored("alone"), scored("both"), scored("swapped")),
+            *(scored("far", "2020-01-01"), scored("further", "2030-01-01")),
+        ],
+        raw_order_items=[
+            (o, n, "p", seller) for o in baskets for n, seller in enumerate(baskets[o])
+        ],
+    )
+    rows = {row.order_id: row for row in order_features(tables, CUTOFF.date()).collect()}
+    assert rows["both"][1:] == rows["swapped"][1:]
+    assert rows["both"].log_slowest_handling > rows["both"].log_handling
+    assert rows["both"].log_handling > rows["alone"].log_handling
+    assert rows["further"].log_promised > rows["far"].log_promised
+
+
 def test_equal_messages_get_equal_predictions_and_conflicting_ids_none(spark, tmp_path):
     # The comments are made up for the test.
     scored = [("great, thanks", 5), ("awful, broken", 1), ("so so", 3)] * 5
