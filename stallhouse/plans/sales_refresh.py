@@ -1,9 +1,10 @@
 """Bring the stored sales mart up to date with deliveries, month by affected month.
 
 Distinct counts cannot be patched, so a month that a delivery touches is aggregated again from the
-merged raw rows. The files of all other months stay as they are.
+merged raw rows. Rows of other months are scanned past, and their files in the mart stay.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from stallhouse.model import marts, star
 from stallhouse.model.catalog import Model
-from stallhouse.operators.joins import lookup, matching, needed_by, union_all
+from stallhouse.operators.joins import lookup, matching, union_all
 from stallhouse.plans.upserts import merge_raw
 from stallhouse.session import in_parallel, materialize, scratch_folder
 from stallhouse.sources.schemas import Tables
 from stallhouse.storage.audit import logged_run
+from stallhouse.storage.files import TemporaryFolder
 from stallhouse.storage.warehouse import Commit, Snapshot, Warehouse
 
 SALES_MART = "mart_sales_performance"
@@ -23,7 +25,8 @@ UNDATED = 0
 
 _MERGED = ("raw_orders", "raw_order_items", "raw_customers", "raw_products", "raw_sellers")
 _INPUTS = (*_MERGED, "raw_category_translation", "product_updates", "seller_updates")
-_MARKER = "refresh_sales_mart"
+_MARKER = "refresh_sales_months"
+_UNDATED_ORDERS = "sales_without_date"
 
 
 def _month_key(year: str, month: str) -> Column:
@@ -34,35 +37,45 @@ def _month_of(date: str) -> Column:
     return _month_key(f"year({date})", f"month({date})").alias("month_key")
 
 
-def _from_raw(stored: Snapshot) -> Model:
+def _from_raw(stored: Snapshot, **narrowed: DataFrame) -> Model:
     """The model over the raw layer, as the stored star schema may lag behind it.
 
     Where update feeds have been merged, products and sellers count in their current version, as
-    they would after a build.
+    they would after a build. That version follows from all sales, not only the `narrowed` ones.
     """
-    model = Model({name: stored[name] for name in _INPUTS if name in stored})
+    tables = {name: stored[name] for name in _INPUTS if name in stored}
+    whole, model = Model(tables), Model(tables | narrowed)
     if "product_updates" in stored:
-        model.reuse("accepted_products", model["product_history"].filter("is_current"))
+        model.reuse("accepted_products", whole["product_history"].filter("is_current"))
     if "seller_updates" in stored:
-        model.reuse("accepted_sellers", model["seller_region_history"].filter("is_current"))
+        model.reuse("accepted_sellers", whole["seller_region_history"].filter("is_current"))
     return model
 
 
+def _store_months(commit: Commit, tables: Tables, months: Sequence[int] | None = None) -> None:
+    """Store all months of the mart or the given ones, and the orders behind its undated rows."""
+    sales = star.sales(tables, *marts.SALES_ROLES)
+    if months is not None:
+        sales = sales.filter(_month_of("purchase_date").isin(months))
+    rows, partition = marts.summarize_sales(sales), _month_key("year", "month")
+    writes = [partial(commit.replace_partitions, SALES_MART, rows, partition, months)]
+    if months is None or UNDATED in months:
+        dated = tables["order_headers"].filter("purchase_date IS NOT NULL")
+        undated = tables["raw_order_items"].select("order_id").subtract(dated.select("order_id"))
+        writes.append(partial(commit.replace, _UNDATED_ORDERS, undated))
+    in_parallel(commit.spark, writes)
+
+
 def _store_by_month(commit: Commit) -> None:
     """Store the whole mart as of before this commit, unless the last refresh left it current."""
     if commit.base.markers.get(_MARKER) != commit.base.versions([*_INPUTS, SALES_MART]):
-        mart = _from_raw(commit.base)[SALES_MART]
-        commit.replace_partitions(SALES_MART, mart, _month_key("year", "month"))
-
+        _store_months(commit, _from_raw(commit.base))
 
-def affected_months(before: Tables, merged: Tables) -> list[int]:
-    """The months, as yyyyMM, whose sales the `merged` rows can change; at most one per month.
 
-    These are the months of delivered orders, and the months until now of every order that was
-    delivered or whose items, customer, products or sellers were. A missing order is `UNDATED`.
-    """
+def _touched_orders(before: Tables, merged: Tables) -> DataFrame:
+    """The ids of the orders that were delivered, or whose items, customer or their members were."""
     items = before["raw_order_items"]
-    touched = union_all(
+    return union_all(
         rows.select("order_id")
         for rows in (
             merged["raw_orders"],
@@ -71,14 +84,45 @@ def affected_months(before: Tables, merged: Tables) -> list[int]:
             matching(items, merged["raw_products"], "product_id"),
             matching(items, merged["raw_sellers"], "seller_id"),
         )
-    )
-    with scratch_folder(items.sparkSession) as scratch:
-        touched = materialize(touched, scratch)
-        their_rows = Model({"raw_orders": needed_by(before["raw_orders"], touched, "order_id")})
-        dated = lookup(touched, their_rows["order_headers"], "order_id")
-        until_now = dated.select(_month_of("purchase_date"))
-        from_now = merged["raw_orders"].select(_month_of("order_purchase_timestamp"))
-        return sorted(row.month_key for row in until_now.union(from_now).distinct().collect())
+    ).distinct()
+
+
+def _affected_months(before: Tables, merged: Tables, touched: DataFrame) -> list[int]:
+    """The months, as yyyyMM, that the touched orders were in or are in now; at most one each.
+
+    A missing order is `UNDATED`.
+    """
+    their_rows = Model({"raw_orders": matching(before["raw_orders"], touched, "order_id")})
+    dated = lookup(touched, their_rows["order_headers"], "order_id")
+    until_now = dated.select(_month_of("purchase_date"))
+    from_now = merged["raw_orders"].select(_month_of("order_purchase_timestamp"))
+    return sorted(row.month_key for row in until_now.union(from_now).distinct().collect())
+
+
+def _rows_of_months(
+    stored: Snapshot, months: Sequence[int], touched: DataFrame, scratch: TemporaryFolder
+) -> Model:
+    """The model over just the orders that may lie in these months, their items and their members.
+
+    Whole keys are kept or left out, so repeats and conflicts are judged as in the full tables.
+    """
+    in_months = stored["raw_orders"].filter(_month_of("order_purchase_timestamp").isin(months))
+    undated = [stored[_UNDATED_ORDERS], touched] if UNDATED in months else []
+    ids = union_all(rows.select("order_id") for rows in (in_months, *undated))
+    ids = materialize(ids.distinct(), scratch)
+
+    def of_orders(table: str) -> DataFrame:
+        return materialize(matching(stored[table], ids, "order_id"), scratch)
+
+    def members(member: str, rows: DataFrame) -> tuple[str, DataFrame]:
+        keys = materialize(rows.select(f"{member}_id").distinct(), scratch)
+        return f"raw_{member}s", matching(stored[f"raw_{member}s"], keys, f"{member}_id")
+
+    narrowings = [partial(of_orders, table) for table in ("raw_orders", "raw_order_items")]
+    orders, items = in_parallel(stored.spark, narrowings)
+    needs = {"customer": orders, "product": items, "seller": items}
+    narrowed = dict(in_parallel(stored.spark, [partial(members, *need) for need in needs.items()]))
+    return _from_raw(stored, raw_orders=orders, raw_order_items=items, **narrowed)
 
 
 def refresh_sales_mart(warehouse: Warehouse, records: DataFrame) -> list[int]:
@@ -86,15 +130,16 @@ def refresh_sales_mart(warehouse: Warehouse, records: DataFrame) -> list[int]:
 
     The merge and the new months are published together, so a stopped refresh is simply run again.
     """
-    with logged_run(warehouse, "refresh_sales_mart"), warehouse.commit() as commit:
-
-        def merge_deliveries() -> list[int]:
-            return affected_months(_from_raw(commit.base), merge_raw(commit, records, _MERGED))
-
-        months, _ = in_parallel(commit.spark, [merge_deliveries, partial(_store_by_month, commit)])
+    with (
+        logged_run(warehouse, "refresh_sales_mart"),
+        warehouse.commit() as commit,
+        scratch_folder(warehouse.spark) as scratch,
+    ):
+        first = [partial(merge_raw, commit, records, _MERGED), partial(_store_by_month, commit)]
+        merged, _ = in_parallel(commit.spark, first)
+        touched = materialize(_touched_orders(commit.base, merged), scratch)
+        months = _affected_months(commit.base, merged, touched)
         if months:
-            sales = star.sales(_from_raw(commit), *marts.SALES_ROLES)
-            rows = marts.summarize_sales(sales.filter(_month_of("purchase_date").isin(months)))
-            commit.replace_partitions(SALES_MART, rows, _month_key("year", "month"), only=months)
+            _store_months(commit, _rows_of_months(commit, months, touched, scratch), months)
         commit.markers[_MARKER] = commit.versions([*_INPUTS, SALES_MART])
     return months

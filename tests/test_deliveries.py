@@ -12,12 +12,14 @@ from stallhouse.plans import deliveries, upserts
 from stallhouse.plans.sales_refresh import SALES_MART, UNDATED, refresh_sales_mart
 from stallhouse.plans.surrogate_keys import CUSTOMER_KEYS, assign_customer_keys
 from stallhouse.sources.schemas import RAW_TABLES
+from stallhouse.storage.audit import LoadError, run_log
 from tests.support import (
     by_key,
     delivery,
     frame,
     load_raw,
     rows_of,
+    shuffles,
     stopped_while_writing,
     values_of,
 )
@@ -45,6 +47,15 @@ def test_a_delivery_that_is_loaded_twice_counts_once(warehouse, records):
     ]
 
 
+def test_a_loaded_file_that_comes_again_mended_fails_clearly(warehouse, records):
+    deliveries.load_with_rejects(warehouse, records(8, raw_sellers=["s,1,,", "t,x,,"]))
+    with pytest.raises(LoadError, match="raw_sellers.csv .* other content"):
+        deliveries.load_with_rejects(warehouse, records(8, raw_sellers=["s,1,,", "t,2,,"]))
+    assert values_of(run_log(warehouse), "failure_kind") == [None, "changed_file"]
+    deliveries.load_with_rejects(warehouse, records(9, raw_sellers=["t,2,,"]))
+    assert values_of(warehouse.table("raw_sellers"), "seller_id") == ["s", "t"]
+
+
 def test_a_strict_load_takes_whole_deliveries_only_and_retries_the_others(warehouse, records):
     def outcomes(*sent):
         runs = deliveries.load_strictly(warehouse, sent[0].union(sent[1]).union(sent[2]))
@@ -119,6 +130,21 @@ def test_a_sales_refresh_rewrites_only_the_affected_months(warehouse, tmp_path,
     assert refresh_sales_mart(warehouse, sent) == []
 
 
+@pytest.mark.parametrize("order", ["o0", "never seen"])
+def test_a_sales_refresh_shuffles_only_the_items_of_its_month(
+    spark, warehouse, tmp_path, records, order
+):
+    orders = [(f"o{n}", f"c{n}", None, f"{1950 + n}-01-01") for n in range(100)]
+    items = [(order_id, n, "p", "s", None, 5, 1) for order_id, *_ in orders for n in range(20)]
+    load_raw(warehouse, tmp_path / "sources", raw_orders=orders, raw_order_items=items)
+    sent = records(8, raw_order_items=[f"{order},99,p,s,,5,1"])
+    refresh_sales_mart(warehouse, sent.limit(0))
+    with shuffles(spark) as written:
+        assert len(refresh_sales_mart(warehouse, sent)) == 1
+    assert 0 < max(written) <= 21
+    assert sum(values_of(warehouse.table(SALES_MART), "order_item_count")) == len(items) + 1
+
+
 def test_each_load_hands_out_higher_keys_and_changes_none(warehouse, tmp_path, records):
     def keys_after(sent):
         assign_customer_keys(warehouse, sent)
