@@ -17,6 +17,7 @@ def start_increments(
     stream: DataFrame,
     apply: Callable[[Commit, Run, DataFrame], None],
     every: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that runs `every` so often, such as "5 minutes", or until it has caught up.
 
@@ -38,6 +39,7 @@ def start_increments(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_once)
+        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
         .start()

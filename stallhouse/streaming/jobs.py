@@ -1,19 +1,20 @@
 """The streaming jobs. Each ends up where its batch counterpart does, in any order of arrival.
 
-None sets a watermark, because no row may be dropped for being late. Except for the alerts' join,
-what they must remember is kept in warehouse tables, to which an increment only adds its own rows.
+None sets a watermark, because no row may be dropped for being late. Daily sales and alerts keep
+what they must remember in Spark's keyed state store; the others find it in their own tables.
 """
 
+import json
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.model import rules, staging
 from stallhouse.model.catalog import Model
 from stallhouse.operators.joins import lookup, matching, needed_by
-from stallhouse.operators.keys import has_key, unambiguous_rows
+from stallhouse.operators.keys import has_key
 from stallhouse.plans import history, upserts
 from stallhouse.plans.deliveries import store_records
 from stallhouse.session import cached, in_parallel, materialize, scratch_folder
@@ -25,12 +26,14 @@ DAILY_SALES = "mart_daily_sales"
 DELIVERY_STATUS = "mart_daily_delivery_status"
 ALERTS = "mart_late_negative_reviews"
 
-_SEEN_ITEMS = "daily_sales_items"
 _ORDER_DATES = "daily_sales_order_dates"
 _CATEGORIES = "daily_sales_categories"
 _ITEM_KEY = rules.NATURAL_KEYS["stg_order_items"]
 
-ALERT_SALTS = 4
+# For the "order" and the "review" side of the alerts: into how many parts each hot order is split.
+Splits = dict[str, dict[str, int]]
+HOT_ORDER_ROWS = 10_000
+_ALERT_SPLITS = "alert_splits"
 
 
 def ingest_records(
@@ -51,38 +54,46 @@ def _signed(added: DataFrame, removed: DataFrame | None) -> DataFrame:
     return rows if removed is None else rows.unionByName(removed.withColumn("sign", F.lit(-1)))
 
 
-def _count_sales(
-    commit: Commit, signed_items: DataFrame, dates: DataFrame, categories: DataFrame
-) -> None:
-    sales = staging.clean_order_items(signed_items).filter(rules.VALID_ITEM)
-    by = ["purchase_date", "product_category_name_english"]
-    amounts = lookup(lookup(sales, dates, "order_id"), categories, "product_id").selectExpr(
-        *by,
-        "BIGINT(sign) AS order_item_count",
-        "if(sign > 0, price, -price) AS total_revenue",
-        "if(sign > 0, freight_value, -freight_value) AS total_freight_value",
+def item_changes(items: DataFrame) -> DataFrame:
+    """A stream of items with a `sign`: 1 when one first arrives, -1 when it is first contradicted.
+
+    Spark's state store keeps each key's distinct rows, so an increment touches only its own keys.
+    Each distinct row is stamped with the increment that brought it. A key's first row is withdrawn
+    when it came earlier and all the others came now, which the sum of their stamps tells.
+    """
+    details = [name for name in items.columns if name not in _ITEM_KEY]
+    sign = """CASE WHEN variants = 1 THEN 1
+        WHEN first.stamp < now AND stamps = first.stamp + (variants - 1BD) * now THEN -1 END"""
+    return (
+        items.filter(has_key(_ITEM_KEY))
+        .dropDuplicates()
+        .withColumn("stamp", F.unix_millis(F.current_timestamp()))
+        .groupBy(*_ITEM_KEY)
+        .agg(
+            F.min(F.struct("stamp", *details)).alias("first"),
+            F.count("*").alias("variants"),
+            F.sum(F.col("stamp").cast("decimal(20,0)")).alias("stamps"),
+            F.max("stamp").alias("now"),
+        )
+        .selectExpr(*_ITEM_KEY, *(f"first.{name}" for name in details), f"{sign} AS sign")
+        .filter("sign IS NOT NULL")
     )
-    add_to_totals(commit, DAILY_SALES, amounts, by, "order_item_count")
 
 
-def _recount_sales(commit: Commit, items: DataFrame) -> None:
-    """Count what is now accepted of the increment's keys, less what was accepted of them before."""
-    dates, categories = commit[_ORDER_DATES], commit[_CATEGORIES]
-    if _SEEN_ITEMS not in commit.base:
-        _count_sales(commit, _signed(unambiguous_rows(items, _ITEM_KEY), None), dates, categories)
-        return
+def _count_sales(commit: Commit, _: Run, signed_items: DataFrame) -> None:
+    by = ["purchase_date", "product_category_name_english"]
     with scratch_folder(commit.spark) as scratch:
-        seen = materialize(needed_by(commit.base[_SEEN_ITEMS], items, *_ITEM_KEY), scratch)
-        both = seen.unionByName(items)
-        changes = _signed(unambiguous_rows(both, _ITEM_KEY), unambiguous_rows(seen, _ITEM_KEY))
-        dates = needed_by(dates, items, "order_id")
-        _count_sales(commit, changes, dates, needed_by(categories, both, "product_id"))
-
-
-def _add_items(commit: Commit, _: Run, items: DataFrame) -> None:
-    items = items.filter(has_key(_ITEM_KEY))
-    writes = [partial(_recount_sales, commit, items), partial(commit.append, _SEEN_ITEMS, items)]
-    in_parallel(commit.spark, writes)
+        sales = staging.clean_order_items(signed_items).filter(rules.VALID_ITEM)
+        sales = rows = materialize(sales, scratch)
+        for table, key in ((_ORDER_DATES, "order_id"), (_CATEGORIES, "product_id")):
+            rows = lookup(rows, needed_by(commit[table], sales, key), key)
+        amounts = rows.selectExpr(
+            *by,
+            "BIGINT(sign) AS order_item_count",
+            "if(sign > 0, price, -price) AS total_revenue",
+            "if(sign > 0, freight_value, -freight_value) AS total_freight_value",
+        )
+        add_to_totals(commit, DAILY_SALES, amounts, by, "order_item_count")
 
 
 def track_daily_sales(
@@ -102,7 +113,8 @@ def track_daily_sales(
             names = products.select("product_id", "product_category_name_english")
             fixed = {_ORDER_DATES: dates, _CATEGORIES: names}
             in_parallel(commit.spark, [partial(commit.replace, *table) for table in fixed.items()])
-    return start_increments(warehouse, "track_daily_sales", items, _add_items, every)
+    changes = item_changes(items)
+    return start_increments(warehouse, "track_daily_sales", changes, _count_sales, every, "update")
 
 
 def _count_orders(commit: Commit, signed_orders: DataFrame) -> None:
@@ -142,28 +154,54 @@ def track_delivery_status(
     return start_increments(warehouse, "track_delivery_status", records, _move_orders, every)
 
 
-def _salted(rows: DataFrame, own: str, other: str, salts: int) -> DataFrame:
-    """Distinct rows, each with one `own` salt and copied for every salt of the `other` side."""
-    return rows.dropDuplicates().select(
-        "*",
-        F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int").alias(own),
-        F.explode(F.lit(list(range(salts)))).alias(other),
-    )
+def _alert_sides(orders: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
+    late = orders.filter(f"order_id IS NOT NULL AND {rules.DELIVERY_OUTCOMES['delivered_late']}")
+    negative = reviews.filter(rules.SENTIMENTS["Negative"])
+    dates = ("order_delivered_customer_date", "order_estimated_delivery_date")
+    return {
+        "review": negative.select("order_id", "review_id", "review_score").dropna(),
+        "order": late.select("order_id", *dates),
+    }
+
 
+def alert_splits(orders: DataFrame, reviews: DataFrame, least_rows: int = HOT_ORDER_ROWS) -> Splits:
+    """Find the orders that would overfill a partition of the alerts' state, in batch tables.
 
-def late_negative_reviews(orders: DataFrame, reviews: DataFrame, salts: int) -> DataFrame:
+    A part has at least `least_rows` and a partition's fair share, so there are fewer hot orders
+    than partitions.
+    """
+    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def ways(rows: DataFrame) -> dict[str, int]:
+        part = max(rows.count() / partitions, least_rows)
+        counts = rows.groupBy("order_id").agg(F.ceil(F.count("*") / part).alias("ways"))
+        return dict(counts.filter("ways > 1").collect())
+
+    return {side: ways(rows) for side, rows in _alert_sides(orders, reviews).items()}
+
+
+def late_negative_reviews(orders: DataFrame, reviews: DataFrame, splits: Splits) -> DataFrame:
     """Each distinct pairing of a late order row with a negative review of that order.
 
-    Streams have no adaptive execution, so both sides of each order are split `salts` ways.
+    Streams have no adaptive execution. The rows of an order in `splits` are therefore dealt out by
+    a salt, and the other side's rows of that order are copied to each. All others are kept once.
     """
-    late = orders.filter(f"order_id IS NOT NULL AND {rules.DELIVERY_OUTCOMES['delivered_late']}")
-    late = late.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
-    negative = reviews.filter(rules.SENTIMENTS["Negative"])
-    negative = negative.select("order_id", "review_id", "review_score").dropna()
-    pairs = _salted(negative, "review_salt", "order_salt", salts).join(
-        _salted(late, "order_salt", "review_salt", salts), ["order_id", "order_salt", "review_salt"]
-    )
-    return pairs.drop("order_salt", "review_salt")
+    sides = _alert_sides(orders, reviews)
+
+    def ways(side: str) -> Column:
+        known = F.from_json(F.lit(json.dumps(splits.get(side, {}))), "map<string, bigint>")
+        return F.coalesce(known[F.col("order_id")], F.lit(1))
+
+    def salted(own: str, other: str) -> DataFrame:
+        return sides[own].dropDuplicates().select(
+            "*",
+            F.pmod(F.xxhash64(*sides[own].columns), ways(own)).alias(f"{own}_salt"),
+            F.explode(F.sequence(F.lit(0), ways(other) - 1)).alias(f"{other}_salt"),
+        )
+
+    salts = ["order_salt", "review_salt"]
+    pairs = salted("review", "order").join(salted("order", "review"), ["order_id", *salts])
+    return pairs.drop(*salts)
 
 
 def raise_alerts(
@@ -171,19 +209,24 @@ def raise_alerts(
     orders: DataFrame,
     reviews: DataFrame,
     every: str | None = None,
-    salts: int = ALERT_SALTS,
+    splits: Splits | None = None,
 ) -> StreamingQuery:
     """Append an alert as soon as both a late delivery and a negative review of it have arrived.
 
-    Spark's state store holds `salts` copies of the distinct late orders and negative reviews, so
-    that number cannot change once the stream has run. Either side may wait for the other without
-    limit; use the RocksDB store, as `build_session` does.
+    Hot orders are split as `splits` says, by default as `alert_splits` finds them in the raw layer.
+    That changes no result, but it lays out the state, so the first start fixes it. Either side may
+    wait for the other without limit; use the RocksDB store, as `build_session` does.
     """
 
     def append(commit: Commit, _: Run, alerts: DataFrame) -> None:
         commit.append(ALERTS, alerts)
 
-    alerts = late_negative_reviews(orders, reviews, salts)
+    with warehouse.commit() as commit:
+        if _ALERT_SPLITS not in commit.markers:
+            if splits is None and "raw_orders" in commit:
+                splits = alert_splits(commit["raw_orders"], commit["raw_reviews"])
+            commit.markers[_ALERT_SPLITS] = splits or {}
+    alerts = late_negative_reviews(orders, reviews, commit.markers[_ALERT_SPLITS])
     return start_increments(warehouse, "raise_alerts", alerts, append, every)
 
 

@@ -64,7 +64,7 @@ def stream_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_late_negative_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Alert once on each late delivery with a negative review; returns the stored alerts."""
-    warehouse, sources = scratch_warehouse(spark), SourceFolder(spark, folder)
+    warehouse, sources = scratch_warehouse(spark, folder), SourceFolder(spark, folder)
     orders, reviews = sources.stream("raw_orders"), sources.stream("raw_reviews")
     jobs.raise_alerts(warehouse, orders, reviews).awaitTermination()
     return warehouse.table(jobs.ALERTS)

@@ -4,6 +4,7 @@ import os
 import random
 import time
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -18,7 +19,14 @@ from stallhouse.sources.parquet import SourceFolder
 from stallhouse.storage import audit
 from stallhouse.streaming import jobs
 from stallhouse.streaming.trials import ingested_rows
-from tests.support import assert_as_stated, stopped_while_writing
+from tests.support import (
+    assert_as_stated,
+    frame,
+    source_table,
+    stopped_while_writing,
+    values_of,
+    write_sources,
+)
 
 
 def stop_after_publishing(_, run):
@@ -77,8 +85,36 @@ def test_delivery_status(run_roughly, warehouse, odd_sources):
     assert_as_stated(rows, statements()["stream_delivery_status"], odd_sources)
 
 
+def test_an_item_is_withdrawn_once_however_its_rivals_arrive(spark, warehouse, tmp_path):
+    link_raw_layer(warehouse, write_sources(tmp_path / "fixed"))
+    (folder := tmp_path / "raw_order_items.parquet").mkdir()
+
+    def revenue_after(number, **prices):
+        items = [
+            (order, 1, "p", "s", None, price, 0) for order in prices for price in prices[order]
+        ]
+        pq.write_table(source_table("raw_order_items", items), folder / f"{number}.parquet")
+        stream = SourceFolder(spark, str(tmp_path)).stream("raw_order_items")
+        jobs.track_daily_sales(warehouse, stream).awaitTermination()
+        return values_of(warehouse.table(jobs.DAILY_SALES), "total_revenue")
+
+    assert revenue_after(1, kept=[1, 1], twice=[20], at_once=[300], torn=[5, 6]) == [321]
+    assert revenue_after(2, kept=[1], twice=[21], at_once=[300], torn=[7]) == [301]
+    assert revenue_after(3, twice=[19, 22], at_once=[299, 301]) == [1]
+    assert all(len(table.folders) == 1 for table in warehouse.snapshot().tables.values())
+
+
+def test_only_hot_orders_are_split(spark):
+    reviews = [(f"r{n}", "hot" if n % 3 == 0 else f"o{n}", 1) for n in range(240)]
+    sides = frame(spark, "raw_orders", []), frame(spark, "raw_reviews", reviews)
+    assert jobs.alert_splits(*sides, least_rows=1) == {"review": {"hot": 3}, "order": {}}
+
+
 def test_alerts(run_roughly, odd_sources):
-    rows = run_roughly(jobs.raise_alerts, jobs.ALERTS, "raw_orders", "raw_reviews")
+    most = {"order": 3, "review": 4}
+    splits = {side: {f"o{n}": n % ways + 1 for n in range(70)} for side, ways in most.items()}
+    job = partial(jobs.raise_alerts, splits=splits)
+    rows = run_roughly(job, jobs.ALERTS, "raw_orders", "raw_reviews")
     assert_as_stated(rows, statements()["stream_late_negative_reviews"], odd_sources)
 
 
