@@ -24,14 +24,12 @@ def product_changes(updates: DataFrame, tables: Tables) -> DataFrame:
     return cleaned.withColumnRenamed("change_date", "valid_from")
 
 
-def seller_changes(updates: DataFrame, tables: Tables) -> DataFrame:
-    """Sellers' moves in the columns of the seller dimension.
+def seller_changes(updates: DataFrame, _: Tables) -> DataFrame:
+    """Sellers' moves in the columns of the seller dimension, but for the performance segment.
 
-    A move keeps the seller's performance segment; a seller known only from the feed has none.
+    A move keeps the segment that the seller has then; one known only from the feed has none.
     """
-    segments = tables["dim_seller"].filter("is_initial")
-    cleaned = staging.clean_sellers(updates).withColumnRenamed("change_date", "valid_from")
-    return lookup(cleaned, segments.select("seller_id", "seller_performance_segment"), "seller_id")
+    return staging.clean_sellers(updates).withColumnRenamed("change_date", "valid_from")
 
 
 def product_history(tables: Tables) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stallhouse.functions.dates import date_of_key
 from stallhouse.model import rules
 from stallhouse.model.facts import with_item_totals
+from stallhouse.operators.history import VERSION_COLUMNS
 from stallhouse.operators.joins import lookup
 from stallhouse.sources.schemas import Tables
 
@@ -76,7 +77,6 @@ _ROLES = {
     "payment_type": "dim_payment_type",
 }
 _MEMBERS = ("customer", "product", "seller")
-_VERSION_COLUMNS = ("valid_from", "valid_to", "is_current", "record_hash", "is_initial")
 
 
 def _stored(tables: Tables, fact: str, roles: Sequence[str]) -> DataFrame:
@@ -85,7 +85,7 @@ def _stored(tables: Tables, fact: str, roles: Sequence[str]) -> DataFrame:
     purchase_date = date_of_key("order_purchase_date_sk").alias("purchase_date")
     rows = tables[fact].select("*", purchase_date, *keys)
     for dimension in (_ROLES[role] for role in roles if not role.endswith("_key")):
-        attributes = tables[dimension].drop(*_VERSION_COLUMNS, "created_at")
+        attributes = tables[dimension].drop(*VERSION_COLUMNS, "created_at")
         rows = lookup(rows, attributes, DIMENSIONS[dimension].surrogate_key)
     return rows
 
@@ -124,7 +124,7 @@ def order_items(tables: Tables, *roles: str) -> DataFrame:
     for member in ("product", "seller"):
         rows = _with_member(tables, rows, member, roles)
     if "graded_seller" in roles:
-        sellers = tables["dim_seller"].filter("is_current").drop(*_VERSION_COLUMNS)
+        sellers = tables["dim_seller"].filter("is_current").drop(*VERSION_COLUMNS)
         rows = lookup(rows, sellers, "seller_id")
     return rows
 

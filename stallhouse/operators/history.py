@@ -8,6 +8,7 @@ facts are reduced to that grain first. A member with most of the traffic is no l
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from stallhouse.operators.joins import lookup, union_all
 from stallhouse.operators.keys import latest_rows
 
 END_OF_TIME = "DATE '9999-12-31'"
+VERSION_COLUMNS = ("valid_from", "valid_to", "is_current", "record_hash", "is_initial")
 
 
 def first_versions(members: DataFrame, tracked: Sequence[str], valid_from: Column) -> DataFrame:
@@ -32,23 +34,23 @@ def first_versions(members: DataFrame, tracked: Sequence[str], valid_from: Colum
     )
 
 
+def _closed(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    next_change = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return versions.withColumns(
+        {
+            "valid_to": F.coalesce(next_change, F.expr(END_OF_TIME)),
+            "is_current": F.isnull(next_change),
+            "record_hash": record_hash(*tracked),
+        }
+    )
+
+
 def versions_of(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Turn states, one per member and `valid_from`, into versions of the tracked columns."""
-    timeline = Window.partitionBy(key).orderBy("valid_from")
     values = F.struct(*tracked)
-    next_change = F.lead("valid_from").over(timeline)
-    return (
-        states.withColumn("_unchanged", F.equal_null(values, F.lag(values).over(timeline)))
-        .filter("NOT _unchanged")
-        .drop("_unchanged")
-        .withColumns(
-            {
-                "valid_to": F.coalesce(next_change, F.expr(END_OF_TIME)),
-                "is_current": F.isnull(next_change),
-                "record_hash": record_hash(*tracked),
-            }
-        )
-    )
+    before = F.lag(values).over(Window.partitionBy(key).orderBy("valid_from"))
+    changes = states.withColumn("_unchanged", F.equal_null(values, before)).filter("NOT _unchanged")
+    return _closed(changes.drop("_unchanged"), key, tracked)
 
 
 def screen_updates(dimension: DataFrame, updates: DataFrame, key: str) -> DataFrame:
@@ -58,30 +60,62 @@ def screen_updates(dimension: DataFrame, updates: DataFrame, key: str) -> DataFr
     return lookup(updates, starts, key).withColumn("quarantine_reason", reason).drop("_start")
 
 
-def replay(
-    dimension: DataFrame, updates: DataFrame, key: str, tracked: Sequence[str]
+def reloaded(
+    versions: DataFrame, fresh: DataFrame, key: str, tracked: Sequence[str], day: date
 ) -> DataFrame:
-    """Type 2: the versions that the dimension's initial rows and all their updates add up to.
+    """Type 2: the versions after a load on `day` that found the `fresh` first versions.
+
+    A new member enters as it is. Where the hash has changed, the fresh values open a version from
+    `day`. Otherwise, or if the current version is no older than that, they overwrite it. No version
+    is removed or starts on another day, and members that the load lacks stay.
+    """
+    attributes = [name for name in fresh.columns if name not in (key, *VERSION_COLUMNS)]
+    values = f"struct({', '.join(attributes)})"
+    news = fresh.selectExpr(key, f"{values} _new", "record_hash _hash", "valid_from _first")
+    loaded_on = f"DATE '{day.isoformat()}'"
+    states = f"""CASE
+        WHEN valid_from IS NULL THEN array(struct(_first AS valid_from, true AS is_initial, _new))
+        WHEN _new IS NULL OR NOT is_current
+            THEN array(struct(valid_from, is_initial, {values} _new))
+        WHEN _hash = record_hash OR valid_from >= {loaded_on}
+            THEN array(struct(valid_from, is_initial, _new))
+        ELSE array(
+            struct(valid_from, is_initial, {values} _new),
+            struct({loaded_on} AS valid_from, false AS is_initial, _new))
+    END"""
+    merged = versions.join(news, key, "full").selectExpr(key, f"inline({states})")
+    rows = merged.select(key, "valid_from", "is_initial", "_new.*")
+    return _closed(rows, key, tracked).select(*fresh.columns)
+
+
+def replay(loaded: DataFrame, updates: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Type 2: the versions that the `loaded` ones and all their updates add up to.
 
     The highest `update_id` of a day stands for that day, and updates that `screen_updates` would
-    quarantine are ignored. The result has no surrogate keys. As it depends only on the set of
-    updates, late and repeated ones need no special care.
+    quarantine are ignored. A later load overrides the updates only if it changed a tracked column
+    that they have too; tracked columns that they lack always come from the loads. The result has no
+    surrogate keys. As it depends only on the set of updates, late and repeated ones need no care.
     """
-    attributes = [column for column in updates.columns if column != "update_id"]
-    initial = dimension.filter("is_initial").select(*attributes, "is_initial")
-    daily = latest_rows(updates, [key, "valid_from"], ["update_id"]).select(*attributes)
+    attributes = [name for name in updates.columns if name not in ("update_id", key, "valid_from")]
+    carried = [name for name in tracked if name not in attributes]
     member = Window.partitionBy(key)
-    timeline = member.orderBy("valid_from", F.desc("is_initial"))
+    record, shared = F.struct(*attributes), F.struct(*(n for n in tracked if n in attributes))
+    is_news = ~F.equal_null(shared, F.lag(shared).over(member.orderBy("valid_from")))
+    loads = loaded.select(key, "valid_from", *carried, F.when(is_news, record).alias("_record"))
+    daily = latest_rows(updates, [key, "valid_from"], ["update_id"])
+    edits = daily.select(key, "valid_from", record.alias("_record"), F.lit(True).alias("_is_edit"))
+    timeline = member.orderBy("valid_from", "_is_edit")
     states = (
-        union_all([initial, daily])
+        union_all([loads, edits])
         .withColumns(
             {
-                "_start": F.min(F.expr("if(is_initial, valid_from, NULL)")).over(member),
+                "_start": F.min(F.expr("if(_is_edit, NULL, valid_from)")).over(member),
                 "_next": F.lead("valid_from").over(timeline),
+                **{name: F.last(name, True).over(timeline) for name in ("_record", *carried)},
             }
         )
         .filter("valid_from >= coalesce(_start, valid_from) AND NOT valid_from <=> _next")
-        .selectExpr(*attributes, "valid_from <=> _start AS is_initial")
+        .selectExpr(key, "valid_from", "_record.*", *carried, "valid_from <=> _start AS is_initial")
     )
     return versions_of(states, key, tracked)
 

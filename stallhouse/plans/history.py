@@ -4,7 +4,6 @@ Updates are kept in the warehouse under their feed's name. A merge replays the w
 those members that it brings news of, and writes only their versions.
 """
 
-from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import timestamp_literal
-from stallhouse.functions.text import record_hash
 from stallhouse.model import history, rules
 from stallhouse.model.star import DIMENSIONS
 from stallhouse.operators.constraints import enforce
@@ -27,7 +25,7 @@ from stallhouse.operators.keys import (
     with_surrogate_key,
 )
 from stallhouse.plans.surrogate_keys import highest_key
-from stallhouse.session import in_parallel
+from stallhouse.session import in_parallel, materialize, scratch_folder
 from stallhouse.sources.schemas import SOURCE_TABLES, Tables
 from stallhouse.storage.audit import logged_run
 from stallhouse.storage.warehouse import Commit, Warehouse
@@ -42,10 +40,15 @@ class Feed:
     key: str
     changes: Callable[[DataFrame, Tables], DataFrame]
 
-    def versions(self, members: DataFrame, updates: DataFrame, tables: Tables) -> DataFrame:
-        """The versions, without surrogate keys, that `updates` make of rows of the dimension."""
-        changes = self.changes(updates, ChainMap({self.dimension: members}, tables))
-        return replay(members, changes, self.key, DIMENSIONS[self.dimension].tracked)
+    @property
+    def loads(self) -> str:
+        """The table of the versions that loads alone have made, kept once there are updates."""
+        return f"loads_of_{self.dimension}"
+
+    def versions(self, loaded: DataFrame, updates: DataFrame, tables: Tables) -> DataFrame:
+        """The versions, without surrogate keys, that `updates` make of `loaded` ones."""
+        changes = self.changes(updates, tables)
+        return replay(loaded, changes, self.key, DIMENSIONS[self.dimension].tracked)
 
 
 PRODUCT_FEED = Feed("product_updates", "dim_product", "product_id", history.product_changes)
@@ -77,12 +80,15 @@ def with_corrections(tables: Tables, dimension: str, versions: DataFrame) -> Dat
 def _apply(commit: Commit, feed: Feed, unseen: DataFrame) -> None:
     """Bring the dimension in line with the updates that were just added to the stored feed."""
     layout = DIMENSIONS[feed.dimension]
-    names = [feed.dimension, feed.name, *([CORRECTIONS] if feed == PRODUCT_FEED else [])]
+    # Until the first merge, loads have made all versions, so the same files serve both tables.
+    commit.tables.setdefault(feed.loads, commit.tables[feed.dimension])
+    names = [feed.dimension, feed.loads, feed.name]
+    names += [CORRECTIONS] if feed == PRODUCT_FEED else []
     touched = {name: needed_by(commit[name], unseen, feed.key) for name in names if name in commit}
     earlier = touched[feed.dimension]
 
     def store_versions() -> None:
-        versions = feed.versions(earlier, touched[feed.name], commit)
+        versions = feed.versions(touched[feed.loads], touched[feed.name], commit)
         versions = with_corrections(touched, feed.dimension, versions)
         after = highest_key(commit, feed.dimension, layout.surrogate_key)
         keyed = with_stable_key(versions, earlier, layout.surrogate_key, layout.grain, after)
@@ -121,6 +127,8 @@ def merge_snapshot(warehouse: Warehouse, feed: Feed, snapshot: DataFrame, day: d
     `snapshot` has the raw table's columns. A member that is new, or whose record hash differs from
     that of its version on `day`, gets a version from that day on; members that the snapshot lacks
     stay as they are. Rows without a key, or in conflict with one another, are quarantined.
+
+    Unchanged records are kept too, so a snapshot that arrives late holds only until the next one.
     """
     key, tracked = [feed.key], DIMENSIONS[feed.dimension].tracked
     job = f"merge_{feed.dimension}_snapshot"
@@ -131,12 +139,16 @@ def merge_snapshot(warehouse: Warehouse, feed: Feed, snapshot: DataFrame, day: d
         left_out = rows_left_out(cleaned, accepted, key)
         commit.append(f"quarantine_{feed.dimension}_snapshots", left_out)
 
-        is_valid = (F.col("valid_from") <= day) & (F.col("valid_to") > day)
-        hashed = accepted.withColumn("record_hash", record_hash(*tracked))
-        changed = not_matching(hashed, commit[feed.dimension].filter(is_valid), *key, "record_hash")
-        records = latest_rows(matching(dated, changed, *key), key, ["change_date"])
+        records = latest_rows(matching(dated, accepted, *key), key, ["change_date"])
         updates = with_surrogate_key(records, "update_id", key, _last_snapshot_id(commit, feed))
-        _apply(commit, feed, commit.append(feed.name, updates.select(*SOURCE_TABLES[feed.name])))
+        updates = commit.append(feed.name, updates.select(*SOURCE_TABLES[feed.name]))
+
+        is_valid = (F.col("valid_from") <= day) & (F.col("valid_to") > day)
+        compared = [*key, *(name for name in tracked if name in cleaned.columns)]
+        then = commit[feed.dimension].filter(is_valid)
+        changed = not_matching(feed.changes(updates, commit), then, *compared)
+        with scratch_folder(commit.spark) as scratch:
+            _apply(commit, feed, materialize(matching(updates, changed, *key), scratch))
 
 
 def correct_products(warehouse: Warehouse, updates: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Store dimensions and facts, quarantine what breaks their keys, and verify the outcome."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,12 @@ from stallhouse.model.catalog import Model
 from stallhouse.model.facts import PARTITION
 from stallhouse.model.star import DIMENSIONS, FACTS, STAR_TABLES
 from stallhouse.operators import constraints
-from stallhouse.operators.history import broken_versions
+from stallhouse.operators.history import broken_versions, reloaded
 from stallhouse.operators.keys import rows_left_out, with_stable_key
-from stallhouse.plans.history import FEED_OF_DIMENSION, with_corrections
+from stallhouse.plans.history import FEED_OF_DIMENSION, Feed, with_corrections
 from stallhouse.plans.surrogate_keys import highest_key
 from stallhouse.session import in_parallel, materialize, scratch_folder
-from stallhouse.sources.schemas import Tables
+from stallhouse.sources.schemas import RAW_TABLES, Tables
 from stallhouse.storage.warehouse import Commit, Snapshot
 
 # The tables that are built on one and the same join. If several are being stored, they share it.
@@ -26,18 +27,46 @@ _SHARED_JOINS = {
     "keyed_orders": {"fact_payment", "fact_review", "fact_delivery"},
 }
 
+_LOAD_DATE = "load_date"
+
 
 def quarantine_of(table: str) -> str:
     """The table that holds the staged rows which a dimension or fact left out."""
     return f"quarantine_{table}"
 
 
+def date_load(commit: Commit, day: date) -> None:
+    """Say which day the raw layer now shows. Otherwise new versions start on the build's day."""
+    commit.markers[_LOAD_DATE] = [day.isoformat(), commit.versions(RAW_TABLES)]
+
+
+def _load_date(commit: Commit) -> date:
+    day, versions = commit.markers.get(_LOAD_DATE, (None, None))
+    is_dated = versions == commit.versions(RAW_TABLES)
+    return date.fromisoformat(day) if is_dated else commit.started_at.date()
+
+
+def _with_history(commit: Commit, feed: Feed, fresh: DataFrame) -> DataFrame:
+    """The stored versions of a dimension, continued by this load's `fresh` rows."""
+    stored, tracked = commit[feed.dimension], DIMENSIONS[feed.dimension].tracked
+    if feed.name not in commit:
+        return reloaded(stored, fresh, feed.key, tracked, _load_date(commit))
+    loaded = commit[feed.loads] if feed.loads in commit else stored.filter("is_initial")
+    # A member that only the feed knew so far keeps the day on which it started.
+    starts = stored.groupBy(feed.key).agg(F.min("valid_from").alias("start"))
+    dated = fresh.join(starts, feed.key, "left")
+    dated = dated.withColumn("valid_from", F.coalesce("start", "valid_from")).drop("start")
+    loaded = reloaded(loaded, dated, feed.key, tracked, _load_date(commit))
+    versions = feed.versions(commit.replace(feed.loads, loaded), commit[feed.name], commit)
+    return versions.select(*fresh.columns)
+
+
 def _continued(commit: Commit, name: str, rows: DataFrame) -> DataFrame:
     """A rebuilt dimension with the history, corrections and surrogate keys of the stored one."""
-    layout, feed = DIMENSIONS[name], FEED_OF_DIMENSION.get(name)
+    layout = DIMENSIONS[name]
     members = rows.drop(layout.surrogate_key)
-    if feed is not None and feed.name in commit:
-        members = feed.versions(members, commit[feed.name], commit).select(*members.columns)
+    if layout.tracked:
+        members = _with_history(commit, FEED_OF_DIMENSION[name], members)
     members = with_corrections(commit, name, members)
     after = highest_key(commit, name, layout.surrogate_key)
     return with_stable_key(members, commit[name], layout.surrogate_key, layout.grain, after)
@@ -59,7 +88,8 @@ def _store_quarantine(commit: Commit, model: Model, name: str) -> None:
         keyless = constraints.rows_with_nulls(staged, layout.natural_key)
         left_out = keyless.withColumn("quarantine_reason", F.lit("null_key"))
     else:
-        kept = commit[name].filter("is_initial") if layout.tracked else commit[name]
+        # A dimension with history also holds members that this load did not accept.
+        kept = model[layout.staged.replace("stg_", "accepted_")] if layout.tracked else commit[name]
         left_out = rows_left_out(staged, kept, layout.natural_key)
     commit.replace(quarantine_of(name), left_out)
 

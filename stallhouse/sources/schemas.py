@@ -81,11 +81,13 @@ RAW_TABLES = {
 }
 
 _UPDATE = {"update_id": "bigint", "change_date": "date"}
+_SNAPSHOT = {"snapshot_date": "date", "received_date": "date"}
 
-# What arrives between full extracts: edited records, and unparsed CSV records of later deliveries.
+# What arrives between full loads: edited records, later catalogues, and unparsed CSV records.
 FEEDS = {
     "product_updates": _UPDATE | RAW_TABLES["raw_products"],
     "seller_updates": _UPDATE | RAW_TABLES["raw_sellers"],
+    "product_snapshots": _SNAPSHOT | RAW_TABLES["raw_products"],
     "landing_records": {
         "record_id": "bigint",
         "batch_date": "date",

@@ -107,6 +107,17 @@ class _Maker:
         ]
         return rows + self.random.choices(rows, k=size // 8)
 
+    def snapshots(self, table: str, size: int) -> list[dict]:
+        """Three extracts: one, the same day's again with corrections, and an older one late."""
+        days = [
+            ("2018-08-01", "2018-08-02"), ("2018-08-01", "2018-08-09"), ("2017-12-01", "2018-09-01")
+        ]
+        return [
+            {"snapshot_date": shown, "received_date": received} | row
+            for shown, received in days
+            for row in self.table(table, size)
+        ]
+
     def corrupted(self, text: str) -> str:
         damage = [f"{text},", f'"{text}', f'x"{text}', f"{text}\n", text.replace("1", "1x")]
         return self.pick([*damage, text.replace("-10-", "-13-"), text.replace(",,", ',"",')])
@@ -152,7 +163,7 @@ def write_extracts(folder: Path, tables: dict[str, list[dict]], **file_names: st
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve source tables."""
+    """The rows of all the source tables."""
     maker = _Maker(seed)
     sizes = {
         "raw_customers": 60,
@@ -171,4 +182,5 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "product_updates": maker.updates("raw_products", pool=40, size=120),
         "seller_updates": maker.updates("raw_sellers", pool=32, size=80),
         "landing_records": maker.landing_records(sizes),
+        "product_snapshots": maker.snapshots("raw_products", size=34),
     }

@@ -8,7 +8,7 @@ from stallhouse.model.catalog import Model
 from stallhouse.model.history import items_as_sold
 from stallhouse.plans import history
 from stallhouse.plans.sales_refresh import SALES_MART, refresh_sales_mart
-from stallhouse.plans.star_load import store_star
+from stallhouse.plans.star_load import date_load, store_star
 from stallhouse.quality.queries import dq_orphan_keys
 from tests.support import by_key, frame, load_raw, rows_of, values_of
 
@@ -76,6 +76,65 @@ def test_a_snapshot_makes_a_version_only_where_the_hash_changed(spark, shop):
     assert values_of(shop.table("quarantine_dim_product_snapshots"), "product_id") == ["torn"] * 2
 
 
+def test_a_late_snapshot_holds_only_until_a_newer_one_that_changed_nothing(spark, shop):
+    for day, category in [(28, "toys"), (14, "books")]:
+        snapshot = frame(spark, "raw_products", [("p", category)])
+        history.merge_snapshot(shop, history.PRODUCT_FEED, snapshot, date(2018, 1, day))
+    assert list(versions(shop)) == [(10, "toys"), (14, "books"), (28, "toys")]
+
+
+def reload(warehouse, folder, day, dimension, **tables):
+    """Replace the raw layer on a day of January, and rebuild one dimension."""
+    load_raw(warehouse, folder / f"load of {day}", **tables)
+    with warehouse.commit() as commit:
+        date_load(commit, date(2018, 1, day))
+        store_star(commit, [dimension])
+
+
+def test_a_rebuild_opens_a_version_only_for_a_changed_hash(shop, tmp_path):
+    first = versions(shop)
+    reload(shop, tmp_path, 20, "dim_product", raw_products=[("p", "books", 1)])
+    second = versions(shop)
+    assert list(second) == [(10, "toys"), (20, "books")] and first.items() <= second.items()
+
+    reload(shop, tmp_path, 21, "dim_product", raw_products=[("p", "books", 2)])
+    reload(shop, tmp_path, 22, "dim_product", raw_products=[("p", "torn"), ("p", "apart")])
+    assert versions(shop) == second
+    assert values_of(shop.table("dim_product"), "product_name_length") == [None, 2]
+    assert shop.table("quarantine_dim_product").count() == 2
+
+
+def test_a_first_sale_neither_removes_a_version_nor_changes_a_key(spark, warehouse, tmp_path):
+    listed = {"raw_products": [("p", "toys")]}
+    reload(warehouse, tmp_path, 2, "dim_product", **listed)
+    history.update_history(warehouse, history.PRODUCT_FEED, edits(spark, (1, 5, "books")))
+    unsold = versions(warehouse)
+    sale = {"raw_orders": [("o", "c", None, "2018-01-20")], "raw_order_items": [("o", 1, "p")]}
+    reload(warehouse, tmp_path, 25, "dim_product", **listed, **sale)
+    assert versions(warehouse) == unsold and list(unsold) == [(1, "toys"), (5, "books")]
+
+
+def test_a_new_segment_keeps_the_region_of_a_move_and_outlasts_the_next(spark, shop, tmp_path):
+    def move(day, state):
+        moves = frame(spark, "seller_updates", [(day, f"2018-01-{day}", "s", 2, "b", state)])
+        history.update_history(shop, history.SELLER_FEED, moves)
+
+    store(shop, "dim_seller")
+    move(15, "BA")
+    sales = [("o", 1, "p", "s", None, 60_000, 1)]
+    reload(
+        shop, tmp_path, 20, "dim_seller", raw_sellers=[("s", 1, "a", "SP")], raw_order_items=sales
+    )
+    move(25, "PR")
+    columns = ("day(valid_from)", "seller_region", "seller_performance_segment")
+    assert rows_of(shop.table("dim_seller").selectExpr(*columns)) == [
+        (10, "Southeast", "Low Volume Seller"),
+        (15, "Northeast", "Low Volume Seller"),
+        (20, "Northeast", "Top Seller"),
+        (25, "South", "Top Seller"),
+    ]
+
+
 def test_a_correction_reaches_all_versions_and_makes_none(spark, shop):
     history.update_history(shop, history.PRODUCT_FEED, edits(spark, (1, 20, "books", 7)))
     before, correction = versions(shop), edits(spark, (2, 21, "games", 8))
