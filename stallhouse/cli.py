@@ -10,10 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.index import REPORTS, TRIALS
-from stallhouse.model.catalog import open_model
+from stallhouse.model.catalog import Model, open_model
 from stallhouse.plans import build, deliveries, history, raw_load, sales_refresh, star_load, upserts
+from stallhouse.plans.catch_up import catch_up, reload_sellers
 from stallhouse.plans.surrogate_keys import assign_customer_keys
 from stallhouse.quality import checks, gate
+from stallhouse.quality.restatements import restatements
 from stallhouse.reporting.measures import PAGES, View
 from stallhouse.session import build_session, materialize
 from stallhouse.sources.extracts import MANIFEST, read_extract, write_extract
@@ -36,6 +38,7 @@ _DELIVERY_JOBS = {
     "merge": upserts.upsert_raw,
     "merge-orders": upserts.upsert_orders,
     "refresh-sales": sales_refresh.refresh_sales_mart,
+    "reload-sellers": reload_sellers,
     "key-customers": assign_customer_keys,
 }
 
@@ -61,7 +64,7 @@ def _emit(rows: DataFrame, args: Arguments) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild everything from the nine CSV extracts: raw, staging, star schema and marts."""
-    build.full_refresh(spark, args.source, args.warehouse, MANIFEST | dict(args.file))
+    build.full_refresh(spark, args.source, args.warehouse, MANIFEST | dict(args.file), args.as_of)
 
 
 def _load_raw(spark: SparkSession, args: Arguments) -> None:
@@ -92,6 +95,14 @@ def _deliver(spark: SparkSession, args: Arguments) -> bool:
     return args.job != "append-strictly" or all(run.status == "SUCCESS" for run in outcome)
 
 
+def _catch_up(spark: SparkSession, args: Arguments) -> None:
+    """Merge one delivery, rebuild what it outdates, and show the mart rows that it restated."""
+    warehouse = Warehouse(spark, args.warehouse)
+    before = warehouse.snapshot()
+    catch_up(warehouse, materialize(read_delivery(spark, args.source, args.date)))
+    _emit(restatements(Model(before), warehouse.snapshot()), args)
+
+
 def _merge_updates(spark: SparkSession, args: Arguments) -> None:
     """Add Type 2 versions to a dimension from the update feed in a folder of source tables."""
     feed = _FEEDS[args.dimension]
@@ -194,6 +205,7 @@ _ARGUMENTS = {
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of those listed below"},
     "trial": {"choices": TRIALS, "metavar": "job", "help": "one of those listed below"},
     "statement": {"help": "a SELECT statement"},
+    "--as-of": {"type": date.fromisoformat, "help": "the day of the extracts, if not today"},
     "--conf": _pairs("KEY=VALUE", "a Spark setting"),
     "--file": _pairs("TABLE=NAME", "another name or pattern, as in raw_orders=sales.csv"),
     "--where": _pairs("COLUMN=A,B", "a slicer"),
@@ -206,12 +218,13 @@ _ARGUMENTS = {
 }
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], bool | None], str] = {
-    _refresh: "source warehouse --file",
+    _refresh: "source warehouse --file --as-of",
     _load_raw: "source warehouse --file",
     _link_raw: "source warehouse",
     _build: "warehouse --step",
     _resume: "warehouse",
     _deliver: "job source date warehouse",
+    _catch_up: "source date warehouse --out --rows",
     _merge_updates: "dimension source warehouse",
     _merge_snapshot: "dimension source date warehouse",
     _correct_products: "source warehouse",

@@ -1,20 +1,18 @@
 """Build the warehouse layer by layer. Each step is published whole before the next one reads it."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
-from itertools import dropwhile
 
 from pyspark.sql import SparkSession
 
 from stallhouse.model.catalog import MARTS, STAGING, Model
-from stallhouse.model.star import DIMENSIONS, STAR_TABLES
-from stallhouse.plans.history import FEEDS
+from stallhouse.model.star import DIMENSIONS, FACTS
 from stallhouse.plans.raw_load import replace_raw_layer
-from stallhouse.plans.star_load import store_star
+from stallhouse.plans.star_load import date_load, store_star
 from stallhouse.session import in_parallel
 from stallhouse.sources.extracts import MANIFEST
-from stallhouse.sources.schemas import RAW_TABLES
 from stallhouse.storage.audit import Run, logged_run
 from stallhouse.storage.warehouse import Commit, Snapshot, Warehouse
 
@@ -29,47 +27,70 @@ def store_tables(commit: Commit, names: Sequence[str]) -> None:
     in_parallel(commit.spark, [partial(store, name) for name in names])
 
 
+_SOLD = ("stg_orders", "stg_order_items")
+
+# What each built table is made from, other than through the tables named here.
+_INPUTS = {
+    **{name: (name.replace("stg_", "raw_"),) for name in STAGING},
+    "stg_products": ("raw_products", "raw_category_translation"),
+    "dim_date": (*_SOLD, "stg_reviews"),
+    "dim_customer": ("stg_customers",),
+    "dim_product": (*_SOLD, "stg_products"),
+    "dim_seller": (*_SOLD, "stg_sellers"),
+    "dim_order_status": ("stg_orders",),
+    "dim_payment_type": ("stg_payments",),
+    **{name: (fact.staged, *fact.dimensions) for name, fact in FACTS.items()},
+    "fact_delivery": (*_SOLD, *FACTS["fact_delivery"].dimensions),
+    "mart_sales_performance": ("fact_order_item",),
+    "mart_delivery_performance": ("fact_delivery",),
+    "mart_customer_satisfaction": ("fact_delivery", "fact_review"),
+    "mart_seller_scorecard": ("fact_order_item", "fact_review"),
+    "mart_olap_sales_cube": ("fact_order_item",),
+}
+
+
+def upstream_of(name: str) -> list[str]:
+    """All tables that a table is made from, directly or not."""
+    direct = _INPUTS.get(name, ())
+    return sorted({*direct, *(further for table in direct for further in upstream_of(table))})
+
+
 @dataclass(frozen=True)
 class Step:
-    """Tables that are published together, and the stored tables that they are made from."""
+    """Tables that are published together."""
 
     name: str
-    inputs: tuple[str, ...]
     tables: tuple[str, ...]
     store: Callable[[Commit, Sequence[str]], None]
 
-    def run(self, commit: Commit) -> None:
-        self.store(commit, self.tables)
-        commit.markers[self.name] = commit.versions(self.inputs)
-
-    def is_done(self, stored: Snapshot) -> bool:
-        """Whether the step has run since its inputs last changed."""
-        return stored.markers.get(self.name) == stored.versions(self.inputs)
+    def run(self, commit: Commit, only: Collection[str] | None = None) -> None:
+        """Store all of the step's tables or `only` some, and note what they were made from."""
+        names = [name for name in self.tables if only is None or name in only]
+        self.store(commit, names)
+        commit.markers.update({f"built:{n}": commit.versions(upstream_of(n)) for n in names})
 
+    def outdated(self, stored: Snapshot) -> list[str]:
+        """The step's tables that have not been built since one of their inputs last changed."""
+        built = {name: stored.markers.get(f"built:{name}") for name in self.tables}
+        return [name for name in self.tables if built[name] != stored.versions(upstream_of(name))]
 
-_STAGED = (*RAW_TABLES, *STAGING)
 
-STAGING_LAYER = Step("build_staging_layer", tuple(RAW_TABLES), tuple(STAGING), store_tables)
-WAREHOUSE_CORE = Step(
-    "build_warehouse_core", (*_STAGED, *FEEDS), (*DIMENSIONS, "fact_order_item"), store_star
-)
+STAGING_LAYER = Step("build_staging_layer", tuple(STAGING), store_tables)
+WAREHOUSE_CORE = Step("build_warehouse_core", (*DIMENSIONS, "fact_order_item"), store_star)
 ADDITIONAL_FACTS = Step(
-    "build_additional_facts",
-    (*_STAGED, "dim_customer", "dim_order_status", "dim_payment_type"),
-    ("fact_payment", "fact_review", "fact_delivery"),
-    store_star,
+    "build_additional_facts", ("fact_payment", "fact_review", "fact_delivery"), store_star
 )
-MART_LAYER = Step("build_marts", tuple(STAR_TABLES), tuple(MARTS), store_tables)
+MART_LAYER = Step("build_marts", tuple(MARTS), store_tables)
 
 STEPS = (STAGING_LAYER, WAREHOUSE_CORE, ADDITIONAL_FACTS, MART_LAYER)
 
 # Built on request only.
-SALES_CUBE = Step("build_sales_cube", tuple(STAR_TABLES), ("mart_olap_sales_cube",), store_tables)
+SALES_CUBE = Step("build_sales_cube", ("mart_olap_sales_cube",), store_tables)
 
 
 def pending_steps(stored: Snapshot) -> list[Step]:
-    """The first step that is not done, and all steps after it."""
-    return list(dropwhile(lambda step: step.is_done(stored), STEPS))
+    """The steps that have an outdated table."""
+    return [step for step in STEPS if step.outdated(stored)]
 
 
 def _run_steps(warehouse: Warehouse, steps: Sequence[Step]) -> None:
@@ -78,6 +99,13 @@ def _run_steps(warehouse: Warehouse, steps: Sequence[Step]) -> None:
             step.run(commit)
 
 
+def rebuild_outdated(warehouse: Warehouse) -> None:
+    """Step by step, store just the tables whose inputs have changed."""
+    for step in STEPS:
+        with warehouse.commit() as commit:
+            step.run(commit, only=step.outdated(commit))
+
+
 def build(warehouse: Warehouse, steps: Sequence[Step] = STEPS) -> Run:
     """Run steps over the loaded raw layer as one logged job, replacing their earlier tables."""
     with logged_run(warehouse, steps[0].name if len(steps) == 1 else "build") as run:
@@ -86,9 +114,9 @@ def build(warehouse: Warehouse, steps: Sequence[Step] = STEPS) -> Run:
 
 
 def resume(warehouse: Warehouse) -> Run:
-    """Finish a stopped build, or catch up with new raw rows, without redoing finished steps."""
+    """Finish a stopped build, or catch up with new raw rows, without redoing current tables."""
     with logged_run(warehouse, "resume") as run:
-        _run_steps(warehouse, pending_steps(warehouse.snapshot()))
+        rebuild_outdated(warehouse)
     return run
 
 
@@ -97,10 +125,16 @@ def full_refresh(
     source_folder: str,
     warehouse_folder: str,
     manifest: Mapping[str, str] = MANIFEST,
+    as_of: date | None = None,
 ) -> Run:
-    """Go from CSV extracts through raw, staging and the star schema to the marts."""
+    """Go from CSV extracts through raw, staging and the star schema to the marts.
+
+    Products and sellers that differ from the stored ones get a version from `as_of`, or from today.
+    """
     warehouse = Warehouse(spark, warehouse_folder)
     with logged_run(warehouse, "full_refresh") as run:
         replace_raw_layer(warehouse, run, source_folder, manifest)
+        with warehouse.commit() as commit:
+            date_load(commit, as_of or commit.started_at.date())
         _run_steps(warehouse, STEPS)
     return run

@@ -1,9 +1,12 @@
-WITH catalogue AS (
+WITH accepted AS (
+    FROM (SELECT DISTINCT * FROM cleaned_catalogue_rows)
+    WHERE snapshot_date IS NOT NULL AND product_id IS NOT NULL
+    QUALIFY count() OVER (PARTITION BY product_id, snapshot_date, received_date) = 1
+), catalogue AS (
     SELECT product_id, product_category_name_english, product_weight_band, product_size_band,
-        (SELECT max(change_date) FROM product_updates) AS valid_from, 1 AS is_new
-    FROM cleaned_product_records
-    WHERE update_id IS NOT NULL AND product_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY change_date DESC, update_id DESC) = 1
+        snapshot_date AS valid_from, 1 AS is_new
+    FROM accepted
+    QUALIFY received_date = max(received_date) OVER (PARTITION BY product_id, snapshot_date)
 ), states AS (
     SELECT product_id, product_category_name_english, product_weight_band, product_size_band,
         valid_from,

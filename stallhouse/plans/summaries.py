@@ -25,7 +25,7 @@ _REVENUE = {
 }
 
 # The order count and the amount of each mart.
-_MART_TOTALS = {
+MART_TOTALS = {
     "mart_sales_performance": ("order_count", "total_revenue"),
     "mart_delivery_performance": ("order_count", "total_order_value"),
     "mart_customer_satisfaction": ("reviewed_order_count", "NULL"),
@@ -87,7 +87,7 @@ def mart_tables(tables: Tables) -> DataFrame:
     """Rows, orders and amount of each mart."""
 
     def totals(mart: str) -> list[str]:
-        orders, amount = _MART_TOTALS[mart]
+        orders, amount = MART_TOTALS[mart]
         return [f"sum({orders}) AS order_total", f"{_money(amount)} AS amount_total"]
 
     return _per_table(tables, MARTS, totals)
@@ -102,3 +102,18 @@ def all_layers(tables: Tables) -> DataFrame:
 
     rows = _per_table(tables, [*RAW_TABLES, *STAGING, *STAR_TABLES, *MARTS], totals)
     return rows.select("layer", "table_name", "row_count", "valid_revenue")
+
+
+def layers_compared(before: Tables, after: Tables) -> DataFrame:
+    """`all_layers` after a load, with the rows before it and each history's closed versions."""
+    histories = [name for name, table in STAR_TABLES.items() if table.tracked]
+    closed = _per_table(after, histories, lambda _: ["count_if(NOT is_current) AS closed_versions"])
+    earlier = all_layers(before).selectExpr("table_name", "row_count AS rows_before")
+    return (
+        all_layers(after)
+        .join(earlier, "table_name", "left")
+        .join(closed.drop("row_count"), "table_name", "left")
+        .select(
+            "layer", "table_name", "rows_before", "row_count", "closed_versions", "valid_revenue"
+        )
+    )

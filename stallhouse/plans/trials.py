@@ -11,7 +11,7 @@ from stallhouse.model import rules
 from stallhouse.model.facts import DELIVERY_FIELDS, PARTITION
 from stallhouse.model.star import DIMENSIONS, FACTS
 from stallhouse.operators.joins import lookup, union_all
-from stallhouse.plans import build, deliveries, history, sales_refresh, summaries, upserts
+from stallhouse.plans import build, catch_up, deliveries, history, sales_refresh, summaries, upserts
 from stallhouse.plans.raw_load import FILE_LOG, scratch_warehouse
 from stallhouse.plans.star_load import store_star
 from stallhouse.plans.surrogate_keys import CUSTOMER_KEYS, assign_customer_keys
@@ -19,7 +19,7 @@ from stallhouse.sources.landing import LINEAGE
 from stallhouse.sources.parquet import SourceFolder
 from stallhouse.sources.schemas import RAW_TABLES
 from stallhouse.storage.audit import run_log
-from stallhouse.storage.warehouse import Warehouse
+from stallhouse.storage.warehouse import Snapshot, Warehouse
 
 PRODUCT_VERSION_COLUMNS = (
     "product_sk",
@@ -152,7 +152,7 @@ def file_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """Load delivered records; returns the audit row of each file, with rows loaded and rejected."""
     warehouse = scratch_warehouse(spark)
     deliveries.load_with_rejects(warehouse, _records(spark, folder))
-    return warehouse.table(FILE_LOG).drop("run_id", "loaded_at")
+    return warehouse.table(FILE_LOG).drop("content_hash", "run_id", "loaded_at")
 
 
 def etl_run_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,6 +186,29 @@ def mart_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table(sales_refresh.SALES_MART)
 
 
+def before_and_after_catch_up(spark: SparkSession, folder: str) -> tuple[Snapshot, Snapshot]:
+    """A scratch warehouse as first built, and once it has caught up with all deliveries."""
+    warehouse = scratch_warehouse(spark, folder)
+    build.build(warehouse)
+    before = warehouse.snapshot()
+    catch_up.catch_up(warehouse, _records(spark, folder))
+    return before, warehouse.snapshot()
+
+
+def warehouse_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then catch up with the deliveries; returns each table's growth."""
+    return summaries.layers_compared(*before_and_after_catch_up(spark, folder))
+
+
+def scd2_seller_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the seller dimension after each delivery; returns every version of every seller."""
+    warehouse = warehouse_with(spark, folder, "dim_seller")
+    catch_up.reload_sellers(warehouse, _records(spark, folder))
+    version = ("valid_from", "valid_to", "is_current", "record_hash")
+    sellers = warehouse.table("dim_seller")
+    return sellers.select("seller_sk", "seller_id", *rules.SELLER_TRACKED, *version)
+
+
 def surrogate_keys_extend(spark: SparkSession, folder: str) -> DataFrame:
     """Key the known customers, then each delivery's new ones; returns the key map."""
     warehouse = scratch_warehouse(spark, folder)
@@ -211,6 +234,18 @@ def scd2_seller_region_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scd2_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge full catalogue extracts in the order of their arrival; returns every version."""
+    warehouse = warehouse_with(spark, folder, "dim_product")
+    snapshots = SourceFolder(spark, folder)["product_snapshots"]
+    extracts = snapshots.select("received_date", "snapshot_date").distinct().collect()
+    for received, day in sorted(extracts):
+        rows = snapshots.filter(f"received_date = '{received}' AND snapshot_date = '{day}'")
+        catalogue = rows.select(*RAW_TABLES["raw_products"])
+        history.merge_snapshot(warehouse, history.PRODUCT_FEED, catalogue, day)
+    return warehouse.table("dim_product").select(*PRODUCT_VERSION_COLUMNS)
+
+
 def scd1_product_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite untracked product attributes in place; returns the products, flagged if changed."""
     warehouse = warehouse_with(spark, folder, "dim_product")

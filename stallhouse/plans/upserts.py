@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from stallhouse.model import rules, staging
 from stallhouse.model.catalog import Model
+from stallhouse.operators.joins import not_matching
 from stallhouse.operators.keys import latest_rows
+from stallhouse.plans.star_load import date_load
 from stallhouse.session import in_parallel
 from stallhouse.sources import landing
+from stallhouse.sources.schemas import RAW_TABLES
 from stallhouse.storage.audit import logged_run
 from stallhouse.storage.warehouse import Commit, Snapshot, Warehouse
 
@@ -18,6 +21,7 @@ CURRENT_ORDERS = "stg_current_orders"
 UNMERGED = "quarantine_unmerged_records"
 
 RAW_KEYS = {name.replace("stg_", "raw_"): key for name, key in rules.NATURAL_KEYS.items()}
+RAW_KEYS["raw_category_translation"] = ("product_category_name",)
 
 # Of two records with one key, the one that is higher in these columns wins.
 _RECENCY = ("batch_date", "record_id")
@@ -36,32 +40,58 @@ def _newer_rows(delivered: DataFrame, stored: Snapshot, name: str, key: Sequence
 
 
 def _quarantine(commit: Commit, checked: DataFrame, tables: Sequence[str]) -> None:
-    """Keep the tables' rejected records and those without a whole key, each only once."""
-    checked = checked.filter(F.col("target_table").isin(*tables))
-    checked = landing.reject_keyless(checked, {table: RAW_KEYS[table] for table in tables})
+    """Keep the rejected records and those without a whole key, each only once.
+
+    A merge into all raw tables also answers for records of unknown tables.
+    """
+    if RAW_TABLES.keys() - set(tables):
+        checked = checked.filter(F.col("target_table").isin(*tables))
+    checked = landing.reject_keyless(checked, {t: RAW_KEYS[t] for t in tables if t in RAW_KEYS})
     commit.upsert(UNMERGED, landing.rejected_records(checked), ["record_id"])
 
 
-def merge_raw(commit: Commit, records: DataFrame, tables: Sequence[str]) -> dict[str, DataFrame]:
-    """Merge delivered records into the named raw tables; return the rows that took effect."""
-    checked = landing.validate(records)
+def _merge(commit: Commit, checked: DataFrame, table: str) -> DataFrame:
+    delivered, before = landing.typed_rows(checked, table), commit.tables[table]
+    if table in RAW_KEYS:
+        key = RAW_KEYS[table]
+        merged = commit.upsert(table, _newer_rows(delivered, commit, table, key), key)
+    else:
+        if "record_id" in before.columns:
+            delivered = not_matching(delivered, commit[table], "record_id")
+        merged = commit.append(table, delivered)
+    if merged.isEmpty():
+        # The table keeps its version, so nothing that was built from it counts as outdated.
+        commit.tables[table] = before
+    return merged
+
 
-    def merge(table: str) -> DataFrame:
-        winners = _newer_rows(landing.typed_rows(checked, table), commit, table, RAW_KEYS[table])
-        return commit.upsert(table, winners, RAW_KEYS[table])
+def merge_raw(commit: Commit, records: DataFrame, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """Merge delivered records into the named raw tables; return the rows that took effect.
 
-    merges = [partial(merge, table) for table in tables]
+    The latest record of a key replaces all of its rows. Map points have no key and are appended,
+    each record once.
+    """
+    checked = landing.validate(records)
+    merges = [partial(_merge, commit, checked, table) for table in tables]
     *merged, _ = in_parallel(commit.spark, [*merges, partial(_quarantine, commit, checked, tables)])
     return dict(zip(tables, merged))
 
 
+def merge_load(commit: Commit, records: DataFrame, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """`merge_raw` as one load, which is dated by its latest delivery if it changes anything."""
+    merged = merge_raw(commit, records, tables)
+    if commit.versions(tables) != commit.base.versions(tables):
+        date_load(commit, landing.delivery_dates(records)[-1])
+    return merged
+
+
 def upsert_raw(warehouse: Warehouse, records: DataFrame) -> None:
-    """Merge deliveries into every raw table that has a natural key, for the next build to read.
+    """Merge deliveries into all raw tables, for the next build to read.
 
     Appended instead, an order that is sent again would conflict with its earlier row.
     """
     with logged_run(warehouse, "upsert_raw"), warehouse.commit() as commit:
-        merge_raw(commit, records, list(RAW_KEYS))
+        merge_load(commit, records, list(RAW_TABLES))
 
 
 def start_orders(commit: Commit) -> None:

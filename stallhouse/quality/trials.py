@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.plans.raw_load import scratch_warehouse
+from stallhouse.plans.trials import before_and_after_catch_up
 from stallhouse.quality import checks, gate
+from stallhouse.quality.restatements import restatements
 
 
 def dq_constraint_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,3 +16,8 @@ def dq_constraint_gate(spark: SparkSession, folder: str) -> DataFrame:
 def dq_results_log(spark: SparkSession, folder: str) -> DataFrame:
     """Run the checks of all layers and log them; returns the stored outcomes."""
     return checks.log_results(scratch_warehouse(spark, folder)).drop("run_id", "checked_at")
+
+
+def mart_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then catch up with the deliveries; returns the restated mart rows."""
+    return restatements(*before_and_after_catch_up(spark, folder))

@@ -49,6 +49,8 @@ class TestFromEmptySources:
     def test_query(self, results, empty_sources, name):
         if name in STATEMENTS:
             assert_as_stated(results[name].result(), STATEMENTS[name], empty_sources)
+        elif name == "warehouse_catch_up":
+            assert results[name].result()["row_count"].to_pylist() == [0] * 31
         else:
             assert results[name].result().num_rows == 0
 
@@ -76,8 +78,11 @@ def test_only_queries_with_tests_of_their_own_lack_a_statement():
         "dashboard_slicers",
         "delivery_days_estimate",
         "late_delivery_risk",
+        "mart_restatements",
         "review_comment_sentiment",
         "review_order_clusters",
+        "scd2_seller_reload",
         "seller_clusters",
+        "warehouse_catch_up",
         "zip_median_location",
     }
