@@ -6,7 +6,16 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallhouse.analytics import delivery, fulfilment, locations, orders, reviews, sellers
+from stallhouse.analytics import (
+    buyers,
+    delivery,
+    fulfilment,
+    locations,
+    orders,
+    payments,
+    reviews,
+    sellers,
+)
 from stallhouse.model import queries as model_queries
 from stallhouse.plans import trials as load_trials
 from stallhouse.prediction import delivery as delivery_models
@@ -41,7 +50,7 @@ REPORTS = _queries(
     model_queries,
     quality_queries,
     *(dashboard, olap, reports),
-    *(delivery, fulfilment, locations, orders, reviews, sellers),
+    *(buyers, delivery, fulfilment, locations, orders, payments, reviews, sellers),
     *(delivery_models, seller_models, sentiment),
 )
 

@@ -1,10 +1,13 @@
 """Analyses and findings on a few rows, with results worked out by hand."""
 
+from decimal import Decimal
+
 import pytest
 
 from stallhouse.analytics.delivery import delay_score_regression
 from stallhouse.analytics.fulfilment import late_delivery_causes, order_backlog_by_day
 from stallhouse.analytics.orders import repeat_buyer_cohorts
+from stallhouse.analytics.payments import payment_allocation
 from stallhouse.analytics.sellers import seller_revenue_classes
 from stallhouse.quality.queries import dq_revenue_bridge, dq_state_conflicts
 from stallhouse.reporting.dashboard import kpi_category_growth
@@ -115,3 +118,20 @@ def test_only_a_clear_majority_of_real_states_contradicts_an_address(run):
     sellers = [(name, prefix, None, state) for name, (prefix, state) in addresses.items()]
     conflicts = run(dq_state_conflicts, raw_geolocation=points, raw_sellers=sellers)
     assert by_key(conflicts, "party_id", "likely_state") == {"wrong": "SP", "blank": "SP"}
+
+
+def test_payments_are_spread_to_the_cent_over_any_order(run):
+    largest = Decimal("9999999999999999.99")
+    places = (-70_000, 5, 2**31 - 1)
+    prices = {"thirds": 1, "free": 0, "dear": largest}
+    items = [
+        (order, place, "p", "s", None, prices[order], 0) for order in prices for place in places
+    ]
+    paid = {"thirds": 1, "free": "0.02", "dear": largest, "no items": 7}
+    payments = [(order, 1, "voucher", 1, value) for order, value in paid.items()]
+    result = run(payment_allocation, raw_order_items=items, raw_payments=payments)
+    rows = rows_of(result, "order_id", "order_item_id", "allocated_value")
+    assert [str(value) for *_, value in rows] == [
+        *["3333333333333333.33"] * 3,
+        *("0.01", "0.00", "0.01", "7.00", "0.33", "0.34", "0.33"),
+    ]
