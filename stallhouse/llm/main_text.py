@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stallhouse.llm.batches import pieces
 from stallhouse.llm.markup import FURNITURE, INLINE, LINK_TEXT, TEXT, Token, tokens_of
+from stallhouse.llm.tables import valid_text
 
 # The score of one word or tag, by its name and zone.
 Weights = Mapping[tuple[str, str], float]
@@ -106,7 +107,7 @@ def learn_weights(pages: DataFrame, region: tuple[str, str] | None = None) -> We
             yield pa.record_batch(dict(zip(["name", "zone", "is_inside", "tokens"], columns)))
 
     bounds = [F.col(name) for name in region] if region else [F.lit(None)] * 2
-    labelled = pages.select(F.col("html").cast("string"), *(b.cast("bigint") for b in bounds))
+    labelled = pages.select(valid_text("html"), *(b.cast("bigint") for b in bounds))
     schema = "name string, zone string, is_inside boolean, tokens bigint"
     partial = labelled.toDF("html", "start", "stop").mapInArrow(count, schema)
     totals = partial.groupBy("name", "zone", "is_inside").sum("tokens").collect()
@@ -147,7 +148,7 @@ def extract(pages: DataFrame, weights: Weights) -> DataFrame:
     whole. Of equally good regions the first wins. Every row gives one row, repeated or not, and
     other columns pass through, null or not, except an earlier `text`.
     """
-    pages = pages.drop("text").withColumn("html", F.col("html").cast("string"))
+    pages = pages.drop("text").withColumn("html", valid_text("html"))
     place = pages.columns.index("html")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Table handling that the corpus operators share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import lookup
@@ -45,6 +45,11 @@ def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
 
 
+def valid_text(column: str) -> Column:
+    """A text that Arrow can hold: null is empty, and invalid UTF-8 is read as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+
+
 def corpus(documents: DataFrame, *carry: str) -> DataFrame:
     """The `doc_id` and `text` of each document, as operators that compare documents see them.
 
@@ -52,5 +57,5 @@ def corpus(documents: DataFrame, *carry: str) -> DataFrame:
     document, with the greatest of their texts. Columns other than those to `carry` are ignored,
     whatever their names.
     """
-    typed = {"doc_id": F.expr("bigint(doc_id)"), "text": F.expr("coalesce(string(text), '')")}
+    typed = {"doc_id": F.expr("bigint(doc_id)"), "text": valid_text("text")}
     return one_per_id(documents, "doc_id", "text", *carry).withColumns(typed)
