@@ -22,11 +22,15 @@ _RANK_FRACTION_BITS = 40
 
 
 def weighted_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, hash and count of each text's distinct lower-cased shingles, text by text."""
+    """The text, hash and weight of each text's distinct lower-cased shingles, text by text.
+
+    The weight is 1, and one more for each doubling of the count. With plain counts, one phrase that
+    is repeated often enough would make unrelated texts alike.
+    """
     owner, shingles = shingle_hashes(*token_hashes(pc.utf8_lower(texts)), words)
     _, first, counts = np.unique(mix(shingles, owner), return_index=True, return_counts=True)
     weights = np.zeros(len(shingles))
-    weights[first] = counts
+    weights[first] = np.frexp(counts)[1]
     distinct = np.flatnonzero(weights)
     return owner[distinct], shingles[distinct], weights[distinct]
 

@@ -160,9 +160,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Per document: `doc_id`, `class_id` (the lowest id of its class) and `is_kept` (it is that).
 
-    Two documents are linked if the weighted Jaccard similarity of their shingles, lower-cased and
-    weighted by count, is at least `threshold`; a class is all that links connect. The default bands
-    miss a pair at 0.8 once in 67,000 times, and one at 0.9 once in 70 billion.
+    Two documents are linked if the Jaccard similarity of their `dart_minhash.weighted_shingles` is
+    at least `threshold`; a class is all that links connect. The default bands miss a pair at 0.8
+    once in 67,000 times, and one at 0.9 once in 70 billion.
 
     Words are separated by ASCII white space. A text shorter than a shingle only matches the same
     words, so null, empty and blank texts form one class. Texts of any length are read whole. Null

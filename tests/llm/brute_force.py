@@ -19,7 +19,10 @@ def jaccard(ours: Counter, theirs: Counter) -> float:
 
 
 def near_duplicate_classes(texts: dict[int, str | None], threshold: float = 0.8) -> dict[int, int]:
-    weights = {doc: shingles(words_of(text)) for doc, text in texts.items()}
+    weights = {
+        doc: Counter({run: count.bit_length() for run, count in shingles(words_of(text)).items()})
+        for doc, text in texts.items()
+    }
     classes = {doc: doc for doc in texts}
     for a, b in combinations(texts, 2):
         if classes[a] != classes[b] and jaccard(weights[a], weights[b]) >= threshold:

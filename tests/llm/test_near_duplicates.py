@@ -53,6 +53,12 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert classes == {doc: (label, doc == label) for doc, label in expected.items()}
 
 
+def test_one_endlessly_repeated_phrase_does_not_make_texts_alike(spark):
+    texts = [prose(n, 60) + " buy now" * 500 for n in range(2)]
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert by_key(classes, "doc_id", "class_id") == {0: 0, 1: 1}
+
+
 def test_a_bucket_of_many_unrelated_pairs_loses_no_link(spark):
     members = spark.range(160).selectExpr("id AS doc_id", "0L AS bucket")
     units = members.selectExpr(
