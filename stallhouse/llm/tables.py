@@ -15,8 +15,17 @@ FRUGAL_WRITES = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open one of a folder's tables, and suit the session's Arrow batches to long texts.
+
+    Spark's default batch costs each task hundreds of megabytes outside the heap. A size that the
+    session has chosen itself is left alone.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
