@@ -14,12 +14,13 @@ import sys
 from collections.abc import Iterator, Sequence
 from datetime import date
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.functions.csv import BREAKS, CLOSES, OPENS, quote_effects
@@ -29,11 +30,20 @@ from stallhouse.sources.schemas import FEEDS
 BROADCAST_SPLITS = 2_000_000
 
 _RECORD_IDS_PER_DAY = 10**14
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _SPLIT = ["source_file", "block"]
+_RECORD = ["source_file", "record_no", "position"]
 
 # Lines are counted from 1 within the split. The arrays hold both cases: outside, then inside.
 _SUMMARY = """source_file string, block bigint, arrival bigint, lines bigint, first_end bigint,
     first_closes boolean, ends_inside array<boolean>, last_opening array<bigint>"""
+_NUMBERS = """block arrival lines to_record_no to_position
+    head_end head_record tail_start tail_record"""
+_PLACES = pa.schema({"source_file": pa.string()} | dict.fromkeys(_NUMBERS.split(), pa.int64()))
+
+# For a line of a record that crosses splits, the line on which that record starts.
+_CROSSING = """CASE WHEN record_no <= head_end THEN head_record
+    WHEN record_no >= tail_start THEN tail_record END"""
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -83,42 +93,46 @@ def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(first_line | summary)
 
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """Per split: how to number its lines, and the quoted spans that cross its two ends.
+def _chained(summaries: list[dict], earlier_lines: int) -> list[dict]:
+    """For the splits of one file: how to number their lines, and the spans that cross their ends.
 
     Lines up to `head_end` and from `tail_start` on lie in such spans. `head_record` and
-    `tail_record` are the lines on which those begin, or null if they never close.
+    `tail_record` are the lines on which those begin, and are missing if they never close.
     """
-    everywhere = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = everywhere.partitionBy("source_file")
-    later = earlier.orderBy(F.desc("block"))
-    flips = F.expr("INT(ends_inside[0] AND NOT ends_inside[1])")
-    settled = F.expr("IF(ends_inside[0] = ends_inside[1], INT(ends_inside[0]) + flips, NULL)")
-    return (
-        lines.drop("line")
-        .mapInArrow(_summarize, _SUMMARY)
-        .withColumn("all_before", F.zeroifnull(F.sum("lines").over(everywhere)))
-        .withColumns(
-            {
-                "before": F.zeroifnull(F.sum("lines").over(earlier)),
-                "flips": F.zeroifnull(F.sum(flips).over(earlier)),
-                "next_closes": F.last("first_closes", ignorenulls=True).over(later),
-            }
-        )
-        .withColumn("settled", F.zeroifnull(F.last(settled, ignorenulls=True).over(earlier)))
-        .withColumn("inside", F.expr("(settled + flips) % 2"))
-        .withColumn("opening", F.expr("before + last_opening[inside]"))
-        .withColumn("opened", F.max("opening").over(earlier))
-        .selectExpr(
-            *_SPLIT,
-            "before + 1 - arrival AS to_record_no",
-            "all_before + 1 - arrival AS to_position",
-            "before + inside * coalesce(first_end - INT(NOT first_closes), lines) AS head_end",
-            "IF(inside = 1 AND coalesce(first_closes, next_closes), opened, NULL) AS head_record",
-            "IF(ends_inside[inside], opening, NULL) AS tail_start",
-            "IF(ends_inside[inside] AND next_closes, opening, NULL) AS tail_record",
-        )
-    )
+    splits, before, spanned = [], 0, []
+    for summary in summaries:
+        to_record_no, case = before + 1 - summary["arrival"], bool(spanned)
+        split = summary | {
+            "to_record_no": to_record_no, "to_position": to_record_no + earlier_lines
+        }
+        if spanned and summary["first_end"] is None:
+            split["head_end"] = before + summary["lines"]
+            spanned.append(split)
+        elif spanned:
+            split["head_end"] = before + summary["first_end"] - (not summary["first_closes"])
+            if summary["first_closes"]:
+                opener, *others = *spanned, split
+                opener["tail_record"] = opener["tail_start"]
+                for other in others:
+                    other["head_record"] = opener["tail_start"]
+            spanned = []
+        if summary["ends_inside"][case] and not spanned:
+            split["tail_start"], spanned = before + summary["last_opening"][case], [split]
+        splits.append(split)
+        before += summary["lines"]
+    return splits
+
+
+def _splits(lines: DataFrame) -> list[dict]:
+    """Summarize and chain all splits. Each is one small row, as in Spark's own list of them."""
+    summaries = lines.drop("line").mapInArrow(_summarize, _SUMMARY).toArrow()
+    ordered = summaries.sort_by([(name, "ascending") for name in _SPLIT]).to_pylist()
+    splits, earlier_lines = [], 0
+    for _, of_file in groupby(ordered, itemgetter("source_file")):
+        chained = _chained(list(of_file), earlier_lines)
+        earlier_lines += sum(split["lines"] for split in chained)
+        splits += chained
+    return splits
 
 
 def _joined(lines: pa.RecordBatch) -> pa.RecordBatch:
@@ -134,7 +148,7 @@ def _joined(lines: pa.RecordBatch) -> pa.RecordBatch:
     return firsts.append_column("line", pc.binary_join(grouped, "\n"))
 
 
-def _join_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in batches:
         _, openings, is_inside = _trace(batch["effects"].to_numpy(), bool(unfinished))
@@ -146,14 +160,35 @@ def _join_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         unfinished = [batch[cut:]] if is_inside else []
 
 
+def _within_splits(placed: DataFrame) -> DataFrame:
+    own = placed.selectExpr(
+        *_RECORD,
+        f"IF(record_no <= head_end OR record_no >= tail_start, {BREAKS}Y, effects) AS effects",
+        f"IF({_CROSSING} IS NULL, line, '') AS line",
+    )
+    return own.mapInArrow(_join_spans, own.schema).drop("effects")
+
+
+def _across_splits(placed: DataFrame) -> DataFrame:
+    pieces = F.sort_array(F.collect_list(F.struct("record_no", "line")))
+    return (
+        placed.filter(f"{_CROSSING} IS NOT NULL")
+        .groupBy("source_file", F.expr(f"{_CROSSING} AS record_no"))
+        .agg(F.min("position").alias("position"), F.array_join(pieces["line"], "\n").alias("line"))
+    )
+
+
 def split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per record: `source_file`, `record_no`, `position` and `record_text`.
 
     `record_no` is the line of the file on which the record starts, and `position` counts lines
-    across all files. Blank lines are no records.
+    across all files. Blank lines are no records. The files are scanned once at the call, and again
+    when the result is read, which must happen under the same `spark.sql.files` settings.
     """
-    text = spark.read.text(list(paths), lineSep="\n")
-    lines = text.selectExpr(
+    # Left unset, the size of splits would follow the number of executors from one scan to the next.
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
         "_metadata.file_path AS source_file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS arrival",
@@ -161,32 +196,24 @@ def split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "value AS line",
     )
     splits = _splits(lines)
-    if text.rdd.getNumPartitions() + len(text.inputFiles()) <= BROADCAST_SPLITS:
-        splits = splits.hint("broadcast")
-    placed = lines.join(splits, _SPLIT).selectExpr(
-        "*", "arrival + to_record_no AS record_no", "arrival + to_position AS position"
-    )
-    crossing = F.expr(
-        "CASE WHEN record_no <= head_end THEN head_record"
-        " WHEN record_no >= tail_start THEN tail_record END"
-    )
-    columns = ("source_file", "record_no", "position")
-    own = placed.select(
-        *columns,
-        F.expr(f"IF(record_no <= head_end OR record_no >= tail_start, {BREAKS}Y, effects) effects"),
-        F.when(crossing.isNull(), F.col("line")).otherwise("").alias("line"),
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("record_no", "line")))
-    shared = (
-        # Where no record crosses, this leaves no split, and Spark skips the scan.
-        placed.filter("coalesce(head_record, tail_record) IS NOT NULL")
-        .filter(crossing.isNotNull())
-        .groupBy("source_file", crossing.alias("record_no"))
-        .agg(F.min("position").alias("position"), F.array_join(pieces["line"], "\n").alias("line"))
+    places = spark.createDataFrame(pa.Table.from_pylist(splits, _PLACES))
+    places = places.withColumnRenamed("arrival", "first_arrival")
+    if len(splits) <= BROADCAST_SPLITS:
+        places = places.hint("broadcast")
+    is_as_seen = "arrival - first_arrival BETWEEN 0 AND lines - 1"
+    complaint = "raise_error('Changed or split differently while being read: ' || source_file)"
+    placed = lines.join(places, _SPLIT, "left").selectExpr(
+        "*",
+        f"IF({is_as_seen}, arrival + to_record_no, {complaint}) AS record_no",
+        "arrival + to_position AS position",
     )
-    records = own.mapInArrow(_join_within_splits, own.schema).drop("effects").union(shared)
+    records = placed.select(*_RECORD, "line")
+    if any(split["last_opening"][0] for split in splits):
+        records = _within_splits(placed)
+    if any("tail_record" in split for split in splits):
+        records = records.union(_across_splits(placed))
     record_text = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text"
-    return records.filter(r"line NOT IN ('', '\r')").selectExpr(*columns, record_text)
+    return records.filter(r"line NOT IN ('', '\r')").selectExpr(*_RECORD, record_text)
 
 
 def read_delivery(spark: SparkSession, folder: str, batch_date: date) -> DataFrame:
