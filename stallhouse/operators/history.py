@@ -100,13 +100,17 @@ def replay(loaded: DataFrame, updates: DataFrame, key: str, tracked: Sequence[st
     carried = [name for name in tracked if name not in attributes]
     member = Window.partitionBy(key)
     record, shared = F.struct(*attributes), F.struct(*(n for n in tracked if n in attributes))
-    is_news = ~F.equal_null(shared, F.lag(shared).over(member.orderBy("valid_from")))
-    loads = loaded.select(key, "valid_from", *carried, F.when(is_news, record).alias("_record"))
+    loads = loaded.select(
+        key, "valid_from", *carried, record.alias("_record"), shared.alias("_seen")
+    )
     daily = latest_rows(updates, [key, "valid_from"], ["update_id"])
     edits = daily.select(key, "valid_from", record.alias("_record"), F.lit(True).alias("_is_edit"))
     timeline = member.orderBy("valid_from", "_is_edit")
+    seen_before = F.last("_seen", True).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    is_restated = F.col("_seen") == seen_before
     states = (
         union_all([loads, edits])
+        .withColumn("_record", F.when(is_restated, None).otherwise(F.col("_record")))
         .withColumns(
             {
                 "_start": F.min(F.expr("if(_is_edit, NULL, valid_from)")).over(member),
