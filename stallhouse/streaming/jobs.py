@@ -84,10 +84,13 @@ def _count_sales(commit: Commit, _: Run, signed_items: DataFrame) -> None:
     by = ["purchase_date", "product_category_name_english"]
     with scratch_folder(commit.spark) as scratch:
         sales = staging.clean_order_items(signed_items).filter(rules.VALID_ITEM)
-        sales = rows = materialize(sales, scratch)
-        for table, key in ((_ORDER_DATES, "order_id"), (_CATEGORIES, "product_id")):
-            rows = lookup(rows, needed_by(commit[table], sales, key), key)
-        amounts = rows.selectExpr(
+        dates, categories = commit[_ORDER_DATES], commit[_CATEGORIES]
+        if DAILY_SALES in commit:
+            # After the backlog, increments are small, and need only a few rows of these tables.
+            sales = materialize(sales, scratch)
+            dates = needed_by(dates, sales, "order_id")
+            categories = needed_by(categories, sales, "product_id")
+        amounts = lookup(lookup(sales, dates, "order_id"), categories, "product_id").selectExpr(
             *by,
             "BIGINT(sign) AS order_item_count",
             "if(sign > 0, price, -price) AS total_revenue",
