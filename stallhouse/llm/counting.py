@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.llm.batches import lists, pieces
-from stallhouse.llm.tables import stored
+from stallhouse.llm.tables import stored, valid_text
 from stallhouse.session import scratch_folder
 
 # Gives the keys of some texts in order, and the number of keys of each text.
@@ -25,6 +25,10 @@ _COMMON_KEY_BYTES = 32
 _PIECE_BYTES = 1 << 20
 
 
+def _decodable(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", valid_text("text").alias("text"))
+
+
 def _tallied(keys: pa.Array) -> list:
     """Distinct keys and their counts. Numbers are quicker to sort than to hash."""
     if pa.types.is_integer(keys.type):
@@ -48,7 +52,7 @@ def key_counts(texts: DataFrame, split: Splitter, key_type: str) -> DataFrame:
             keys, _ = split(piece["text"])
             yield pa.record_batch(_tallied(keys), ["key", "count"])
 
-    partial = texts.select("text").mapInArrow(count, f"key {key_type}, count bigint")
+    partial = _decodable(texts).drop("doc_id").mapInArrow(count, f"key {key_type}, count bigint")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -96,7 +100,7 @@ def document_sums(
     fields = ", ".join(f"{name} double" for name in names)
     schema = f"doc_id bigint, {fields}, others array<{dict(table.dtypes)['key']}>"
     with scratch_folder(spark) as scratch:
-        partial = stored(texts.mapInArrow(settle, schema), scratch)
+        partial = stored(_decodable(texts).mapInArrow(settle, schema), scratch)
         others = valued(partial.select("doc_id", F.explode("others").alias("key")))
         parts = partial.drop("others").union(others.select("doc_id", *names))
         return stored(parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in names)))

@@ -55,7 +55,7 @@ def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
 
 
 def valid_text(column: str) -> Column:
-    """A text that Arrow can hold: null is empty, and invalid UTF-8 is read as U+FFFD."""
+    """A text that Python can decode: null is empty, and invalid UTF-8 is read as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
@@ -66,5 +66,5 @@ def corpus(documents: DataFrame, *carry: str) -> DataFrame:
     document, with the greatest of their texts. Columns other than those to `carry` are ignored,
     whatever their names.
     """
-    typed = {"doc_id": F.expr("bigint(doc_id)"), "text": valid_text("text")}
+    typed = {"doc_id": F.expr("bigint(doc_id)"), "text": F.expr("coalesce(string(text), '')")}
     return one_per_id(documents, "doc_id", "text", *carry).withColumns(typed)
