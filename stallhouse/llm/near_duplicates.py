@@ -1,10 +1,11 @@
 """Classes of near-duplicate documents, from banded DartMinHash signatures.
 
 Documents that agree in a whole band share a bucket, and an exact comparison decides whether they
-are linked. A bucket is never expanded into its pairs. Pivots are compared with the members of other
-classes and then leave, until what remains is one class. A bucket of near copies is thus settled by
-one pivot, and one that only shares boilerplate is emptied by a bound on similarity. Both shortcuts
-are exact: the classes are those that comparing all pairs of every bucket would give.
+are linked. A bucket is never expanded into its pairs. A bucket of near copies is settled by
+comparing one pivot with the others, and one that only shares boilerplate is emptied by a bound on
+similarity. Documents whose buckets still hold several classes are regrouped by their rarest
+shingles, where pivots are drawn until each group is one class. All of these shortcuts are exact: no
+link that comparing all pairs of every bucket would find is lost.
 """
 
 import hashlib
@@ -12,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallhouse.llm import dart_minhash
 from stallhouse.llm.batches import lists, mix, pieces
-from stallhouse.llm.tables import corpus, joined, stored
+from stallhouse.llm.tables import corpus, joined, stored, valid_text
 from stallhouse.operators.components import connected_components
-from stallhouse.operators.joins import lookup, matching
+from stallhouse.operators.joins import lookup, union_all
 from stallhouse.session import scratch_folder
 from stallhouse.storage.files import TemporaryFolder
 
@@ -59,18 +60,22 @@ def _units(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(split, "doc_id bigint, units array<bigint>")
 
 
-def _profiles(units: DataFrame) -> DataFrame:
-    """Each candidate's `weight`, and the `private` part of it that no other candidate has."""
+def _profiles(units: DataFrame, members: DataFrame) -> DataFrame:
+    """Each candidate's `weight`, and the `private` part of it that no other candidate has.
+
+    Its `company`, the summed size of its buckets, is highest at the centre of a group.
+    """
     private = (
         units.select("doc_id", F.explode("units").alias("unit"))
         .groupBy("unit")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
         .filter("holders = 1")
-        .selectExpr("doc_id", "0 AS weight", "1 AS private")
+        .selectExpr("doc_id", "1 AS private")
     )
-    weights = units.selectExpr("doc_id", "size(units) AS weight", "0 AS private")
-    sums = [F.sum(name).alias(name) for name in ("weight", "private")]
-    return weights.union(private).groupBy("doc_id").agg(*sums)
+    weights = units.selectExpr("doc_id", "size(units) AS weight")
+    company = members.selectExpr("doc_id", "count AS company")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("weight", "private", "company")]
+    return union_all([weights, private, company]).groupBy("doc_id").agg(*sums)
 
 
 def _within_reach(members: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
@@ -84,14 +89,18 @@ def _within_reach(members: DataFrame, buckets: DataFrame, threshold: float) -> D
     return lookup(members, buckets, "bucket", how="inner").filter(shared / union >= threshold)
 
 
-def _verified(pairs: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
+def _verified(
+    pairs: DataFrame, units: DataFrame, threshold: float, scratch: TemporaryFolder
+) -> DataFrame:
     """The pairs of a `pivot` and a `doc_id` whose exact similarity reaches the threshold."""
-    pairs = pairs.selectExpr("least(pivot, doc_id) AS a", "greatest(pivot, doc_id) AS b").distinct()
+    ends = pairs.selectExpr("least(pivot, doc_id) AS a", "greatest(pivot, doc_id) AS b")
+    pairs = ends = stored(ends.distinct(), scratch)
     for end in ("a", "b"):
-        pairs = lookup(pairs, units.toDF(end, f"units_{end}"), end, how="inner")
+        needed = joined(units.toDF(end, f"units_{end}"), ends.select(end), end, "left_semi")
+        pairs = lookup(pairs, needed, end, how="inner")
     common = F.size(F.array_intersect("units_a", "units_b"))
     similarity = common / (F.size("units_a") + F.size("units_b") - common)
-    return pairs.filter(similarity >= threshold).select("a", "b")
+    return stored(pairs.filter(similarity >= threshold).select("a", "b"), scratch)
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -99,8 +108,10 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFr
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _unsettled(members: DataFrame, threshold: float) -> DataFrame:
+def _unsettled(members: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """Members of buckets with several components, with the `largest` and the count of `others`."""
+    members = members.select("doc_id", "bucket", "weight", "private")
+    members = _with_component(members, components, "doc_id")
     buckets = (
         members.groupBy("bucket", "component")
         .agg(F.count("*").alias("size"), *(F.min(n).alias(n) for n in ("weight", "private")))
@@ -115,34 +126,62 @@ def _unsettled(members: DataFrame, threshold: float) -> DataFrame:
     return _within_reach(members, buckets.filter("others > 0"), threshold)
 
 
+def _by_rare_units(units: DataFrame, threshold: float) -> DataFrame:
+    """Make each document a member of one bucket for each of its rarest units.
+
+    In the order of rarity, the first unit that two similar documents share comes early in both
+    (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). In that unit's
+    bucket, all units before it are `private`.
+    """
+    held = units.selectExpr("doc_id", "size(units) AS weight", "explode(units) AS bucket")
+    shared = held.groupBy("bucket").count().filter("count > 1")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("bucket"))
+    return (
+        lookup(held, shared, "bucket", how="inner")
+        .withColumn("remaining", F.row_number().over(commonest_first))
+        .filter(F.col("remaining") / F.col("weight") >= threshold)
+        .selectExpr("doc_id", "bucket", "weight", "weight - remaining AS private")
+    )
+
+
+def _pivot_pairs(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
+    """Pivots beside the members of other components that their weights allow them to resemble."""
+    renamed = pivots.selectExpr(
+        "bucket", "doc_id AS pivot", "component AS own", "weight AS size", "private AS apart"
+    )
+    overlap = F.expr("least(weight - private, size - apart)")
+    return lookup(members, renamed, "bucket", how="inner").filter(
+        F.expr("component != own") & (overlap / (F.expr("weight + size") - overlap) >= threshold)
+    )
+
+
 def linked_components(
     members: DataFrame, units: DataFrame, threshold: float, scratch: TemporaryFolder
 ) -> DataFrame:
-    """Components of the graph that links similar documents (`doc_id`) of one `bucket`."""
-    members = joined(members, stored(_profiles(units), scratch), "doc_id", "inner")
-    columns = members.columns
-    most_typical = F.min(F.struct(F.col("private") / F.col("weight"), "doc_id"))["doc_id"]
+    """Components of a graph that links all similar documents (`doc_id`) of one `bucket`.
+
+    Each member comes with its bucket's `count` of members.
+    """
+    profiles = stored(_profiles(units, members), scratch)
+    members = joined(members, profiles, "doc_id", "inner")
     buckets = members.groupBy("bucket").agg(
-        most_typical.alias("pivot"),
+        F.max(F.struct("company", "doc_id"))["doc_id"].alias("pivot"),
         F.min("weight").alias("least_weight"),
         F.min("private").alias("least_private"),
     )
     members = stored(_within_reach(members, buckets, threshold).filter("doc_id != pivot"), scratch)
-    links = stored(_verified(members, units, threshold), scratch)
+    links = _verified(members, units, threshold, scratch)
     components = connected_components(links, scratch)
 
-    quota = _PIVOTS
+    undecided = _unsettled(members, components, threshold).select("doc_id").distinct()
+    units = stored(joined(units, stored(undecided, scratch), "doc_id", "left_semi"), scratch)
+    members, quota = stored(_by_rare_units(units, threshold), scratch), _PIVOTS
     while not members.isEmpty():
-        labelled = _with_component(members.select(columns), components, "doc_id")
-        members = stored(_unsettled(labelled, threshold), scratch)
+        members = stored(_unsettled(members, components, threshold), scratch)
         drawn = f"pmod(xxhash64(doc_id, {quota}), ceil(others / {quota})) = 0"
         is_pivot = F.expr(f"component != largest AND {drawn}")
-        pivots = members.filter(is_pivot).selectExpr(
-            "bucket", "doc_id AS pivot", "component AS own"
-        )
-        if not pivots.isEmpty():
-            pairs = lookup(members, pivots, "bucket", how="inner").filter("component != own")
-            found = stored(_verified(pairs, units, threshold), scratch)
+        if not (pivots := members.filter(is_pivot)).isEmpty():
+            found = _verified(_pivot_pairs(members, pivots, threshold), units, threshold, scratch)
             if not found.isEmpty():
                 links = links.union(found)
                 components = connected_components(links, scratch)
@@ -168,7 +207,7 @@ def near_duplicate_classes(
     words, so null, empty and blank texts form one class. Texts of any length are read whole. Null
     and repeated ids and other columns are treated as by `tables.corpus`; no rows give no rows.
     """
-    texts = corpus(documents)
+    texts = corpus(documents).withColumn("text", valid_text("text"))
     with scratch_folder(documents.sparkSession) as scratch:
         sketches = stored(_sketches(texts, shingle_words, bands, band_size), scratch)
         originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
@@ -177,7 +216,7 @@ def near_duplicate_classes(
         distinct = sketches.filter("doc_id = original")
         members = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
         shared = members.groupBy("bucket").count().filter("count > 1")
-        members = stored(matching(members, shared, "bucket"), scratch)
+        members = stored(lookup(members, shared, "bucket", how="inner"), scratch)
         candidates = stored(members.select("doc_id").distinct(), scratch)
         units = _units(joined(texts, candidates, "doc_id", "left_semi"), shingle_words)
         components = linked_components(members, stored(units, scratch), threshold, scratch)

@@ -19,13 +19,15 @@ def jaccard(ours: Counter, theirs: Counter) -> float:
 
 
 def near_duplicate_classes(texts: dict[int, str | None], threshold: float = 0.8) -> dict[int, int]:
-    weights = {
-        doc: Counter({run: count.bit_length() for run, count in shingles(words_of(text)).items()})
-        for doc, text in texts.items()
-    }
-    classes = {doc: doc for doc in texts}
+    def units(text: str | None) -> set[int]:
+        counts = shingles(words_of(text))
+        return {hash((run, unit)) for run in counts for unit in range(counts[run].bit_length())}
+
+    sets, classes = {doc: units(text) for doc, text in texts.items()}, {doc: doc for doc in texts}
     for a, b in combinations(texts, 2):
-        if classes[a] != classes[b] and jaccard(weights[a], weights[b]) >= threshold:
+        common = len(sets[a] & sets[b])
+        similarity = common / (len(sets[a]) + len(sets[b]) - common)
+        if classes[a] != classes[b] and similarity >= threshold:
             low, high = sorted([classes[a], classes[b]])
             classes = {doc: low if label == high else label for doc, label in classes.items()}
     return classes

@@ -60,7 +60,7 @@ def test_one_endlessly_repeated_phrase_does_not_make_texts_alike(spark):
 
 
 def test_a_bucket_of_many_unrelated_pairs_loses_no_link(spark):
-    members = spark.range(160).selectExpr("id AS doc_id", "0L AS bucket")
+    members = spark.range(160).selectExpr("id AS doc_id", "0L AS bucket", "160 AS count")
     units = members.selectExpr(
         "doc_id", "sequence(doc_id DIV 2 * 9, doc_id DIV 2 * 9 + 8) AS units"
     )
@@ -79,6 +79,15 @@ def test_neither_near_copies_nor_shared_boilerplate_are_paired(spark):
     assert max(written) < 60 * len(texts)
 
 
+def test_the_outliers_of_a_large_group_are_not_paired_with_all_of_it(spark):
+    base = prose("base", 150)
+    texts = [edited(base, n, n % 6) for n in range(1500)]
+    with shuffles(spark) as written:
+        classes = by_key(near_duplicate_classes(documents(spark, texts)), "doc_id", "class_id")
+    assert classes == brute_force.near_duplicate_classes(dict(enumerate(texts)))
+    assert max(written) < 150 * len(texts)
+
+
 def test_no_documents_have_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
