@@ -189,7 +189,7 @@ def without_repeats(
     columns are treated as by `tables.corpus`, but those in `carry` pass through. No rows give none.
     """
     spark, texts = documents.sparkSession, corpus(documents, *carry)
-    shards = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // batches)
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with (
         scratch_folder(spark) as folder,
         SuffixIndex(spark, folder.path, shards, min_bytes, max(8, min_bytes // 3)) as index,
