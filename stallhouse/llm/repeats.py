@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallhouse.llm.batches import binaries, flat_bytes, lists, offsets_of, pieces, ragged, slices
-from stallhouse.llm.suffix_index import SuffixIndex
+from stallhouse.llm.suffix_index import HEAD_BYTES, SuffixIndex, runs_by_document
 from stallhouse.llm.tables import corpus, joined, stored
 from stallhouse.session import scratch_folder
 from stallhouse.storage.files import TemporaryFolder
@@ -26,29 +26,32 @@ from stallhouse.storage.files import TemporaryFolder
 GROUP_STRETCHES = 512
 
 _WINDOWS_AT_ONCE = 1 << 16
+_DOCUMENT_BYTES = 1 << 31
 _RUNS = "doc_id bigint, start int, windows int"
+_CONSUMED = ("text", "matched", "first")
 _RESULT = "n_bytes bigint, spans array<struct<start: int, stop: int>>, kept binary"
 
 
 def _earliest(stretches: DataFrame) -> DataFrame:
     """The first occurrence of each distinct `content`."""
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    grouped = stretches.groupBy(F.xxhash64("content"), "content", "head_hash").agg(first)
-    return grouped.select("head_hash", "first.*", "content")
-
-
-def _runs_by_document(runs: DataFrame, *fields: str) -> DataFrame:
-    run = F.struct("start", "windows", *fields)
-    return runs.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
+    # As one number the place can be aggregated by hashing, where a struct would need a sort.
+    place = F.expr(f"min(CAST(doc_id AS DECIMAL(19, 0)) * {_DOCUMENT_BYTES} + start) AS place")
+    return (
+        stretches.groupBy("content", "head_hash")
+        .agg(place)
+        .withColumn("start", F.expr(f"INT(pmod(place, {_DOCUMENT_BYTES}))"))
+        .withColumn("doc_id", F.expr(f"(place - start) DIV {_DOCUMENT_BYTES}"))
+        .select("head_hash", "doc_id", "start", "content")
+    )
 
 
 def _stretches(texts: DataFrame, matches: DataFrame, min_bytes: int) -> DataFrame:
     """The `content` that each run of windows covers."""
     content = f"substring(data, run.start + 1, run.windows + {min_bytes - 1})"
-    cut = f"transform(runs, run -> struct(run.head_hash, run.start, {content}))"
+    cut = f"transform(matched, run -> struct(run.head_hash, run.start, {content}))"
     return (
         texts.selectExpr("doc_id", "binary(text) AS data")
-        .join(_runs_by_document(matches, "head_hash"), "doc_id")
+        .join(matches, "doc_id")
         .selectExpr("doc_id", f"inline({cut}) AS (head_hash, start, content)")
     )
 
@@ -90,7 +93,9 @@ def _first_windows(
     stretches: DataFrame, min_bytes: int, group_stretches: int, scratch: TemporaryFolder
 ) -> DataFrame:
     """The runs of windows that start nowhere earlier."""
-    distinct = stored(_earliest(stretches), scratch)
+    with scratch_folder(stretches.sparkSession) as briefly:
+        # Stored first, the stretches and the texts are not in shuffle files at the same time.
+        distinct = stored(_earliest(stored(stretches, briefly)), scratch)
     sizes = distinct.groupBy("head_hash").count()
     hot = stored(sizes.filter(F.col("count") > group_stretches).drop("count"), scratch)
     single = (
@@ -113,13 +118,14 @@ def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
 
 def _cut(piece: pa.RecordBatch, min_bytes: int, whole_characters: bool) -> pa.RecordBatch:
     data, offsets = flat_bytes(piece["text"])
-    owner, _ = ragged(pc.list_value_length(piece["runs"]).fill_null(0).to_numpy())
-    start, windows, is_first = map(np.asarray, piece["runs"].flatten().flatten())
-    start = offsets[owner] + start
-    matched, first = (
-        _covered(start[rows], (start + windows)[rows], len(data)) for rows in (~is_first, is_first)
-    )
-    edges = np.flatnonzero(np.diff(matched & ~first, prepend=False, append=False))
+
+    def window_starts(runs: pa.ListArray) -> np.ndarray:
+        owner, _ = ragged(pc.list_value_length(runs).fill_null(0).to_numpy())
+        start = offsets[owner] + runs.flatten().field("start").to_numpy()
+        return _covered(start, start + runs.flatten().field("windows").to_numpy(), len(data))
+
+    repeated = window_starts(piece["matched"]) & ~window_starts(piece["first"])
+    edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
     removed = _covered(edges[::2], edges[1::2] + min_bytes - 1, len(data))
     if whole_characters:
         continuing = np.flatnonzero((data[1:] & 0xC0) == 0x80) + 1
@@ -135,7 +141,7 @@ def _cut(piece: pa.RecordBatch, min_bytes: int, whole_characters: bool) -> pa.Re
     ranges = pa.StructArray.from_arrays([start, stop], ["start", "stop"])
     return pa.record_batch(
         {
-            **{name: piece[name] for name in piece.schema.names if name not in ("text", "runs")},
+            **{name: piece[name] for name in piece.schema.names if name not in _CONSUMED},
             "n_bytes": np.diff(offsets),
             "spans": lists(ranges, np.bincount(owner, minlength=len(piece))),
             "kept": binaries(data[~removed], offsets - offsets_of(lost)),
@@ -161,9 +167,8 @@ def cut_repeats(
     with scratch_folder(texts.sparkSession) as scratch:
         stretches = _stretches(texts, matches, min_bytes)
         first = stored(_first_windows(stretches, min_bytes, group_stretches, scratch))
-    runs = matches.selectExpr(*first.columns, "false AS is_first")
-    runs = runs.union(first.withColumn("is_first", F.lit(True)))
-    marked = texts.join(_runs_by_document(runs, "is_first"), "doc_id", "left")
+    first = runs_by_document(first, "first")
+    marked = texts.join(matches, "doc_id", "left").join(first, "doc_id", "left")
     fields = texts.drop("text").schema.fields + StructType.fromDDL(_RESULT).fields
     return marked.mapInArrow(cut, StructType(fields))
 
@@ -192,7 +197,7 @@ def without_repeats(
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with (
         scratch_folder(spark) as folder,
-        SuffixIndex(spark, folder.path, shards, min_bytes, max(8, min_bytes // 3)) as index,
+        SuffixIndex(spark, folder.path, shards, min_bytes, min(HEAD_BYTES, min_bytes)) as index,
     ):
         for batch in range(batches):
             index.add(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))

@@ -33,6 +33,9 @@ _MATCHES = "head_hash bigint, doc_id bigint, start int, windows int"
 _PLACE = ("doc_id", "start", "windows")
 _BLOCK_WINDOWS = 1 << 16
 
+# Longer heads make the arrays denser and chance matches rarer. Results are the same.
+HEAD_BYTES = 24
+
 
 def _chosen(data: np.ndarray, min_bytes: int, head_bytes: int) -> np.ndarray:
     """For each window of `data`, where its head of lowest hash starts; the first of equals."""
@@ -79,6 +82,12 @@ def sampled_suffixes(texts: DataFrame, min_bytes: int, head_bytes: int) -> DataF
     return texts.select("doc_id", "text").mapInArrow(sample, _SUFFIXES)
 
 
+def runs_by_document(runs: DataFrame, name: str) -> DataFrame:
+    """Gather each document's runs in a list, which the length of its text bounds."""
+    run = F.struct(*runs.drop("doc_id").columns)
+    return runs.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(run).alias(name))
+
+
 class SuffixIndex:
     """The index in `folder`, for a `with` block. An existing one keeps its own parameters.
 
@@ -93,7 +102,7 @@ class SuffixIndex:
         folder: str,
         shards: int,
         min_bytes: int = 100,
-        head_bytes: int = 32,
+        head_bytes: int = HEAD_BYTES,
     ):
         if not 8 <= head_bytes <= min_bytes:
             raise ValueError("A head must have between 8 and min_bytes bytes")
@@ -130,9 +139,10 @@ class SuffixIndex:
         return self._spark.table(name)
 
     def _write_level(self, entries: DataFrame) -> str:
+        """Write entries that are partitioned and sorted by head already, as one file per shard."""
         name, shards = f"suffixes_{uuid.uuid4().hex}", self._state["shards"]
         self._tables.add(name)
-        writer = entries.repartition(shards, "head").write.bucketBy(shards, "head").sortBy("head")
+        writer = entries.write.bucketBy(shards, "head").sortBy("head")
         writer.saveAsTable(name, format="parquet", path=f"{self._folder}/{name}")
         return name
 
@@ -140,8 +150,13 @@ class SuffixIndex:
         levels = list(self._state["levels"])
         while len(levels) > 1 and levels[-1][1] == levels[-2][1]:
             (older, batches), (newer, _) = levels[-2:]
-            merged = self._write_level(self._level(older).union(self._level(newer)))
-            levels[-2:] = [(merged, 2 * batches)]
+            ours, theirs = self._level(older).alias("a"), self._level(newer).alias("b")
+            merged = ours.join(theirs.hint("merge"), "head", "full").selectExpr(
+                "head",
+                *(f"coalesce(a.{column}, b.{column}) AS {column}" for column in _PLACE),
+                "zeroifnull(a.occurrences) + zeroifnull(b.occurrences) AS occurrences",
+            )
+            levels[-2:] = [(self._write_level(merged), 2 * batches)]
         return levels
 
     def add(self, texts: DataFrame) -> None:
@@ -155,6 +170,8 @@ class SuffixIndex:
             "spark.sql.shuffle.partitions": str(state["shards"]),
             "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
             "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+            # Keeps the quick sort by head, which the writer's own slow one would else replace.
+            "spark.sql.optimizer.plannedWrite.enabled": "false",
         }
         with settings(self._spark, FRUGAL_WRITES | in_step), scratch_folder(self._spark) as scratch:
             levels = self._merged_levels()
@@ -163,7 +180,7 @@ class SuffixIndex:
             # Only the place of a head that occurs once is used; others are matches from the start.
             place = [F.min(column).alias(column) for column in _PLACE]
             entries = suffixes.groupBy("head").agg(*place, F.count("*").alias("occurrences"))
-            name = self._write_level(entries)
+            name = self._write_level(entries.sortWithinPartitions("head"))
             array = self._level(name)
 
             head_hash = F.xxhash64("head").alias("head_hash")
@@ -183,7 +200,7 @@ class SuffixIndex:
         self._state = state
 
     def matches(self, since_batch: int = 0) -> DataFrame:
-        """Runs of windows that may occur elsewhere, some more than once; no other window does.
+        """Per `doc_id`, the `matched` runs of windows that may occur elsewhere; no others do.
 
         With `since_batch`, counted from 0, only what bears on that batch and later ones.
         """
@@ -192,8 +209,8 @@ class SuffixIndex:
             paths = [f"{self._folder}/{name}" for name in names]
             return self._spark.read.schema(_MATCHES).parquet(*paths)
 
-        everything = read(self._state["matches"])
-        if not since_batch:
-            return everything
-        recent = read(self._state["matches"][since_batch:]).select("head_hash").distinct()
-        return matching(everything, recent, "head_hash")
+        runs = read(self._state["matches"])
+        if since_batch:
+            recent = read(self._state["matches"][since_batch:]).select("head_hash").distinct()
+            runs = matching(runs, recent, "head_hash")
+        return runs_by_document(runs, "matched")

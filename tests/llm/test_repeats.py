@@ -80,3 +80,9 @@ def test_the_shared_documents(spark):
         )
         for doc, (spans, kept) in brute_force.without_repeats(texts).items()
     }
+
+
+def test_ids_of_any_size_and_sign_order_the_documents(spark):
+    texts = dict.fromkeys([2**63 - 1, -1, -(2**63), 0], "a" * 150 + prose("any id", 40))
+    rows = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert outcomes(without_repeats(rows, batches=1)) == brute_force.without_repeats(texts)
