@@ -51,7 +51,7 @@ def log_ratios(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """Per bucket, the log of its probability in texts that have `is_target` over that in all.
 
     The target model is smoothed towards the raw one, so a rare n-gram tells little, and without
-    target texts all ratios are 1. What reaches the driver is two counts per bucket.
+    target texts all ratios are 1. Only two counts per bucket are collected.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
