@@ -19,12 +19,18 @@ from pyspark.sql import functions as F
 from stallhouse.llm.tables import corpus, joined, stored
 from stallhouse.operators.joins import lookup, union_all
 from stallhouse.session import scratch_folder
+from stallhouse.storage.files import TemporaryFolder
 
 # Window sizes in words, which are odd so that no bit ties, and their strides over documents.
-STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 21: 5, 29: 6, 39: 8}
+STRIDES = {1: 1, 3: 1, 5: 2, 9: 4, 13: 5, 19: 6, 27: 7, 37: 8}
 
 # A window is chosen to fit into this share of its item at any phase, which spares altered ends.
 _INTACT_SHARE = 0.9
+# A long item can be altered in its middle and still be similar, so it also gets a window that fits
+# between such edits.
+_LONG_ITEM_WORDS, _BETWEEN_EDITS = 45, 13
+
+_SHORT_WORD_BYTES = 4
 _BLOCKS = 4
 _BLOCK_BITS = 16
 
@@ -33,9 +39,20 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _window_size(length: Column) -> Column:
-    room = F.ceil(length * _INTACT_SHARE)
-    return F.greatest(*(F.when(room >= size + step - 1, size) for size, step in STRIDES.items()))
+def _hashes(words: str, short_bytes: int = _SHORT_WORD_BYTES) -> Column:
+    """A hash per word, which for a short word includes the next.
+
+    Short words are the frequent ones. Hashed alone, they would outvote the others and make
+    unrelated windows look alike.
+    """
+    following = f"IF(octet_length(word) <= {short_bytes}, get({words}, place + 1), NULL)"
+    return F.expr(f"transform({words}, (word, place) -> xxhash64(word, {following}))")
+
+
+def _window_sizes(length: Column) -> Column:
+    room = F.greatest(F.ceil(length * _INTACT_SHARE) - 1, F.lit(1))
+    own = F.greatest(*(F.when(room >= size + step - 1, size) for size, step in STRIDES.items()))
+    return F.array_compact(F.array(own, F.when(length >= _LONG_ITEM_WORDS, _BETWEEN_EDITS)))
 
 
 def _majority(rows: DataFrame, inputs: list[str], keep: list[str]) -> DataFrame:
@@ -103,6 +120,31 @@ def within_radius(windows: DataFrame, index: DataFrame, radius: int) -> DataFram
     return probed.withColumn("distance", distance).filter(F.col("distance") <= radius)
 
 
+def _alignments(
+    texts: DataFrame, items: DataFrame, radius: int, scratch: TemporaryFolder
+) -> DataFrame:
+    """Each `doc_id` and `item` with a `start` at which some of their windows are close."""
+    words = texts.select("doc_id", _words().alias("words"))
+    hashed = stored(words.select("doc_id", _hashes("words").alias("hashes")), scratch)
+    # An item cannot know what follows it. Its last word is left out, or if alone, matched alone.
+    singly = words.select("doc_id", _hashes("words", short_bytes=0).alias("hashes"))
+    length = F.size("item_words")
+    items = items.select(
+        "item",
+        F.slice(_hashes("item_words"), 1, F.greatest(length - 1, F.lit(1))).alias("hashes"),
+        F.explode(_window_sizes(length)).alias("size"),
+        (length == 1).alias("is_word"),
+    )
+    found = []
+    for size, is_word in items.select("size", "is_word").distinct().collect() or [(1, False)]:
+        known = items.filter(f"size = {size} AND is_word = {is_word}")
+        known = window_fingerprints(known, "item", size, 1).withColumnRenamed("start", "shift")
+        windows = window_fingerprints(singly if is_word else hashed, "doc_id", size, STRIDES[size])
+        found.append(within_radius(windows, stored(block_index(known, radius), scratch), radius))
+    aligned = union_all(found).groupBy("doc_id", "item", F.expr("start - shift AS start"))
+    return stored(aligned.agg(F.min("distance").alias("distance")), scratch)
+
+
 def _with_similarity(pairs: DataFrame, shingle_words: int) -> DataFrame:
     """Add the Jaccard `similarity` of `passage` and `item_words`, with counts as weights."""
     size = f"least({shingle_words}, size(item_words))"
@@ -142,26 +184,15 @@ def benchmark_matches(
     columns are treated as by `tables.corpus`. If either table is empty, so is the result.
     """
     texts = corpus(documents)
-    hashes = F.transform(_words(), lambda word: F.xxhash64(word)).alias("hashes")
     with scratch_folder(documents.sparkSession) as scratch:
         items = stored(
-            benchmark.select("item_id", _words().alias("item_words"), hashes)
+            benchmark.select("item_id", _words().alias("item_words"))
             .filter("size(item_words) > 0")
             .distinct()
-            .withColumn("item", F.xxhash64("item_id", F.array_join("item_words", " ")))
-            .withColumn("size", _window_size(F.size("item_words"))),
+            .withColumn("item", F.xxhash64("item_id", F.array_join("item_words", " "))),
             scratch,
         )
-        hashed = stored(texts.select("doc_id", hashes), scratch)
-        found = []
-        for size in [row.size for row in items.select("size").distinct().collect()] or [1]:
-            known = window_fingerprints(items.filter(F.col("size") == size), "item", size, 1)
-            index = stored(block_index(known.withColumnRenamed("start", "shift"), radius), scratch)
-            windows = window_fingerprints(hashed, "doc_id", size, STRIDES[size])
-            found.append(within_radius(windows, index, radius))
-        aligned = union_all(found).groupBy("doc_id", "item", F.expr("start - shift AS start"))
-        aligned = stored(aligned.agg(F.min("distance").alias("distance")), scratch)
-
+        aligned = _alignments(texts, items, radius, scratch)
         lengths = items.selectExpr("item", "size(item_words) AS length")
         place = F.struct("item", "distance", "start", "length")
         places = joined(aligned, lengths, "item").groupBy("doc_id")
