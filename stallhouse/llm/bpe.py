@@ -1,13 +1,14 @@
 """Byte-level BPE with the `tokenizers` library, over Arrow batches.
 
 The library works on characters, so every byte is given a printable one. Texts are cut where the
-split pattern is certain to cut them too, and each distinct chunk of a batch is encoded once.
+split pattern is certain to cut them too, and a chunk that recurs is encoded only once.
 """
 
 import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from stallhouse.llm.batches import binaries, flat_bytes, lists, offsets_of, pieces, slices
+from stallhouse.llm.tables import valid_text
 
 # The bytes that stand for themselves. The others take the characters from U+0100 on, in order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -30,7 +32,8 @@ CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.it
 # The first bytes of all white space characters in UTF-8, with the control characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_PIECE_BYTES = 4 << 20
+_PIECE_BYTES = 2 << 20
+_MEMO_BYTES = 5 << 20
 _SLICE_TOKENS = 1 << 18
 _CALL_BYTES = 1 << 13
 
@@ -76,22 +79,41 @@ def _split_by_bytes(ids: pa.Array, sizes: np.ndarray, offsets: np.ndarray) -> pa
     return lists(ids, np.diff(ends))
 
 
-def _ids(texts: pa.Array, tokenizer: Tokenizer, sizes: np.ndarray) -> pa.ListArray:
+def _chunks(texts: pa.Array) -> pa.Array:
+    """Cut texts before a space that starts a match, and where a run of ASCII letters must end."""
     data, offsets = flat_bytes(texts)
-    # A space before anything but white space always starts a match, and ends the one before it.
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
+    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE.take(data[1:])
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[offsets] = True
-    chunks = binaries(data, np.flatnonzero(is_cut)).dictionary_encode()
-    _, chunk_offsets = flat_bytes(chunks.dictionary)
-    distinct = pa.record_batch({"chunk": chunks.dictionary.cast(pa.string())})
-    encodings = (
-        tokenizer.encode_batch_fast([part["chunk"].to_pylist()], is_pretokenized=True)[0].ids
-        for part in slices(distinct, np.diff(chunk_offsets), _CALL_BYTES)
-    )
-    ids = pa.array(np.fromiter(chain.from_iterable(encodings), np.int32))
-    by_chunk = _split_by_bytes(ids, sizes, chunk_offsets)
-    return _split_by_bytes(by_chunk.take(chunks.indices).flatten(), sizes, offsets)
+    return binaries(data, np.flatnonzero(is_cut))
+
+
+class _Encoder:
+    """One task's tokenizer, which remembers the ids of the first chunks that it meets."""
+
+    def __init__(self, definition: str, sizes: np.ndarray):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer, self._sizes = Tokenizer.from_str(definition), sizes
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def _tokenized(self, chunks: pa.Array) -> pa.ListArray:
+        _, offsets = flat_bytes(chunks)
+        calls = slices(pa.record_batch({"chunk": chunks}), np.diff(offsets), _CALL_BYTES)
+        words = (call["chunk"].cast(pa.string()).to_numpy(zero_copy_only=False) for call in calls)
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True)
+        ids = chain.from_iterable(encode([part.tolist()])[0].ids for part in words)
+        return _split_by_bytes(pa.array(np.fromiter(ids, np.int32)), self._sizes, offsets)
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        known = len(self._known)
+        chunks = pa.concat_arrays([self._known, _chunks(texts)]).dictionary_encode()
+        by_chunk = pa.concat_arrays([self._known_ids, self._tokenized(chunks.dictionary[known:])])
+        if chunks.dictionary.nbytes <= _MEMO_BYTES:
+            self._known, self._known_ids = chunks.dictionary, by_chunk
+        ids = by_chunk.take(chunks.indices[known:]).flatten()
+        return _split_by_bytes(ids, self._sizes, flat_bytes(texts)[1])
 
 
 def _character_offsets(texts: pa.Array, ids: pa.ListArray, sizes: np.ndarray) -> list[pa.Array]:
@@ -123,16 +145,14 @@ def encode(rows: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> Dat
     sizes = pc.binary_length(vocabulary.token_bytes()).fill_null(0).to_numpy()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
+        encoder = _Encoder(definition.value, sizes)
         for piece in pieces(batches, limit=_PIECE_BYTES):
-            encoded = piece.append_column("ids", _ids(piece["text"], tokenizer, sizes))
+            encoded = piece.append_column("ids", encoder.ids(piece["text"]))
             for part in pieces([encoded]):
                 places = _character_offsets(part["text"], part["ids"], sizes) if offsets else []
                 yield pa.record_batch([*part.drop_columns("text").columns, *places], names)
 
-    text = F.expr("make_valid_utf8(coalesce(string(text), ''))")
-    return rows.drop(*added).withColumn("text", text).mapInArrow(tokenize, schema)
+    return rows.drop(*added).withColumn("text", valid_text("text")).mapInArrow(tokenize, schema)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
