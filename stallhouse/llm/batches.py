@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 19
 _ROW_BYTES = 256
+_RECYCLED_BYTES = 30 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -30,6 +31,9 @@ def pieces(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Whole rows with about `limit` bytes of `column` at a time, which bounds working memory."""
+    # Once it has freed a block this large, glibc recycles smaller ones instead of mapping each
+    # temporary array afresh, which would cost a third of the time.
+    np.empty(_RECYCLED_BYTES, np.uint8)
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         yield from slices(batch, sizes + _ROW_BYTES, limit)
