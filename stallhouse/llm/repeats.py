@@ -26,7 +26,6 @@ from stallhouse.storage.files import TemporaryFolder
 GROUP_STRETCHES = 512
 
 _WINDOWS_AT_ONCE = 1 << 16
-_DOCUMENT_BYTES = 1 << 31
 _RUNS = "doc_id bigint, start int, windows int"
 _CONSUMED = ("text", "matched", "first")
 _RESULT = "n_bytes bigint, spans array<struct<start: int, stop: int>>, kept binary"
@@ -34,13 +33,13 @@ _RESULT = "n_bytes bigint, spans array<struct<start: int, stop: int>>, kept bina
 
 def _earliest(stretches: DataFrame) -> DataFrame:
     """The first occurrence of each distinct `content`."""
-    # As one number the place can be aggregated by hashing, where a struct would need a sort.
-    place = F.expr(f"min(CAST(doc_id AS DECIMAL(19, 0)) * {_DOCUMENT_BYTES} + start) AS place")
+    # With the start as its fraction, the place can be hashed. A struct would need a sort.
+    place = F.expr("min(doc_id + start * 1E-10BD) AS place")
     return (
         stretches.groupBy("content", "head_hash")
         .agg(place)
-        .withColumn("start", F.expr(f"INT(pmod(place, {_DOCUMENT_BYTES}))"))
-        .withColumn("doc_id", F.expr(f"(place - start) DIV {_DOCUMENT_BYTES}"))
+        .withColumn("doc_id", F.expr("BIGINT(floor(place))"))
+        .withColumn("start", F.expr("INT(CAST(place - doc_id AS DECIMAL(10, 10)) * 10000000000BD)"))
         .select("head_hash", "doc_id", "start", "content")
     )
 
@@ -93,9 +92,7 @@ def _first_windows(
     stretches: DataFrame, min_bytes: int, group_stretches: int, scratch: TemporaryFolder
 ) -> DataFrame:
     """The runs of windows that start nowhere earlier."""
-    with scratch_folder(stretches.sparkSession) as briefly:
-        # Stored first, the stretches and the texts are not in shuffle files at the same time.
-        distinct = stored(_earliest(stored(stretches, briefly)), scratch)
+    distinct = stored(_earliest(stretches), scratch)
     sizes = distinct.groupBy("head_hash").count()
     hot = stored(sizes.filter(F.col("count") > group_stretches).drop("count"), scratch)
     single = (

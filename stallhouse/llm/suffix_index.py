@@ -36,6 +36,16 @@ _BLOCK_WINDOWS = 1 << 16
 # Longer heads make the arrays denser and chance matches rarer. Results are the same.
 HEAD_BYTES = 24
 
+_SETTINGS = FRUGAL_WRITES | {
+    # Levels are scanned as they are stored: shard by shard, and in order.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # Keeps the quick sort by head, which the writer's own slow one would else replace.
+    "spark.sql.optimizer.plannedWrite.enabled": "false",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.parquet.compression.codec": "snappy",
+}
+
 
 def _chosen(data: np.ndarray, min_bytes: int, head_bytes: int) -> np.ndarray:
     """For each window of `data`, where its head of lowest hash starts; the first of equals."""
@@ -143,6 +153,7 @@ class SuffixIndex:
         name, shards = f"suffixes_{uuid.uuid4().hex}", self._state["shards"]
         self._tables.add(name)
         writer = entries.write.bucketBy(shards, "head").sortBy("head")
+        writer = writer.option("parquet.enable.dictionary", False)
         writer.saveAsTable(name, format="parquet", path=f"{self._folder}/{name}")
         return name
 
@@ -166,14 +177,8 @@ class SuffixIndex:
         would read.
         """
         state = self._state
-        in_step = {
-            "spark.sql.shuffle.partitions": str(state["shards"]),
-            "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-            "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
-            # Keeps the quick sort by head, which the writer's own slow one would else replace.
-            "spark.sql.optimizer.plannedWrite.enabled": "false",
-        }
-        with settings(self._spark, FRUGAL_WRITES | in_step), scratch_folder(self._spark) as scratch:
+        in_step = _SETTINGS | {"spark.sql.shuffle.partitions": str(state["shards"])}
+        with settings(self._spark, in_step), scratch_folder(self._spark) as scratch:
             levels = self._merged_levels()
             suffixes = sampled_suffixes(texts, state["min_bytes"], state["head_bytes"])
             suffixes = stored(suffixes, scratch)
