@@ -66,7 +66,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token `ids`, and tell by `is_lossless` that they decode to its text."""
     vocabulary = bpe.Vocabulary.from_ranks(RANKS_FILE)
     digested = _documents(docs).withColumn("digest", F.expr("sha2(coalesce(text, ''), 256)"))
-    return bpe.decode(bpe.encode(digested, vocabulary, offsets=False), vocabulary).selectExpr(
+    # Chained, the two steps would keep two Python workers per core alive, also for later jobs.
+    encoded = stored(bpe.encode(digested, vocabulary, offsets=False).drop("text"))
+    return bpe.decode(encoded, vocabulary).selectExpr(
         *(name for name in DOCUMENT_COLUMNS if name != "text"),
         "bigint(size(ids)) AS n_tokens",
         "ids",

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallhouse.llm.batches import binaries, flat_bytes, lists, offsets_of, pieces, ragged, slices
-from stallhouse.llm.suffix_index import HEAD_BYTES, SuffixIndex, runs_by_document
+from stallhouse.llm.suffix_index import HEAD_BYTES, SuffixIndex, runs_by_document, window_runs
 from stallhouse.llm.tables import corpus, joined, stored
+from stallhouse.operators.joins import union_all
 from stallhouse.session import scratch_folder
 from stallhouse.storage.files import TemporaryFolder
 
-# Up to this many different stretches around one head are compared in one task. More are cut into
-# single windows, which Spark groups with partial aggregation. Both ways give the same result.
+# Up to this many different stretches around one head are compared in one task. More are regrouped
+# around longer heads. Where that begins changes no result.
 GROUP_STRETCHES = 512
 
 _WINDOWS_AT_ONCE = 1 << 16
@@ -88,21 +89,51 @@ def _first_in_groups(stretches: DataFrame, min_bytes: int) -> DataFrame:
     return groups.mapInArrow(compare, _RUNS)
 
 
+def _regrouped(stretches: DataFrame, min_bytes: int, head_bytes: int) -> DataFrame:
+    """Cut stretches where their windows choose another head. Equal windows still choose alike."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "content"):
+            data, offsets = flat_bytes(piece["content"])
+            for heads, stretch, start, windows in window_runs(data, offsets, min_bytes, head_bytes):
+                lengths = windows + min_bytes - 1
+                run, place = ragged(lengths)
+                contents = data[(offsets[stretch] + start)[run] + place]
+                yield pa.record_batch(
+                    {
+                        "head": heads,
+                        "doc_id": piece["doc_id"].take(stretch),
+                        "start": piece["start"].to_numpy()[stretch] + start,
+                        "content": binaries(contents, offsets_of(lengths)),
+                    }
+                )
+
+    parts = stretches.mapInArrow(split, "head binary, doc_id bigint, start int, content binary")
+    return parts.select(F.xxhash64("head").alias("head_hash"), "doc_id", "start", "content")
+
+
 def _first_windows(
     stretches: DataFrame, min_bytes: int, group_stretches: int, scratch: TemporaryFolder
 ) -> DataFrame:
-    """The runs of windows that start nowhere earlier."""
+    """The runs of windows that start nowhere earlier.
+
+    A common phrase gathers many stretches that share little else, and a longer head parts them for
+    a few rows each. At the latest this ends when the head is the whole window.
+    """
     distinct = stored(_earliest(stretches), scratch)
-    sizes = distinct.groupBy("head_hash").count()
-    hot = stored(sizes.filter(F.col("count") > group_stretches).drop("count"), scratch)
-    single = (
-        joined(distinct, hot, "head_hash", "left_semi")
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes)))
-        .withColumn("start", F.col("start") + F.col("place"))
-        .withColumn("content", F.substring("content", F.col("place") + 1, min_bytes))
-    )
-    grouped = _first_in_groups(joined(distinct, hot, "head_hash", "left_anti"), min_bytes)
-    return grouped.union(_earliest(single).selectExpr("doc_id", "start", "1 AS windows"))
+    settled, slack = [], min_bytes // 3
+    while True:
+        sizes = distinct.groupBy("head_hash").count()
+        hot = stored(sizes.filter(F.col("count") > group_stretches).drop("count"), scratch)
+        if hot.isEmpty():
+            break
+        settled.append(joined(distinct, hot, "head_hash", "left_anti"))
+        crowded = joined(distinct, hot, "head_hash", "left_semi")
+        distinct = stored(_earliest(_regrouped(crowded, min_bytes, min_bytes - slack)), scratch)
+        if not slack:
+            break
+        slack //= 4
+    return _first_in_groups(union_all([*settled, distinct]), min_bytes)
 
 
 def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:

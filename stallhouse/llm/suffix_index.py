@@ -61,33 +61,40 @@ def _chosen(data: np.ndarray, min_bytes: int, head_bytes: int) -> np.ndarray:
     return lowest.astype(np.uint32)
 
 
+def window_runs(
+    data: np.ndarray, offsets: np.ndarray, min_bytes: int, head_bytes: int
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """In blocks, the runs of windows that choose one suffix: head, text, start and windows."""
+    fits = np.ones(len(data), bool)
+    text, place = ragged(np.minimum(np.diff(offsets), min_bytes - 1))
+    fits[offsets[text + 1] - 1 - place] = False
+    for base in range(0, len(data) - min_bytes + 1, _BLOCK_WINDOWS):
+        block = data[base : base + _BLOCK_WINDOWS + min_bytes - 1]
+        chosen = _chosen(block, min_bytes, head_bytes)
+        inside = fits[base : base + len(chosen)]
+        changes = (chosen[1:] != chosen[:-1]) | (inside[1:] != inside[:-1])
+        edges = np.flatnonzero(np.concatenate([[True], changes, [True]]))
+        runs = np.flatnonzero(inside[edges[:-1]])
+        starts = edges[runs]
+        text = np.searchsorted(offsets, base + starts, "right") - 1
+        heads = sliding_window_view(block, head_bytes)[chosen[starts]]
+        yield (
+            binaries(heads.ravel(), np.arange(len(runs) + 1) * head_bytes),
+            text,
+            (base + starts - offsets[text]).astype(np.int32),
+            (edges[runs + 1] - starts).astype(np.int32),
+        )
+
+
 def sampled_suffixes(texts: DataFrame, min_bytes: int, head_bytes: int) -> DataFrame:
     """The suffixes that the windows of each text choose. Every window is in exactly one row."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            data, offsets = flat_bytes(piece["text"])
-            fits = np.ones(len(data), bool)
-            text, place = ragged(np.minimum(np.diff(offsets), min_bytes - 1))
-            fits[offsets[text + 1] - 1 - place] = False
-            for base in range(0, len(data) - min_bytes + 1, _BLOCK_WINDOWS):
-                block = data[base : base + _BLOCK_WINDOWS + min_bytes - 1]
-                chosen = _chosen(block, min_bytes, head_bytes)
-                inside = fits[base : base + len(chosen)]
-                changes = (chosen[1:] != chosen[:-1]) | (inside[1:] != inside[:-1])
-                edges = np.flatnonzero(np.concatenate([[True], changes, [True]]))
-                runs = np.flatnonzero(inside[edges[:-1]])
-                starts = edges[runs]
-                text = np.searchsorted(offsets, base + starts, "right") - 1
-                heads = sliding_window_view(block, head_bytes)[chosen[starts]]
-                yield pa.record_batch(
-                    {
-                        "head": binaries(heads.ravel(), np.arange(len(runs) + 1) * head_bytes),
-                        "doc_id": piece["doc_id"].take(text),
-                        "start": (base + starts - offsets[text]).astype(np.int32),
-                        "windows": (edges[runs + 1] - starts).astype(np.int32),
-                    }
-                )
+            runs = window_runs(*flat_bytes(piece["text"]), min_bytes, head_bytes)
+            for heads, text, start, windows in runs:
+                columns = [heads, piece["doc_id"].take(text), start, windows]
+                yield pa.record_batch(columns, ["head", *_PLACE])
 
     return texts.select("doc_id", "text").mapInArrow(sample, _SUFFIXES)
 

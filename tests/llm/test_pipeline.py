@@ -8,7 +8,7 @@ import corpus_pipeline
 from stallhouse.llm import bpe, queries
 from stallhouse.session import materialize
 from tests.llm.support import CLASHING, prose
-from tests.support import by_key, values_of
+from tests.support import by_key, planned, values_of
 
 ITEM, PASSAGE = prose("item", 30, 300), prose("passage", 60, 300)
 CLEAN = {doc: prose(doc, 200, 300) for doc in range(60)} | {60: prose("long", 60_000, 300)}
@@ -55,5 +55,11 @@ def test_each_stage_takes_odd_rows(spark, tmp_path, name, stage):
     assert name == "tokens" or result.columns == corpus_pipeline.DOCUMENT_COLUMNS
 
 
+def test_tokenizing_needs_one_python_worker_per_task(spark, tmp_path):
+    folder = write_tables(tmp_path, [(1, "some words")])
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{folder}/documents.parquet"), "")
+    assert planned(tokens).count("MapInArrow") == 1
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).isEmpty()

@@ -11,7 +11,7 @@ from stallhouse.llm.suffix_index import SuffixIndex
 from stallhouse.llm.tables import corpus
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, shared_texts
-from tests.support import by_key, data_folder
+from tests.support import by_key, data_folder, shuffles
 
 
 def outcomes(rows):
@@ -53,6 +53,21 @@ def test_a_grown_index_is_exact_wherever_hot_groups_begin(grown, group_stretches
     assert outcomes(result) == expected
 
 
+def test_a_common_phrase_does_not_cost_a_row_per_window(spark, tmp_path):
+    # Made up for the test: one phrase between digests that no two texts share.
+    noise = [hashlib.sha512(bytes(n)).hexdigest()[:70] for n in range(1400)]
+    phrase = "all of these words are in each text"
+    texts = [f"{left}{phrase}{right}" for left, right in zip(noise[::2], noise[1::2])]
+    texts.append(f"<{texts[0][20:150]}>")
+    rows = corpus(documents(spark, texts))
+    with SuffixIndex(spark, str(tmp_path), shards=2) as index:
+        index.add(rows)
+    with shuffles(spark) as written:
+        result = outcomes(cut_repeats(rows, index.matches()))
+    assert result == brute_force.without_repeats(dict(enumerate(texts)))
+    assert max(written) < 8 * len(texts)
+
+
 def test_the_latest_batch_needs_only_its_own_matches(grown):
     index, rows, _, expected = grown
     result = cut_repeats(rows, index.matches(since_batch=4), 17).filter("doc_id >= 40")
