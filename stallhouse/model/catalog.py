@@ -1,13 +1,16 @@
 """Every table of the warehouse by name, and how it follows from the tables before it."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.model import cube, dimensions, facts, history, marts, rules, scorecard, staging
-from stallhouse.operators.keys import has_key, unambiguous_rows
+from stallhouse.operators.keys import has_key, screen_keys, unambiguous_rows
 from stallhouse.sources.parquet import SourceFolder
 from stallhouse.sources.schemas import RAW_TABLES, Tables
+from stallhouse.storage.files import TemporaryFolder
 from stallhouse.storage.warehouse import Warehouse
 
 Definition = Callable[[Tables], DataFrame]
@@ -63,6 +66,23 @@ STAGING: dict[str, Definition] = {
     "stg_geolocation": _staged(staging.zip_locations, "raw_geolocation"),
 }
 
+# The staged tables that drop repeats, as they are before that.
+_WITH_REPEATS: dict[str, Definition] = {
+    "stg_customers": _staged(staging.clean_customers, "raw_customers"),
+    "stg_sellers": _staged(staging.clean_sellers, "raw_sellers"),
+    "stg_products": _staged(staging.clean_products, "raw_products", "raw_category_translation"),
+    "stg_orders": _staged(staging.clean_orders, "raw_orders"),
+}
+
+_ACCEPTED_FROM = {
+    "accepted_customers": "stg_customers",
+    "accepted_sellers": "stg_sellers",
+    "accepted_products": "stg_products",
+    "accepted_payments": "stg_payments",
+    "accepted_orders": "stg_orders",
+    "accepted_items": "stg_order_items",
+}
+
 # Steps between staging and the star schema, which are never stored. A staged row is accepted
 # unless its key is incomplete or other rows of its key differ from it.
 _INTERMEDIATE: dict[str, Definition] = {
@@ -129,12 +149,15 @@ class Model(Mapping[str, DataFrame]):
         self._stored = stored
         self._derived: dict[str, DataFrame] = {}
 
+    def _define(self, name: str) -> DataFrame:
+        return DEFINITIONS[name](self)
+
     def derive(self, name: str) -> DataFrame:
         """A table as it follows from its inputs, even if a stored copy exists."""
         if name not in self._derived:
             if name not in DEFINITIONS:
                 raise KeyError(f"Table {name} is neither stored nor derived from other tables")
-            self._derived[name] = DEFINITIONS[name](self)
+            self._derived[name] = self._define(name)
         return self._derived[name]
 
     def reuse(self, name: str, rows: DataFrame) -> None:
@@ -154,6 +177,42 @@ class Model(Mapping[str, DataFrame]):
         return len(self._stored)
 
 
+class ScreenedModel(Model):
+    """A model for jobs that read rows often or whole. Its tables last as long as `scratch`.
+
+    The keys of a staged table are screened once, when it is first needed, instead of all its rows
+    being grouped by key in every query. Threads may share the model.
+    """
+
+    def __init__(self, stored: Tables, scratch: TemporaryFolder):
+        super().__init__(stored)
+        self._scratch = scratch
+        self._screened: dict[str, tuple[DataFrame, DataFrame]] = {}
+        self._locks = {name: threading.RLock() for name in DEFINITIONS}
+
+    def _screen(self, staged: str) -> tuple[DataFrame, DataFrame]:
+        with self._locks[staged]:
+            if staged not in self._screened:
+                is_plain = staged in self or staged not in _WITH_REPEATS
+                rows = self[staged] if is_plain else _WITH_REPEATS[staged](self)
+                key = rules.NATURAL_KEYS[staged]
+                self._screened[staged] = screen_keys(rows, key, self._scratch)
+            return self._screened[staged]
+
+    def _define(self, name: str) -> DataFrame:
+        if name in _ACCEPTED_FROM:
+            return self._screen(_ACCEPTED_FROM[name])[0]
+        return super()._define(name)
+
+    def derive(self, name: str) -> DataFrame:
+        with self._locks.get(name, nullcontext()):
+            return super().derive(name)
+
+    def left_out(self, staged: str) -> DataFrame:
+        """The distinct rows of a staged table that are not accepted, with the reason."""
+        return self._screen(staged)[1]
+
+
 def open_model(spark: SparkSession, folder: str) -> Model:
     """The tables of a warehouse folder, or those that follow from a folder of Parquet sources."""
     return Model(Warehouse(spark, folder).snapshot() or SourceFolder(spark, folder))

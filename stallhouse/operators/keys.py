@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import not_matching
+from stallhouse.operators.sieve import key_hashes, sieve_of, sift
+from stallhouse.session import materialize
+from stallhouse.storage.files import TemporaryFolder
 
 
 def has_key(key: Sequence[str]) -> str:
@@ -54,6 +57,22 @@ def rows_left_out(rows: DataFrame, kept: DataFrame, key: Sequence[str]) -> DataF
     return not_matching(rows, kept, *key).distinct().withColumn("quarantine_reason", reason)
 
 
+def screen_keys(
+    rows: DataFrame, key: Sequence[str], scratch: TemporaryFolder
+) -> tuple[DataFrame, DataFrame]:
+    """The `unambiguous_rows` and the `rows_left_out` of a table that is cheap to scan.
+
+    Only hashes of the keys are shuffled to find those that repeat. A row that is alone with its key
+    stays where it is, however often the results are read. They last as long as `scratch`.
+    """
+    counts = key_hashes(rows.filter(has_key(key)), key).groupBy("key_hash").count()
+    repeated = materialize(sieve_of(counts.filter("count > 1")), scratch)
+    doubtful, alone = sift(rows, repeated, key, also=f"NOT ({has_key(key)})")
+    doubtful = materialize(doubtful, scratch)
+    agreeing = materialize(unambiguous_rows(doubtful, key), scratch)
+    return agreeing.unionByName(alone), rows_left_out(doubtful, agreeing, key)
+
+
 def with_surrogate_key(
     rows: DataFrame, name: str, order_by: Sequence[str] = (), after: int = 0
 ) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import timestamp_literal
 from stallhouse.model import rules
-from stallhouse.model.catalog import Model
+from stallhouse.model.catalog import Model, ScreenedModel
 from stallhouse.model.facts import PARTITION
 from stallhouse.model.star import DIMENSIONS, FACTS, STAR_TABLES
 from stallhouse.operators import constraints
 from stallhouse.operators.history import broken_versions, reloaded
-from stallhouse.operators.keys import rows_left_out, with_stable_key
+from stallhouse.operators.keys import with_stable_key
 from stallhouse.plans.history import FEED_OF_DIMENSION, Feed, with_corrections
 from stallhouse.plans.surrogate_keys import highest_key
 from stallhouse.session import in_parallel, materialize, scratch_folder
@@ -81,16 +81,13 @@ def _store(commit: Commit, model: Model, name: str) -> None:
     commit.replace(name, rows, partition_by=[PARTITION] if name in FACTS else [])
 
 
-def _store_quarantine(commit: Commit, model: Model, name: str) -> None:
+def _store_quarantine(commit: Commit, model: ScreenedModel, name: str) -> None:
     layout = STAR_TABLES[name]
-    staged = model[layout.staged]
     if layout.staged in rules.REPEATABLE_KEYS:
-        keyless = constraints.rows_with_nulls(staged, layout.natural_key)
+        keyless = constraints.rows_with_nulls(model[layout.staged], layout.natural_key)
         left_out = keyless.withColumn("quarantine_reason", F.lit("null_key"))
     else:
-        # A dimension with history also holds members that this load did not accept.
-        kept = model[layout.staged.replace("stg_", "accepted_")] if layout.tracked else commit[name]
-        left_out = rows_left_out(staged, kept, layout.natural_key)
+        left_out = model.left_out(layout.staged)
     commit.replace(quarantine_of(name), left_out)
 
 
@@ -127,7 +124,7 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
     Facts take their keys from the stored dimensions. A dimension that is stored already keeps its
     members' keys, so facts that are not rebuilt yet never point to the wrong member.
     """
-    spark, model = commit.spark, Model(commit)
+    spark = commit.spark
     facts = [name for name in FACTS if name in names]
     lacking = {name for fact in facts for name in FACTS[fact].dimensions if name not in commit}
     dimensions = [name for name in DIMENSIONS if name in names or name in lacking]
@@ -143,6 +140,7 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
     from_staging = [name for name in dimensions if name not in _SHARED_JOINS["sold_items"]]
     from_sales = [name for name in dimensions if name not in from_staging]
     with scratch_folder(spark) as scratch:
+        model = ScreenedModel(commit, scratch)
 
         def share(join: str) -> None:
             if len(_SHARED_JOINS[join] & {*dimensions, *facts}) > 1:
@@ -152,4 +150,4 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
         in_parallel(spark, [*stores(from_staging), partial(share, "sold_items")])
         in_parallel(spark, [*stores(from_sales), partial(share, "keyed_orders")])
         in_parallel(spark, [*stores(facts), *follow_ups(dimensions)])
-    in_parallel(spark, follow_ups(facts))
+        in_parallel(spark, follow_ups(facts))

@@ -228,8 +228,8 @@ def final_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def shuffles(spark: SparkSession) -> Iterator[list[int]]:
-    """Once the block has ended, the list holds the rows of each shuffle that it wrote."""
+def shuffles(spark: SparkSession, metric: str = "recordsWritten") -> Iterator[list[int]]:
+    """Once the block has ended, the list holds the rows, or another metric, of each shuffle."""
     jvm, context, written = spark._jvm, spark.sparkContext._jsc.sc(), []
     plain = {"spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false"}
     conf = SparkConf().setAll(plain.items())._jconf
@@ -250,7 +250,7 @@ def shuffles(spark: SparkSession) -> Iterator[list[int]]:
         events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
     stages = (e["Stage Info"] for e in events if e["Event"] == "SparkListenerStageCompleted")
     totals = (total for stage in stages for total in stage["Accumulables"])
-    written.extend(t["Value"] for t in totals if t["Name"].endswith("shuffle.write.recordsWritten"))
+    written.extend(t["Value"] for t in totals if t["Name"].endswith(f"shuffle.write.{metric}"))
 
 
 @contextmanager
