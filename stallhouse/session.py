@@ -34,6 +34,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Ids make up most of a table. Spark's default codec cannot shorten them, and this one halves them.
+TABLE_CODEC = "zstd"
+
 _PARALLEL_ACTIONS = 16
 
 
@@ -65,7 +68,7 @@ def materialize(rows: DataFrame, folder: TemporaryFolder | None = None) -> DataF
     """
     spark = rows.sparkSession
     path = f"{(folder or scratch_folder(spark)).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=TABLE_CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 

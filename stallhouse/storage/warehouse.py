@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import not_matching, union_all
+from stallhouse.session import TABLE_CODEC
 from stallhouse.storage.files import Files
 
 # A table's layer, and so its folder, follows from the first word of its name.
@@ -140,7 +141,8 @@ class Commit(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{layer_of(name)}/{name}/{self.started_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        writer = rows.write.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{folder}", compression=TABLE_CODEC)
         return folder
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

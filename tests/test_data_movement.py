@@ -1,12 +1,14 @@
 """How much the warehouse's jobs shuffle and write, on rows that are made up for these tests."""
 
 import hashlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from stallhouse.operators import keys, sieve
 from stallhouse.plans import trials
-from stallhouse.session import scratch_folder
+from stallhouse.session import materialize, scratch_folder
 from tests.support import assert_same_rows, shuffles, write_sources
 
 ITEMS = 20_000
@@ -35,3 +37,11 @@ def test_a_load_does_not_shuffle_rows_that_are_alone_with_their_key(spark, tmp_p
         loaded = trials.dim_customer(spark, write_sources(tmp_path, raw_customers=customers))
     assert loaded.count() == ITEMS
     assert sum(written) < 20 * ITEMS
+
+
+def test_stored_ids_take_less_room_than_their_digits(spark, warehouse):
+    ids = spark.range(0, ITEMS, 1, 1).selectExpr("md5(STRING(id)) AS order_id")
+    with warehouse.commit() as commit:
+        for table in (commit.replace("stg_orders", ids), materialize(ids)):
+            sizes = [Path(urlparse(name).path).stat().st_size for name in table.inputFiles()]
+            assert 0 < sum(sizes) < 24 * ITEMS
