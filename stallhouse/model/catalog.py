@@ -102,6 +102,7 @@ _INTERMEDIATE: dict[str, Definition] = {
     "order_headers": _of(facts.order_headers, "accepted_orders"),
     "keyed_orders": _of(facts.with_order_keys, "order_headers", "dim_customer", "dim_order_status"),
     "sold_items": _of(facts.sold_items, "accepted_items", "order_headers"),
+    "keyed_items": _of(facts.keyed_items, "accepted_items", "keyed_orders"),
 }
 
 _STAR: dict[str, Definition] = {
@@ -111,14 +112,7 @@ _STAR: dict[str, Definition] = {
     "dim_seller": _of(dimensions.dim_seller, "accepted_sellers", "sold_items"),
     "dim_order_status": _of(dimensions.dim_order_status, "stg_orders"),
     "dim_payment_type": _of(dimensions.dim_payment_type, "stg_payments"),
-    "fact_order_item": _of(
-        facts.fact_order_item,
-        "sold_items",
-        "dim_customer",
-        "dim_order_status",
-        "dim_product",
-        "dim_seller",
-    ),
+    "fact_order_item": _of(facts.fact_order_item, "keyed_items", "dim_product", "dim_seller"),
     "fact_payment": _of(
         facts.fact_payment, "accepted_payments", "keyed_orders", "dim_payment_type"
     ),

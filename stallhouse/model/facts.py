@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import date_key
+from stallhouse.model.staging import clean_order_items
 from stallhouse.operators.joins import lookup
 from stallhouse.operators.keys import with_surrogate_key
+from stallhouse.sources.schemas import RAW_TABLES
 
 PARTITION = "purchase_year"
 DELIVERY_FIELDS = ("delivery_days", "delay_days", "is_late_delivery", "delivery_performance_status")
@@ -77,17 +79,19 @@ def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     return orders.join(totals, "order_id", "left").withColumns(zeros)
 
 
-def fact_order_item(
-    items: DataFrame,
-    customers: DataFrame,
-    statuses: DataFrame,
-    products: DataFrame,
-    sellers: DataFrame,
-) -> DataFrame:
-    """One row per sold item, with its amounts and its order's delivery outcome."""
-    items = with_order_keys(items, customers, statuses)
+def keyed_items(items: DataFrame, keyed_orders: DataFrame) -> DataFrame:
+    """`sold_items` as narrow as the item fact allows, since they are shuffled for each dimension.
+
+    Customer and status are there as surrogate keys, and what follows from the amounts is not.
+    """
+    headers = keyed_orders.drop("customer_id", "order_status", "order_delivered_carrier_date_only")
+    return sold_items(items.select(*RAW_TABLES["raw_order_items"]), headers)
+
+
+def fact_order_item(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """One row for each of the `keyed_items`, with its amounts and its order's delivery outcome."""
     items = _with_key(items, products, "product_sk", "product_id")
-    items = _with_key(items, sellers, "seller_sk", "seller_id")
+    items = clean_order_items(_with_key(items, sellers, "seller_sk", "seller_id"))
     fact = items.select(
         "order_id",
         "order_item_id",

@@ -24,7 +24,7 @@ from stallhouse.storage.warehouse import Commit, Snapshot
 # The tables that are built on one and the same join. If several are being stored, they share it.
 _SHARED_JOINS = {
     "sold_items": {"dim_product", "dim_seller", "fact_order_item"},
-    "keyed_orders": {"fact_payment", "fact_review", "fact_delivery"},
+    "keyed_orders": set(FACTS),
 }
 
 _LOAD_DATE = "load_date"
@@ -146,8 +146,21 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
             if len(_SHARED_JOINS[join] & {*dimensions, *facts}) > 1:
                 model.reuse(join, materialize(model[join], scratch))
 
+        def share_items() -> None:
+            if from_sales and "fact_order_item" in facts:
+                model.reuse("keyed_items", materialize(model["keyed_items"], scratch))
+                model.reuse("sold_items", model["keyed_items"])
+            else:
+                share("sold_items")
+
+        screened = ["accepted_orders"] if facts or from_sales else []
+        if from_sales or {"fact_order_item", "fact_delivery"} & set(facts):
+            screened.append("accepted_items")
+
         # Each wave reads only what the waves before it have written.
-        in_parallel(spark, [*stores(from_staging), partial(share, "sold_items")])
-        in_parallel(spark, [*stores(from_sales), partial(share, "keyed_orders")])
+        in_parallel(spark, [*stores(from_staging), *(partial(model.derive, n) for n in screened)])
+        share("keyed_orders")
+        share_items()
+        in_parallel(spark, stores(from_sales))
         in_parallel(spark, [*stores(facts), *follow_ups(dimensions)])
         in_parallel(spark, follow_ups(facts))

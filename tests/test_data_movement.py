@@ -1,15 +1,17 @@
 """How much the warehouse's jobs shuffle and write, on rows that are made up for these tests."""
 
 import hashlib
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
+from stallhouse.model.catalog import open_model
 from stallhouse.operators import keys, sieve
 from stallhouse.plans import trials
-from stallhouse.session import materialize, scratch_folder
-from tests.support import assert_same_rows, shuffles, write_sources
+from stallhouse.session import materialize, scratch_folder, settings
+from tests.support import assert_same_rows, planned, shuffles, write_sources
 
 ITEMS = 20_000
 
@@ -45,3 +47,11 @@ def test_stored_ids_take_less_room_than_their_digits(spark, warehouse):
         for table in (commit.replace("stg_orders", ids), materialize(ids)):
             sizes = [Path(urlparse(name).path).stat().st_size for name in table.inputFiles()]
             assert 0 < sum(sizes) < 24 * ITEMS
+
+
+def test_items_travel_narrow_on_their_way_into_the_fact(spark, odd_sources):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = planned(open_model(spark, odd_sources)["fact_order_item"])
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*order_item_id.*)", plan))
+    assert "product_id" in shuffled
+    assert not re.search("customer_id|order_status#|item_total_value", shuffled)
