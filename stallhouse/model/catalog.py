@@ -3,11 +3,23 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallhouse.model import cube, dimensions, facts, history, marts, rules, scorecard, staging
-from stallhouse.operators.keys import has_key, screen_keys, unambiguous_rows
+from stallhouse.model import (
+    cube,
+    dimensions,
+    facts,
+    history,
+    marts,
+    rules,
+    scorecard,
+    staging,
+    star,
+)
+from stallhouse.operators.keys import has_key, screen_keys, unambiguous_rows, with_surrogate_key
+from stallhouse.session import in_parallel, materialize
 from stallhouse.sources.parquet import SourceFolder
 from stallhouse.sources.schemas import RAW_TABLES, Tables
 from stallhouse.storage.files import TemporaryFolder
@@ -47,6 +59,11 @@ def _accepted_narrowly(staged: str, raw_table: str, derive: Callable) -> Definit
     return lambda tables: derive(unambiguous_rows(_source_columns(tables[staged], raw_table), key))
 
 
+def _keyed_by_id(member: str) -> Definition:
+    key = f"{member}_id AS {member}_key"
+    return lambda tables: tables[f"accepted_{member}s"].selectExpr("*", key)
+
+
 def _calendar(tables: Tables) -> DataFrame:
     # Raw orders have the same dates as staged ones, without the cost of dropping repeats.
     orders = tables["stg_orders" if "stg_orders" in tables else "raw_orders"]
@@ -83,6 +100,28 @@ _ACCEPTED_FROM = {
     "accepted_items": "stg_order_items",
 }
 
+_KEYED_MEMBERS = {f"keyed_{member}s": member for member in ("customer", "product", "seller")}
+
+# What the four marts read of an order and of an item.
+_ORDER_COLUMNS = (
+    "order_id",
+    "purchase_date",
+    *facts.DELIVERY_FIELDS,
+    "customer_key",
+    "customer_state",
+    "customer_region",
+)
+_ITEM_COLUMNS = (
+    "product_key",
+    "product_category_name_english",
+    "seller_key",
+    "seller_id",
+    "price",
+    "freight_value",
+    "has_invalid_price",
+    "has_invalid_freight",
+)
+
 # Steps between staging and the star schema, which are never stored. A staged row is accepted
 # unless its key is incomplete or other rows of its key differ from it.
 _INTERMEDIATE: dict[str, Definition] = {
@@ -99,6 +138,7 @@ _INTERMEDIATE: dict[str, Definition] = {
     "accepted_reviews": lambda tables: tables["stg_reviews"].filter(
         has_key(rules.NATURAL_KEYS["stg_reviews"])
     ),
+    **{name: _keyed_by_id(member) for name, member in _KEYED_MEMBERS.items()},
     "order_headers": _of(facts.order_headers, "accepted_orders"),
     "keyed_orders": _of(facts.with_order_keys, "order_headers", "dim_customer", "dim_order_status"),
     "sold_items": _of(facts.sold_items, "accepted_items", "order_headers"),
@@ -175,7 +215,8 @@ class ScreenedModel(Model):
     """A model for jobs that read rows often or whole. Its tables last as long as `scratch`.
 
     The keys of a staged table are screened once, when it is first needed, instead of all its rows
-    being grouped by key in every query. Threads may share the model.
+    being grouped by key in every query. Customers, products and sellers are told apart by numbers,
+    which are much shorter to shuffle than their ids. Threads may share the model.
     """
 
     def __init__(self, stored: Tables, scratch: TemporaryFolder):
@@ -196,6 +237,9 @@ class ScreenedModel(Model):
     def _define(self, name: str) -> DataFrame:
         if name in _ACCEPTED_FROM:
             return self._screen(_ACCEPTED_FROM[name])[0]
+        if member := _KEYED_MEMBERS.get(name):
+            numbered = with_surrogate_key(self[f"accepted_{member}s"], f"{member}_key")
+            return materialize(numbered, self._scratch)
         return super()._define(name)
 
     def derive(self, name: str) -> DataFrame:
@@ -206,6 +250,18 @@ class ScreenedModel(Model):
         """The distinct rows of a staged table that are not accepted, with the reason."""
         return self._screen(staged)[1]
 
+    def join_for_marts(self) -> None:
+        """Unless facts are stored, join orders and items once, with just what the marts read."""
+        if "fact_delivery" in self or "fact_order_item" in self:
+            return
+        inputs = ["accepted_orders", "accepted_items", *_KEYED_MEMBERS]
+        in_parallel(self["raw_orders"].sparkSession, [partial(self.derive, n) for n in inputs])
+        orders = star.orders(self, "customer").select(*_ORDER_COLUMNS)
+        self.reuse(star.MART_ORDERS, materialize(orders, self._scratch))
+        items = star.order_items(self, *marts.SALES_ROLES).select(*_ORDER_COLUMNS, *_ITEM_COLUMNS)
+        self.reuse(star.MART_ITEMS, materialize(items, self._scratch))
+        self.reuse("sold_items", self[star.MART_ITEMS])
+
 
 def open_model(spark: SparkSession, folder: str) -> Model:
     """The tables of a warehouse folder, or those that follow from a folder of Parquet sources."""

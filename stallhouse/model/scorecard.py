@@ -68,6 +68,9 @@ def _review_counts(tables: Tables, items: DataFrame, reviews: DataFrame) -> Data
     # Any estimate of an order's size will do, so the cheapest table gives it.
     all_items = tables["fact_order_item" if "fact_order_item" in tables else "stg_order_items"]
     heavy = heavy_links(all_items, reviews, "order_id")
+    if "fact_order_item" not in tables:
+        # Nothing of the order itself is needed, which spares a join.
+        items = tables["accepted_items"].withColumnRenamed("seller_id", "seller")
     sold, covered = items.select("seller", "order_id"), reviews.select("review_id", "order_id")
     return distinct_reach(sold, covered, heavy)
 

@@ -78,6 +78,9 @@ _ROLES = {
 }
 _MEMBERS = ("customer", "product", "seller")
 
+# Under these names, a model may hold orders and items that are joined already for the four marts.
+MART_ORDERS, MART_ITEMS = "orders_for_marts", "items_for_marts"
+
 
 def _stored(tables: Tables, fact: str, roles: Sequence[str]) -> DataFrame:
     members = [member for member in _MEMBERS if f"dim_{member}" in FACTS[fact].dimensions]
@@ -95,11 +98,12 @@ def _with_member(tables: Tables, rows: DataFrame, member: str, roles: Sequence[s
     key, natural_key = f"{member}_key", f"{member}_id"
     if member not in roles and key not in roles:
         return rows
-    members = tables[f"accepted_{member}s"].withColumn(key, F.col(natural_key))
-    return lookup(rows, members, natural_key)
+    return lookup(rows, tables[f"keyed_{member}s"], natural_key)
 
 
 def _live_orders(tables: Tables, roles: Sequence[str]) -> DataFrame:
+    if (joined := tables.get(MART_ORDERS)) is not None:
+        return joined
     return _with_member(tables, tables["order_headers"], "customer", roles)
 
 
@@ -120,9 +124,13 @@ def order_items(tables: Tables, *roles: str) -> DataFrame:
     """One row per item, valid or not, with its order's `purchase_date` and delivery outcome."""
     if "fact_order_item" in tables:
         return _stored(tables, "fact_order_item", roles)
-    rows = lookup(tables["accepted_items"], _live_orders(tables, roles), "order_id")
+    if (joined := tables.get(MART_ITEMS)) is not None:
+        return joined
+    rows = tables["accepted_items"]
     for member in ("product", "seller"):
         rows = _with_member(tables, rows, member, roles)
+    # The order comes last, so that its columns do not pass through the other joins.
+    rows = lookup(rows, _live_orders(tables, roles), "order_id")
     if "graded_seller" in roles:
         sellers = tables["dim_seller"].filter("is_current").drop(*VERSION_COLUMNS)
         rows = lookup(rows, sellers, "seller_id")

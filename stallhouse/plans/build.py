@@ -7,11 +7,11 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from stallhouse.model.catalog import MARTS, STAGING, Model
+from stallhouse.model.catalog import MARTS, STAGING, ScreenedModel
 from stallhouse.model.star import DIMENSIONS, FACTS
 from stallhouse.plans.raw_load import replace_raw_layer
 from stallhouse.plans.star_load import date_load, store_star
-from stallhouse.session import in_parallel
+from stallhouse.session import in_parallel, scratch_folder
 from stallhouse.sources.extracts import MANIFEST
 from stallhouse.storage.audit import Run, logged_run
 from stallhouse.storage.warehouse import Commit, Snapshot, Warehouse
@@ -19,12 +19,15 @@ from stallhouse.storage.warehouse import Commit, Snapshot, Warehouse
 
 def store_tables(commit: Commit, names: Sequence[str]) -> None:
     """Derive and store, side by side, tables that need no keys and do not read one another."""
-    model = Model(commit)
+    with scratch_folder(commit.spark) as scratch:
+        model = ScreenedModel(commit, scratch)
+        if set(names) == MARTS.keys():
+            model.join_for_marts()
 
-    def store(name: str) -> None:
-        commit.replace(name, model.derive(name))
+        def store(name: str) -> None:
+            commit.replace(name, model.derive(name))
 
-    in_parallel(commit.spark, [partial(store, name) for name in names])
+        in_parallel(commit.spark, [partial(store, name) for name in names])
 
 
 _SOLD = ("stg_orders", "stg_order_items")

@@ -10,6 +10,7 @@ import pytest
 from stallhouse.model.catalog import open_model
 from stallhouse.operators import keys, sieve
 from stallhouse.plans import trials
+from stallhouse.reporting import dashboard
 from stallhouse.session import materialize, scratch_folder, settings
 from tests.support import assert_same_rows, planned, shuffles, write_sources
 
@@ -20,6 +21,24 @@ def made_up_id(kind, number):
     return hashlib.md5(f"{kind}{number}".encode()).hexdigest()
 
 
+@pytest.fixture
+def rows_compared_by(spark, tmp_path, monkeypatch):
+    """Counts the rows that a query groups by key, over 50 items and a repeat of one."""
+    items = [("o", n, "p", "s", "2018-01-09", 5, 1) for n in [*range(50), 0]]
+    folder, sizes, variants = write_sources(tmp_path, raw_order_items=items), [], keys.key_variants
+
+    def counted(rows, *arguments):
+        sizes.append(rows.count())
+        return variants(rows, *arguments)
+
+    def run(query):
+        query(spark, folder)
+        return sum(sizes)
+
+    monkeypatch.setattr(keys, "key_variants", counted)
+    return run
+
+
 @pytest.mark.parametrize("words", [1, sieve.WORDS])
 def test_screening_is_exact_however_full_the_sieve_is(spark, monkeypatch, words):
     monkeypatch.setattr(sieve, "WORDS", words)
@@ -55,3 +74,7 @@ def test_items_travel_narrow_on_their_way_into_the_fact(spark, odd_sources):
     shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*order_item_id.*)", plan))
     assert "product_id" in shuffled
     assert not re.search("customer_id|order_status#|item_total_value", shuffled)
+
+
+def test_marts_that_are_built_together_compare_only_repeated_keys(rows_compared_by):
+    assert rows_compared_by(dashboard.dashboard_refresh) == 2
