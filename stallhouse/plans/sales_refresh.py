@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.model import marts, star
-from stallhouse.model.catalog import Model
+from stallhouse.model.catalog import Model, ScreenedModel
 from stallhouse.operators.joins import lookup, matching, union_all
+from stallhouse.operators.sieve import key_hashes, sieve_of, sift
 from stallhouse.plans.upserts import merge_raw
 from stallhouse.session import in_parallel, materialize, scratch_folder
 from stallhouse.sources.schemas import Tables
@@ -37,14 +38,14 @@ def _month_of(date: str) -> Column:
     return _month_key(f"year({date})", f"month({date})").alias("month_key")
 
 
-def _from_raw(stored: Snapshot, **narrowed: DataFrame) -> Model:
+def _from_raw(stored: Snapshot, scratch: TemporaryFolder, **narrowed: DataFrame) -> Model:
     """The model over the raw layer, as the stored star schema may lag behind it.
 
     Where update feeds have been merged, products and sellers count in their current version, as
     they would after a build. That version follows from all sales, not only the `narrowed` ones.
     """
     tables = {name: stored[name] for name in _INPUTS if name in stored}
-    whole, model = Model(tables), Model(tables | narrowed)
+    whole, model = Model(tables), ScreenedModel(tables | narrowed, scratch)
     if "product_updates" in stored:
         model.reuse("accepted_products", whole["product_history"].filter("is_current"))
     if "seller_updates" in stored:
@@ -66,10 +67,10 @@ def _store_months(commit: Commit, tables: Tables, months: Sequence[int] | None =
     in_parallel(commit.spark, writes)
 
 
-def _store_by_month(commit: Commit) -> None:
+def _store_by_month(commit: Commit, scratch: TemporaryFolder) -> None:
     """Store the whole mart as of before this commit, unless the last refresh left it current."""
     if commit.base.markers.get(_MARKER) != commit.base.versions([*_INPUTS, SALES_MART]):
-        _store_months(commit, _from_raw(commit.base))
+        _store_months(commit, _from_raw(commit.base, scratch))
 
 
 def _touched_orders(before: Tables, merged: Tables) -> DataFrame:
@@ -105,24 +106,32 @@ def _rows_of_months(
     """The model over just the orders that may lie in these months, their items and their members.
 
     Whole keys are kept or left out, so repeats and conflicts are judged as in the full tables.
+    Sieves pick them without a shuffle. An order that they catch by chance comes with all its rows,
+    and is left out later by its month.
     """
     in_months = stored["raw_orders"].filter(_month_of("order_purchase_timestamp").isin(months))
     undated = [stored[_UNDATED_ORDERS], touched] if UNDATED in months else []
     ids = union_all(rows.select("order_id") for rows in (in_months, *undated))
-    ids = materialize(ids.distinct(), scratch)
+
+    def sieve(rows: DataFrame, key: str) -> DataFrame:
+        return materialize(sieve_of(key_hashes(rows, [key])), scratch)
+
+    wanted_orders = sieve(ids, "order_id")
 
     def of_orders(table: str) -> DataFrame:
-        return materialize(matching(stored[table], ids, "order_id"), scratch)
+        caught, _ = sift(stored[table], wanted_orders, ["order_id"])
+        return materialize(caught, scratch)
 
     def members(member: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        keys = materialize(rows.select(f"{member}_id").distinct(), scratch)
-        return f"raw_{member}s", matching(stored[f"raw_{member}s"], keys, f"{member}_id")
+        table, key = f"raw_{member}s", f"{member}_id"
+        caught, _ = sift(stored[table], sieve(rows, key), [key])
+        return table, materialize(caught, scratch)
 
     narrowings = [partial(of_orders, table) for table in ("raw_orders", "raw_order_items")]
     orders, items = in_parallel(stored.spark, narrowings)
     needs = {"customer": orders, "product": items, "seller": items}
     narrowed = dict(in_parallel(stored.spark, [partial(members, *need) for need in needs.items()]))
-    return _from_raw(stored, raw_orders=orders, raw_order_items=items, **narrowed)
+    return _from_raw(stored, scratch, raw_orders=orders, raw_order_items=items, **narrowed)
 
 
 def refresh_sales_mart(warehouse: Warehouse, records: DataFrame) -> list[int]:
@@ -135,8 +144,8 @@ def refresh_sales_mart(warehouse: Warehouse, records: DataFrame) -> list[int]:
         warehouse.commit() as commit,
         scratch_folder(warehouse.spark) as scratch,
     ):
-        first = [partial(merge_raw, commit, records, _MERGED), partial(_store_by_month, commit)]
-        merged, _ = in_parallel(commit.spark, first)
+        merge = partial(merge_raw, commit, records, _MERGED)
+        merged, _ = in_parallel(commit.spark, [merge, partial(_store_by_month, commit, scratch)])
         touched = materialize(_touched_orders(commit.base, merged), scratch)
         months = _affected_months(commit.base, merged, touched)
         if months:

@@ -78,3 +78,7 @@ def test_items_travel_narrow_on_their_way_into_the_fact(spark, odd_sources):
 
 def test_marts_that_are_built_together_compare_only_repeated_keys(rows_compared_by):
     assert rows_compared_by(dashboard.dashboard_refresh) == 2
+
+
+def test_the_monthly_sales_refresh_compares_only_repeated_keys(rows_compared_by):
+    assert rows_compared_by(trials.mart_sales_incremental) == 2
