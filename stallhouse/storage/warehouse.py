@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import not_matching, union_all
+from stallhouse.operators.sieve import key_hashes, sieve_of, sift
 from stallhouse.session import TABLE_CODEC
 from stallhouse.storage.files import Files
 
@@ -115,8 +116,13 @@ class Snapshot(Mapping[str, DataFrame]):
         rows = self._read(table.columns, *table.folders)
         if not table.patches:
             return rows
-        untouched = not_matching(rows, self._read(table.columns, *table.patches), *table.patch_key)
-        return untouched.unionByName(self._patched_rows(table))
+        key, patches = table.patch_key, self._read(table.columns, *table.patches)
+        parts = [self._patched_rows(table)]
+        if layer_of(name) == "raw":
+            # Deliveries soon outgrow a broadcast, and every read would shuffle the whole table.
+            rows, untouched = sift(rows, sieve_of(key_hashes(patches, key)), key)
+            parts.append(untouched)
+        return union_all([not_matching(rows, patches, *key), *parts])
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables

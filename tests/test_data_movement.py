@@ -82,3 +82,17 @@ def test_marts_that_are_built_together_compare_only_repeated_keys(rows_compared_
 
 def test_the_monthly_sales_refresh_compares_only_repeated_keys(rows_compared_by):
     assert rows_compared_by(trials.mart_sales_incremental) == 2
+
+
+def test_reading_a_merged_raw_table_shuffles_only_what_was_delivered(spark, warehouse):
+    def orders(count, status):
+        return spark.range(count).selectExpr("STRING(id) AS order_id", f"'{status}' AS status")
+
+    with warehouse.commit() as commit:
+        commit.replace("raw_orders", orders(ITEMS, "old"))
+        commit.upsert("raw_orders", orders(100, "new"), ["order_id"])
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, large), shuffles(spark) as written:
+        merged = dict(warehouse.table("raw_orders").groupBy("status").count().collect())
+    assert merged == {"old": ITEMS - 100, "new": 100}
+    assert sum(written) < 1000
