@@ -19,7 +19,7 @@ from stallhouse.model import (
     star,
 )
 from stallhouse.operators.keys import has_key, screen_keys, unambiguous_rows, with_surrogate_key
-from stallhouse.session import in_parallel, materialize
+from stallhouse.session import in_parallel, materialize, scratch_folder
 from stallhouse.sources.parquet import SourceFolder
 from stallhouse.sources.schemas import RAW_TABLES, Tables
 from stallhouse.storage.files import TemporaryFolder
@@ -263,6 +263,18 @@ class ScreenedModel(Model):
         self.reuse("sold_items", self[star.MART_ITEMS])
 
 
+def _tables_in(spark: SparkSession, folder: str) -> Tables:
+    return Warehouse(spark, folder).snapshot() or SourceFolder(spark, folder)
+
+
 def open_model(spark: SparkSession, folder: str) -> Model:
     """The tables of a warehouse folder, or those that follow from a folder of Parquet sources."""
-    return Model(Warehouse(spark, folder).snapshot() or SourceFolder(spark, folder))
+    return Model(_tables_in(spark, folder))
+
+
+def open_marts(spark: SparkSession, folder: str) -> ScreenedModel:
+    """`open_model` for a query that reads several marts, which then share their joins."""
+    model = ScreenedModel(_tables_in(spark, folder), scratch_folder(spark))
+    if not any(mart in model for mart in MARTS):
+        model.join_for_marts()
+    return model

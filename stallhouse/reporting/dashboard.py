@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallhouse.functions.numbers import MONEY_TOTAL, total
-from stallhouse.model.catalog import open_model
+from stallhouse.model.catalog import open_marts, open_model
 from stallhouse.operators.joins import union_all
 from stallhouse.plans import build
 from stallhouse.plans.raw_load import scratch_warehouse
@@ -48,7 +48,7 @@ def dashboard_slicers(
     spark: SparkSession, folder: str, views: Mapping[str, View] = SAVED_VIEWS
 ) -> DataFrame:
     """Every figure of the named views, each recomputed under its slicers, groups and drill."""
-    tables = open_model(spark, folder)
+    tables = open_marts(spark, folder)
     return union_all(
         view.cells(tables).select(F.lit(name).alias("view"), "*") for name, view in views.items()
     )

@@ -96,3 +96,7 @@ def test_reading_a_merged_raw_table_shuffles_only_what_was_delivered(spark, ware
         merged = dict(warehouse.table("raw_orders").groupBy("status").count().collect())
     assert merged == {"old": ITEMS - 100, "new": 100}
     assert sum(written) < 1000
+
+
+def test_views_of_several_pages_compare_only_repeated_keys(rows_compared_by):
+    assert rows_compared_by(dashboard.dashboard_slicers) == 2
