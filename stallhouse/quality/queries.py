@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallhouse.model.catalog import open_model
+from stallhouse.model.catalog import open_marts, open_model
 from stallhouse.quality import checks, findings
 
 
@@ -23,7 +23,7 @@ def check_additional_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue in the item fact beside revenue in the marts built from it."""
-    return checks.revenue_reconciliation(open_model(spark, folder))
+    return checks.revenue_reconciliation(open_marts(spark, folder))
 
 
 def dq_duplicate_grain(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from stallhouse.model.catalog import open_model
 from stallhouse.operators import keys, sieve
 from stallhouse.plans import trials
+from stallhouse.quality.queries import check_marts
 from stallhouse.reporting import dashboard
 from stallhouse.session import materialize, scratch_folder, settings
 from tests.support import assert_same_rows, planned, shuffles, write_sources
@@ -100,3 +101,7 @@ def test_reading_a_merged_raw_table_shuffles_only_what_was_delivered(spark, ware
 
 def test_views_of_several_pages_compare_only_repeated_keys(rows_compared_by):
     assert rows_compared_by(dashboard.dashboard_slicers) == 2
+
+
+def test_reconciling_the_marts_compares_only_repeated_keys(rows_compared_by):
+    assert rows_compared_by(check_marts) == 2
