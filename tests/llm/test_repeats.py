@@ -56,7 +56,7 @@ def test_a_grown_index_is_exact_wherever_hot_groups_begin(grown, group_stretches
 def test_a_common_phrase_does_not_cost_a_row_per_window(spark, tmp_path):
     # Made up for the test: one phrase between digests that no two texts share.
     noise = [hashlib.sha512(bytes(n)).hexdigest()[:70] for n in range(1400)]
-    phrase = "all of these words are in each text"
+    phrase = "this very phrase stands in the middle of every single document"
     texts = [f"{left}{phrase}{right}" for left, right in zip(noise[::2], noise[1::2])]
     texts.append(f"<{texts[0][20:150]}>")
     rows = corpus(documents(spark, texts))
