@@ -9,6 +9,7 @@ from stallhouse.model import rules
 from stallhouse.operators.history import first_versions
 from stallhouse.operators.joins import union_all
 from stallhouse.operators.keys import with_surrogate_key
+from stallhouse.operators.packing import packed, unpacked
 
 _NAME_WIDTH = 9
 _VALID_FROM = f"coalesce(first_sale, {rules.HISTORY_START})"
@@ -43,15 +44,15 @@ def dim_customer(customers: DataFrame) -> DataFrame:
 
 def dim_product(products: DataFrame, sold_items: DataFrame) -> DataFrame:
     """The first version of each product, valid from its first sale."""
-    sales = sold_items.groupBy("product_id").agg(F.min("purchase_date").alias("first_sale"))
-    dated = products.join(sales, "product_id", "left")
+    sales = packed(sold_items).groupBy("product_id").agg(F.min("purchase_date").alias("first_sale"))
+    dated = unpacked(packed(products).join(sales, "product_id", "left"))
     versions = first_versions(dated, rules.PRODUCT_TRACKED, F.expr(_VALID_FROM))
     return with_surrogate_key(versions.drop("first_sale"), "product_sk", ["product_id"])
 
 
 def dim_seller(sellers: DataFrame, sold_items: DataFrame) -> DataFrame:
     """The first version of each seller, graded on all its sales and valid from the first."""
-    sales = sold_items.groupBy("seller_id").agg(
+    sales = unpacked(sold_items).groupBy("seller_id").agg(
         F.min("purchase_date").alias("first_sale"),
         F.sum("price").alias("revenue"),
         F.expr("count_if(is_late_delivery) / count(*) AS late_share"),

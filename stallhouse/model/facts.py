@@ -2,7 +2,7 @@
 
 Every lookup is a left join: a row whose order, customer, product or seller is unknown stays, with
 a null key. Products and sellers are looked up in their current version. Every fact carries the
-`purchase_year` by which it is partitioned in storage.
+`purchase_year` by which it is partitioned in storage. Ids are packed on their way into a fact.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from stallhouse.functions.dates import date_key
 from stallhouse.model.staging import clean_order_items
 from stallhouse.operators.joins import lookup
 from stallhouse.operators.keys import with_surrogate_key
+from stallhouse.operators.packing import packed, unpacked
 from stallhouse.sources.schemas import RAW_TABLES
 
 PARTITION = "purchase_year"
@@ -35,9 +36,13 @@ def _date_keys(*roles: str) -> list[Column]:
 
 
 def _with_key(rows: DataFrame, dimension: DataFrame, surrogate_key: str, *key: str) -> DataFrame:
+    """The rows with packed ids, and a dimension's surrogate key in place of its natural one."""
     if "is_current" in dimension.columns:
         dimension = dimension.filter("is_current")
-    return lookup(rows, dimension.select(surrogate_key, *key), *key)
+    # Spark takes binary values for five times as large as texts, which would prevent broadcasts.
+    as_text = {name: F.col(name).cast("string") for name in key}
+    keys = packed(dimension.select(surrogate_key, *key)).withColumns(as_text)
+    return lookup(packed(rows).withColumns(as_text), keys, *key).drop(*key)
 
 
 def order_headers(orders: DataFrame) -> DataFrame:
@@ -62,7 +67,7 @@ def sold_items(items: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def with_order_keys(rows: DataFrame, customers: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Add the surrogate keys of an order header's customer and status."""
+    """Order headers with a packed id, and surrogate keys in place of customer and status."""
     rows = _with_key(rows, statuses, "order_status_sk", "order_status")
     return _with_key(rows, customers, "customer_sk", "customer_id")
 
@@ -84,8 +89,8 @@ def keyed_items(items: DataFrame, keyed_orders: DataFrame) -> DataFrame:
 
     Customer and status are there as surrogate keys, and what follows from the amounts is not.
     """
-    headers = keyed_orders.drop("customer_id", "order_status", "order_delivered_carrier_date_only")
-    return sold_items(items.select(*RAW_TABLES["raw_order_items"]), headers)
+    headers = keyed_orders.drop("order_delivered_carrier_date_only")
+    return sold_items(packed(items.select(*RAW_TABLES["raw_order_items"])), headers)
 
 
 def fact_order_item(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -110,7 +115,7 @@ def fact_order_item(items: DataFrame, products: DataFrame, sellers: DataFrame) -
         "has_invalid_freight",
         PARTITION,
     )
-    return with_surrogate_key(fact, "order_item_sk")
+    return with_surrogate_key(unpacked(fact), "order_item_sk")
 
 
 def fact_payment(payments: DataFrame, keyed_orders: DataFrame, types: DataFrame) -> DataFrame:
@@ -127,12 +132,12 @@ def fact_payment(payments: DataFrame, keyed_orders: DataFrame, types: DataFrame)
         "payment_value",
         PARTITION,
     )
-    return with_surrogate_key(fact, "payment_sk")
+    return with_surrogate_key(unpacked(fact), "payment_sk")
 
 
 def fact_review(reviews: DataFrame, keyed_orders: DataFrame) -> DataFrame:
     """One row per review row, repeats included, without the free text."""
-    fact = lookup(reviews, keyed_orders, "order_id").select(
+    fact = lookup(packed(reviews), keyed_orders, "order_id").select(
         "review_id",
         "order_id",
         *_date_keys("review_creation", "review_answer", "order_purchase"),
@@ -144,12 +149,12 @@ def fact_review(reviews: DataFrame, keyed_orders: DataFrame) -> DataFrame:
         "review_response_days",
         PARTITION,
     )
-    return with_surrogate_key(fact, "review_sk")
+    return with_surrogate_key(unpacked(fact), "review_sk")
 
 
 def fact_delivery(keyed_orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per order, with its milestones, its lateness and the totals of its items."""
-    fact = with_item_totals(keyed_orders, items).select(
+    fact = with_item_totals(keyed_orders, packed(items)).select(
         "order_id",
         *_date_keys("order_purchase", "order_approved", "order_delivered_carrier"),
         *_date_keys("order_delivered_customer", "order_estimated_delivery"),
@@ -162,4 +167,4 @@ def fact_delivery(keyed_orders: DataFrame, items: DataFrame) -> DataFrame:
         "total_freight_value",
         PARTITION,
     )
-    return with_surrogate_key(fact, "delivery_sk")
+    return with_surrogate_key(unpacked(fact), "delivery_sk")

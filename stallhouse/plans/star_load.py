@@ -15,6 +15,7 @@ from stallhouse.model.star import DIMENSIONS, FACTS, STAR_TABLES
 from stallhouse.operators import constraints
 from stallhouse.operators.history import broken_versions, reloaded
 from stallhouse.operators.keys import with_stable_key
+from stallhouse.operators.packing import packed, unpacked
 from stallhouse.plans.history import FEED_OF_DIMENSION, Feed, with_corrections
 from stallhouse.plans.surrogate_keys import highest_key
 from stallhouse.session import in_parallel, materialize, scratch_folder
@@ -67,9 +68,9 @@ def _continued(commit: Commit, name: str, rows: DataFrame) -> DataFrame:
     members = rows.drop(layout.surrogate_key)
     if layout.tracked:
         members = _with_history(commit, FEED_OF_DIMENSION[name], members)
-    members = with_corrections(commit, name, members)
+    members, stored = packed(with_corrections(commit, name, members)), packed(commit[name])
     after = highest_key(commit, name, layout.surrogate_key)
-    return with_stable_key(members, commit[name], layout.surrogate_key, layout.grain, after)
+    return unpacked(with_stable_key(members, stored, layout.surrogate_key, layout.grain, after))
 
 
 def _store(commit: Commit, model: Model, name: str) -> None:

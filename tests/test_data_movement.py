@@ -8,20 +8,52 @@ from urllib.parse import urlparse
 import pytest
 
 from stallhouse.model.catalog import open_model
-from stallhouse.operators import keys, sieve
+from stallhouse.operators import keys, packing, sieve
 from stallhouse.plans import trials
+from stallhouse.plans.star_load import store_star
 from stallhouse.quality.queries import check_marts
 from stallhouse.reporting import dashboard
 from stallhouse.session import materialize, scratch_folder, settings
-from tests.support import assert_same_rows, planned, shuffles, write_sources
+from tests.support import assert_same_rows, load_raw, planned, shuffles, write_sources
 
 ITEMS = 20_000
+NO_SIZE_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def made_up_id(kind, number):
     return hashlib.md5(f"{kind}{number}".encode()).hexdigest()
 
 
+@pytest.fixture
+def shop(warehouse, tmp_path):
+    """A raw layer in which each of `ITEMS` orders has a customer, an item and a review."""
+    orders, customers, reviews, products, sellers = (
+        [made_up_id(kind, number % count) for number in range(ITEMS)]
+        for kind, count in {"o": ITEMS, "c": ITEMS, "r": ITEMS, "p": 2000, "s": 200}.items()
+    )
+    sold = zip(orders, products, sellers)
+    load_raw(
+        warehouse,
+        tmp_path / "shop",
+        raw_orders=[(*ids, "delivered", "2018-01-05") for ids in zip(orders, customers)],
+        raw_customers=[(customer, made_up_id("person", customer)) for customer in customers],
+        raw_order_items=[(order, 1, *ids, "2018-01-09", 5, 1) for order, *ids in sold],
+        raw_reviews=[(*ids, 4) for ids in zip(reviews, orders)],
+        raw_products=[(product,) for product in sorted(set(products))],
+        raw_sellers=[(seller,) for seller in sorted(set(sellers))],
+    )
+    return warehouse
+
+
+def bytes_per_item(warehouse, store, *arguments):
+    """What a step shuffles for each of `ITEMS` rows, if no table is small enough to broadcast."""
+    spark = warehouse.spark
+    with settings(spark, NO_SIZE_IS_SMALL), shuffles(spark, "bytesWritten") as written:
+        with warehouse.commit() as commit:
+            store(commit, *arguments)
+    return sum(written) / ITEMS
+
+
 @pytest.fixture
 def rows_compared_by(spark, tmp_path, monkeypatch):
     """Counts the rows that a query groups by key, over 50 items and a repeat of one."""
@@ -105,3 +137,19 @@ def test_views_of_several_pages_compare_only_repeated_keys(rows_compared_by):
 
 def test_reconciling_the_marts_compares_only_repeated_keys(rows_compared_by):
     assert rows_compared_by(check_marts) == 2
+
+
+def test_ids_of_any_spelling_stay_apart_when_packed_and_come_back_unchanged(spark):
+    texts = [None, "", "0", "00", "ab", "AB", "abc", "0abc", "ab\n", " ab ", "6162", "\0", "é"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "item_id int, order_id string")
+    narrow = packing.packed(packing.packed(rows))
+    assert narrow.select("order_id").distinct().count() == len(texts)
+    assert_same_rows(packing.unpacked(narrow), rows)
+
+
+def test_a_second_load_shuffles_ids_at_less_than_the_size_of_their_digits(shop):
+    names = ["dim_customer", "fact_review", "fact_delivery"]
+    with shop.commit() as commit:
+        store_star(commit, names[:1], verify=False)
+    assert bytes_per_item(shop, store_star, names, False) < 430
+    assert [shop.table(name).count() for name in names] == [ITEMS] * 3
