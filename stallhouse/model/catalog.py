@@ -18,7 +18,13 @@ from stallhouse.model import (
     staging,
     star,
 )
-from stallhouse.operators.keys import has_key, screen_keys, unambiguous_rows, with_surrogate_key
+from stallhouse.operators.keys import (
+    distinct_rows,
+    has_key,
+    screen_keys,
+    unambiguous_rows,
+    with_surrogate_key,
+)
 from stallhouse.session import in_parallel, materialize, scratch_folder
 from stallhouse.sources.parquet import SourceFolder
 from stallhouse.sources.schemas import RAW_TABLES, Tables
@@ -246,6 +252,12 @@ class ScreenedModel(Model):
         with self._locks.get(name, nullcontext()):
             return super().derive(name)
 
+    def derive_whole(self, name: str) -> DataFrame:
+        """`derive` for a job that reads all columns, which are dear to shuffle to drop repeats."""
+        if name not in _WITH_REPEATS:
+            return self.derive(name)
+        return distinct_rows(_WITH_REPEATS[name](self), rules.NATURAL_KEYS[name], self._scratch)
+
     def left_out(self, staged: str) -> DataFrame:
         """The distinct rows of a staged table that are not accepted, with the reason."""
         return self._screen(staged)[1]

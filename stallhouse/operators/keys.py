@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import not_matching
-from stallhouse.operators.sieve import key_hashes, sieve_of, sift
+from stallhouse.operators.sieve import sieve_of_repeats, sift
 from stallhouse.session import materialize
 from stallhouse.storage.files import TemporaryFolder
 
@@ -65,14 +65,22 @@ def screen_keys(
     Only hashes of the keys are shuffled to find those that repeat. A row that is alone with its key
     stays where it is, however often the results are read. They last as long as `scratch`.
     """
-    counts = key_hashes(rows.filter(has_key(key)), key).groupBy("key_hash").count()
-    repeated = materialize(sieve_of(counts.filter("count > 1")), scratch)
+    repeated = materialize(sieve_of_repeats(rows.filter(has_key(key)), key), scratch)
     doubtful, alone = sift(rows, repeated, key, also=f"NOT ({has_key(key)})")
     doubtful = materialize(doubtful, scratch)
     agreeing = materialize(unambiguous_rows(doubtful, key), scratch)
     return agreeing.unionByName(alone), rows_left_out(doubtful, agreeing, key)
 
 
+def distinct_rows(rows: DataFrame, key: Sequence[str], scratch: TemporaryFolder) -> DataFrame:
+    """`rows.distinct()` for a table that is cheap to scan, lasting as long as `scratch`.
+
+    A row that is alone with its key cannot be a repeat, so only its key's hash is shuffled.
+    """
+    doubtful, alone = sift(rows, materialize(sieve_of_repeats(rows, key), scratch), key)
+    return doubtful.distinct().unionByName(alone)
+
+
 def with_surrogate_key(
     rows: DataFrame, name: str, order_by: Sequence[str] = (), after: int = 0
 ) -> DataFrame:

@@ -37,6 +37,12 @@ def sieve_of(hashes: DataFrame) -> DataFrame:
     return words.agg(F.expr(f"bit_or({_bits('key_hash')}) AS _bits"))
 
 
+def sieve_of_repeats(rows: DataFrame, key: Sequence[str], more_than: int = 1) -> DataFrame:
+    """The sieve that catches the keys with `more_than` so many rows; nulls compare equal."""
+    counts = key_hashes(rows, key).groupBy("key_hash").count()
+    return sieve_of(counts.filter(f"count > {more_than}"))
+
+
 def sift(
     rows: DataFrame, sieve: DataFrame, key: Sequence[str], also: str = "false"
 ) -> tuple[DataFrame, DataFrame]:

@@ -25,7 +25,7 @@ def store_tables(commit: Commit, names: Sequence[str]) -> None:
             model.join_for_marts()
 
         def store(name: str) -> None:
-            commit.replace(name, model.derive(name))
+            commit.replace(name, model.derive_whole(name))
 
         in_parallel(commit.spark, [partial(store, name) for name in names])
 

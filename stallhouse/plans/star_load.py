@@ -28,6 +28,10 @@ _SHARED_JOINS = {
     "keyed_orders": set(FACTS),
 }
 
+# The orders with their surrogate keys, kept for the facts of later steps, and what they come from.
+_KEPT_ORDERS = "orders_for_facts"
+_ORDER_INPUTS = ("raw_orders", "stg_orders", "dim_customer", "dim_order_status")
+
 _LOAD_DATE = "load_date"
 
 
@@ -73,6 +77,22 @@ def _continued(commit: Commit, name: str, rows: DataFrame) -> DataFrame:
     return unpacked(with_stable_key(members, stored, layout.surrogate_key, layout.grain, after))
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Each task's orders in the order of their dates, which then compress in files and shuffles."""
+    return rows.sortWithinPartitions(
+        "purchase_date", "order_approved_date", "order_delivered_customer_date_only", "order_id"
+    )
+
+
+def _kept_orders(commit: Commit, model: Model) -> DataFrame:
+    """The stored `keyed_orders`, which are joined anew only if one of their inputs has changed."""
+    marker, versions = f"built:{_KEPT_ORDERS}", commit.versions(_ORDER_INPUTS)
+    if _KEPT_ORDERS not in commit or commit.markers.get(marker) != versions:
+        commit.replace(_KEPT_ORDERS, _by_date(model["keyed_orders"]))
+        commit.markers[marker] = versions
+    return commit[_KEPT_ORDERS]
+
+
 def _store(commit: Commit, model: Model, name: str) -> None:
     rows = model.derive(name)
     if name in DIMENSIONS and name in commit and name != "dim_date":
@@ -147,6 +167,12 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
             if len(_SHARED_JOINS[join] & {*dimensions, *facts}) > 1:
                 model.reuse(join, materialize(model[join], scratch))
 
+        def share_orders() -> None:
+            if facts and "stg_orders" in commit:
+                model.reuse("keyed_orders", _kept_orders(commit, model))
+            else:
+                share("keyed_orders")
+
         def share_items() -> None:
             if from_sales and "fact_order_item" in facts:
                 model.reuse("keyed_items", materialize(model["keyed_items"], scratch))
@@ -154,13 +180,13 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
             else:
                 share("sold_items")
 
-        screened = ["accepted_orders"] if facts or from_sales else []
+        screened = ["accepted_orders"] if from_sales or (facts and from_staging) else []
         if from_sales or {"fact_order_item", "fact_delivery"} & set(facts):
             screened.append("accepted_items")
 
         # Each wave reads only what the waves before it have written.
         in_parallel(spark, [*stores(from_staging), *(partial(model.derive, n) for n in screened)])
-        share("keyed_orders")
+        share_orders()
         share_items()
         in_parallel(spark, stores(from_sales))
         in_parallel(spark, [*stores(facts), *follow_ups(dimensions)])

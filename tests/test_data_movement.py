@@ -3,18 +3,19 @@
 import hashlib
 import re
 from pathlib import Path
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
 
-from stallhouse.model.catalog import open_model
+from stallhouse.model.catalog import DEFINITIONS, open_model
 from stallhouse.operators import keys, packing, sieve
-from stallhouse.plans import trials
+from stallhouse.plans import build, trials
 from stallhouse.plans.star_load import store_star
 from stallhouse.quality.queries import check_marts
 from stallhouse.reporting import dashboard
 from stallhouse.session import materialize, scratch_folder, settings
-from tests.support import assert_same_rows, load_raw, planned, shuffles, write_sources
+from tests.support import assert_same_rows, load_raw, planned, shuffles, values_of, write_sources
 
 ITEMS = 20_000
 NO_SIZE_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -153,3 +154,38 @@ def test_a_second_load_shuffles_ids_at_less_than_the_size_of_their_digits(shop):
         store_star(commit, names[:1], verify=False)
     assert bytes_per_item(shop, store_star, names, False) < 430
     assert [shop.table(name).count() for name in names] == [ITEMS] * 3
+
+
+@pytest.mark.parametrize("words", [1, sieve.WORDS])
+def test_dropping_repeats_is_exact_however_full_the_sieve_is(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    rows = spark.range(900).selectExpr("nullif(id % 700, 5) AS k", "if(id < 800, NULL, id) AS a")
+    with scratch_folder(spark) as scratch:
+        assert_same_rows(keys.distinct_rows(rows, ["k"], scratch), rows.distinct())
+
+
+def test_staging_does_not_shuffle_rows_that_are_alone_with_their_key(shop):
+    names = ["stg_customers", "stg_orders"]
+    assert bytes_per_item(shop, build.store_tables, names) < 40
+    assert [shop.table(name).count() for name in names] == [ITEMS] * 2
+
+
+def test_later_facts_join_orders_and_customers_again_only_after_a_change(warehouse, tmp_path):
+    def load(year):
+        rows = {"raw_orders": [("o", "c", "created", f"{year}-01-05")], "raw_reviews": [("r", "o")]}
+        load_raw(warehouse, tmp_path / str(year), **rows)
+        with warehouse.commit() as commit:
+            build.store_tables(commit, ["stg_orders"])
+
+    def years_in(fact):
+        with warehouse.commit() as commit:
+            store_star(commit, [fact], verify=False)
+        return values_of(warehouse.table(fact), "purchase_year")
+
+    join = Mock(wraps=DEFINITIONS["keyed_orders"])
+    with patch.dict(DEFINITIONS, keyed_orders=join):
+        load(2017)
+        assert years_in("fact_delivery") == years_in("fact_review") == [2017]
+        assert join.call_count == 1
+        load(2018)
+        assert years_in("fact_review") == [2018]
