@@ -246,6 +246,8 @@ class ScreenedModel(Model):
         if member := _KEYED_MEMBERS.get(name):
             numbered = with_surrogate_key(self[f"accepted_{member}s"], f"{member}_key")
             return materialize(numbered, self._scratch)
+        if name == "fact_delivery":
+            return facts.fact_delivery(self["keyed_orders"], self["accepted_items"], screened=True)
         return super()._define(name)
 
     def derive(self, name: str) -> DataFrame:

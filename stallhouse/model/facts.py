@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stallhouse.functions.dates import date_key
 from stallhouse.model.staging import clean_order_items
-from stallhouse.operators.joins import lookup
+from stallhouse.operators.grouping import split_crowded
+from stallhouse.operators.joins import lookup, union_all
 from stallhouse.operators.keys import with_surrogate_key
 from stallhouse.operators.packing import packed, unpacked
 from stallhouse.sources.schemas import RAW_TABLES
@@ -152,9 +153,16 @@ def fact_review(reviews: DataFrame, keyed_orders: DataFrame) -> DataFrame:
     return with_surrogate_key(unpacked(fact), "review_sk")
 
 
-def fact_delivery(keyed_orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per order, with its milestones, its lateness and the totals of its items."""
-    fact = with_item_totals(keyed_orders, packed(items)).select(
+def fact_delivery(keyed_orders: DataFrame, items: DataFrame, screened: bool = False) -> DataFrame:
+    """One row per order, with its milestones, its lateness and the totals of its items.
+
+    Items that are `screened` are cheap to scan, which lets most of them be shuffled only once.
+    """
+    items = packed(items)
+    parts = [(items, keyed_orders)]
+    if screened:
+        parts = split_crowded(items, ["order_id"], ["order_id", "order_item_id"], keyed_orders)
+    fact = union_all(with_item_totals(orders, sold) for sold, orders in parts).select(
         "order_id",
         *_date_keys("order_purchase", "order_approved", "order_delivered_carrier"),
         *_date_keys("order_delivered_customer", "order_estimated_delivery"),

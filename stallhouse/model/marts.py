@@ -10,52 +10,53 @@ from pyspark.sql import functions as F
 from stallhouse.functions.dates import month_name
 from stallhouse.functions.numbers import MONEY_TOTAL, quotient, rounded_mean, total
 from stallhouse.model import rules, star
+from stallhouse.operators.grouping import Distinct, Measures, grouped
 from stallhouse.operators.joins import lookup
 from stallhouse.sources.schemas import Tables
 
-SALES_ROLES = ("customer", "product", "seller_key")
+SALES_ROLES = ("product", "customer", "seller_key")
 
 
 def _by_month_and_state(
-    rows: DataFrame, date: str, subject: str, measures: dict[str, Column]
+    rows: DataFrame, date: str, subject: str, measures: Measures, row_key: str | None = None
 ) -> DataFrame:
     keys = ["customer_state", "customer_region", subject]
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    return (
-        rows.groupBy(F.trunc(date, "month").alias("first_day"), *keys)
-        .agg(*aggregates)
-        .select(
-            F.year("first_day").alias("year"),
-            F.month("first_day").alias("month"),
-            month_name("first_day").alias("month_name"),
-            *keys,
-            *measures,
-        )
+    dated = rows.withColumn("first_day", F.trunc(date, "month"))
+    groups = grouped(dated, ["first_day", *keys], measures, row_key)
+    return groups.select(
+        F.year("first_day").alias("year"),
+        F.month("first_day").alias("month"),
+        month_name("first_day").alias("month_name"),
+        *groups.columns[1:],
     )
 
 
-def summarize_sales(sales: DataFrame) -> DataFrame:
-    """The sales mart's rows for any set of valid items that have the `SALES_ROLES`."""
-    measures = {
-        "order_count": F.count_distinct("order_id"),
+def _sales_measures(distinct: Distinct) -> dict[str, Column]:
+    return {
+        "order_count": F.expr(distinct("order_id")),
         "order_item_count": F.count("*"),
-        "customer_count": F.count_distinct("customer_key"),
-        "product_count": F.count_distinct("product_key"),
-        "seller_count": F.count_distinct("seller_key"),
+        "customer_count": F.expr(distinct("customer_key")),
+        "product_count": F.expr(distinct("product_key")),
+        "seller_count": F.expr(distinct("seller_key")),
         "total_revenue": F.sum("price"),
         "total_freight_value": F.sum("freight_value"),
         "total_order_item_value": F.expr("sum(price) + sum(freight_value)").cast(MONEY_TOTAL),
         "avg_item_price": quotient("sum(price)", "count(*)", 2),
         "avg_freight_value": quotient("sum(freight_value)", "count(*)", 2),
-        "average_order_value": quotient("sum(price)", "count(DISTINCT order_id)", 2),
+        "average_order_value": quotient("sum(price)", distinct("order_id"), 2),
         "freight_to_revenue_ratio": quotient("sum(freight_value)", "sum(price)", 4),
     }
-    return _by_month_and_state(sales, "purchase_date", "product_category_name_english", measures)
+
+
+def summarize_sales(sales: DataFrame) -> DataFrame:
+    """The sales mart's rows for any set of valid items that have the `SALES_ROLES`."""
+    category = "product_category_name_english"
+    return _by_month_and_state(sales, "purchase_date", category, _sales_measures, "order_item_sk")
 
 
 def sales_performance(tables: Tables) -> DataFrame:
     """Valid sales by purchase month, customer state and product category."""
-    return summarize_sales(star.sales(tables, *SALES_ROLES))
+    return summarize_sales(star.sales(star.with_packed_ids(tables), *SALES_ROLES))
 
 
 def delivery_performance(tables: Tables) -> DataFrame:
@@ -81,8 +82,8 @@ def delivery_performance(tables: Tables) -> DataFrame:
         "avg_items_per_order": rounded_mean("item_count"),
         "avg_sellers_per_order": rounded_mean("seller_count"),
     }
-    deliveries = star.deliveries(tables, "customer")
-    return _by_month_and_state(deliveries, "purchase_date", "delivery_performance_status", measures)
+    deliveries, outcome = star.deliveries(tables, "customer"), "delivery_performance_status"
+    return _by_month_and_state(deliveries, "purchase_date", outcome, lambda _: measures)
 
 
 def customer_satisfaction(tables: Tables) -> DataFrame:
@@ -110,5 +111,6 @@ def customer_satisfaction(tables: Tables) -> DataFrame:
         "avg_delay_days": rounded_mean("delay_days"),
         "late_delivery_rate_for_reviewed_orders": quotient(late, order_count, 4),
     }
+    tables = star.with_packed_ids(tables)
     reviews = lookup(star.reviews(tables), star.orders(tables, "customer"), "order_id")
-    return _by_month_and_state(reviews, "review_date", "review_sentiment", measures)
+    return _by_month_and_state(reviews, "review_date", "review_sentiment", lambda _: measures)

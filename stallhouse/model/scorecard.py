@@ -1,11 +1,12 @@
 """The seller scorecard: sales, delivery and review figures, a rank and a segment per seller."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.functions.numbers import MONEY_TOTAL, quotient
 from stallhouse.functions.text import first_match
 from stallhouse.model import rules, star
+from stallhouse.operators.grouping import Distinct, grouped, split_crowded
 from stallhouse.operators.joins import lookup
 from stallhouse.operators.ranking import total_above
 from stallhouse.operators.reach import distinct_reach, heavy_links
@@ -22,18 +23,18 @@ _SELLER_COLUMNS = (
 )
 
 
-def _sales_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("seller").agg(
-        F.count("*").alias("order_item_count"),
-        F.count_distinct("product_key").alias("product_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        F.sum("price").alias("total_revenue"),
-        F.sum("freight_value").alias("total_freight_value"),
-    )
+def _sales_totals(distinct: Distinct) -> dict[str, Column]:
+    return {
+        "order_item_count": F.count("*"),
+        "product_count": F.expr(distinct("product_key")),
+        "customer_count": F.expr(distinct("customer_key")),
+        "total_revenue": F.sum("price"),
+        "total_freight_value": F.sum("freight_value"),
+    }
 
 
-def _order_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Totals over a seller's orders, each of which weighs as much as it has review rows.
+def _reviewed_orders(items: DataFrame, reviews: DataFrame, crowded: bool = True) -> DataFrame:
+    """One row per seller and order, with the totals of the order's reviews.
 
     Reviews are added up per order first, so they are never paired with each of its sellers.
     """
@@ -46,9 +47,20 @@ def _order_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count_if(F.expr(rules.SENTIMENTS["Negative"])).alias("negative_rows"),
         F.sum("review_score").alias("score_sum"),
     )
+    if crowded:
+        return lookup(orders, reviewed, "order_id")
+    return orders.join(reviewed, "order_id", "left")
+
+
+def _order_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Totals over a seller's orders, each of which weighs as much as it has review rows."""
+    if "order_item_sk" in items.columns:
+        crowded, others = split_crowded(items, ["order_id"], ["order_item_sk"], reviews)
+        orders = _reviewed_orders(*crowded).unionByName(_reviewed_orders(*others, crowded=False))
+    else:
+        orders = _reviewed_orders(items, reviews)
     return (
-        lookup(orders, reviewed, "order_id")
-        .withColumn("weight", F.coalesce("review_rows", F.lit(1)))
+        orders.withColumn("weight", F.coalesce("review_rows", F.lit(1)))
         .groupBy("seller")
         .agg(
             F.nullifzero(F.count_if("has_sale")).alias("order_count"),
@@ -111,13 +123,14 @@ def _of_every_seller(tables: Tables, figures: DataFrame) -> DataFrame:
 
 def seller_figures(tables: Tables) -> DataFrame:
     """The scorecard without its rank and segment."""
+    tables = star.with_packed_ids(tables)
     as_seller = {star.seller_foreign_key(tables): "seller"}
     items = star.order_items(tables).withColumnsRenamed(as_seller)
     sales = star.sales(tables, "customer_key", "product_key").withColumnsRenamed(as_seller)
     reviews = star.reviews(tables)
     totals = (
         _order_totals(items, reviews)
-        .join(_sales_totals(sales), "seller", "left")
+        .join(grouped(sales, ["seller"], _sales_totals, "order_item_sk"), "seller", "left")
         .join(_review_counts(tables, items, reviews), "seller", "left")
     )
     return _of_every_seller(tables, _figures(totals))

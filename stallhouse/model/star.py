@@ -10,6 +10,7 @@ and sellers come with a `customer_key`, `product_key` or `seller_key`, which tel
 is null where the dimension lacks one. Asking for just that key takes no join in a stored fact.
 """
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from stallhouse.model import rules
 from stallhouse.model.facts import with_item_totals
 from stallhouse.operators.history import VERSION_COLUMNS
 from stallhouse.operators.joins import lookup
+from stallhouse.operators.packing import packed
 from stallhouse.sources.schemas import Tables
 
 
@@ -82,6 +84,14 @@ _MEMBERS = ("customer", "product", "seller")
 MART_ORDERS, MART_ITEMS = "orders_for_marts", "items_for_marts"
 
 
+def with_packed_ids(tables: Tables) -> Tables:
+    """The tables for a mart, which matches and counts the ids of stored facts but shows none."""
+    facts = ("fact_order_item", "fact_review", "fact_delivery")
+    if not all(fact in tables for fact in facts):
+        return tables
+    return ChainMap({fact: packed(tables[fact]) for fact in facts}, tables)
+
+
 def _stored(tables: Tables, fact: str, roles: Sequence[str]) -> DataFrame:
     members = [member for member in _MEMBERS if f"dim_{member}" in FACTS[fact].dimensions]
     keys = [F.col(f"{member}_sk").alias(f"{member}_key") for member in members]

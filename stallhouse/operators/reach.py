@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import lookup, matching, not_matching
+from stallhouse.operators.sieve import sieve_of_repeats, sift
 from stallhouse.session import materialize, scratch_folder
 from stallhouse.storage.files import TemporaryFolder
 
@@ -21,8 +22,10 @@ def heavy_links(
 ) -> DataFrame:
     """The values of `link` that have more than `light_rows` rows on both sides."""
     rows = members.selectExpr(link, "true AS side").union(things.selectExpr(link, "false"))
+    rows = rows.dropna()
+    crowded, _ = sift(rows, sieve_of_repeats(rows.filter("NOT side"), [link], light_rows), [link])
     fewer = F.least(F.count_if("side"), F.count_if(~F.col("side"))).alias("fewer")
-    return rows.dropna().groupBy(link).agg(fewer).filter(F.col("fewer") > light_rows).select(link)
+    return crowded.groupBy(link).agg(fewer).filter(F.col("fewer") > light_rows).select(link)
 
 
 def _sets(

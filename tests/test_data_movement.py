@@ -7,17 +7,27 @@ from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallhouse.model.catalog import DEFINITIONS, open_model
-from stallhouse.operators import keys, packing, sieve
+from stallhouse.operators import grouping, keys, packing, sieve
 from stallhouse.plans import build, trials
 from stallhouse.plans.star_load import store_star
 from stallhouse.quality.queries import check_marts
 from stallhouse.reporting import dashboard
 from stallhouse.session import materialize, scratch_folder, settings
-from tests.support import assert_same_rows, load_raw, planned, shuffles, values_of, write_sources
+from tests.support import (
+    assert_same_rows,
+    load_raw,
+    planned,
+    shuffles,
+    stated,
+    values_of,
+    write_sources,
+)
 
 ITEMS = 20_000
+FACTS_OF_MARTS = ["fact_order_item", "fact_review", "fact_delivery"]
 NO_SIZE_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -189,3 +199,51 @@ def test_later_facts_join_orders_and_customers_again_only_after_a_change(warehou
         assert join.call_count == 1
         load(2018)
         assert years_in("fact_review") == [2018]
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 1000, grouping.CROWDED_ROWS])
+def test_distinct_counts_are_exact_wherever_crowded_groups_begin(spark, monkeypatch, crowded_rows):
+    def measures(distinct):
+        return {"a": F.expr(distinct("a")), "b": F.expr(distinct("b")), "total": F.sum("id")}
+
+    monkeypatch.setattr(grouping, "CROWDED_ROWS", crowded_rows)
+    rows = spark.range(9000).selectExpr(
+        "id",
+        "if(id < 5000, NULL, id % 70) AS k",
+        "nullif(id % 14, 3) AS a",
+        "BINARY(STRING(id % 900)) AS b",
+    )
+    expected = rows.groupBy("k").agg(
+        *(F.count_distinct(name).alias(name) for name in "ab"), F.sum("id").alias("total")
+    )
+    assert_same_rows(grouping.grouped(rows, ["k"], measures, "id"), expected)
+
+
+def test_a_crowded_group_is_not_brought_together_whole(spark):
+    size = 2 * grouping.CROWDED_ROWS
+    rows = spark.range(size).selectExpr("id", "if(id < 10, id, NULL) AS k", "id % 3 AS a")
+    counts = grouping.grouped(rows, ["k"], lambda distinct: {"a": F.expr(distinct("a"))}, "id")
+    with shuffles(spark) as written:
+        assert dict(counts.collect()) == {None: 3, **dict.fromkeys(range(10), 1)}
+    assert sum(written) < 1000
+
+
+def test_marts_are_the_same_when_some_groups_and_orders_are_crowded(
+    spark, odd_sources, monkeypatch
+):
+    monkeypatch.setattr(grouping, "SAMPLE_STEP", 2)
+    monkeypatch.setattr(grouping, "CROWDED_ROWS", 2)
+    with settings(spark, NO_SIZE_IS_SMALL):
+        warehouse = trials.warehouse_with(spark, odd_sources, *FACTS_OF_MARTS)
+        build.build(warehouse, [build.MART_LAYER])
+    for mart in build.MART_LAYER.tables:
+        assert_same_rows(warehouse.table(mart).drop("seller_sk"), stated(mart, odd_sources))
+
+
+def test_marts_of_a_stored_star_shuffle_few_bytes_for_each_item(shop):
+    with shop.commit() as commit:
+        store_star(commit, FACTS_OF_MARTS, verify=False)
+    assert bytes_per_item(shop, build.MART_LAYER.run) < 580
+    assert values_of(shop.table("mart_sales_performance"), "order_count") == [ITEMS]
+    assert values_of(shop.table("mart_customer_satisfaction"), "review_count") == [ITEMS]
+    assert sum(values_of(shop.table("mart_seller_scorecard"), "review_count")) == ITEMS
