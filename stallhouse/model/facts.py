@@ -91,13 +91,16 @@ def keyed_items(items: DataFrame, keyed_orders: DataFrame) -> DataFrame:
     Customer and status are there as surrogate keys, and what follows from the amounts is not.
     """
     headers = keyed_orders.drop("order_delivered_carrier_date_only")
-    return sold_items(packed(items.select(*RAW_TABLES["raw_order_items"])), headers)
+    items = packed(items.select(*RAW_TABLES["raw_order_items"]))
+    limit = _DATE_ROLES["shipping_limit"]
+    return sold_items(items.withColumn(limit, F.expr(f"DATE({limit})")), headers)
 
 
 def fact_order_item(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """One row for each of the `keyed_items`, with its amounts and its order's delivery outcome."""
-    items = _with_key(items, products, "product_sk", "product_id")
-    items = clean_order_items(_with_key(items, sellers, "seller_sk", "seller_id"))
+    # Sellers are fewer and sooner broadcast, and then their ids are not shuffled at all.
+    items = _with_key(items, sellers, "seller_sk", "seller_id")
+    items = clean_order_items(_with_key(items, products, "product_sk", "product_id"))
     fact = items.select(
         "order_id",
         "order_item_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallhouse.operators.joins import union_all
 from stallhouse.operators.keys import has_key
+from stallhouse.operators.sieve import sieve_of_repeats, sift
 
 
 class ConstraintError(Exception):
@@ -23,8 +24,14 @@ def rows_with_nulls(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Non-null keys that have several rows, with their `duplicate_count`."""
-    counts = rows.filter(has_key(key)).groupBy(*key).agg(F.expr("count(*) AS duplicate_count"))
+    """Non-null keys that have several rows, with their `duplicate_count`.
+
+    Keys with text in them are shuffled as hashes first, and only those that may repeat as they are.
+    """
+    rows = rows.filter(has_key(key)).select(*key)
+    if any(kind == "string" for _, kind in rows.dtypes):
+        rows, _ = sift(rows, sieve_of_repeats(rows, key), key)
+    counts = rows.groupBy(*key).agg(F.expr("count(*) AS duplicate_count"))
     return counts.filter("duplicate_count > 1")
 
 

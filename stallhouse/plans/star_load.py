@@ -175,7 +175,7 @@ def store_star(commit: Commit, names: Sequence[str], verify: bool = True) -> Non
 
         def share_items() -> None:
             if from_sales and "fact_order_item" in facts:
-                model.reuse("keyed_items", materialize(model["keyed_items"], scratch))
+                model.reuse("keyed_items", materialize(_by_date(model["keyed_items"]), scratch))
                 model.reuse("sold_items", model["keyed_items"])
             else:
                 share("sold_items")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallhouse.model.catalog import DEFINITIONS, open_model
-from stallhouse.operators import grouping, keys, packing, sieve
+from stallhouse.operators import constraints, grouping, keys, packing, sieve
 from stallhouse.plans import build, trials
 from stallhouse.plans.star_load import store_star
 from stallhouse.quality.queries import check_marts
@@ -247,3 +247,19 @@ def test_marts_of_a_stored_star_shuffle_few_bytes_for_each_item(shop):
     assert values_of(shop.table("mart_sales_performance"), "order_count") == [ITEMS]
     assert values_of(shop.table("mart_customer_satisfaction"), "review_count") == [ITEMS]
     assert sum(values_of(shop.table("mart_seller_scorecard"), "review_count")) == ITEMS
+
+
+@pytest.mark.parametrize("words", [1, sieve.WORDS])
+def test_verifying_a_key_is_exact_however_full_the_sieve_is(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    rows = spark.range(900).selectExpr("STRING(nullif(id % 700, 5)) AS order_id")
+    found = dict(constraints.repeated_keys(rows, ["order_id"]).collect())
+    assert found == {str(number): 2 for number in range(200) if number != 5}
+
+
+def test_verifying_a_key_does_not_shuffle_ids_that_are_unique(spark):
+    rows = spark.range(ITEMS + 1).selectExpr(f"md5(STRING(id % {ITEMS})) AS order_id")
+    with shuffles(spark, "bytesWritten") as written:
+        found = dict(constraints.repeated_keys(rows, ["order_id"]).collect())
+    assert found == {made_up_id("", 0): 2}
+    assert sum(written) < 20 * ITEMS
